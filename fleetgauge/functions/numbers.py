@@ -28,6 +28,11 @@ def or_zero(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0))
 
 
+def array_sum(counts: Column | str) -> Column:
+    """The sum of an array of counts; 0 if the array is empty or null."""
+    return or_zero(F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count))
+
+
 def sample_stddev(name: str) -> Column:
     """Aggregate: the sample standard deviation, exactly 0 if all values are equal.
 

@@ -1,16 +1,28 @@
-"""Reading the key and the JSON body of a message. No input makes these expressions fail."""
+"""Reading the key and the JSON body of a message. No input makes these expressions fail.
+
+``typed_fields`` is the quick way in. Where the JSON type of a value matters, fields are read as *tokens*: the
+token of a string is its text after a space, that of null is null, and that of any other value is its JSON text.
+"""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetgauge import schemas
 
 NUMERIC_FIELDS = ("timestamp", "temperature", "event_duration")
 
-# The strings that stand for numbers which JSON cannot spell.
-NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
+# What the token of a string starts with, and no other token does.
+STRING_MARK = " "
+
+# The tokens of the strings that stand for numbers which JSON cannot spell.
+NON_FINITE_TOKENS = [STRING_MARK + word for word in ("NaN", "Infinity", "-Infinity")]
+
+# The JSON type of a token, by its first character. Every other token is a number.
+_TYPES_BY_INITIAL = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mismatch"}
 
@@ -37,57 +49,57 @@ def may_be_misread(typed: Column) -> Column:
     """Whether a number in ``typed_fields`` could stem from a value that is no number.
 
     Spark keeps a repeated field's earlier value if the last one has the wrong type, and it reads words
-    such as "+INF" as infinity. About one body in a hundred needs this second look.
+    such as "+INF" as infinity. Only bodies with a mismatch or a non-finite number need a second look.
     """
     largest = F.greatest(*[F.abs(typed[name]) for name in NUMERIC_FIELDS])
-    return (largest >= math.inf) | (largest.isNotNull() & typed["mismatch"].isNotNull())
+    return largest >= F.when(typed["mismatch"].isNull(), math.inf).otherwise(0.0)
 
 
-def raw_fields(body: Column) -> Column:
-    """All top-level fields of the body, whatever their types; null unless it is a complete JSON object.
+def field_tokens(body: Column, names: Sequence[str], aliases: Sequence[str] | None = None) -> Column:
+    """A struct with the token of each named top-level field, by its last value if it is repeated.
 
-    The result maps tokens to tokens. Read it with ``field_token``, ``json_type`` and ``string_content``.
+    JSON tells names apart by case and Spark does not, so names that come from data need ``aliases``.
     """
-    # In a map of strings, 25.3 and "25.3" would look alike. So escapes are first respelled without quotes,
-    # and a space is put after every quote that is left: strings, and only they, now start with a space.
-    marked = body.cast("string")
-    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')):
-        marked = F.replace(marked, F.lit(old), F.lit(new))
-    return F.from_json(marked, "map<string, string>", _JSON_OPTIONS)
+    tokens = F.from_json(_marked(body), _strings([STRING_MARK + name for name in names]), _JSON_OPTIONS)
+    return tokens.cast(_strings(aliases or names))
 
 
-def last_index(fields: Column, name_token: Column) -> Column:
-    """Zero-based place of a name's last entry in ``raw_fields``; past the end if the name is absent."""
-    return (F.size(fields) - F.array_position(F.reverse(F.map_keys(fields)), name_token)).cast("int")
+def all_tokens(body: Column) -> Column:
+    """A map of tokens with every top-level name and value, repeats too; null unless the body is a JSON object."""
+    return F.from_json(_marked(body), "map<string, string>", _JSON_OPTIONS)
 
 
-def field_token(fields: Column, name: str) -> Column:
-    """The value of a field in ``raw_fields``, the last one if it is repeated; null if absent or null."""
-    return F.get(F.map_values(fields), last_index(fields, string_token(F.lit(name))))
+def is_string(token: Column) -> Column:
+    """Whether a token is a JSON string."""
+    return token.startswith(STRING_MARK)
 
 
-def string_token(text: Column) -> Column:
-    """The token of a JSON string with this text."""
-    return F.concat(F.lit(" "), text)
+def is_number(token: Column) -> Column:
+    """Whether a token is a JSON number."""
+    return ~F.ascii(token).isin(*map(ord, _TYPES_BY_INITIAL))
 
 
 def string_content(token: Column) -> Column:
     """The text of a token that is a JSON string, else null."""
-    return F.when(token.startswith(" "), F.substr(token, F.lit(2)))
+    return F.when(is_string(token), F.substr(token, F.lit(2)))
 
 
 def json_type(token: Column) -> Column:
     """One of number, string, boolean, null, array and object."""
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(" "), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
-
-
-def spells_number(token: Column) -> Column:
-    """Whether a token is a JSON number or one of ``NON_FINITE_WORDS``."""
-    return (json_type(token) == "number") | string_content(token).isin(*NON_FINITE_WORDS)
+    kind = F.when(token.isNull(), "null")
+    for initial, name in _TYPES_BY_INITIAL.items():
+        kind = kind.when(token.startswith(initial), name)
+    return kind.otherwise("number")
+
+
+def _marked(body: Column) -> Column:
+    """The body with ``STRING_MARK`` at the start of every string; otherwise 25.3 and "25.3" would read alike."""
+    text = body.cast("string")
+    # Escapes are first respelled without quotes. After a closing quote, the mark is mere white space.
+    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + STRING_MARK)):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _strings(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

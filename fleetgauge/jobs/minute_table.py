@@ -6,7 +6,7 @@ from fleetgauge.operators import stored_windows
 from fleetgauge.operators.windows import tumbling_means
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.minute_table import minute_table_by_date, read_minute_table
-from fleetgauge.sources.storage import require_separate
+from fleetgauge.sources.storage import require_empty, require_separate
 
 PREVIEW_ROWS = 10
 
@@ -32,6 +32,7 @@ def backfill_minutes(spark: SparkSession, archive: str, output: str) -> None:
 def repair_minutes(spark: SparkSession, minute_table: str, output: str, quarantine: str) -> None:
     """Write one correct row per device and minute to a new folder, and what cannot be repaired to another."""
     require_separate(spark, minute_table, output, quarantine)
+    require_empty(spark, output, quarantine)
     windows = read_minute_table(spark, minute_table)
-    stored_windows.unusable(windows).write.mode("overwrite").parquet(quarantine)
-    minute_table_by_date(output).replace_partitions(stored_windows.repair(windows))
+    stored_windows.unusable(windows).write.mode("append").parquet(quarantine)
+    minute_table_by_date(output).append(stored_windows.repair(windows))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import HOUR, floor_time
-from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, value_counts
+from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, total, value_counts
 from fleetgauge.operators.trimming import DURATION, dated
 
 _SEGMENT = "device_id string, segment_no int, first_hour bigint, last_hour bigint, num_hours bigint, level double"
@@ -17,8 +17,8 @@ def hourly_medians(readings: DataFrame, min_values: int = 10) -> DataFrame:
     """The exact median duration of each device-hour with at least ``min_values`` finite durations."""
     keys = ["device_id", "hour"]
     durations = dated(readings).where(is_finite(DURATION)).withColumn("hour", floor_time("event_time", HOUR))
-    hours = ranked_groups(value_counts(durations, keys, DURATION), by_measure(keys, DURATION)).agg(
-        F.sum("weight").alias("num_values"), percentile(DURATION, 50).cast("double").alias("median")
+    hours = ranked_groups(value_counts(durations, keys, DURATION), by_measure(keys, DURATION), [50]).agg(
+        total().alias("num_values"), percentile(DURATION, 50).cast("double").alias("median")
     )
     return hours.where(F.col("num_values") >= min_values).drop("num_values")
 

@@ -18,7 +18,7 @@ from fleetgauge.functions.times import (
 )
 from fleetgauge.operators.codec import accepted, decode
 from fleetgauge.operators.joins import attach
-from fleetgauge.operators.percentiles import by_micros, percentile, ranked_groups, value_counts
+from fleetgauge.operators.percentiles import WEIGHT, by_micros, percentile, ranked_groups, total, value_counts
 from fleetgauge.operators.sequences import Ordering, with_running_max
 from fleetgauge.operators.windows import on_event_clock
 from fleetgauge.schemas import POSITION_COLUMNS
@@ -71,12 +71,13 @@ def clock_skew(messages: DataFrame, tolerance_seconds: int = MINUTE) -> DataFram
     events = decode(messages).dropna(subset=["device_id", "event_time"])
     counts = value_counts(events.withColumn("lag", micros_between("event_time", "broker_time")), ["device_id"], "lag")
     lag, tolerance = F.col("lag"), tolerance_seconds * MICROS_PER_SECOND
+    strays = {"num_ahead": lag < -tolerance, "num_late": lag > tolerance}
+    counts = counts.withColumns({name: stray.cast("int") * F.col(WEIGHT) for name, stray in strays.items()})
     percents = {"min_lag": 0, "median_lag": 50, "p95_lag": 95, "max_lag": 100}
-    devices = ranked_groups(counts, by_micros(["device_id"], "lag")).agg(
-        F.sum("weight").alias("num_events"),
+    devices = ranked_groups(counts, by_micros(["device_id"], "lag"), percents.values(), summed=list(strays)).agg(
+        total().alias("num_events"),
         *[(percentile("lag", percent) / MICROS_PER_SECOND).alias(name) for name, percent in percents.items()],
-        or_zero(F.sum(F.when(lag < -tolerance, F.col("weight")))).alias("num_ahead"),
-        or_zero(F.sum(F.when(lag > tolerance, F.col("weight")))).alias("num_late"),
+        *[total(name).alias(name) for name in strays],
     )
     median = F.col("median_lag")
     state = F.when(median < -tolerance_seconds, "ahead").when(median > tolerance_seconds, "behind").otherwise("ok")

@@ -21,7 +21,7 @@ def with_parsed(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     After a plain ``withColumn``, Catalyst copies the expression into every filter that it pushes down,
     which would parse each body four times. Filters cannot pass the generator that makes their input.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -29,12 +29,13 @@ def decode(messages: DataFrame) -> DataFrame:
 
     An empty key, a broken body or a wrongly typed field gives null. Times are cut to whole seconds.
     """
-    body, typed, raw = F.col("msg_value"), F.col("_typed"), F.col("_raw")
-    parsed = with_parsed(messages, "_typed", payload.typed_fields(body))
-    parsed = with_parsed(parsed, "_raw", F.when(payload.may_be_misread(typed), payload.raw_fields(body)))
+    body, typed, tokens = F.col("msg_value"), F.col("_typed"), F.col("_tokens")
+    second_look = F.when(payload.may_be_misread(typed), payload.field_tokens(body, payload.NUMERIC_FIELDS))
+    parsed = with_parsed(with_parsed(messages, "_typed", payload.typed_fields(body)), "_tokens", second_look)
 
     def number(name: str) -> Column:
-        return F.when(raw.isNull() | payload.spells_number(payload.field_token(raw, name)), typed[name])
+        token = tokens[name]
+        return F.when(tokens.isNull() | payload.is_number(token) | token.isin(payload.NON_FINITE_TOKENS), typed[name])
 
     event = {
         "device_id": payload.key_text(F.col("msg_key")),
@@ -43,7 +44,7 @@ def decode(messages: DataFrame) -> DataFrame:
         "temperature": number("temperature"),
         "status": typed["status"],
     }
-    return parsed.withColumns(event).withColumn("event_time", from_epoch(F.col("epoch"))).drop("_typed", "_raw")
+    return parsed.withColumns(event).withColumn("event_time", from_epoch(F.col("epoch"))).drop("_typed", "_tokens")
 
 
 def failed_filter() -> Column:
@@ -70,7 +71,7 @@ def rejected(messages: DataFrame) -> DataFrame:
     nothing_read = F.coalesce("epoch", "temperature", "event_duration").isNull() & F.col("status").isNull()
     reason = (
         F.when(body_bytes == 0, "empty_body")
-        .when(nothing_read & payload.raw_fields(F.col("msg_value")).isNull(), "malformed")
+        .when(nothing_read & payload.all_tokens(F.col("msg_value")).isNull(), "malformed")
         .otherwise(failed_filter())
     )
     refused = decode(messages).where(failed_filter().isNotNull())
@@ -85,10 +86,11 @@ def recovered(messages: DataFrame) -> DataFrame:
     """
     measures = ("temperature", "event_duration")
     incomplete = F.col("event_time").isNull() | F.col("temperature").isNull() | F.col("event_duration").isNull()
-    damaged = with_parsed(decode(messages).where(incomplete), "fields", payload.raw_fields(F.col("msg_value")))
+    tokens = payload.field_tokens(F.col("msg_value"), payload.NUMERIC_FIELDS)
+    damaged = with_parsed(decode(messages).where(incomplete), "tokens", tokens)
 
     def text_of(name: str) -> Column:
-        return payload.string_content(payload.field_token(F.col("fields"), name))
+        return payload.string_content(F.col("tokens")[name])
 
     repairs = damaged.withColumns(
         {

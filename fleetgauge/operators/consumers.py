@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import or_zero, ratio
+from fleetgauge.functions.numbers import array_sum, or_zero, ratio
 from fleetgauge.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, micros_between, seconds_between
 from fleetgauge.operators.codec import accepted
 from fleetgauge.operators.offsets import with_covering, with_message_count
-from fleetgauge.operators.percentiles import by_micros, percentile, ranked_groups
+from fleetgauge.operators.percentiles import WEIGHT, by_micros, percentile, ranked_groups, total
 from fleetgauge.operators.sequences import Ordering, with_next, with_running_max
 from fleetgauge.schemas import RAW_WRITER, WINDOW_AGGREGATOR
 
@@ -63,15 +63,15 @@ def lag_history(batches: DataFrame, messages: DataFrame) -> DataFrame:
         return F.struct(F.lit(stage).alias("stage"), F.col(moment).alias("moment"), F.col(position).alias("position"))
 
     keys = ["job_name", "batch_id", "partition_id", "committed_at"]
-    both_ends = F.array(probe("lag_before", "started_at", "from_offset"), probe("lag_after", "committed_at", "until_offset"))
-    probes = finished(batches).select(*keys, F.inline(both_ends))
+    both_ends = probe("lag_before", "started_at", "from_offset"), probe("lag_after", "committed_at", "until_offset")
+    probes = finished(batches).select(*keys, F.inline(F.array(*both_ends)), F.lit(True).alias("is_probe"))
 
-    is_probe = F.col("stage").isNotNull()
-    arrivals_first = Ordering(["partition_id"], ["moment", is_probe], [floor_time("moment", MINUTE)])
-    timeline = with_running_max(probes.unionByName(arrivals, allowMissingColumns=True), arrivals_first, "head")
+    timeline = probes.unionByName(arrivals.withColumn("is_probe", F.lit(False)), allowMissingColumns=True)
+    arrivals_first = Ordering(["partition_id"], ["moment", "is_probe"], [floor_time("moment", MINUTE)])
+    probed = with_running_max(timeline, arrivals_first, "head", "is_probe", where=F.col("is_probe"))
     lag = F.greatest(F.col("head_before") - F.col("position"), F.lit(0))
     lags = [F.max(F.when(F.col("stage") == stage, lag)).alias(stage) for stage in ("lag_before", "lag_after")]
-    return timeline.where(is_probe).groupBy(*keys).agg(*lags)
+    return probed.groupBy(*keys).agg(*lags)
 
 
 def landing_latency(batches: DataFrame, messages: DataFrame, job_name: str = RAW_WRITER) -> DataFrame:
@@ -80,12 +80,12 @@ def landing_latency(batches: DataFrame, messages: DataFrame, job_name: str = RAW
     wait = micros_between("broker_time", F.array_min("commits"))
     # A message that was never committed stays in the count but has no weight in the ranking.
     counts = covered.groupBy(floor_time("broker_time", HOUR).alias("hour_start"), or_zero(wait).alias("wait")).agg(
-        F.count("*").alias("num_messages"), F.count(wait).alias("weight")
+        F.count("*").alias("num_messages"), F.count(wait).alias(WEIGHT)
     )
     percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
-    return ranked_groups(counts, by_micros(["hour_start"], "wait")).agg(
-        F.sum("num_messages").alias("num_messages"),
-        F.sum(F.col("num_messages") - F.col("weight")).alias("num_uncommitted"),
+    return ranked_groups(counts, by_micros(["hour_start"], "wait"), percents.values(), summed=["num_messages"]).agg(
+        total("num_messages").alias("num_messages"),
+        (total("num_messages") - total()).alias("num_uncommitted"),
         *[(percentile("wait", percent) / MICROS_PER_SECOND).alias(name) for name, percent in percents.items()],
     )
 
@@ -96,6 +96,7 @@ def reconcile(batches: DataFrame, messages: DataFrame) -> DataFrame:
     reads = {name: F.count_if(F.col("job_name") == job_name) for name, job_name in readers.items()}
     events = accepted(messages).where(F.col("event_time").isNotNull())
     covered = with_covering(events, messages, finished(batches, *readers.values()), reads)
-    totals = [F.sum(or_zero(F.aggregate(name, F.lit(0).cast("bigint"), lambda a, b: a + b))).alias(name) for name in reads]
-    minutes = covered.groupBy("device_id", floor_time("event_time", MINUTE).alias("start_time"))
-    return minutes.agg(F.count("*").alias("topic_events"), *totals).where(F.col("raw_events") != F.col("aggregated_events"))
+    minutes = covered.groupBy("device_id", floor_time("event_time", MINUTE).alias("start_time")).agg(
+        F.count("*").alias("topic_events"), *[F.sum(array_sum(name)).alias(name) for name in reads]
+    )
+    return minutes.where(F.col("raw_events") != F.col("aggregated_events"))

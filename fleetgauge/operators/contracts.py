@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +15,16 @@ from fleetgauge.operators.codec import with_parsed
 from fleetgauge.schemas import MESSAGE_COLUMNS, POSITION_COLUMNS
 
 VERSION_IN_FORCE = "1.0"
+
+# What a rule can say of a message. While messages are judged, a verdict is its place in this list.
 VERDICTS = ("missing", "wrong_type", "out_of_domain", "valid")
+_MISSING, _WRONG_TYPE, _OUT_OF_DOMAIN, _VALID = range(len(VERDICTS))
 
 # Rules become part of the query plan, which suits a hand-written contract but not a table of data.
 MAX_RULES = 10_000
 
-# For each field type that a contract can declare: the JSON type it needs and the Spark type it is read as.
-_FIELD_TYPES = {
-    "string": ("string", StringType()),
-    "float": ("number", FloatType()),
-    "datetime": ("number", DoubleType()),
-    "enum": ("string", StringType()),
-}
+# The field types that a contract can declare, each with the Spark type that it is read as.
+_FIELD_TYPES = {"string": StringType(), "float": FloatType(), "datetime": DoubleType(), "enum": StringType()}
 
 
 @dataclass(frozen=True)
@@ -36,22 +36,18 @@ class Check:
     field_type: str
     allowed_values: tuple[str, ...]
 
-    def verdict(self, fields: Column) -> Column:
-        """One of ``VERDICTS`` for a message whose body has the given ``payload.raw_fields``."""
-        if self.field_role == "key":
-            token = payload.string_token(payload.key_text(F.col("msg_key")))
-        else:
-            token = payload.field_token(fields, self.field_name)
-        in_domain = {
-            "enum": payload.string_content(token).isin(*self.allowed_values),
-            "datetime": token.try_cast("double").between(MIN_EPOCH, MAX_EPOCH),
-        }.get(self.field_type, F.lit(True))
-        return (
-            F.when(token.isNull(), "missing")
-            .when(payload.json_type(token) != _FIELD_TYPES[self.field_type][0], "wrong_type")
-            .when(in_domain, "valid")
-            .otherwise("out_of_domain")
-        )
+    def verdict(self, token: Column) -> Column:
+        """The place in ``VERDICTS`` of what this check says about a field with the given token."""
+        has_type = payload.is_string if _FIELD_TYPES[self.field_type] == StringType() else payload.is_number
+        flawed = F.when(token.isNull(), _MISSING).when(~has_type(token), _WRONG_TYPE)
+        return flawed.when(self._in_domain(token), _VALID).otherwise(_OUT_OF_DOMAIN)
+
+    def _in_domain(self, token: Column) -> Column:
+        if self.field_type == "enum":
+            return token.isin([payload.STRING_MARK + value for value in self.allowed_values if value is not None])
+        if self.field_type == "datetime":
+            return token.try_cast("double").between(MIN_EPOCH, MAX_EPOCH)
+        return F.lit(True)
 
 
 @dataclass(frozen=True)
@@ -91,33 +87,36 @@ def body_schema(rules: Sequence[Rule]) -> StructType:
 
 
 def violation_counts(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """How many messages get each verdict under each rule, from one pass over the messages."""
+    """How many messages get each verdict under each rule.
+
+    One pass counts the messages by their combination of verdicts, of which only a few occur.
+    """
     judged, verdicts = _judge(messages, rules)
-    counts = [
-        F.struct(
-            F.lit(rule.rule_id),
-            F.lit(rule.contract_version),
-            F.lit(rule.check.field_name),
-            *[F.count_if(verdict == name) for name in VERDICTS],
-        )
-        for rule, verdict in verdicts.items()
+    combinations = judged.groupBy(*verdicts.values()).count()
+    totals = {
+        check: [F.sum(F.when(verdict == place, F.col("count"))) for place in range(len(VERDICTS))]
+        for check, verdict in verdicts.items()
+    }
+    rows = [
+        F.struct(F.lit(rule.rule_id), F.lit(rule.contract_version), F.lit(rule.check.field_name), *totals[rule.check])
+        for rule in enforceable(rules)
     ]
-    layout = "rule_id bigint, contract_version string, field_name string"
-    layout += "".join(f", num_{name} bigint" for name in VERDICTS)
-    return judged.agg(F.array(*counts).cast(f"array<struct<{layout}>>").alias("rules")).select(F.inline("rules"))
+    counts = ", ".join(f"num_{name} bigint" for name in VERDICTS)
+    layout = f"array<struct<rule_id bigint, contract_version string, field_name string, {counts}>>"
+    return combinations.agg(F.array(*rows).cast(layout).alias("rules")).select(F.inline("rules")).fillna(0)
 
 
 def violations(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per message and rule that it breaks."""
     judged, verdicts = _judge(messages, rules)
     outcomes = [
-        F.struct(F.lit(rule.rule_id), F.lit(rule.check.field_name), verdict.alias("violation"))
-        for rule, verdict in verdicts.items()
+        F.struct(F.lit(rule.rule_id), F.lit(rule.check.field_name), verdicts[rule.check].alias("verdict"))
+        for rule in enforceable(rules)
     ]
-    layout = "array<struct<rule_id bigint, field_name string, violation string>>"
-    offenders = judged.where(~_all_valid(verdicts))
-    per_rule = offenders.select(*POSITION_COLUMNS, F.inline(F.array(*outcomes).cast(layout)))
-    return per_rule.where(F.col("violation") != "valid")
+    layout = "array<struct<rule_id bigint, field_name string, verdict int>>"
+    per_rule = judged.where(~_all_valid(verdicts)).select(*POSITION_COLUMNS, F.inline(F.array(*outcomes).cast(layout)))
+    broken = per_rule.where(F.col("verdict") != _VALID)
+    return broken.withColumn("violation", F.get(F.lit(list(VERDICTS)), "verdict")).drop("verdict")
 
 
 def conforming(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -128,18 +127,20 @@ def conforming(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def field_drift(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every top-level field and JSON type that devices really send, and whether ``rules`` declare the field."""
-    fields = F.col("fields")
-    parsed = with_parsed(messages, "fields", payload.raw_fields(F.col("msg_value"))).withColumns(
-        {
-            "device_id": payload.key_text(F.col("msg_key")),
-            "has_repeats": F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields),
-        }
+    fields, name, token = F.col("fields"), F.col("name"), F.col("token")
+    parsed = with_parsed(messages, "fields", payload.all_tokens(F.col("msg_value")))
+    has_repeats = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
+    bodies = parsed.select(
+        "broker_time",
+        "fields",
+        payload.key_text(F.col("msg_key")).alias("device_id"),
+        F.when(has_repeats, F.reverse(F.map_keys(fields))).alias("names_backwards"),
     )
-    entries = parsed.select("*", F.posexplode(fields).alias("place", "name", "token"))
-    last_entries = entries.where(~F.col("has_repeats") | (F.col("place") == payload.last_index(fields, F.col("name"))))
-    seen = last_entries.groupBy(
-        payload.string_content(F.col("name")).alias("field_name"), payload.json_type(F.col("token")).alias("json_type")
-    ).agg(
+    entries = bodies.select("*", F.posexplode(fields).alias("place", "name", "token"))
+    last_place = F.size("names_backwards") - F.array_position("names_backwards", name)
+    last_entries = entries.where(F.col("names_backwards").isNull() | (F.col("place") == last_place))
+    kinds = [payload.string_content(name).alias("field_name"), payload.json_type(token).alias("json_type")]
+    seen = last_entries.groupBy(*kinds).agg(
         F.count("*").alias("num_messages"),
         F.count_distinct("device_id").alias("num_devices"),
         F.min("broker_time").alias("first_seen"),
@@ -149,17 +150,20 @@ def field_drift(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return seen.withColumn("declared", F.col("field_name").isin(declared))
 
 
-def _judge(messages: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict[Rule, Column]]:
-    """Add a verdict per distinct check to the messages, and say which column answers which rule."""
-    rules = enforceable(rules)
-    names = {rule.check: f"verdict{index}" for index, rule in enumerate(rules)}
-    parsed = with_parsed(messages, "fields", payload.raw_fields(F.col("msg_value")))
-    judged = parsed.select("*", *[check.verdict(F.col("fields")).alias(name) for check, name in names.items()])
-    return judged, {rule: F.col(names[rule.check]) for rule in rules}
+def _judge(messages: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict[Check, Column]]:
+    """Add a verdict per distinct check to the messages, and say which column answers which check."""
+    checks = list(dict.fromkeys(rule.check for rule in enforceable(rules)))
+    aliases = {check.field_name: f"field{place}" for place, check in enumerate(checks) if check.field_role != "key"}
+    tokens = payload.field_tokens(F.col("msg_value"), list(aliases), list(aliases.values()))
+
+    def token_for(check: Check) -> Column:
+        if check.field_role == "key":
+            return F.concat(F.lit(payload.STRING_MARK), payload.key_text(F.col("msg_key")))
+        return F.col("tokens")[aliases[check.field_name]]
+
+    verdicts = {f"verdict{place}": check.verdict(token_for(check)) for place, check in enumerate(checks)}
+    return with_parsed(messages, "tokens", tokens).withColumns(verdicts), dict(zip(checks, map(F.col, verdicts)))
 
 
-def _all_valid(verdicts: dict[Rule, Column]) -> Column:
-    passes = F.lit(True)
-    for verdict in verdicts.values():
-        passes &= verdict == "valid"
-    return passes
+def _all_valid(verdicts: dict[Check, Column]) -> Column:
+    return reduce(and_, [verdict == _VALID for verdict in verdicts.values()], F.lit(True))

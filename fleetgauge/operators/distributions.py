@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite
-from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, value_counts
+from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, total, value_counts
 from fleetgauge.operators.sequences import with_running_sums
 from fleetgauge.operators.trimming import DEVICE_DAY, DURATION, MIN_EVENTS, dated, with_date
 from fleetgauge.schemas import WARNING
@@ -15,11 +15,9 @@ def daily_percentiles(readings: DataFrame, percents: tuple[int, ...] = (50, 90,
     keys = [*DEVICE_DAY, "measure"]
     values = dated(readings).unpivot(list(DEVICE_DAY), [DURATION, "temperature"], "measure", "value")
     counts = value_counts(values.where(is_finite("value")), keys, "value")
-    return ranked_groups(counts, by_measure(keys, "value")).agg(
-        F.sum("weight").alias("num_values"),
-        F.min("value").alias("min_value"),
-        *[percentile("value", percent).alias(f"p{percent}") for percent in percents],
-        F.max("value").alias("max_value"),
+    wanted = {"min_value": 0, **{f"p{percent}": percent for percent in percents}, "max_value": 100}
+    return ranked_groups(counts, by_measure(keys, "value"), wanted.values()).agg(
+        total().alias("num_values"), *[percentile("value", percent).alias(name) for name, percent in wanted.items()]
     )
 
 

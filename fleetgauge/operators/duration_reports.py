@@ -5,19 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.bits import WORD_BITS, bit_of
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.operators.joins import attach
-from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, value_counts
-from fleetgauge.operators.trimming import (
-    DEVICE_DAY,
-    DURATION,
-    daily_stats,
-    dated,
-    duration_percentile,
-    exact_p95,
-    is_kept,
-)
+from fleetgauge.operators.percentiles import WEIGHT, by_measure, percentile, ranked_groups, total, value_counts
+from fleetgauge.operators.trimming import DEVICE_DAY, DURATION, dated, exact_p95, is_kept, qualifying_days
 from fleetgauge.workspace import materialize
 
 
@@ -25,25 +16,21 @@ def fleet_p95(kept: DataFrame) -> DataFrame:
     """The exact 95th percentile of each date's kept durations, pooled over all devices."""
     by_value, by_device = ["date", DURATION], ["date", "device_id"]
     sets = kept.groupingSets([by_value, by_device], "date", DURATION, "device_id")
-    counts = materialize(sets.agg(F.count("*").alias("weight")))
+    counts = materialize(sets.agg(F.count("*").alias(WEIGHT)))
     devices = counts.groupBy("date").agg(F.count("device_id").alias("num_devices"))
     return devices.join(exact_p95(counts.where(F.col(DURATION).isNotNull()), ["date"]), "date")
 
 
 def rolling_p95(kept: DataFrame, num_days: int = 7) -> DataFrame:
-    """For each reported device-day, the 95th percentile of the kept durations of its trailing days."""
-    if not 1 <= num_days <= WORD_BITS:
-        raise ValueError(f"A rolling span has 1 to {WORD_BITS} days, not {num_days}")
-    days_seen = F.bit_or(bit_of("days_back")).alias("days_seen")
-    pooled = (
-        kept.withColumn("days_back", F.explode(F.lit(list(range(num_days)))))
-        .groupBy("device_id", F.date_add("date", "days_back").alias("date"))
-        .agg(days_seen, F.count("*").alias("num_kept"), duration_percentile())
-    )
-    own_day_reported = F.col("days_seen").bitwiseAND(1) == 1
-    return pooled.where(own_day_reported).select(
-        *DEVICE_DAY, F.bit_count("days_seen").alias("num_days"), "num_kept", "event_duration_p95"
-    )
+    """For each reported device-day, the exact 95th percentile of the kept durations of its trailing days."""
+    if num_days < 1:
+        raise ValueError(f"A rolling span has at least one day, not {num_days}")
+    counts = materialize(value_counts(kept, DEVICE_DAY, DURATION))
+    span = Window.partitionBy("device_id").orderBy(F.unix_date("date")).rangeBetween(1 - num_days, 0)
+    reported = counts.select(*DEVICE_DAY).distinct().withColumn("num_days", F.count("*").over(span).cast("int"))
+    copies = counts.withColumn("days_ahead", F.explode(F.lit(list(range(num_days)))))
+    pooled = copies.withColumn("date", F.date_add("date", "days_ahead"))
+    return reported.join(exact_p95(pooled, DEVICE_DAY), list(DEVICE_DAY))
 
 
 def slowest_devices(kept: DataFrame, places: int = 10) -> DataFrame:
@@ -64,18 +51,17 @@ def parameter_sweep(
 
     All widths are ranked in one pass, as separate weights of the same counted durations.
     """
-    days = daily_stats(dated(readings), min(thresholds)).where("qualifies")
-    counts = attach(value_counts(dated(readings), DEVICE_DAY, DURATION), materialize(days), DEVICE_DAY)
-    weights = {f"kept{width}": F.when(is_kept(width), F.col("weight")).otherwise(0) for width in widths}
-    per_day = ranked_groups(counts.withColumns(weights), by_measure(DEVICE_DAY, DURATION), list(weights)).agg(
-        F.max("num_events").alias("num_events"),
-        F.sum("weight").alias("num_rows"),
-        *[F.sum(name).alias(name) for name in weights],
+    days = qualifying_days(readings, *sorted(thresholds))
+    counts = materialize(attach(value_counts(dated(readings), DEVICE_DAY, DURATION), days, DEVICE_DAY))
+    weights = {f"kept{width}": F.when(is_kept(width), F.col(WEIGHT)).otherwise(0) for width in widths}
+    per_day = ranked_groups(counts.withColumns(weights), by_measure(DEVICE_DAY, DURATION), [95], list(weights)).agg(
+        *[F.max(name).alias(name) for name in ("proven_events", "num_rows")],
+        *[total(name).alias(name) for name in weights],
         *[percentile(DURATION, 95, name).alias(f"{name}_p95") for name in weights],
     )
 
     def outcome(threshold: int, width: int) -> Column:
-        qualifies, num_kept = F.col("num_events") > threshold, F.col(f"kept{width}")
+        qualifies, num_kept = F.col("proven_events") > threshold, F.col(f"kept{width}")
         return F.struct(
             F.lit(threshold).alias("threshold"),
             F.lit(width).alias("sigmas"),

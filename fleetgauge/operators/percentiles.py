@@ -1,10 +1,15 @@
 """Exact percentiles of groups of any size.
 
 Spark's exact percentile holds all of a group's values in one task's memory. Here values are first counted,
-which shrinks a hot group on the map side, and are then ranked band by band, each band in its own task.
+which shrinks a hot group on the map side. The counts per band of values then show in which band each
+percentile lies, and only those bands are sorted, each on its own.
+
+Of a group's n values, percentile p is the one at ascending position ceil(p * n / 100), and 0 is the least.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -12,10 +17,12 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import magnitude_band
 from fleetgauge.operators.sequences import Ordering, with_running_sums
 
+WEIGHT = "weight"
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with how often it occurs as ``weight``."""
-    return rows.groupBy(*keys, value).agg(F.count("*").alias("weight"))
+    return rows.groupBy(*keys, value).agg(F.count("*").alias(WEIGHT))
 
 
 def by_measure(keys: Sequence[str], value: str) -> Ordering:
@@ -28,13 +35,32 @@ def by_micros(keys: Sequence[str], value: str) -> Ordering:
     return Ordering(keys, [value], [F.shiftright(value, 20), F.shiftright(value, 40)])
 
 
-def ranked_groups(counts: DataFrame, ordering: Ordering, weights: Sequence[str] = ("weight",)) -> GroupedData:
-    """Rank counted values and group them by their keys, ready for the aggregate ``percentile``."""
-    return with_running_sums(counts, ordering, *weights).groupBy(*ordering.keys)
+def ranked_groups(
+    counts: DataFrame,
+    ordering: Ordering,
+    percents: Iterable[int],
+    weights: Sequence[str] = (WEIGHT,),
+    summed: Sequence[str] = (),
+) -> GroupedData:
+    """Narrow each group of counted values down to those around ``percents``.
+
+    Aggregate the result with ``percentile``, and with the ``total`` of ``weights`` and ``summed`` columns.
+    Several weights rank several samples of the same values at once.
+    """
+    near = [
+        F.expr(f"{percent} * {weight}_total BETWEEN 100 * {weight}_before AND 100 * ({weight}_before + {weight})")
+        for percent in percents
+        for weight in weights
+    ]
+    return with_running_sums(counts, ordering, *weights, *summed, where=reduce(or_, near)).groupBy(*ordering.keys)
 
 
-def percentile(value: str, percent: int, weight: str = "weight") -> Column:
-    """Aggregate: of a group's n values, the one at ascending position ceil(percent * n / 100)."""
-    position = F.col(f"{weight}_before") + F.col(weight)
-    reached = (F.col(weight) > 0) & (position * 100 >= F.col(f"{weight}_total") * percent)
+def percentile(value: str, percent: int, weight: str = WEIGHT) -> Column:
+    """Aggregate of ``ranked_groups``: one of the percentiles that it was given; null if all weights are 0."""
+    reached = F.expr(f"{weight} > 0 AND 100 * ({weight}_before + {weight}) >= {percent} * {weight}_total")
     return F.min(F.when(reached, F.col(value)))
+
+
+def total(name: str = WEIGHT) -> Column:
+    """Aggregate of ``ranked_groups``: the sum of a column over the whole group."""
+    return F.max(f"{name}_total")

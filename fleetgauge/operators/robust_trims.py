@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite, ratio
 from fleetgauge.operators.joins import attach
-from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, value_counts
+from fleetgauge.operators.percentiles import WEIGHT, by_measure, percentile, ranked_groups, total, value_counts
 from fleetgauge.operators.trimming import (
     DEVICE_DAY,
     DURATION,
@@ -33,16 +33,18 @@ def robust_p95(readings: DataFrame, min_events: int = MIN_EVENTS, mad_limit: flo
     counts = _finite_counts(readings, min_events)
     distance = F.abs(F.col(DURATION).cast("double") - F.col("median_duration"))
 
-    medians = ranked_groups(counts, by_measure(DEVICE_DAY, DURATION)).agg(
-        F.sum("weight").alias("num_finite"), percentile(DURATION, 50).alias("median_duration")
+    medians = ranked_groups(counts, by_measure(DEVICE_DAY, DURATION), [50]).agg(
+        total().alias("num_finite"), percentile(DURATION, 50).alias("median_duration")
     )
     distances = attach(counts, materialize(medians), DEVICE_DAY, "num_finite").withColumn("distance", distance)
-    spreads = ranked_groups(distances, by_measure(DEVICE_DAY, "distance")).agg(
-        *_carried("num_finite", "median_duration"), percentile("distance", 50).alias("mad")
+    spreads = ranked_groups(distances, by_measure(DEVICE_DAY, "distance"), [50]).agg(
+        total().alias("num_finite"),
+        F.max("median_duration").alias("median_duration"),
+        percentile("distance", 50).alias("mad"),
     )
     judged = attach(counts, materialize(spreads), DEVICE_DAY, "num_finite")
     kept = judged.where(distance <= F.col("mad") * mad_limit)
-    return exact_p95(kept, DEVICE_DAY, *_carried("num_finite", "median_duration", "mad"))
+    return exact_p95(kept, DEVICE_DAY, carried=("num_finite", "median_duration", "mad"))
 
 
 def clipped_p95(
@@ -59,22 +61,23 @@ def clipped_p95(
     stays spread over the cluster and pays for that with joins in every pass.
     """
     counts = _finite_counts(readings, min_events)
-    sizes = counts.groupBy(*DEVICE_DAY).agg(F.count("*").alias("num_values"), F.sum("weight").alias("num_finite"))
-    sizes = materialize(sizes)
-    start = attach(counts, sizes, DEVICE_DAY, "num_values").withColumns({"num_left": F.col("num_finite"), "rounds": F.lit(0)})
+    sizes = counts.groupBy(*DEVICE_DAY).agg(F.count("*").alias("num_values"), F.sum(WEIGHT).alias("num_finite"))
+    sizes = materialize(sizes.withColumns({"num_left": F.col("num_finite"), "rounds": F.lit(0)}))
+    start = attach(counts, sizes, DEVICE_DAY, "num_values")
 
     oversized = F.col("num_values") > max_values_per_task
     kept = _clip(start.where(~oversized), _aggregate_in_place, sigmas, max_passes)
     if not sizes.where(oversized).isEmpty():
         kept = kept.unionByName(_clip(start.where(oversized), _aggregate_and_join, sigmas, max_passes))
 
-    num_removed = F.max(F.col("num_finite") - F.col("num_left")).alias("num_removed")
-    days = exact_p95(materialize(kept), DEVICE_DAY, num_removed, *_carried("rounds", "avg_event_duration"))
+    kept = kept.withColumn("num_removed", F.col("num_finite") - F.col("num_left"))
+    carried = ("rounds", "num_removed", "avg_event_duration")
+    days = exact_p95(materialize(kept.select(*counts.columns, *carried)), DEVICE_DAY, carried)
     return days.select(*DEVICE_DAY, "rounds", "num_removed", "num_kept", "avg_event_duration", "event_duration_p95")
 
 
 def _clip(counts: DataFrame, add_aggregates: _AddDayAggregates, sigmas: float, max_passes: int) -> DataFrame:
-    value, weight, size = F.col(DURATION).cast("double"), F.col("weight"), F.col("size")
+    value, weight, size = F.col(DURATION).cast("double"), F.col(WEIGHT), F.col("size")
 
     def with_mean(rows: DataFrame) -> DataFrame:
         totals = add_aggregates(rows.select(*counts.columns), {"size": F.sum(weight), "sum": F.sum(weight * value)})
@@ -108,8 +111,3 @@ def _finite_counts(readings: DataFrame, min_events: int) -> DataFrame:
     days = qualifying_days(readings, min_events).select(*DEVICE_DAY, "num_rows")
     rows = attach(dated(readings).where(is_finite(DURATION)), days, DEVICE_DAY)
     return materialize(value_counts(rows, DEVICE_DAY, DURATION))
-
-
-def _carried(*names: str) -> list[Column]:
-    """Aggregates that pass on columns which are constant within a group."""
-    return [F.max(name).alias(name) for name in names]

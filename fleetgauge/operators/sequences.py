@@ -8,11 +8,12 @@ on to the next coarser level, where the chunks are stitched together. The result
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import HOUR, floor_time
+from fleetgauge.workspace import materialize
 
 ColumnOfPrevious = Callable[[str], Column]
 
@@ -41,18 +42,12 @@ def device_timeline(time: str, chunk_seconds: int = HOUR) -> Ordering:
 
 def with_next(rows: DataFrame, ordering: Ordering, value: str, name: str) -> DataFrame:
     """Add as ``name`` the ``value`` of the key's next row, or null after its last."""
-    window = Window.partitionBy(*ordering.keys, *ordering.chunks[:1]).orderBy(*ordering.order)
+    window = Window.partitionBy(*ordering.chunks[:1], *ordering.keys).orderBy(*ordering.order)
     if not ordering.chunks:
         return rows.withColumn(name, F.lead(value).over(window))
 
     first, last = f"_first{len(ordering.chunks)}", f"_last{len(ordering.chunks)}"
-    linked = rows.withColumns(
-        {
-            name: F.lead(value).over(window),
-            first: F.lag(F.lit(False), 1, True).over(window),
-            last: F.lead(F.lit(False), 1, True).over(window),
-        }
-    )
+    linked = rows.withColumns({name: F.lead(value).over(window), first: _is_first(window), last: _is_last(window)})
     edges = with_next(linked.where(F.col(first) | F.col(last)), ordering.coarser(), value, name)
     return linked.where(~F.col(last)).unionByName(edges.where(F.col(last))).drop(first, last)
 
@@ -62,23 +57,22 @@ def merge_runs(
     ordering: Ordering,
     continues: Callable[[ColumnOfPrevious], Column],
     merged: Mapping[str, Callable[[str], Column]],
+    where: Column | None = None,
 ) -> DataFrame:
-    """Merge each maximal run of successive spans into one span.
+    """Merge each maximal run of successive spans into one span, and keep the runs that meet ``where``.
 
     ``continues`` gets a function that reads a column of the preceding span, and says whether the current
     span extends it. ``merged`` names an aggregate for every column except the keys. They must be associative,
     like minimum and sum, because the pieces of a run that crosses chunks are merged again.
     """
+    wanted = F.lit(True) if where is None else where
 
     def merge(pieces: DataFrame, level: Ordering) -> DataFrame:
         chunked = pieces.withColumn("_chunk", level.chunks[0]) if level.chunks else pieces
-        scope = [*level.keys, "_chunk"] if level.chunks else level.keys
+        scope = ["_chunk", *level.keys] if level.chunks else level.keys
         window = Window.partitionBy(*scope).orderBy(*level.order)
-        has_previous = F.lag(F.lit(True), 1, False).over(window)
-        extends = F.col("_open") & has_previous & continues(lambda name: F.lag(name).over(window))
-        marked = chunked.withColumns(
-            {"_starts": F.when(extends, 0).otherwise(1), "_last": F.lead(F.lit(False), 1, True).over(window)}
-        )
+        extends = F.col("_open") & ~_is_first(window) & continues(lambda name: F.lag(name).over(window))
+        marked = chunked.withColumns({"_starts": F.when(extends, 0).otherwise(1), "_last": _is_last(window)})
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         runs = (
             marked.withColumn("_run", F.sum("_starts").over(so_far))
@@ -87,23 +81,27 @@ def merge_runs(
             .select(*spans.columns, (F.col("_run") == 1).alias("_open"), "_last")
         )
         if not level.chunks:
-            return runs
+            return runs.where(wanted)
         at_edge = F.col("_open") | F.col("_last")
+        runs = materialize(runs.where(at_edge | wanted))
         return runs.where(~at_edge).unionByName(merge(runs.where(at_edge), level.coarser()))
 
     # Only a span that is open, the first of its chunk, can extend the span before it on the next level.
     return merge(spans.withColumn("_open", F.lit(True)), ordering).select(*spans.columns)
 
 
-def with_running_sums(rows: DataFrame, ordering: Ordering, *names: str) -> DataFrame:
-    """Add ``<name>_before``, the sum over the key's earlier rows, and ``<name>_total``. Keys are non-null."""
-    summed = _accumulate(rows, ordering, names, F.sum, lambda local, carried: or_zero(local) + or_zero(carried))
-    return summed.withColumns({f"{name}_before": or_zero(f"{name}_before") for name in names})
+def with_running_sums(rows: DataFrame, ordering: Ordering, *names: str, where: Column | None = None) -> DataFrame:
+    """Add ``<name>_before``, the sum over the key's earlier rows, and ``<name>_total``. Null keys are left out.
+
+    ``where`` selects rows by these columns. It is first asked of each chunk, as if the chunk were one row,
+    and must hold of it if it holds of any of its rows. Chunks that fail are never sorted.
+    """
+    return _accumulate(rows, ordering, names, F.sum, lambda own, carried: or_zero(own) + or_zero(carried), where)
 
 
-def with_running_max(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
-    """Add ``<name>_before``, the greatest value in the key's earlier rows or null. Keys are non-null."""
-    return _accumulate(rows, ordering, [name], F.max, F.greatest).drop(f"{name}_total")
+def with_running_max(rows: DataFrame, ordering: Ordering, *names: str, where: Column | None = None) -> DataFrame:
+    """Like ``with_running_sums``, for the greatest value. ``<name>_before`` is null in a key's first row."""
+    return _accumulate(rows, ordering, names, F.max, F.greatest, where)
 
 
 def _accumulate(
@@ -111,22 +109,37 @@ def _accumulate(
     ordering: Ordering,
     names: Sequence[str],
     aggregate: Callable[[str], Column],
-    combine: Callable[[str, str], Column],
+    combine: Callable[[Column, Column], Column],
+    where: Column | None,
 ) -> DataFrame:
     def scan(level: DataFrame, chunk_names: list[str], order: Sequence[str | Column]) -> DataFrame:
-        scope = [*ordering.keys, *chunk_names]
+        scope = [*chunk_names, *ordering.keys]
         window = Window.partitionBy(*scope).orderBy(*order)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        local = level.withColumns({f"{name}_before": aggregate(name).over(earlier) for name in names})
-        if not chunk_names:
+        if chunk_names:
+            per_chunk = level.groupBy(*scope).agg(*[aggregate(name).alias(name) for name in names])
+            level = level.join(scan(per_chunk, chunk_names[1:], chunk_names[:1]).drop(*names), scope)
+            added = {}
+        else:
             whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return local.withColumns({f"{name}_total": aggregate(name).over(whole) for name in names})
-
-        per_chunk = level.groupBy(*scope).agg(*[aggregate(name).alias(name) for name in names])
-        carried = scan(per_chunk, chunk_names[1:], chunk_names[:1]).drop(*names)
-        renames = {f"{name}_before": f"_carried_{name}" for name in names}
-        joined = local.join(carried.withColumnsRenamed(renames), scope)
-        return joined.withColumns({own: combine(own, carry) for own, carry in renames.items()}).drop(*renames.values())
+            added = {f"{name}_total": aggregate(name).over(whole) for name in names}
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        for name in names:
+            before_chunk = F.col(f"{name}_before") if chunk_names else F.lit(None)
+            added[f"{name}_before"] = combine(aggregate(name).over(earlier), before_chunk)
+        return level.withColumns(added) if where is None else level.withColumns(added).where(where)
 
     chunks = {f"_chunk{depth}": chunk for depth, chunk in enumerate(ordering.chunks)}
-    return scan(rows.withColumns(chunks), list(chunks), ordering.order).drop(*chunks)
+    # The joins imply these filters. With them stated up front, all levels have the very same input, whose last
+    # shuffle Spark then computes only once.
+    chunked = rows.withColumns(chunks)
+    for name in (*ordering.keys, *chunks):
+        chunked = chunked.where(F.col(name).isNotNull())
+    return scan(chunked, list(chunks), ordering.order).drop(*chunks)
+
+
+def _is_first(window: WindowSpec) -> Column:
+    return F.lag(F.lit(False), 1, True).over(window)
+
+
+def _is_last(window: WindowSpec) -> Column:
+    return F.lead(F.lit(False), 1, True).over(window)

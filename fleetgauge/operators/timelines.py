@@ -52,7 +52,7 @@ def error_episodes(events: DataFrame) -> DataFrame:
         return (F.col("num_errors") == 0) | previous("recovered_at").isNull()
 
     merged = {"place": F.min, "started_at": F.min, "last_error_at": F.max, "num_errors": F.sum, "recovered_at": F.min}
-    episodes = materialize(merge_runs(spans, _report_order(), continues, merged).where(F.col("num_errors") > 0))
+    episodes = materialize(merge_runs(spans, _report_order(), continues, merged, where=F.col("num_errors") > 0))
     return with_running_sums(episodes.withColumn("episodes", F.lit(1)), _report_order(), "episodes").select(
         "device_id",
         (F.col("episodes_before") + 1).alias("episode_no"),
@@ -67,7 +67,8 @@ def error_episodes(events: DataFrame) -> DataFrame:
 def status_transitions(events: DataFrame, max_gap_seconds: int = 300) -> DataFrame:
     """How often, how fast and how probably each device moves from one status to the next."""
     status = F.when(F.col("status").isin(*STATUSES), F.col("status")).otherwise("other")
-    states = status_reports(events).select("device_id", "place", F.struct("event_time", status.alias("status")).alias("state"))
+    state = F.struct("event_time", status.alias("status"))
+    states = status_reports(events).select("device_id", "place", state.alias("state"))
     steps = with_next(states, _report_order(), "state", "next").select(
         "device_id",
         F.col("state.status").alias("from_status"),
@@ -94,8 +95,8 @@ def reporting_gaps(readings: DataFrame, min_seconds: int = 600) -> DataFrame:
         .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("gap_start"))
     )
     linked = with_next(slots, device_timeline("slot", 1000 * min_seconds), "first_time", "gap_end")
-    gaps = linked.select("device_id", "gap_start", "gap_end", seconds_between("gap_start", "gap_end").alias("gap_seconds"))
-    return gaps.where(F.col("gap_seconds") > min_seconds)
+    length = seconds_between("gap_start", "gap_end")
+    return linked.where(length > min_seconds).select("device_id", "gap_start", "gap_end", length.alias("gap_seconds"))
 
 
 def temperature_excursions(
@@ -110,8 +111,8 @@ def temperature_excursions(
         return same_side & (seconds_between(previous("ended_at"), "started_at") <= max_gap_seconds)
 
     merged = {**_MERGED_EXTENT, "highest": F.max, "peak": F.min}
-    spells = merge_runs(moments, device_timeline("started_at"), continues, merged)
-    return spells.where(F.col("highest") > limit).select(
+    spells = merge_runs(moments, device_timeline("started_at"), continues, merged, where=F.col("highest") > limit)
+    return spells.select(
         "device_id",
         "started_at",
         "ended_at",
@@ -125,29 +126,37 @@ def stuck_runs(readings: DataFrame, min_moments: int = 20) -> DataFrame:
     """The runs of at least ``min_moments`` successive moments at which a device read one and the same temperature."""
     steady_value = F.when(F.col("lowest") == F.col("highest"), F.col("highest"))
     moments = _temperature_moments(readings).withColumn("temperature", steady_value).drop("lowest", "highest")
-    runs = merge_runs(
+    return merge_runs(
         moments,
         device_timeline("started_at"),
         lambda previous: F.col("temperature") == previous("temperature"),
         {**_MERGED_EXTENT, "temperature": F.max},
+        where=F.col("temperature").isNotNull() & (F.col("num_moments") >= min_moments),
     )
-    return runs.where(F.col("temperature").isNotNull() & (F.col("num_moments") >= min_moments))
 
 
 def time_weighted_temperature(readings: DataFrame, max_hold_seconds: int = 60) -> DataFrame:
-    """Hourly mean temperatures weighted by how long each level held, so that bursts and retries add no bias."""
-    moments = _timed_temperatures(readings).groupBy("device_id", "event_time")
-    levels = moments.agg(F.expr("avg(DISTINCT temperature)").alias("level"))
-    held = with_next(levels, device_timeline("event_time"), "event_time", "next_time").withColumn(
-        "until", F.least("next_time", add_seconds("event_time", max_hold_seconds))
-    )
-    first_hour = floor_time("event_time", HOUR)
-    hours_crossed = F.ceil(seconds_between(first_hour, "until") / HOUR) - 1
-    pieces = held.withColumn("step", F.explode(F.sequence(F.lit(0), hours_crossed))).withColumn(
-        "hour_start", add_seconds(first_hour, F.col("step") * HOUR)
+    """Hourly mean temperatures weighted by how long each level held, so that bursts and retries add no bias.
+
+    A reading is copied into every hour that it could reach, so each device-hour is worked out on its own.
+    """
+    hour = ["hour_start", "device_id"]
+    expiry = add_seconds("event_time", max_hold_seconds)
+    first_hour, last_hour = [F.floor(F.unix_seconds(time) / HOUR) for time in ("event_time", expiry)]
+    levels = (
+        _timed_temperatures(readings)
+        .distinct()
+        .withColumn("hour_no", F.explode(F.sequence(first_hour, last_hour)))
+        .withColumn("hour_start", F.timestamp_seconds(F.col("hour_no") * HOUR))
+        .repartition(*hour)
+        .groupBy(*hour, "event_time")
+        .agg(F.avg("temperature").alias("level"))
     )
-    micros = micros_between(F.greatest("event_time", "hour_start"), F.least("until", add_seconds("hour_start", HOUR)))
-    return pieces.groupBy("device_id", "hour_start").agg(
+    next_time = F.lead("event_time").over(Window.partitionBy(*hour).orderBy("event_time"))
+    until = F.least(next_time, expiry, add_seconds("hour_start", HOUR))
+    held = levels.withColumn("micros", micros_between(F.greatest("event_time", "hour_start"), until))
+    micros = F.col("micros")
+    return held.where(micros > 0).groupBy("device_id", "hour_start").agg(
         (F.sum(micros) / MICROS_PER_SECOND).alias("covered_seconds"),
         (F.sum(F.col("level") * micros) / F.sum(micros)).alias("avg_temperature"),
     )
@@ -161,7 +170,7 @@ def _report_order() -> Ordering:
 
 
 def _timed_temperatures(readings: DataFrame) -> DataFrame:
-    return readings.dropna(subset=["device_id", "event_time"]).where(is_finite("temperature"))
+    return readings.select("device_id", "event_time", "temperature").dropna().where(is_finite("temperature"))
 
 
 def _temperature_moments(readings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from fleetgauge.functions.bits import WORD_BITS, bit_of, word_of
 from fleetgauge.functions.numbers import is_finite, sample_stddev
 from fleetgauge.functions.times import utc_date
 from fleetgauge.operators.joins import attach
-from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups
+from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, total
 from fleetgauge.schemas import EVENT_COLUMNS
 from fleetgauge.workspace import materialize
 
@@ -46,7 +46,7 @@ def dated(readings: DataFrame) -> DataFrame:
 
 def daily_stats(readings: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
     """Rows, distinct complete rows, mean and deviation of every device-day, null device and date included."""
-    stats = with_date(readings).groupBy(*DEVICE_DAY).agg(*_moments(), _distinct_events())
+    stats = with_date(readings).groupBy(*DEVICE_DAY).agg(*_moments(), _distinct_events().alias("num_events"))
     return stats.select(
         *DEVICE_DAY,
         "num_rows",
@@ -57,26 +57,26 @@ def daily_stats(readings: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
     )
 
 
-def qualifying_days(readings: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
+def qualifying_days(readings: DataFrame, min_events: int = MIN_EVENTS, *higher_thresholds: int) -> DataFrame:
     """Row count, mean and deviation of exactly the qualifying device-days, materialized.
 
     Counting distinct rows would shuffle the whole archive, yet most days are far from the threshold. So each
     row sets one bit, chosen by its hash, in a small bitmap of its day. Equal rows set the same bit, so a day
-    with more than ``min_events`` bits is proven to qualify. Only the days in doubt are counted row by row.
+    has at least as many distinct rows as bits, and at most as many as rows. Only a day with a threshold between
+    the two is counted row by row. ``proven_events`` thus exceeds a given threshold exactly if the true count does.
     """
-    rows = dated(readings)
-    num_words = min(max(math.ceil(min_events * _BITMAP_BITS_PER_EVENT / WORD_BITS), 1), _MAX_BITMAP_WORDS)
-    hashed = rows.withColumn("slot", F.pmod(F.xxhash64(*EVENT_COLUMNS[1:]), F.lit(num_words * WORD_BITS)))
-    word, bit = word_of("slot"), bit_of("slot")
-    bits_set = sum(F.bit_count(F.bit_or(F.when(word == index, bit).otherwise(0))) for index in range(num_words))
-    days = hashed.groupBy(*DEVICE_DAY).agg(*_moments(), (bits_set > min_events).alias("proven"))
+    rows, thresholds, proven = dated(readings), [min_events, *higher_thresholds], F.col("proven_events")
+    num_words = min(max(math.ceil(max(thresholds) * _BITMAP_BITS_PER_EVENT / WORD_BITS), 1), _MAX_BITMAP_WORDS)
+    hashed = rows.withColumn("slot", F.pmod(F.xxhash64("event_time", DURATION), F.lit(num_words * WORD_BITS)))
+    marks = hashed.withColumns({"word": word_of("slot"), "bit": bit_of("slot")})
+    bits_set = sum(F.expr(f"bit_count(bit_or(if(word = {word}, bit, 0)))") for word in range(num_words))
+    days = marks.groupBy(*DEVICE_DAY).agg(*_moments(), bits_set.alias("proven_events"))
     candidates = materialize(days.where(F.col("num_rows") > min_events))
 
-    in_doubt = candidates.where(~F.col("proven"))
-    counted = attach(rows, in_doubt.select(*DEVICE_DAY, "num_rows"), DEVICE_DAY).groupBy(*DEVICE_DAY)
-    enough = counted.agg(_distinct_events()).where(F.col("num_events") > min_events)
-    confirmed = in_doubt.join(enough, list(DEVICE_DAY), "left_semi")
-    return materialize(candidates.where("proven").unionByName(confirmed).drop("proven"))
+    in_doubt = F.exists(F.lit(thresholds), lambda threshold: threshold.between(proven, F.col("num_rows") - 1))
+    doubted = candidates.where(in_doubt).drop("proven_events")
+    counted = attach(rows, doubted, DEVICE_DAY).groupBy(*doubted.columns).agg(_distinct_events().alias("proven_events"))
+    return materialize(candidates.where(~in_doubt).unionByName(counted).where(proven > min_events))
 
 
 def is_kept(sigmas: float = SIGMAS) -> Column:
@@ -109,10 +109,12 @@ def duration_percentile(fraction: float = FRACTION) -> Column:
     return F.percentile_approx(DURATION, fraction, PERCENTILE_ACCURACY).alias(name)
 
 
-def exact_p95(counts: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
-    """Per group of counted durations: further aggregates, ``num_kept`` and the exact 95th percentile."""
-    return ranked_groups(counts, by_measure(keys, DURATION)).agg(
-        *others, F.sum("weight").alias("num_kept"), percentile(DURATION, 95).alias("event_duration_p95")
+def exact_p95(counts: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Per group of counted durations: its constant ``carried`` columns, ``num_kept`` and the exact 95th percentile."""
+    return ranked_groups(counts, by_measure(keys, DURATION), [95]).agg(
+        *[F.max(name).alias(name) for name in carried],
+        total().alias("num_kept"),
+        percentile(DURATION, 95).alias("event_duration_p95"),
     )
 
 
@@ -136,7 +138,7 @@ def _moments() -> list[Column]:
 
 
 def _distinct_events() -> Column:
-    return F.count_distinct(*EVENT_COLUMNS).alias("num_events")
+    return F.count_distinct(*EVENT_COLUMNS)
 
 
 def _bounds(sigmas: float) -> tuple[Column, Column]:

@@ -12,7 +12,7 @@ from fleetgauge import schemas
 from fleetgauge.settings import Settings
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.documents import read_contract
-from fleetgauge.sources.minute_table import read_minute_table
+from fleetgauge.sources.minute_table import DATE_PARTITIONS, read_minute_table
 from fleetgauge.sources.storage import child
 from fleetgauge.sources.topic import EARLIEST, FolderTopic
 from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, wait_for
@@ -22,7 +22,7 @@ from fleetgauge.workspace import new_folder
 RESTARTS = (datetime(2026, 3, 16, 6, 0, 30, tzinfo=UTC), datetime(2026, 3, 16, 14, 0, 30, tzinfo=UTC))
 
 # A replay writes hours of windows at once, for which a folder per device and minute would be far too fine.
-REPLAY_PARTITIONS = ("device_id",)
+REPLAY_PARTITIONS = DATE_PARTITIONS
 
 
 @dataclass(frozen=True)

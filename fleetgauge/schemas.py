@@ -14,8 +14,9 @@ BODY = "timestamp double, temperature float, event_duration float, status string
 EVENT = "device_id string, event_time timestamp, event_duration float, temperature float, status string"
 EVENT_COLUMNS = ("device_id", "event_time", "event_duration", "temperature", "status")
 
+WINDOW_BOUNDS = "struct<start_time: timestamp, end_time: timestamp>"
 MINUTE_WINDOW = (
-    "device_id string, time_window struct<start_time: timestamp, end_time: timestamp>, "
+    f"device_id string, time_window {WINDOW_BOUNDS}, "
     "avg_temperature double, avg_event_duration double, num_events bigint, window_start string"
 )
 MINUTE_WINDOW_COLUMNS = (

@@ -30,9 +30,10 @@ def read_archive(
     return events.select(*(POSITION_COLUMNS if keep_position else ()), *EVENT_COLUMNS)
 
 
-def to_archive_layout(events: DataFrame) -> DataFrame:
+def to_archive_layout(events: DataFrame, *split_by: str) -> DataFrame:
     """Prepare events to be written partitioned by device.
 
-    The rebalance gives a device one file per batch rather than one per task, yet splits a hot device.
+    The rebalance gives a device one file per batch rather than one per task, and adaptive execution splits a
+    hot device again. A stream with state runs without it, and names columns to ``split_by``; they are not stored.
     """
-    return with_fileable_id(events).hint("rebalance", "device_id")
+    return with_fileable_id(events).hint("rebalance", "device_id", *split_by).drop(*split_by)

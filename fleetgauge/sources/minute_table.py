@@ -3,26 +3,37 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.schemas import MINUTE_WINDOW, MINUTE_WINDOW_COLUMNS
+from fleetgauge.functions.times import utc_date
+from fleetgauge.schemas import MINUTE_WINDOW, MINUTE_WINDOW_COLUMNS, WINDOW_BOUNDS
 from fleetgauge.sources.device_folders import UNFILED_ID, with_fileable_id, with_true_id
 from fleetgauge.sources.partitioned_table import PartitionedTable
 
-# The streamed table's default layout. It makes one folder per row, so a large fleet should use a coarser one.
+# The streamed table's default layout. It makes one folder per row, so a large fleet should use the next one.
 MINUTE_PARTITIONS = ("device_id", "window_start")
+DATE_PARTITIONS = ("date",)
+
+_STORED = f"{MINUTE_WINDOW}, window struct<start: timestamp, end: timestamp>, run_no int, {UNFILED_ID} string"
 
 
 def read_minute_table(spark: SparkSession, path: str, keep_run_no: bool = False) -> DataFrame:
-    """Read a minute table of any partitioning, even one that has no rows yet."""
-    stored = spark.read.schema(f"{MINUTE_WINDOW}, run_no int, {UNFILED_ID} string").parquet(path)
+    """Read a minute table of any partitioning, even one that has no rows yet.
+
+    Files that hold their bounds as Spark's own ``window`` column, as other writers leave them, are read too.
+    """
+    bounds = F.coalesce("time_window", F.col("window").cast(WINDOW_BOUNDS))
+    stored = spark.read.schema(_STORED).parquet(path).withColumn("time_window", bounds)
     return with_true_id(stored).select(*MINUTE_WINDOW_COLUMNS, *(["run_no"] if keep_run_no else []))
 
 
 def to_minute_layout(windows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Prepare streamed windows to be written partitioned by the given columns.
+    """Prepare streamed windows to be written partitioned by some of their columns or by their UTC ``date``.
 
     With device folders, each device is gathered into one file per batch; at one row a minute none is hot.
     """
+    if "date" in partition_by:
+        windows = windows.withColumn("date", utc_date("time_window.start_time"))
     return with_fileable_id(windows).repartition("device_id") if "device_id" in partition_by else windows
 
 

@@ -1,8 +1,11 @@
 """Reports as CSV with a header, written so that every device id comes back exactly as it was."""
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schemas
+from fleetgauge.sources import storage
 
 # Standard quoting, and no trimming, which Spark's writer would otherwise do.
 _DIALECT = {
@@ -15,7 +18,9 @@ _DIALECT = {
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write a report in place of the earlier one. Null becomes an empty field."""
+    """Write a report in place of the earlier one, but never over anything else. Null becomes an empty field."""
+    if not all(fnmatch(name, "part-*.csv") for name in storage.names_in(report.sparkSession, path)):
+        raise FileExistsError(f"{path} holds something other than an earlier report, and is left as it is")
     report.write.options(**_DIALECT).mode("overwrite").csv(path)
 
 

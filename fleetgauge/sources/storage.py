@@ -25,6 +25,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the data files and folders at ``path``, without the hidden ones that Spark keeps for itself."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [name for name in (entry.getPath().getName() for entry in entries) if not name.startswith(("_", "."))]
+
+
+def require_empty(spark: SparkSession, *paths: str) -> None:
+    """Raise if a path holds data. Jobs that write a new table refuse such a folder rather than clear it."""
+    for path in paths:
+        if names_in(spark, path):
+            raise FileExistsError(f"{path} already holds data; this job writes to a new folder")
+
+
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Raise if one path is or contains another, so that writing one table can never damage another."""
     located = [_locate(spark, path) for path in paths]

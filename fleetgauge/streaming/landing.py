@@ -23,6 +23,9 @@ from fleetgauge.streaming.lifecycle import TRIGGER, append_to_folder, start_toge
 QUARANTINED_MESSAGE = f"{schemas.MESSAGE}, device_id string, reason string, body_bytes bigint"
 VIOLATION = "partition_id bigint, msg_offset bigint, rule_id bigint, field_name string, violation string"
 
+# A hot device is written in blocks of this many bits' worth of offsets: about a quarter of a million messages.
+_OFFSET_BLOCK_BITS = 18
+
 
 def start_raw_landing(
     spark: SparkSession,
@@ -64,15 +67,17 @@ def start_dedup_landing(
     The state holds one 32-byte digest per event. It is kept for ever, so that copies are found however far
     apart they arrive, unless a ``horizon`` such as "7 days" of broker time says when it may be forgotten.
     """
-    identity = F.concat(fingerprint(F.col("msg_value")), F.coalesce("device_id", F.lit("")).cast("binary"))
+    # No valid UTF-8 holds the byte 0xFF, so it marks beyond doubt where the id ends.
+    identity = F.concat(F.coalesce("device_id", F.lit("")).cast("binary"), F.lit(b"\xff"), "msg_value")
+    block = F.hash("partition_id", F.shiftright("msg_offset", _OFFSET_BLOCK_BITS))
     events = accepted(topic.stream(spark, checkpoint, start))
-    events = events.select(*EVENT_COLUMNS, "broker_time", fingerprint(identity).alias("digest"))
+    events = events.select(*EVENT_COLUMNS, "broker_time", fingerprint(identity).alias("digest"), block.alias("block"))
     thinned = events.mapInArrow(_drop_nearby_copies, events.schema)
     if horizon is None:
         first_copies = thinned.dropDuplicates(["digest"])
     else:
         first_copies = thinned.withWatermark("broker_time", horizon).dropDuplicatesWithinWatermark(["digest"])
-    rows = to_archive_layout(first_copies.select(*EVENT_COLUMNS))
+    rows = to_archive_layout(first_copies.select(*EVENT_COLUMNS, "block"), "block")
     return append_to_folder(rows, "dedup_writer", output, checkpoint, trigger, ARCHIVE_PARTITIONS)
 
 

@@ -3,10 +3,11 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetgauge.functions.numbers import array_sum
 from fleetgauge.sources.partitioned_table import PartitionedTable
 
 _METRICS = (
@@ -56,9 +57,6 @@ class MetricsRecorder:
 
 
 def _as_metrics(reports: DataFrame) -> DataFrame:
-    def total(name: str) -> Column:
-        return F.aggregate(f"stateOperators.{name}", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-
     return reports.select(F.inline(F.array(F.from_json("report", _PROGRESS)))).select(
         F.col("name").alias("job_name"),
         F.col("runId").alias("run_id"),
@@ -69,6 +67,6 @@ def _as_metrics(reports: DataFrame) -> DataFrame:
         F.col("durationMs.triggerExecution").alias("latency_ms"),
         F.col("processedRowsPerSecond").alias("processing_rate"),
         "eventTime.watermark",
-        total("numRowsTotal").alias("state_rows"),
-        total("numRowsDroppedByWatermark").alias("late_drops"),
+        array_sum("stateOperators.numRowsTotal").alias("state_rows"),
+        array_sum("stateOperators.numRowsDroppedByWatermark").alias("late_drops"),
     )
