@@ -23,6 +23,7 @@ PARAMETERS = ("fast_mean", "fast_stddev", "slow_mean", "slow_stddev", "slow_shar
 _BINS_PER_SIDE = 64
 _BINS_PER_STDDEV = 16
 _ITERATIONS = 100
+_MIN_MODE_WEIGHT = 1e-3
 _DEVICES_PER_FIT = 256
 _CANDIDATES = ("single", "halves", "fitted")
 
@@ -101,8 +102,9 @@ def _dense_bins(lists: pa.ListArray) -> np.ndarray:
 def _maximise(bins: np.ndarray, slow: np.ndarray | float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Share, mean and variance of both modes, given how much of each bin belongs to the slow one."""
     size, bin_mean, bin_variance = bins
-    slow = np.clip(slow, 1e-12, 1 - 1e-12)
     weights = np.stack([size * (1 - slow), size * slow])
+    # Where one mode has died out, both become the device's single normal.
+    weights = np.where(weights.sum(axis=2, keepdims=True).min(axis=0) > _MIN_MODE_WEIGHT, weights, size / 2)
     totals = weights.sum(axis=2, keepdims=True)
     mean = (weights * bin_mean).sum(axis=2, keepdims=True) / totals
     variance = (weights * (bin_variance + (bin_mean - mean) ** 2)).sum(axis=2, keepdims=True) / totals

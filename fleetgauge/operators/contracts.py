@@ -83,7 +83,7 @@ def enforceable(rules: Sequence[Rule]) -> list[Rule]:
 def body_schema(rules: Sequence[Rule]) -> StructType:
     """The schema with which to parse the bodies that one contract version describes."""
     checks = [rule.check for rule in enforceable(rules) if rule.check.field_role != "key"]
-    return StructType([StructField(check.field_name, _FIELD_TYPES[check.field_type][1]) for check in checks])
+    return StructType([StructField(check.field_name, _FIELD_TYPES[check.field_type]) for check in checks])
 
 
 def violation_counts(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

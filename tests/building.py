@@ -87,6 +87,12 @@ def frame(spark: SparkSession, table: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def literal_frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """Rows of any schema as a DataFrame."""
+    names = [field.split()[0] for field in schema.split(",")]
+    return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))), schema)
+
+
 def messages_with(spark: SparkSession, bodies: Iterable[bytes | None]) -> DataFrame:
     """One message of one device per body; its offset is its place in the list."""
     return frame(spark, "device_messages", [(0, offset, START, b"d", text) for offset, text in enumerate(bodies)])

@@ -21,6 +21,13 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over a data folder, with instants as naive UTC times."""
+    with duckdb_over(data_dir) as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        return [tuple(map(_plain, row)) for row in connection.sql(sql).fetchall()]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows as tuples, with instants as naive UTC times whatever the session's time zone."""
     columns = [
@@ -46,6 +53,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def at_percent(values: Iterable[float], percent: int) -> float:
+    """Of n values, the one at ascending position ceil(percent * n / 100), kept within 1 and n."""
+    ranked = sorted(values)
+    return ranked[min(max(math.ceil(percent * len(ranked) / 100), 1), len(ranked)) - 1]
+
+
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     plain = rows_of(rows) if isinstance(rows, DataFrame) else [tuple(map(_plain, row)) for row in rows]
     return sorted(plain, key=lambda row: [_sort_key(value) for value in row])

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.session import build_session
 from tests import awkward
-from tests.building import write_tables
+from tests.building import Rig, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,12 +18,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        # Inputs this small are done before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC, off the whole hour and with summer time: no result may depend on it.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     with build_session("fleetgauge-tests", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
@@ -37,6 +39,11 @@ def shuffling_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def rig(spark, tmp_path) -> Rig:
+    return Rig(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A day of messages and two weeks of readings from two dozen devices."""
@@ -53,3 +60,9 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """All tables, without any rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
