@@ -78,10 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _options_of(job):
-            required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
-            flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, **presence, **_OPTION_KINDS.get(parameter.annotation, {}))
+            details = _OPTION_KINDS.get(parameter.annotation, {}) | _presence_of(parameter)
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **details)
     return parser
 
 
@@ -106,3 +104,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _options_of(job: Callable) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
+
+
+def _presence_of(parameter: inspect.Parameter) -> dict:
+    if parameter.default is parameter.empty:
+        return {"required": True}
+    return {"default": parameter.default, "help": "default: %(default)s"}

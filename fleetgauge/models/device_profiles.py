@@ -53,8 +53,8 @@ def joint_anomalies(readings: DataFrame, min_readings: int = MIN_EVENTS, limit:
     models = materialize(profiles(readings, min_readings).where(correlation * correlation < MAX_SQUARED_CORRELATION))
     heat, delay = _z_score("temperature"), _z_score(DURATION)
     score = (heat * heat - 2 * correlation * heat * delay + delay * delay) / (1 - correlation * correlation)
-    scored = attach(_measured(readings), models, ["device_id"], "num_readings").select(*EVENT_COLUMNS, score.alias("score"))
-    return scored.where(F.col("score") > limit)
+    modelled = attach(_measured(readings), models, ["device_id"], "num_readings")
+    return modelled.select(*EVENT_COLUMNS, score.alias("score")).where(F.col("score") > limit)
 
 
 def duration_baselines(readings: DataFrame, min_readings: int = MIN_EVENTS) -> DataFrame:

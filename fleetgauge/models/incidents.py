@@ -90,7 +90,8 @@ def _observations(messages: DataFrame, readings: DataFrame, slot_seconds: int) -
     archived = readings.select("device_id", floor_time("event_time", slot_seconds).alias("slot"), overheating)
     events = live.unionByName(archived, allowMissingColumns=True).dropna(subset=["device_id", "slot"])
     shown = [(F.avg(F.col(name).cast("int")) >= MIN_EVENT_SHARE).alias(name) for name in CAUSES if name != "silence"]
-    slots = with_next(events.groupBy("device_id", "slot").agg(*shown), device_timeline("slot", DAY), "slot", "next_slot")
+    slots = events.groupBy("device_id", "slot").agg(*shown)
+    slots = with_next(slots, device_timeline("slot", DAY), "slot", "next_slot")
 
     # A device falls silent in a slot if it sends nothing in the next, provided that the next one is over.
     following = add_seconds("slot", slot_seconds)

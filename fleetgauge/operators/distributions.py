@@ -13,7 +13,8 @@ from fleetgauge.schemas import WARNING
 def daily_percentiles(readings: DataFrame, percents: tuple[int, ...] = (50, 90, 95, 99)) -> DataFrame:
     """Exact percentiles and extremes of each device-day's finite durations and temperatures."""
     keys = [*DEVICE_DAY, "measure"]
-    values = dated(readings).unpivot(list(DEVICE_DAY), [DURATION, "temperature"], "measure", "value")
+    pairs = [F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in (DURATION, "temperature")]
+    values = dated(readings).select(*DEVICE_DAY, F.inline(F.array(*pairs)))
     counts = value_counts(values.where(is_finite("value")), keys, "value")
     wanted = {"min_value": 0, **{f"p{percent}": percent for percent in percents}, "max_value": 100}
     return ranked_groups(counts, by_measure(keys, "value"), wanted.values()).agg(

@@ -25,23 +25,25 @@ def activity(signs: DataFrame, states: DataFrame, patience_seconds: int = PATIEN
     known = states.select("device_id", F.col("last_seen").alias("known_until"))
     is_news = F.col("known_until").isNull() | (F.col("last_seen") > F.col("known_until"))
     news = slots.join(known, "device_id", "left").where(is_news)
-    spans = news.select("device_id", "first_seen", "last_seen", F.lit(False).alias("alerted"))
+    first_news = F.when(F.col("first_seen") <= F.col("known_until"), F.col("last_seen")).otherwise(F.col("first_seen"))
+    spans = news.select("device_id", first_news.alias("first_seen"), "last_seen", F.lit(False).alias("alerted"))
     timeline = device_timeline("last_seen", _SLOTS_PER_CHUNK * patience_seconds)
     return with_next(spans.unionByName(states, allowMissingColumns=True), timeline, "first_seen", "resumed_at")
 
 
 def with_silence(moments: DataFrame, patience_seconds: int = PATIENCE_SECONDS) -> DataFrame:
     """Add ``silent``: whether the next sign, or else the newest sign of any device, came too long after."""
-    clock = moments.agg(F.max("last_seen")).scalar()
-    return moments.withColumn("silent", seconds_between("last_seen", F.coalesce("resumed_at", clock)) > patience_seconds)
+    quiet_until = F.coalesce("resumed_at", moments.agg(F.max("last_seen")).scalar())
+    return moments.withColumn("silent", seconds_between("last_seen", quiet_until) > patience_seconds)
 
 
 def changed_alerts(moments: DataFrame) -> DataFrame:
-    """The silences that are new or have just ended."""
-    unchanged = F.col("alerted") & F.col("resumed_at").isNull()
-    return moments.where(F.col("silent") & ~unchanged).select("device_id", "last_seen", "resumed_at")
+    """The silences that are new or have just ended. A delayed sign can end one sooner than the patience."""
+    changed = F.when(F.col("alerted"), F.col("resumed_at").isNotNull()).otherwise(F.col("silent"))
+    return moments.where(changed).select("device_id", "last_seen", "resumed_at")
 
 
 def device_states(moments: DataFrame) -> DataFrame:
     """Rows of ``DEVICE_STATE`` for the next batch."""
-    return moments.where(F.col("resumed_at").isNull()).select("device_id", "last_seen", F.col("silent").alias("alerted"))
+    newest = moments.where(F.col("resumed_at").isNull())
+    return newest.select("device_id", "last_seen", F.col("silent").alias("alerted"))

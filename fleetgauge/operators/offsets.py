@@ -24,7 +24,8 @@ def offset_runs(messages: DataFrame) -> DataFrame:
     """Per partition, ``num_runs``: how many maximal runs of consecutive offsets its messages form."""
     bits = F.col("bits")
     words = _merge_marks(_marks(messages))
-    continuing = words.where(bits < 0).select("partition_id", (F.col("word") + 1).alias("word"), F.lit(1).alias("carry"))
+    next_word, last_bit_set = (F.col("word") + 1).alias("word"), bits < 0
+    continuing = words.where(last_bit_set).select("partition_id", next_word, F.lit(1).alias("carry"))
     predecessors = F.shiftleft(bits, 1).bitwiseOR(F.coalesce("carry", F.lit(0)))
     run_starts = F.bit_count(bits.bitwiseAND(F.bitwise_not(predecessors)))
     return words.join(continuing, _WORD, "left").groupBy("partition_id").agg(F.sum(run_starts).alias("num_runs"))

@@ -9,11 +9,11 @@ from fleetgauge.functions.numbers import finite, is_finite
 from fleetgauge.functions.times import DAY, HOUR, MINUTE, add_seconds, floor_time, minute_label, seconds_between
 from fleetgauge.operators.sequences import device_timeline, with_next
 from fleetgauge.operators.windows import as_minute_rows
+from fleetgauge.schemas import WINDOW_MEANS
 
 # The columns that readers of the minute table rely on.
 REQUIRED_COLUMNS = ("avg_temperature", "avg_event_duration", "num_events", "device_id", "window_start")
 
-_MEANS = ("avg_temperature", "avg_event_duration")
 _START = "time_window.start_time"
 
 
@@ -45,7 +45,7 @@ def column_report(table: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
 
 def audit(windows: DataFrame) -> DataFrame:
     """One row per device, window start and problem, with the number of stored rows that have it."""
-    sound_means = is_finite(_MEANS[0]) & is_finite(_MEANS[1])
+    sound_means = is_finite("avg_temperature") & is_finite("avg_event_duration")
     counts = {
         "null_device": F.count_if(F.col("device_id").isNull()),
         "bad_bounds": F.count_if(~_is_whole_minute()),
@@ -68,7 +68,7 @@ def unusable(windows: DataFrame) -> DataFrame:
 def repair(windows: DataFrame) -> DataFrame:
     """One correctly labelled row per device and minute, merged from the distinct usable pieces."""
     pieces = _usable_pieces(windows).groupBy("device_id", "start_time")
-    merged = pieces.agg(*[_merged_mean(name) for name in _MEANS], F.sum("num_events").alias("num_events"))
+    merged = pieces.agg(*[_merged_mean(name) for name in WINDOW_MEANS], F.sum("num_events").alias("num_events"))
     return as_minute_rows(merged, F.col("start_time"), add_seconds("start_time", MINUTE))
 
 
@@ -81,7 +81,7 @@ def temperature_series(windows: DataFrame) -> DataFrame:
 def roll_up(windows: DataFrame) -> DataFrame:
     """Hours and days per device and for the fleet, with means weighted by the events behind them."""
     sums = {"num_events": F.col("num_events")}
-    for name in _MEANS:
+    for name in WINDOW_MEANS:
         sums |= {f"{name}_sum": finite(name) * F.col("num_events"), f"{name}_weight": _weight_of(name)}
 
     scope = F.when(F.grouping("device_id") == 1, "fleet").otherwise("device")
@@ -95,7 +95,7 @@ def roll_up(windows: DataFrame) -> DataFrame:
     periods = minutes.groupingSets([[*owner, "hour"], [*owner, "day"]], *owner, "hour", "day").agg(
         F.sum("num_events").alias("num_events"),
         F.count("*").alias("active_minutes"),
-        *[(F.sum(f"{name}_sum") / F.sum(f"{name}_weight")).alias(name) for name in _MEANS],
+        *[(F.sum(f"{name}_sum") / F.sum(f"{name}_weight")).alias(name) for name in WINDOW_MEANS],
     )
     return periods.select(
         "scope",
@@ -104,7 +104,7 @@ def roll_up(windows: DataFrame) -> DataFrame:
         F.coalesce("hour", "day").alias("period_start"),
         "num_events",
         "active_minutes",
-        *_MEANS,
+        *WINDOW_MEANS,
     )
 
 
@@ -134,7 +134,7 @@ def _is_usable() -> Column:
 
 
 def _usable_pieces(windows: DataFrame) -> DataFrame:
-    pieces = windows.where(_is_usable()).select("device_id", _START, *_MEANS, "num_events", "window_start")
+    pieces = windows.where(_is_usable()).select("device_id", _START, *WINDOW_MEANS, "num_events", "window_start")
     return pieces.distinct()
 
 

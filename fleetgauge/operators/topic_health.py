@@ -46,7 +46,9 @@ def heavy_hitters(messages: DataFrame, min_percent: int = 5) -> DataFrame:
     """
     keyed = messages.select(floor_time("broker_time", HOUR).alias("hour_start"), _device_id()).dropna()
     sent = materialize(keyed.groupBy("hour_start", "device_id").agg(F.count("*").alias("approx_messages")))
-    hours = sent.groupBy("hour_start").agg(F.count("*").alias("num_rows"), F.sum("approx_messages").alias("hour_messages"))
+    hours = sent.groupBy("hour_start").agg(
+        F.count("*").alias("num_rows"), F.sum("approx_messages").alias("hour_messages")
+    )
     floods = F.col("approx_messages") * 100 >= F.col("hour_messages") * min_percent
     return attach(sent, materialize(hours), ["hour_start"]).where(floods).drop("num_rows")
 

@@ -28,10 +28,10 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_care.compaction_manifest(data.readings(), read_archive(spark, output))
 
 
-def archive_retention_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_retention_downsample(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
     """Both tiers after expiry, the summarised hours and the retained readings, per device and hour."""
     summaries, retained = new_folder(spark, "summaries"), new_folder(spark, "retained")
-    archive.expire_readings(spark, Dataset(spark, data_dir).archive, summaries, retained, RETENTION_CUTOFF)
+    archive.expire_readings(spark, Dataset(spark, data_dir).archive, summaries, retained, cutoff)
 
     def tier(name: str, hours: DataFrame) -> DataFrame:
         return hours.select("device_id", "hour_start", F.lit(name).alias("tier"), *hours.columns[2:])

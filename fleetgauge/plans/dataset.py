@@ -18,7 +18,7 @@ from fleetgauge.sources.topic import EARLIEST, FolderTopic
 from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, wait_for
 from fleetgauge.workspace import new_folder
 
-# The broker times at which a staged replay stops its job and starts it again.
+# The broker times at which a staged replay stops its job and starts it again, unless the caller names others.
 RESTARTS = (datetime(2026, 3, 16, 6, 0, 30, tzinfo=UTC), datetime(2026, 3, 16, 14, 0, 30, tzinfo=UTC))
 
 # A replay writes hours of windows at once, for which a folder per device and minute would be far too fine.
@@ -84,7 +84,7 @@ class Replay:
         timing = {"trigger": AVAILABLE_NOW, "start": EARLIEST}
         return Settings.under(self.root, topic=self.topic, minute_partitions=REPLAY_PARTITIONS, **timing, **values)
 
-    def deliveries(self, cuts: Sequence[datetime] = RESTARTS) -> Iterator[int]:
+    def deliveries(self, cuts: Sequence[datetime]) -> Iterator[int]:
         """Refill the topic piece by piece, cut at the given broker times, and yield each piece's number from 1."""
         self.topic = FolderTopic(self.folder("topic"))
         arrival = F.col("broker_time")

@@ -1,5 +1,6 @@
 """Queries that run the landing streams and return what they stored."""
 
+from datetime import datetime
 from functools import reduce
 from itertools import chain
 
@@ -23,20 +24,20 @@ def raw_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, Replay(spark, data_dir).run(landing.start_raw_landing))
 
 
-def raw_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_landing_restart(spark: SparkSession, data_dir: str, stop_at: datetime = RESTARTS[0]) -> DataFrame:
     """Each device's landed rows after each of three starts: on a first delivery, on the rest, and on nothing new."""
     replay, snapshots = Replay(spark, data_dir), []
-    for run_no in chain(replay.deliveries(RESTARTS[:1]), [3]):
+    for run_no in chain(replay.deliveries([stop_at]), [3]):
         devices = read_archive(spark, replay.run(landing.start_raw_landing)).groupBy("device_id")
         landed = devices.agg(F.count("*").alias("num_rows"), F.max("event_time").alias("last_event_time"))
         snapshots.append(materialize(landed.select(F.lit(run_no).alias("run_no"), "*")))
     return reduce(DataFrame.unionByName, snapshots)
 
 
-def landing_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_from_latest(spark: SparkSession, data_dir: str, first_start: datetime = RESTARTS[0]) -> DataFrame:
     """The raw archive of a job that skipped the backlog on its first start, and nothing on its restart."""
     replay = Replay(spark, data_dir)
-    for _ in replay.deliveries(RESTARTS[:1]):
+    for _ in replay.deliveries([first_start]):
         replay.run(landing.start_raw_landing, start=LATEST)
     return read_archive(spark, replay.output)
 

@@ -16,7 +16,7 @@ from fleetgauge.operators.stored_windows import temperature_series
 from fleetgauge.operators.trimming import kept_readings
 from fleetgauge.plans.dataset import Dataset
 
-# Where training ends and the held-out period begins.
+# Where training ends and the held-out period begins, unless the caller says otherwise.
 RISK_TRAINED_UNTIL = datetime(2026, 3, 16, 14, tzinfo=UTC)
 FORECAST_ORIGIN = datetime(2026, 3, 13, tzinfo=UTC)
 
@@ -51,14 +51,14 @@ def duration_mixture_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_modes(kept_readings(Dataset(spark, data_dir).readings()))
 
 
-def next_minute_error_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_minute_error_risk(spark: SparkSession, data_dir: str, train_until: datetime = RISK_TRAINED_UNTIL) -> DataFrame:
     """For the topic's later traffic, the risk that a device reports an error in the next minute."""
-    return next_minute_risk(decode(Dataset(spark, data_dir).messages()), RISK_TRAINED_UNTIL)
+    return next_minute_risk(decode(Dataset(spark, data_dir).messages()), train_until)
 
 
-def hourly_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_temperature_forecast(spark: SparkSession, data_dir: str, origin: datetime = FORECAST_ORIGIN) -> DataFrame:
     """Each device's hourly temperature forecast three days ahead, beside what happened."""
-    return hourly_forecast(Dataset(spark, data_dir).readings(), FORECAST_ORIGIN)
+    return hourly_forecast(Dataset(spark, data_dir).readings(), origin)
 
 
 def fleet_incident_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries for those who run the topic and the streams."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs.topic import run_streams
@@ -14,10 +16,10 @@ def topic_input_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_rate_table(Replay(spark, data_dir).run(start_input_rate)).read(spark).drop("seconds")
 
 
-def live_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_stream_metrics(spark: SparkSession, data_dir: str, stop_at: datetime = RESTARTS[1]) -> DataFrame:
     """Rates, latency and late drops of every batch, recorded while both core streams work off two deliveries."""
     replay = Replay(spark, data_dir)
-    for _ in replay.deliveries(RESTARTS[1:]):
+    for _ in replay.deliveries([stop_at]):
         run_streams(spark, replay.settings(metrics=replay.output))
     return metrics_table(replay.output).read(spark)
 

@@ -1,11 +1,14 @@
 """Queries that cut events into minutes, sliding windows and sessions."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs.minute_table import backfill_minutes
 from fleetgauge.operators.codec import accepted
 from fleetgauge.operators.windows import tumbling_means, with_flat_bounds
-from fleetgauge.plans.dataset import REPLAY_PARTITIONS, Dataset, Replay
+from fleetgauge.plans.dataset import REPLAY_PARTITIONS, RESTARTS, Dataset, Replay
 from fleetgauge.sources.minute_table import minute_table_by_date, read_minute_table
 from fleetgauge.streaming import running_tables, windowed
 from fleetgauge.workspace import new_folder
@@ -17,10 +20,10 @@ def minute_aggregate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_flat_bounds(read_minute_table(spark, output))
 
 
-def minute_aggregate_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_aggregate_restart(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = RESTARTS) -> DataFrame:
     """The minute table after three starts on three deliveries, with the start that wrote each window."""
     replay = Replay(spark, data_dir)
-    for run_no in replay.deliveries():
+    for run_no in replay.deliveries(stops):
         replay.run(windowed.start_minute_aggregates, partition_by=REPLAY_PARTITIONS, run_no=run_no)
     return with_flat_bounds(read_minute_table(spark, replay.output, keep_run_no=True))
 
@@ -37,10 +40,10 @@ def minute_aggregate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_flat_bounds(minute_table_by_date(output).read(spark))
 
 
-def late_window_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_window_upsert_stream(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = RESTARTS) -> DataFrame:
     """The self-correcting minute table after three deliveries."""
     replay = Replay(spark, data_dir)
-    for _ in replay.deliveries():
+    for _ in replay.deliveries(stops):
         replay.run(running_tables.start_corrected_minutes)
     return with_flat_bounds(running_tables.corrected_minutes_table(replay.output).read(spark))
 

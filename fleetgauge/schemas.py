@@ -15,6 +15,7 @@ EVENT = "device_id string, event_time timestamp, event_duration float, temperatu
 EVENT_COLUMNS = ("device_id", "event_time", "event_duration", "temperature", "status")
 
 WINDOW_BOUNDS = "struct<start_time: timestamp, end_time: timestamp>"
+WINDOW_MEANS = ("avg_temperature", "avg_event_duration")
 MINUTE_WINDOW = (
     f"device_id string, time_window {WINDOW_BOUNDS}, "
     "avg_temperature double, avg_event_duration double, num_events bigint, window_start string"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.schemas import EVENT, EVENT_COLUMNS, POSITION_COLUMNS
-from fleetgauge.sources.device_folders import UNFILED_ID, with_fileable_id, with_true_id
+from fleetgauge.sources.device_folders import UNFILED_ID, of_devices, with_fileable_id, with_true_id
 
 ARCHIVE_PARTITIONS = ("device_id",)
 
@@ -22,11 +22,7 @@ def read_archive(
     ``keep_position`` adds partition and offset, which are null unless the landing job stored them.
     """
     stored = spark.read.schema(_STORED).parquet(path)
-    if devices is None:
-        events = with_true_id(stored)
-    else:
-        wanted = F.col("device_id").isin(*devices)
-        events = with_true_id(stored.where(wanted | F.col("device_id").isNull())).where(wanted)
+    events = with_true_id(stored) if devices is None else of_devices(stored, devices)
     return events.select(*(POSITION_COLUMNS if keep_position else ()), *EVENT_COLUMNS)
 
 

@@ -1,9 +1,12 @@
 """Tables with one folder per device, whatever text a device sends as its id.
 
-An id that cannot name a folder, because it is too long or holds a NUL, would stop a stream for good. Its rows
-go to the folder of the null device instead and keep the id in a column of their own.
+An id that cannot name a folder would stop a stream for good: one that is too long, holds a NUL or, on a host
+without a UTF-8 locale, is not ASCII. Such a device's folder gets a stand-in name, and its rows keep the id in a
+column of their own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +19,30 @@ _MAX_NAME_BYTES = 245
 
 
 def with_fileable_id(rows: DataFrame) -> DataFrame:
-    """Move the ids that cannot name a folder from ``device_id`` to ``UNFILED_ID``."""
-    device_id = F.col("device_id")
-    fits = _can_name_folder(device_id)
-    return rows.withColumn(UNFILED_ID, F.when(~fits, device_id)).withColumn("device_id", F.when(fits, device_id))
+    """Move the ids that cannot name a folder to ``UNFILED_ID``, and put stand-ins in their place."""
+    device_id, unfiled = F.col("device_id"), F.col(UNFILED_ID)
+    moved = rows.withColumn(UNFILED_ID, F.when(~_can_name_folder(device_id), device_id))
+    return moved.withColumn("device_id", F.when(unfiled.isNull(), device_id).otherwise(_stand_in(unfiled)))
 
 
 def with_true_id(stored: DataFrame) -> DataFrame:
     """Undo ``with_fileable_id``."""
-    return stored.withColumn("device_id", F.coalesce("device_id", UNFILED_ID)).drop(UNFILED_ID)
+    return stored.withColumn("device_id", F.coalesce(UNFILED_ID, "device_id")).drop(UNFILED_ID)
+
+
+def of_devices(stored: DataFrame, devices: Sequence[str]) -> DataFrame:
+    """The stored rows of some devices, with their true ids. Other devices' folders are not read."""
+    folders = [*devices, *[_stand_in(F.lit(device)) for device in devices]]
+    return with_true_id(stored.where(F.col("device_id").isin(folders))).where(F.col("device_id").isin(*devices))
+
+
+def _stand_in(text: Column) -> Column:
+    return F.concat(F.lit("unfiled-"), F.hex(F.xxhash64(text)))
 
 
 def _can_name_folder(text: Column) -> Column:
     size = F.octet_length(text)
     escaped_size = size + 2 * F.regexp_count(text, F.lit(r"[\p{Punct}\p{Cntrl}&&[^_.-]]"))
     short = (3 * size <= _MAX_NAME_BYTES) | (escaped_size <= _MAX_NAME_BYTES)
-    return short & ~F.contains(text.cast("binary"), F.lit(b"\0")) & (text != NULL_FOLDER)
+    portable = (F.length(text) == size) & ~text.contains("\0")
+    return short & portable & (text != NULL_FOLDER)

@@ -43,16 +43,16 @@ class PartitionedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        return self._read_folders(spark, [self.path])
+        return self._read_folders(spark, [self.path] if storage.exists(spark, self.path) else [])
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``changes`` fall into."""
+        """The stored rows of the partitions that ``changes`` fall into. Only the folders' names are collected."""
         spark = changes.sparkSession
         if not storage.exists(spark, self.path):
-            return self.read(spark)
+            return self._read_folders(spark, [])
         label = F.coalesce(self.partition_of().cast("string"), F.lit(storage.NULL_FOLDER)).alias("label")
         names = [f"{self.partition_name}={row.label}" for row in changes.select(label).distinct().collect()]
-        return self._read_folders(spark, [storage.child(self.path, name) for name in names])
+        return self._read_folders(spark, storage.existing_children(spark, self.path, names))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
@@ -75,8 +75,7 @@ class PartitionedTable:
         self.replace_partitions(rows)
 
     def _read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        present = [folder for folder in folders if storage.exists(spark, folder)]
-        return spark.read.schema(self.schema).parquet(*present).drop(self.partition_name)
+        return spark.read.schema(self.schema).parquet(*folders).drop(self.partition_name)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         placed = rows.withColumn(self.partition_name, self.partition_of()).hint("rebalance", self.partition_name)

@@ -1,6 +1,6 @@
 """Small questions to the file system behind a path, be it local, HDFS or an object store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing_children(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those ``names`` that exist in ``folder``, found without listing it."""
+    file_system, location = _locate(spark, folder)
+    return [child(folder, name) for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     file_system, location = _locate(spark, path)

@@ -6,11 +6,12 @@ Both give rows of ``schemas.MESSAGE``, so no job knows which of the two it reads
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol
+from typing import Protocol
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge import schemas
 from fleetgauge.sources import storage
@@ -50,8 +51,6 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     num_partitions: int = 0
 
-    connector: ClassVar[str] = "kafka"
-
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.read, EARLIEST)
 
@@ -60,14 +59,15 @@ class KafkaTopic:
 
     def publish(self, records: DataFrame) -> None:
         keyed = records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        self._connect(keyed.write).option("topic", self.name).mode("append").save()
+        keyed.write.format("kafka").options(**self._connection, topic=self.name).mode("append").save()
 
-    def _connect(self, reader_or_writer):
-        options = {**self.options, "kafka.bootstrap.servers": self.bootstrap_servers}
-        return reader_or_writer.format(self.connector).options(**options)
+    @property
+    def _connection(self) -> dict[str, str]:
+        return {**self.options, "kafka.bootstrap.servers": self.bootstrap_servers}
 
-    def _load(self, reader, start: StartPosition) -> DataFrame:
-        records = self._connect(reader).load(subscribe=self.name, startingOffsets=self._spell(start))
+    def _load(self, reader: DataFrameReader | DataStreamReader, start: StartPosition) -> DataFrame:
+        subscription = {"subscribe": self.name, "startingOffsets": self._spell(start)}
+        records = reader.format("kafka").options(**self._connection | subscription).load()
         return records.select(
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
@@ -126,9 +126,7 @@ class FolderTopic:
         """Append messages that already have their position and broker time, as when replaying a capture."""
         messages.select(*schemas.MESSAGE_COLUMNS).write.mode("append").parquet(self.path)
 
-    def _first_start_offsets(
-        self, spark: SparkSession, checkpoint: str, start: StartPosition
-    ) -> DataFrame | None:
+    def _first_start_offsets(self, spark: SparkSession, checkpoint: str, start: StartPosition) -> DataFrame | None:
         """Record the position of the first start with the checkpoint, and return what is recorded."""
         saved = storage.child(checkpoint, "start_offsets")
 

@@ -112,21 +112,17 @@ def start_silence_alerts(
     Time is the broker's, so a replay raises the same alerts. Each device's last sign of life is kept beside
     the checkpoint; a message that is older than that when it arrives changes nothing.
     """
-    alerts = silence_table(output)
+    alerts, alert_key = silence_table(output), ["device_id", "last_seen"]
     devices = PartitionedTable.by_device_hash(child(checkpoint, "devices"), liveness.DEVICE_STATE)
+    staged_alerts, staged_devices = child(checkpoint, "staged_alerts"), child(checkpoint, "staged_devices")
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         with cached(liveness.activity(batch, devices.read(session), patience_seconds)) as activity:
             marked = liveness.with_silence(activity, patience_seconds)
-            rewrite_once(
-                session,
-                alerts,
-                child(checkpoint, "staged_alerts"),
-                batch_id,
-                lambda: alerts.upserted(liveness.changed_alerts(marked), ["device_id", "last_seen"]),
-            )
-            rewrite_once(session, devices, child(checkpoint, "staged_devices"), batch_id, lambda: liveness.device_states(marked))
+            changes = liveness.changed_alerts(marked)
+            rewrite_once(session, alerts, staged_alerts, batch_id, lambda: alerts.upserted(changes, alert_key))
+            rewrite_once(session, devices, staged_devices, batch_id, lambda: liveness.device_states(marked))
 
     signs = topic.stream(spark, checkpoint, start).select(key_text(F.col("msg_key")).alias("device_id"), "broker_time")
     return for_each_batch(signs.dropna(), "silence_alerts", checkpoint, trigger, watch)

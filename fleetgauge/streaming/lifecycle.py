@@ -42,9 +42,8 @@ def rewrite_once(
     after a failure finds it there and only publishes it again, so it neither counts twice nor depends on a
     table that was left half rewritten.
     """
-    storage.run_once(
-        spark, storage.child(staging, f"_batch_{batch_id}"), lambda: new_content().write.mode("overwrite").parquet(staging)
-    )
+    marker = storage.child(staging, f"_batch_{batch_id}")
+    storage.run_once(spark, marker, lambda: new_content().write.mode("overwrite").parquet(staging))
     table.replace_partitions(spark.read.schema(table.schema).parquet(staging))
 
 

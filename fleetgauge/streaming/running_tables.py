@@ -52,7 +52,12 @@ def corrected_minutes_table(path: str) -> PartitionedTable:
 
 
 def start_corrected_minutes(
-    spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: str = TRIGGER, start: StartPosition = LATEST
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    checkpoint: str,
+    trigger: str = TRIGGER,
+    start: StartPosition = LATEST,
 ) -> StreamingQuery:
     """Keep a minute table that corrects itself when late events arrive, instead of dropping them."""
 
@@ -63,7 +68,7 @@ def start_corrected_minutes(
     def combine(pieces: DataFrame) -> DataFrame:
         size = F.col("num_events")
         return pieces.groupBy("device_id", "time_window", "window_start").agg(
-            *[(F.sum(F.col(mean) * size) / F.sum(size)).alias(mean) for mean in ("avg_temperature", "avg_event_duration")],
+            *[(F.sum(F.col(mean) * size) / F.sum(size)).alias(mean) for mean in schemas.WINDOW_MEANS],
             F.sum(size).alias("num_events"),
             F.min("first_delivery").alias("first_delivery"),
             F.max("last_delivery").alias("last_delivery"),
@@ -81,7 +86,12 @@ def latest_state_table(path: str) -> PartitionedTable:
 
 
 def start_latest_state(
-    spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: str = TRIGGER, start: StartPosition = LATEST
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    checkpoint: str,
+    trigger: str = TRIGGER,
+    start: StartPosition = LATEST,
 ) -> StreamingQuery:
     """Keep every device's newest reading and status, errors included. A late event never replaces a newer one."""
 
@@ -108,7 +118,12 @@ def running_p95_table(path: str) -> PartitionedTable:
 
 
 def start_running_p95(
-    spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: str = TRIGGER, start: StartPosition = LATEST
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    checkpoint: str,
+    trigger: str = TRIGGER,
+    start: StartPosition = LATEST,
 ) -> StreamingQuery:
     """Keep a live, untrimmed estimate of each device's daily 95th percentile of duration."""
 
@@ -135,12 +150,18 @@ def input_rate_table(path: str) -> PartitionedTable:
 
 
 def start_input_rate(
-    spark: SparkSession, topic: Topic, output: str, checkpoint: str, trigger: str = TRIGGER, start: StartPosition = LATEST
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    checkpoint: str,
+    trigger: str = TRIGGER,
+    start: StartPosition = LATEST,
 ) -> StreamingQuery:
     """Keep the dashboard's series of messages and bytes per minute. Broken and retried messages count."""
 
     def by_minute(traffic: DataFrame) -> DataFrame:
-        seconds = traffic.groupBy("minute_start", "second").agg(*[F.sum(name).alias(name) for name in ("messages", "bytes")])
+        totals = [F.sum(name).alias(name) for name in ("messages", "bytes")]
+        seconds = traffic.groupBy("minute_start", "second").agg(*totals)
         return seconds.groupBy("minute_start").agg(
             F.sum("messages").alias("num_messages"),
             (F.sum("messages") / MINUTE).alias("rows_per_second"),

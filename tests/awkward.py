@@ -17,6 +17,7 @@ ODD_IDS = [
     "a/b=c:%41",
     'quote"and,comma\\',
     "two\nlines",
+    "two\r\nlines\r",
     "#hash",
     "..",
     "glob*[1]{x}",

@@ -20,6 +20,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Without Hadoop's native library, the default manager starts several processes for every file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.driver.memory": "6g",
         # Inputs this small are done before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -41,7 +45,10 @@ def shuffling_spark(spark) -> SparkSession:
 
 @pytest.fixture
 def rig(spark, tmp_path) -> Rig:
-    return Rig(spark, tmp_path)
+    """An empty topic and fresh folders for one stream, in a session with little state to save per batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return Rig(session, tmp_path)
 
 
 @pytest.fixture(scope="session")

@@ -97,7 +97,7 @@ def test_percentiles_are_exact_over_any_magnitudes(shuffling_spark, kind, order_
 
 def test_a_hot_group_is_joined_in_several_tasks_and_loses_no_row(shuffling_spark):
     shuffling_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = shuffling_spark.range(12_000, numPartitions=16).select(F.greatest(F.col("id") % 100 - 59, F.lit(0)).alias("key"))
+    rows = shuffling_spark.range(12_000, numPartitions=16).selectExpr("greatest(id % 100 - 59, 0) AS key")
     sizes = rows.groupBy("key").agg(F.count("*").alias("num_rows"))
     joined = attach(rows, sizes, ["key"], min_rows_per_slice=500)
     pieces = rows_of(joined.groupBy("key", "num_rows", F.spark_partition_id()).count())

@@ -104,7 +104,8 @@ def test_published_messages_are_standard_json_and_decode_to_their_source(spark,
 
     published = rows_of(publish_event_messages(spark, data_dir))
     for _, value, *_ in published:
-        assert list(json.loads(value, parse_constant=refuse)) == ["timestamp", "temperature", "event_duration", "status"]
+        fields = json.loads(value, parse_constant=refuse)
+        assert list(fields) == ["timestamp", "temperature", "event_duration", "status"]
     source = """SELECT device_id, to_timestamp(trunc(epoch(event_time))), event_duration, temperature, status
                 FROM device_readings"""
     assert_same_rows([(key, *event) for key, _, *event in published], sql_rows(data_dir, source))

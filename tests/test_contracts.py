@@ -35,16 +35,18 @@ def test_a_document_declares_the_body_schema(spark, contract):
 
 def test_every_message_gets_one_verdict_per_known_rule(spark, contract):
     bodies = [body(0), body(0, temperature="NaN", status="OK"), body(0, timestamp=1e13, status=3), b"["]
-    counts = contracts.violation_counts(messages_with(spark, bodies), contracts.load_rules(read_contract(spark, contract)))
-    expected = [("device_id", 0, 0, 0, 4), ("timestamp", 1, 0, 1, 2), ("temperature", 1, 1, 0, 2), ("status", 1, 1, 1, 1)]
-    assert_same_rows(counts.drop("rule_id", "contract_version"), expected)
+    rules = contracts.load_rules(read_contract(spark, contract))
+    assert_same_rows(
+        contracts.violation_counts(messages_with(spark, bodies), rules).drop("rule_id", "contract_version"),
+        [("device_id", 0, 0, 0, 4), ("timestamp", 1, 0, 1, 2), ("temperature", 1, 1, 0, 2), ("status", 1, 1, 1, 1)],
+    )
 
 
 def test_field_names_are_matched_exactly(spark):
     names = ["level", "Level", "a.b", "`", "mismatch"]
-    table = frame(spark, "event_contract", [(no, "1.0", "body", name, "float", None, None) for no, name in enumerate(names)])
+    rules = [(number, "1.0", "body", name, "float", None, None) for number, name in enumerate(names)]
     messages = messages_with(spark, [b'{"level": 1, "Level": "high", "a": {"b": 1}, "`": 2, "mismatch": 3}'])
-    found = contracts.violations(messages, contracts.load_rules(table))
+    found = contracts.violations(messages, contracts.load_rules(frame(spark, "event_contract", rules)))
     assert_same_rows(found.select("field_name", "violation"), [("Level", "wrong_type"), ("a.b", "missing")])
 
 

@@ -49,7 +49,9 @@ def test_any_id_comes_back_as_it_was_sent(spark, rig):
     rig.send(*[(device, 0) for device in (*ODD_IDS, None)])
     rig.run(landing.start_raw_landing)
     assert_same_rows(read_archive(spark, rig.output), [reading(device, 0) for device in (*ODD_IDS, None)])
-    wanted = ["007", "x" * 300]
+    folders = [folder.name for folder in Path(rig.output).glob("device_id=*")]
+    assert len(folders) == len(ODD_IDS) + 1 and all(name.isascii() for name in folders)
+    wanted = ["007", "fühler", "x" * 300]
     assert_same_rows(read_archive(spark, rig.output, wanted), [reading(device, 0) for device in wanted])
 
 

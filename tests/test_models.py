@@ -87,7 +87,7 @@ def test_mixtures_explain_durations_at_least_as_well_as_simple_fits(spark, data_
         modes = (1 - share, fast, fast_spread), (share, slow, slow_spread)
         assert likelihood == pytest.approx(mean_log_density(values, *modes))
         for parts in ([values], [values[values <= values.mean()], values[values > values.mean()]]):
-            simple = [(len(part) / size, part.mean(), max(part.std(), 0.1)) for part in parts]
+            simple = [(len(part) / size, part.mean(), max(part.std(), 0.1)) for part in parts if len(part)]
             assert likelihood >= mean_log_density(values, *simple) - 1e-9
 
 
@@ -106,7 +106,8 @@ def area_under_roc(labels: list[bool], scores: list[float]) -> float:
 def test_risks_cover_every_later_example_and_beat_the_error_share(spark, data_dir, sample_dir):
     minutes = f"""SELECT device_id, date_trunc('minute', event_time), avg((status = 'error')::INTEGER)
                   FROM ({sql_definitions()["decode_messages"]})
-                  WHERE device_id IS NOT NULL AND status IS NOT NULL AND event_time >= '2026-03-16 14:00' GROUP BY ALL"""
+                  WHERE device_id IS NOT NULL AND status IS NOT NULL AND event_time >= '2026-03-16 14:00'
+                  GROUP BY ALL"""
     shares = {(device, minute): share for device, minute, share in sql_rows(data_dir, minutes)}
     following = {key: shares.get((key[0], key[1] + timedelta(minutes=1))) for key in shares}
     scored = rows_of(queries.next_minute_error_risk(spark, data_dir))

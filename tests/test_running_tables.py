@@ -82,6 +82,13 @@ def test_a_silence_is_stored_when_it_begins_and_completed_when_it_ends(spark, ri
     assert_same_rows(table.read(spark), [("pump", at(0), at(90000)), ("fan", at(601), None)])
 
 
+def test_a_sign_from_a_lagging_partition_ends_a_premature_alert(spark, rig):
+    for events in ([("pump", 10), ("fan", 700)], [("pump", 5), ("pump", 400)]):
+        rig.send(*events)
+        rig.run(alerts.start_silence_alerts)
+    assert_same_rows(alerts.silence_table(rig.output).read(spark), [("pump", at(10), at(400))])
+
+
 def test_baseline_alerts_are_raised_once(spark, rig):
     history = [reading("pump", second, 10 + (second > 0) * (-1) ** second) for second in range(201)]
     archive = f"{write_tables(rig.root / 'data', device_readings=history)}/device_readings.parquet"
