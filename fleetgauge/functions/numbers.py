@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BANDS_PER_DOUBLING = 4
+BANDS_PER_DOUBLING = 16
 
 
 def is_finite(value: Column | str) -> Column:
@@ -46,7 +46,7 @@ def sample_stddev(name: str) -> Column:
 def magnitude_band(name: str) -> Column:
     """Number of the logarithmic band that holds a finite value; it never falls as the value rises.
 
-    32-bit floats fill about two thousand bands, each with fewer than three million distinct values.
+    32-bit floats fill about nine thousand bands, each with fewer than a million distinct values.
     """
     steps_above_smallest_double = F.floor((F.log2(F.abs(name)) + 1075) * BANDS_PER_DOUBLING)
     return or_zero(F.when(is_finite(name), F.signum(name).cast("bigint") * steps_above_smallest_double))

@@ -10,6 +10,7 @@ from fleetgauge.operators.offsets import with_covering, with_message_count
 from fleetgauge.operators.percentiles import WEIGHT, by_micros, percentile, ranked_groups, total
 from fleetgauge.operators.sequences import Ordering, with_next, with_running_max
 from fleetgauge.schemas import RAW_WRITER, WINDOW_AGGREGATOR
+from fleetgauge.workspace import materialize
 
 
 def finished(batches: DataFrame, *job_names: str) -> DataFrame:
@@ -83,7 +84,8 @@ def landing_latency(batches: DataFrame, messages: DataFrame, job_name: str = RAW
         F.count("*").alias("num_messages"), F.count(wait).alias(WEIGHT)
     )
     percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
-    return ranked_groups(counts, by_micros(["hour_start"], "wait"), percents.values(), summed=["num_messages"]).agg(
+    by_wait = by_micros(["hour_start"], "wait")
+    return ranked_groups(materialize(counts), by_wait, percents.values(), summed=["num_messages"]).agg(
         total("num_messages").alias("num_messages"),
         (total("num_messages") - total()).alias("num_uncommitted"),
         *[(percentile("wait", percent) / MICROS_PER_SECOND).alias(name) for name, percent in percents.items()],

@@ -10,11 +10,9 @@ ESCALATION_SECONDS = 120
 
 
 def signals(events: DataFrame) -> DataFrame:
-    """The warnings and errors among decoded events. Errors lose their position, as only their time matters."""
-    is_warning = F.col("status") == WARNING
+    """The warnings and errors among decoded events that have a device and a usable time."""
     relevant = events.where(F.col("device_id").isNotNull() & on_event_clock() & F.col("status").isin(WARNING, ERROR))
-    positions = [F.when(is_warning, F.col(name)).alias(name) for name in POSITION_COLUMNS]
-    return relevant.select("device_id", "event_time", "status", *positions)
+    return relevant.select("device_id", "event_time", "status", *POSITION_COLUMNS)
 
 
 def escalations(warnings: DataFrame, errors: DataFrame, within_seconds: int = ESCALATION_SECONDS) -> DataFrame:

@@ -21,14 +21,15 @@ _WORD = ["partition_id", "word"]
 
 
 def offset_runs(messages: DataFrame) -> DataFrame:
-    """Per partition, ``num_runs``: how many maximal runs of consecutive offsets its messages form."""
-    bits = F.col("bits")
-    words = _merge_marks(_marks(messages))
-    next_word, last_bit_set = (F.col("word") + 1).alias("word"), bits < 0
-    continuing = words.where(last_bit_set).select("partition_id", next_word, F.lit(1).alias("carry"))
-    predecessors = F.shiftleft(bits, 1).bitwiseOR(F.coalesce("carry", F.lit(0)))
-    run_starts = F.bit_count(bits.bitwiseAND(F.bitwise_not(predecessors)))
-    return words.join(continuing, _WORD, "left").groupBy("partition_id").agg(F.sum(run_starts).alias("num_runs"))
+    """Per partition, ``num_runs``: how many maximal runs of consecutive offsets its messages form.
+
+    Each message marks its own offset as present and the one before as followed. A run ends where none follows.
+    """
+    marks = messages.withColumn("back", F.explode(F.lit([0, 1]))).withColumn("at", F.col("msg_offset") - F.col("back"))
+    present, followed = [F.bit_or(F.when(F.col("back") == back, bit_of("at")).otherwise(0)) for back in (0, 1)]
+    run_ends = F.bit_count(present.bitwiseAND(F.bitwise_not(followed)))
+    words = marks.groupBy("partition_id", word_of("at")).agg(run_ends.alias("run_ends"))
+    return words.groupBy("partition_id").agg(F.sum("run_ends").alias("num_runs"))
 
 
 def with_message_count(ranges: DataFrame, messages: DataFrame, name: str) -> DataFrame:
@@ -76,19 +77,12 @@ def with_covering(
     return found.select(*rows.columns, *[F.col("parts")[name].alias(name) for name in aggregates])
 
 
-def _marks(messages: DataFrame) -> DataFrame:
-    return messages.select("partition_id", word_of("msg_offset").alias("word"), bit_of("msg_offset").alias("bits"))
-
-
-def _merge_marks(marks: DataFrame) -> DataFrame:
-    return marks.groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))
-
-
 def _word_index(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every word that holds a message or a range's end, with the words and messages before it."""
     end_words = F.explode(F.array(word_of("from_offset"), word_of("until_offset")))
     ends = ranges.select("partition_id", end_words.alias("word"), F.lit(0).alias("bits"))
-    words = _merge_marks(_marks(messages).unionByName(ends))
+    marks = messages.select("partition_id", word_of("msg_offset").alias("word"), bit_of("msg_offset").alias("bits"))
+    words = marks.unionByName(ends).groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))
     sized = words.withColumns({"messages": F.bit_count("bits"), "words": F.lit(1)})
     along_offsets = Ordering(["partition_id"], ["word"], [F.shiftright("word", _CHUNK_BITS)])
     index = with_running_sums(sized, along_offsets, "messages", "words")

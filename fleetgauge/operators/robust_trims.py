@@ -1,23 +1,16 @@
 """Two sturdier trims for the daily percentile, for days on which a spike or a NaN defeats the usual one."""
 
-from collections.abc import Callable
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite, ratio
 from fleetgauge.operators.joins import attach
 from fleetgauge.operators.percentiles import WEIGHT, by_measure, percentile, ranked_groups, total, value_counts
-from fleetgauge.operators.trimming import (
-    DEVICE_DAY,
-    DURATION,
-    MIN_EVENTS,
-    SIGMAS,
-    dated,
-    exact_p95,
-    is_kept,
-    qualifying_days,
-)
+from fleetgauge.operators.trimming import DEVICE_DAY, DURATION, MIN_EVENTS, SIGMAS, dated, exact_p95, qualifying_days
 from fleetgauge.workspace import materialize
 
 # Median absolute deviations that match three standard deviations of normal data.
@@ -25,7 +18,10 @@ MAD_LIMIT = 4.4478
 
 MAX_VALUES_PER_TASK = 200_000
 
-_AddDayAggregates = Callable[[DataFrame, dict[str, Column]], DataFrame]
+_CLIPPED_DAY = (
+    "device_id string, date date, rounds int, num_removed bigint, num_kept bigint, "
+    "avg_event_duration double, event_duration_p95 float"
+)
 
 
 def robust_p95(readings: DataFrame, min_events: int = MIN_EVENTS, mad_limit: float = MAD_LIMIT) -> DataFrame:
@@ -58,53 +54,77 @@ def clipped_p95(
 
     ``rounds`` counts the passes that removed something. A day of equal values keeps them. Ordinary days go
     through all passes after a single shuffle. A day with more distinct durations than one task should hold
-    stays spread over the cluster and pays for that with joins in every pass.
+    stays spread over the cluster and pays for that with two scans per pass.
     """
+    if sigmas < 1:
+        raise ValueError(f"A trim of {sigmas} sigmas could remove all of a day's values")
     counts = _finite_counts(readings, min_events)
-    sizes = counts.groupBy(*DEVICE_DAY).agg(F.count("*").alias("num_values"), F.sum(WEIGHT).alias("num_finite"))
-    sizes = materialize(sizes.withColumns({"num_left": F.col("num_finite"), "rounds": F.lit(0)}))
-    start = attach(counts, sizes, DEVICE_DAY, "num_values")
-
-    oversized = F.col("num_values") > max_values_per_task
-    kept = _clip(start.where(~oversized), _aggregate_in_place, sigmas, max_passes)
-    if not sizes.where(oversized).isEmpty():
-        kept = kept.unionByName(_clip(start.where(oversized), _aggregate_and_join, sigmas, max_passes))
-
-    kept = kept.withColumn("num_removed", F.col("num_finite") - F.col("num_left"))
-    carried = ("rounds", "num_removed", "avg_event_duration")
-    days = exact_p95(materialize(kept.select(*counts.columns, *carried)), DEVICE_DAY, carried)
-    return days.select(*DEVICE_DAY, "rounds", "num_removed", "num_kept", "avg_event_duration", "event_duration_p95")
-
-
-def _clip(counts: DataFrame, add_aggregates: _AddDayAggregates, sigmas: float, max_passes: int) -> DataFrame:
-    value, weight, size = F.col(DURATION).cast("double"), F.col(WEIGHT), F.col("size")
-
-    def with_mean(rows: DataFrame) -> DataFrame:
-        totals = add_aggregates(rows.select(*counts.columns), {"size": F.sum(weight), "sum": F.sum(weight * value)})
-        removed_some = (size < F.col("num_left")).cast("int")
-        return totals.withColumns(
-            {"rounds": F.col("rounds") + removed_some, "num_left": size, "avg_event_duration": F.col("sum") / size}
-        )
-
-    deviation = value - F.col("avg_event_duration")
-    remaining = with_mean(counts)
-    for _ in range(max_passes):
-        squared = add_aggregates(remaining, {"squares": F.sum(weight * deviation * deviation)})
-        judged = squared.withColumn("stddev_event_duration", F.sqrt(ratio(F.col("squares"), size - 1)))
-        remaining = with_mean(judged.where((weight == size) | is_kept(sigmas)))
-    return remaining.select(*counts.columns, "avg_event_duration")
-
-
-def _aggregate_in_place(rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-    day = Window.partitionBy(*DEVICE_DAY)
-    return rows.withColumns({name: aggregate.over(day) for name, aggregate in aggregates.items()})
-
-
-def _aggregate_and_join(rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-    rows = materialize(rows)
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    days = rows.groupBy(*DEVICE_DAY).agg(F.count("*").alias("num_rows"), *named)
-    return attach(rows, materialize(days), DEVICE_DAY).drop("num_rows")
+    sizes = counts.groupBy(*DEVICE_DAY).agg(F.count("*").alias("num_rows"), F.sum(WEIGHT).alias("num_finite"))
+    sizes, fits = materialize(sizes), F.col("num_rows") <= max_values_per_task
+    days = _clip_within_tasks(attach(counts, sizes.where(fits), DEVICE_DAY), sigmas, max_passes)
+    if sizes.where(~fits).isEmpty():
+        return days
+    return days.unionByName(_clip_across_tasks(counts, sizes.where(~fits), sigmas, max_passes))
+
+
+def _clip_within_tasks(counts: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    def clip_day(day: pa.Table) -> pa.Table:
+        ascending = np.argsort(day[DURATION].to_numpy())
+        values, weights = day[DURATION].to_numpy().astype(float)[ascending], day[WEIGHT].to_numpy()[ascending]
+        num_finite, rounds = weights.sum(), 0
+        while rounds < max_passes and len(values) > 1:
+            mean = np.average(values, weights=weights)
+            reach = sigmas * math.sqrt((weights * (values - mean) ** 2).sum() / (weights.sum() - 1))
+            kept = (values > mean - reach) & (values < mean + reach)
+            if kept.all():
+                break
+            values, weights, rounds = values[kept], weights[kept], rounds + 1
+        p95 = values[np.searchsorted(100 * weights.cumsum(), 95 * weights.sum())]
+        outcome = {
+            "rounds": np.int32([rounds]),
+            "num_removed": [num_finite - weights.sum()],
+            "num_kept": [weights.sum()],
+            "avg_event_duration": [np.average(values, weights=weights)],
+            "event_duration_p95": np.float32([p95]),
+        }
+        return pa.table({key: day[key][:1] for key in DEVICE_DAY} | outcome)
+
+    return counts.select(*DEVICE_DAY, DURATION, WEIGHT).groupBy(*DEVICE_DAY).applyInArrow(clip_day, _CLIPPED_DAY)
+
+
+def _clip_across_tasks(counts: DataFrame, sizes: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    """Clip the days in ``sizes``. Their counts stay as they are; each pass only narrows the days' bounds."""
+    counts = materialize(attach(counts, sizes, DEVICE_DAY).select(*counts.columns))
+    value, weight, mean = F.col(DURATION).cast("double"), F.col(WEIGHT), F.col("avg_event_duration")
+
+    def remaining(days: DataFrame) -> DataFrame:
+        return attach(counts, days, DEVICE_DAY).where((value > F.col("low")) & (value < F.col("high")))
+
+    def updated(days: DataFrame, **aggregates: Column) -> DataFrame:
+        unchanged = remaining(days).groupBy(*days.drop(*aggregates).columns)
+        return materialize(unchanged.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()]))
+
+    new_mean = {
+        "avg_event_duration": F.sum(weight * value) / F.sum(weight),
+        "num_removed": F.col("num_finite") - F.sum(weight),
+    }
+    variance = ratio(F.sum(weight * (value - mean) * (value - mean)), F.sum(weight) - 1)
+    reach = F.when(F.count("*") > 1, sigmas * F.sqrt(variance)).otherwise(math.inf)
+    removes_some = (F.min(value) <= mean - reach) | (F.max(value) >= mean + reach)
+    new_bounds = {
+        "low": F.greatest(F.max("low"), mean - reach),
+        "high": F.least(F.max("high"), mean + reach),
+        "rounds": F.max("rounds") + removes_some.cast("int"),
+    }
+
+    unbounded = sizes.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "rounds": F.lit(0)})
+    days = updated(unbounded, **new_mean)
+    for num_passes in range(1, max_passes + 1):
+        days = updated(days, **new_bounds)
+        if days.where(F.col("rounds") == num_passes).isEmpty():
+            break
+        days = updated(days, **new_mean)
+    return exact_p95(remaining(days), DEVICE_DAY, carried=("rounds", *new_mean))
 
 
 def _finite_counts(readings: DataFrame, min_events: int) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.schemas import EVENT, EVENT_COLUMNS, POSITION_COLUMNS
 from fleetgauge.sources.device_folders import UNFILED_ID, of_devices, with_fileable_id, with_true_id

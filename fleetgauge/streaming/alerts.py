@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.payload import key_text
-from fleetgauge.functions.times import HOUR, add_seconds
+from fleetgauge.functions.times import HOUR, add_seconds, floor_time
 from fleetgauge.models.device_profiles import baseline_outliers, duration_baselines
 from fleetgauge.operators import liveness
 from fleetgauge.operators.codec import accepted, decode
@@ -77,16 +77,17 @@ def start_escalations(
     schema = "device_id string, event_time timestamp, status string, partition_id bigint, msg_offset bigint"
     seen = PartitionedTable.by_hour(child(checkpoint, "signals"), schema, "event_time")
 
-    def shifted(rows: DataFrame, seconds: int) -> DataFrame:
-        return rows.select(add_seconds("event_time", seconds).alias("event_time"))
+    def hours_of(rows: DataFrame, *shifts: int) -> DataFrame:
+        starts = [floor_time(add_seconds("event_time", seconds), HOUR) for seconds in shifts]
+        return rows.select(F.explode(F.array(*starts)).alias("event_time")).distinct()
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrivals:
+        with cached(batch) as arrivals, cached(hours_of(arrivals, 0, -within_seconds)) as affected:
             seen.append(arrivals)
-            affected = shifted(arrivals, 0).union(shifted(arrivals, -within_seconds))
-            warnings = seen.read_touched(affected).where(F.col("status") == WARNING).distinct()
-            errors = seen.read_touched(affected.union(shifted(affected, HOUR))).where(F.col("status") != WARNING)
-        escalation_table(output).replace_partitions(escalations(warnings, errors, within_seconds))
+            warnings = seen.read_touched(affected).where(F.col("status") == WARNING)
+            errors = seen.read_touched(hours_of(affected, 0, HOUR)).where(F.col("status") != WARNING)
+        # A repeated batch has stored its warnings twice.
+        escalation_table(output).replace_partitions(escalations(warnings, errors, within_seconds).distinct())
 
     events = signals(decode(topic.stream(spark, checkpoint, start)))
     return for_each_batch(events, "escalations", checkpoint, trigger, match)
