@@ -13,7 +13,7 @@ from fleetgauge.plans.catalog import run_query
 from fleetgauge.session import build_session, s3_settings
 from fleetgauge.settings import Settings, load_settings
 from fleetgauge.sources.topic import Topic, parse_topic
-from fleetgauge.streaming import alerts, landing, running_tables, windowed
+from fleetgauge.streaming import alerts, landing, report_refresh, running_tables, windowed
 from fleetgauge.streaming.lifecycle import wait_for
 
 COMMANDS: dict[str, Callable] = {
@@ -22,6 +22,7 @@ COMMANDS: dict[str, Callable] = {
     "minutes": windowed.start_minute_aggregates,
     "report": daily_report.write_daily_report,
     "land-and-report": daily_report.land_and_report,
+    "refresh-report": report_refresh.start_report_refresh,
     "check-minutes": minute_table.check_minute_table,
     "publish": topic.publish_archive,
     "land-takeover": landing.start_takeover_landing,

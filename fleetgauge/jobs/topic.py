@@ -17,12 +17,11 @@ from fleetgauge.streaming.windowed import start_minute_aggregates
 
 def start_streams(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
     """Start the raw landing and the minute aggregates. Each has its own checkpoint and can be restarted alone."""
-    topic, timing = settings.topic, (settings.trigger, settings.start)
+    topic, timing = settings.topic, {"trigger": settings.trigger, "start": settings.start}
+    windowing = {"partition_by": settings.minute_partitions, "max_lead_seconds": settings.max_lead_seconds, **timing}
     return start_together(
-        lambda: start_raw_landing(spark, topic, settings.archive, settings.archive_checkpoint, *timing),
-        lambda: start_minute_aggregates(
-            spark, topic, settings.minute_table, settings.minute_checkpoint, *timing, settings.minute_partitions
-        ),
+        lambda: start_raw_landing(spark, topic, settings.archive, settings.archive_checkpoint, **timing),
+        lambda: start_minute_aggregates(spark, topic, settings.minute_table, settings.minute_checkpoint, **windowing),
     )
 
 

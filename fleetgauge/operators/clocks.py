@@ -34,23 +34,17 @@ def late_drops(messages: DataFrame, delay_seconds: int = MINUTE) -> DataFrame:
     An event is dropped if its window ends at or before that.
     """
     events = materialize(_batched_events(messages).select(*POSITION_COLUMNS, "device_id", "event_time", "batch"))
-    dropped = _with_overdue(events).where(F.col("overdue") >= delay_seconds)
+    dropped = _with_newest_before(events).where(_overdue_at("newest_before") >= delay_seconds)
     watermark = add_seconds("newest_before", -delay_seconds).alias("watermark")
     return dropped.select(*POSITION_COLUMNS, "device_id", "event_time", watermark)
 
 
 def delay_sweep(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """What ``late_drops`` would lose at each delay: events, damaged windows and whole windows."""
-    window = ["device_id", "window_start"]
-    arrivals = (
-        _batched_events(messages)
-        .withColumn("window_start", floor_time("event_time", MINUTE))
-        .groupBy(*window, "batch")
-        .agg(F.count("*").alias("size"), F.max("event_time").alias("event_time"))
-    )
-    size = F.col("size")
-    losses = [or_zero(F.sum(F.when(F.col("overdue") >= delay, size))).alias(f"lost{delay}") for delay in delays]
-    windows = _with_overdue(materialize(arrivals)).groupBy(*window).agg(F.sum(size).alias("size"), *losses)
+    size, overdue = F.col("size"), _overdue_at("newest_before")
+    losses = [or_zero(F.sum(F.when(overdue >= delay, size))).alias(f"lost{delay}") for delay in delays]
+    arrivals = _with_newest_before(_window_arrivals(messages))
+    windows = arrivals.groupBy("device_id", "window_start").agg(F.sum(size).alias("size"), *losses)
 
     def outcome(delay: int) -> Column:
         lost = F.col(f"lost{delay}")
@@ -66,6 +60,22 @@ def delay_sweep(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -
     return windows.agg(F.array(*map(outcome, delays)).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def fast_clock_damage(messages: DataFrame, delay_seconds: int = MINUTE) -> DataFrame:
+    """Per device whose clock set the watermark, the ``late_drops`` that the broker's own clock would have spared.
+
+    If several devices share the newest time, the greatest id gets the blame.
+    """
+    arrivals = _with_newest_before(_window_arrivals(messages), F.struct("event_time", "device_id"))
+    dropped, punctual = _overdue_at("newest_before.event_time") >= delay_seconds, _overdue_at("batch") < delay_seconds
+    damage = arrivals.where(dropped & punctual).groupBy(F.col("newest_before.device_id").alias("culprit"))
+    return damage.agg(
+        F.sum("size").alias("num_dropped"),
+        F.count_distinct("device_id").alias("devices_affected"),
+        F.min("batch").alias("first_batch"),
+        F.max("batch").alias("last_batch"),
+    ).withColumnRenamed("culprit", "device_id")
+
+
 def clock_skew(messages: DataFrame, tolerance_seconds: int = MINUTE) -> DataFrame:
     """Per device, the distribution of broker time minus event time, and whether its clock is off."""
     events = decode(messages).dropna(subset=["device_id", "event_time"])
@@ -104,9 +114,20 @@ def _batched_events(messages: DataFrame) -> DataFrame:
     return accepted(messages).where(on_event_clock()).withColumn("batch", floor_time("broker_time", MINUTE))
 
 
-def _with_overdue(events: DataFrame) -> DataFrame:
-    """Add ``newest_before``, the newest time in earlier batches, and its seconds past the window's end."""
-    batches = events.groupBy("batch").agg(F.max("event_time").alias("newest"), F.count("*").alias("num_rows"))
-    clock = with_running_max(batches, Ordering([], ["batch"], [floor_time("batch", DAY)]), "newest")
-    overdue = seconds_between(floor_time("event_time", MINUTE), "newest_before") - MINUTE
-    return attach(events, materialize(clock), ["batch"]).withColumn("overdue", overdue)
+def _window_arrivals(messages: DataFrame) -> DataFrame:
+    """Per device, window and batch, the number of events as ``size`` and their newest time, materialized."""
+    events = _batched_events(messages).withColumn("window_start", floor_time("event_time", MINUTE))
+    arrivals = events.groupBy("device_id", "window_start", "batch")
+    return materialize(arrivals.agg(F.count("*").alias("size"), F.max("event_time").alias("event_time")))
+
+
+def _with_newest_before(events: DataFrame, stamp: Column | str = "event_time") -> DataFrame:
+    """Add ``newest_before``, the greatest ``stamp`` in earlier batches."""
+    batches = events.groupBy("batch").agg(F.max(stamp).alias("newest"), F.count("*").alias("num_rows"))
+    clock = with_running_max(materialize(batches), Ordering([], ["batch"], [floor_time("batch", DAY)]), "newest")
+    return attach(events, materialize(clock.select("batch", "num_rows", "newest_before")), ["batch"])
+
+
+def _overdue_at(time: str) -> Column:
+    """The seconds by which ``time`` lies past the end of an event's window."""
+    return seconds_between(floor_time("event_time", MINUTE), time) - MINUTE

@@ -8,7 +8,7 @@ from fleetgauge.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_ti
 from fleetgauge.operators.codec import accepted
 from fleetgauge.operators.offsets import with_covering, with_message_count
 from fleetgauge.operators.percentiles import WEIGHT, by_micros, percentile, ranked_groups, total
-from fleetgauge.operators.sequences import Ordering, with_next, with_running_max
+from fleetgauge.operators.sequences import Ordering, with_next, with_running_max, with_running_sums
 from fleetgauge.schemas import RAW_WRITER, WINDOW_AGGREGATOR
 from fleetgauge.workspace import materialize
 
@@ -102,3 +102,19 @@ def reconcile(batches: DataFrame, messages: DataFrame) -> DataFrame:
         F.count("*").alias("topic_events"), *[F.sum(array_sum(name)).alias(name) for name in reads]
     )
     return minutes.where(F.col("raw_events") != F.col("aggregated_events"))
+
+
+def misread_ranges(batches: DataFrame, messages: DataFrame) -> DataFrame:
+    """Between a job's first and last commit, the ranges whose messages it skipped or read more than once.
+
+    How often an offset was read is a running sum, which rises where a batch starts and falls where it ends.
+    """
+    keys, step = ["job_name", "partition_id"], F.col("step")
+    ranges = finished(batches).where(F.col("from_offset") < F.col("until_offset"))
+    ends = ranges.selectExpr(*keys, "stack(2, from_offset, 1, until_offset, -1) AS (edge, step)")
+    steps = ends.groupBy(*keys, F.col("edge").alias("from_offset")).agg(F.sum(step).alias("step")).where(step != 0)
+    along_offsets = Ordering(keys, ["from_offset"], [F.shiftright("from_offset", 24)])
+    spans = with_next(with_running_sums(steps, along_offsets, "step"), along_offsets, "from_offset", "until_offset")
+    read = spans.select(*keys, "from_offset", "until_offset", (F.col("step_before") + step).alias("num_reads"))
+    misread = materialize(read.where((F.col("num_reads") != 1) & F.col("until_offset").isNotNull()))
+    return with_message_count(misread, messages, "num_messages").where(F.col("num_messages") > 0)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import is_finite
+from fleetgauge.functions.numbers import is_finite, ratio
 from fleetgauge.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
@@ -64,6 +64,18 @@ def error_episodes(events: DataFrame) -> DataFrame:
     )
 
 
+def reliability(episodes: DataFrame) -> DataFrame:
+    """Per device with ``error_episodes``: how many, the mean time from one's start to the next, and recovery times."""
+    num_failures, first_to_last = F.count("*"), seconds_between(F.min("started_at"), F.max("started_at"))
+    return episodes.groupBy("device_id").agg(
+        num_failures.alias("num_failures"),
+        ratio(first_to_last, num_failures - 1).alias("mean_seconds_between"),
+        F.avg("recovery_seconds").alias("mean_recovery_seconds"),
+        F.max("recovery_seconds").alias("max_recovery_seconds"),
+        (F.count("recovered_at") < num_failures).alias("still_failing"),
+    )
+
+
 def status_transitions(events: DataFrame, max_gap_seconds: int = 300) -> DataFrame:
     """How often, how fast and how probably each device moves from one status to the next."""
     status = F.when(F.col("status").isin(*STATUSES), F.col("status")).otherwise("other")

@@ -14,6 +14,11 @@ def error_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.error_episodes(decode(Dataset(spark, data_dir).messages()))
 
 
+def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each device fails and how fast it recovers, to decide which to service first."""
+    return timelines.reliability(error_episodes(spark, data_dir))
+
+
 def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How devices move between ok, warning and error, and how long they stay in each."""
     return timelines.status_transitions(decode(Dataset(spark, data_dir).messages()))

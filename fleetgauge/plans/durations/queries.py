@@ -1,12 +1,17 @@
 """Queries on how long events take."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs.archive import duration_summary_table, summarise_durations
 from fleetgauge.jobs.daily_report import land_and_report, write_daily_report
 from fleetgauge.operators import distributions, duration_reports, robust_trims, sketches, trimming
-from fleetgauge.plans.dataset import Dataset, Replay
+from fleetgauge.plans.dataset import RESTARTS, Dataset, Replay
 from fleetgauge.sources.report_csv import read_report
+from fleetgauge.streaming.landing import start_raw_landing
+from fleetgauge.streaming.lifecycle import wait_for
+from fleetgauge.streaming.report_refresh import report_table, start_report_refresh
 from fleetgauge.streaming.running_tables import running_p95_table, start_running_p95
 from fleetgauge.workspace import new_folder
 
@@ -25,6 +30,15 @@ def topic_to_p95_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, settings.report)
 
 
+def incremental_daily_p95(spark: SparkSession, data_dir: str, stop_at: datetime = RESTARTS[1]) -> DataFrame:
+    """The same report as a table, refreshed after each of two landings for just the device-days that they touched."""
+    replay = Replay(spark, data_dir)
+    report, checkpoint = replay.folder("report"), replay.folder("report_checkpoint")
+    for _ in replay.deliveries([stop_at]):
+        wait_for([start_report_refresh(spark, replay.run(start_raw_landing), report, checkpoint)])
+    return report_table(report).read(spark).dropna()
+
+
 def daily_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics behind the report for every device-day, thin ones included."""
     return trimming.daily_stats(Dataset(spark, data_dir).readings())

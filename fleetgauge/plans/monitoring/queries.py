@@ -48,6 +48,12 @@ def raw_aggregate_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return consumers.reconcile(data.batches(), data.messages())
 
 
+def misread_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of offsets that a job skipped or read more than once: what to replay, and what to deduplicate."""
+    data = Dataset(spark, data_dir)
+    return consumers.misread_ranges(data.batches(), data.messages())
+
+
 def partition_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's load, the key that causes most of it, and the holes in its offsets."""
     return topic_health.partition_health(Dataset(spark, data_dir).messages())
@@ -73,6 +79,11 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return clocks.delay_sweep(Dataset(spark, data_dir).messages())
 
 
+def fast_clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose fast clocks made punctual events late, and how many."""
+    return clocks.fast_clock_damage(Dataset(spark, data_dir).messages())
+
+
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices whose clocks run behind or ahead of the broker, or which upload late."""
     return clocks.clock_skew(Dataset(spark, data_dir).messages())

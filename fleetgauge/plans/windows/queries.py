@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.functions.times import MINUTE
 from fleetgauge.jobs.minute_table import backfill_minutes
 from fleetgauge.operators.codec import accepted
 from fleetgauge.operators.windows import tumbling_means, with_flat_bounds
@@ -28,6 +29,14 @@ def minute_aggregate_restart(spark: SparkSession, data_dir: str, stops: Sequence
     return with_flat_bounds(read_minute_table(spark, replay.output, keep_run_no=True))
 
 
+def guarded_minute_stream(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = RESTARTS) -> DataFrame:
+    """The minute table after three deliveries to a job that ignores clocks more than a minute ahead of the broker."""
+    replay = Replay(spark, data_dir)
+    for _ in replay.deliveries(stops):
+        replay.run(windowed.start_minute_aggregates, partition_by=REPLAY_PARTITIONS, max_lead_seconds=MINUTE)
+    return with_flat_bounds(read_minute_table(spark, replay.output))
+
+
 def topic_minute_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All minute windows of the topic's accepted events, in batch: what the stream would give with no watermark."""
     return with_flat_bounds(tumbling_means(accepted(Dataset(spark, data_dir).messages())))

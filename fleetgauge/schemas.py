@@ -11,7 +11,8 @@ POSITION_COLUMNS = ("partition_id", "msg_offset")
 # The epoch is a double on purpose: neighbouring 32-bit floats lie 128 seconds apart in this century.
 BODY = "timestamp double, temperature float, event_duration float, status string"
 
-EVENT = "device_id string, event_time timestamp, event_duration float, temperature float, status string"
+MEASUREMENT = "event_time timestamp, event_duration float, temperature float, status string"
+EVENT = f"device_id string, {MEASUREMENT}"
 EVENT_COLUMNS = ("device_id", "event_time", "event_duration", "temperature", "status")
 
 WINDOW_BOUNDS = "struct<start_time: timestamp, end_time: timestamp>"

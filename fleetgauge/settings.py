@@ -28,6 +28,7 @@ class Settings:
     trigger: str = TRIGGER
     start: str = LATEST
     minute_partitions: Sequence[str] = MINUTE_PARTITIONS
+    max_lead_seconds: int | None = None
 
     @classmethod
     def under(cls, root: str, **values) -> "Settings":

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.schemas import EVENT, EVENT_COLUMNS, POSITION_COLUMNS
+from fleetgauge.schemas import EVENT_COLUMNS, MEASUREMENT, POSITION_COLUMNS
 from fleetgauge.sources.device_folders import UNFILED_ID, of_devices, with_fileable_id, with_true_id
 
 ARCHIVE_PARTITIONS = ("device_id",)
 
-_STORED = f"partition_id bigint, msg_offset bigint, {EVENT}, {UNFILED_ID} string"
+# The partition column comes last, where Spark puts it, so the schema is the same before and after the first file.
+_STORED = f"partition_id bigint, msg_offset bigint, {MEASUREMENT}, {UNFILED_ID} string, device_id string"
 
 
 def read_archive(
@@ -25,6 +26,11 @@ def read_archive(
     return events.select(*(POSITION_COLUMNS if keep_position else ()), *EVENT_COLUMNS)
 
 
+def stream_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The landed events as a stream, from the first file on."""
+    return with_true_id(spark.readStream.schema(_STORED).parquet(path)).select(*EVENT_COLUMNS)
+
+
 def to_archive_layout(events: DataFrame, *split_by: str) -> DataFrame:
     """Prepare events to be written partitioned by device.
 

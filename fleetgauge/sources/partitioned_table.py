@@ -31,6 +31,11 @@ class PartitionedTable:
         """A table with one folder per UTC date of the column ``time``."""
         return cls(path, schema, "date", lambda: utc_date(time))
 
+    @classmethod
+    def by_day(cls, path: str, schema: str) -> "PartitionedTable":
+        """A table with one folder per value of its own column ``date``."""
+        return cls(path, schema, "day", lambda: F.col("date"))
+
     @classmethod
     def by_hour(cls, path: str, schema: str, time: str) -> "PartitionedTable":
         """A table with one folder per UTC hour of the column ``time``."""

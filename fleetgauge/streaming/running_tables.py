@@ -114,7 +114,7 @@ def start_latest_state(
 def running_p95_table(path: str) -> PartitionedTable:
     """Per device-day, the event count, the estimated 95th percentile, and the sketch that it comes from."""
     schema = "device_id string, date date, num_events bigint, event_duration_p95 float, sketch binary"
-    return PartitionedTable(path, schema, "day", lambda: F.col("date"))
+    return PartitionedTable.by_day(path, schema)
 
 
 def start_running_p95(

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetgauge.functions.times import add_seconds
 from fleetgauge.operators import windows
 from fleetgauge.operators.codec import accepted, decode
 from fleetgauge.operators.windows import ALLOWED_LATENESS, WINDOW_LENGTH, with_event_clock
@@ -45,14 +46,19 @@ def start_minute_aggregates(
     partition_by: Sequence[str] = MINUTE_PARTITIONS,
     window_length: str = WINDOW_LENGTH,
     lateness: str = ALLOWED_LATENESS,
+    max_lead_seconds: int | None = None,
     run_no: int | None = None,
 ) -> StreamingQuery:
     """Keep the minute table: mean temperature, mean duration and event count per device and minute.
 
+    One clock far in the future closes every device's windows until then. With ``max_lead_seconds``, events
+    stamped further ahead of their broker time are left out instead; a backfill from the archive includes them.
     A ``run_no`` is stored with every window that this start of the job writes.
     """
-    events = with_event_clock(accepted(topic.stream(spark, checkpoint, start)), lateness)
-    rows = windows.tumbling_means(events, window_length)
+    events = accepted(topic.stream(spark, checkpoint, start))
+    if max_lead_seconds is not None:
+        events = events.where(F.col("event_time") <= add_seconds("broker_time", max_lead_seconds))
+    rows = windows.tumbling_means(with_event_clock(events, lateness), window_length)
     if run_no is not None:
         rows = rows.withColumn("run_no", F.lit(run_no))
     return append_to_folder(

@@ -13,7 +13,12 @@ QUERIES = named_queries()
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(spark, capsys, monkeypatch):
+    """Gives the executed plan of a result, after the plans of the checkpoints that were made on the way."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+
     def executed_plan(rows: DataFrame) -> str:
         rows.toArrow()
         rows.explain()
@@ -61,7 +66,8 @@ def test_unused_columns_are_not_read(spark, awkward_dir, plan_of, name, unread):
 
 def test_day_statistics_are_broadcast_only_if_they_fit(spark, shuffling_spark, awkward_dir, plan_of):
     fitting = plan_of(QUERIES["trimmed_readings"](spark, awkward_dir))
-    assert "BroadcastHashJoin" in fitting and "hashpartitioning" not in fitting
+    assert "BroadcastHashJoin" in fitting and "SortMergeJoin" not in fitting
+    assert "hashpartitioning" not in fitting.split("== Physical Plan ==")[-1]
     assert re.search(r"SortMergeJoin \[.*_slice", plan_of(QUERIES["trimmed_readings"](shuffling_spark, awkward_dir)))
 
 

@@ -3,6 +3,9 @@
 from pathlib import Path
 
 from fleetgauge.streaming import alerts, running_tables
+from fleetgauge.streaming.landing import start_raw_landing
+from fleetgauge.streaming.lifecycle import wait_for
+from fleetgauge.streaming.report_refresh import report_table, start_report_refresh
 from tests.building import START, Rig, at, body, reading, write_tables
 from tests.comparing import assert_same_rows
 
@@ -58,6 +61,16 @@ def test_the_busiest_second_may_span_batches(spark, rig):
     assert_same_rows(table.drop("seconds"), [(START, 5, 5 / 60, 4 + 5 * len(body(1)), 3)])
 
 
+def test_a_late_event_can_take_its_day_out_of_the_refreshed_report(spark, rig):
+    report, checkpoint = str(rig.root / "report"), str(rig.root / "report_checkpoint")
+    first = [(device, second, second) for device in ("pump", "fan") for second in (1, 2, 3)]
+    for events in (first, [("pump", 4, "NaN")]):
+        rig.send(*events)
+        rig.run(start_raw_landing)
+        wait_for([start_report_refresh(rig.spark, rig.output, report, checkpoint, min_events=2)])
+    assert_same_rows(report_table(report).read(spark), [("pump", START.date(), None), ("fan", START.date(), 3.0)])
+
+
 def test_a_warning_finds_its_earliest_error_in_any_order_of_arrival(spark, rig):
     def event(device: str, second: int, status: str) -> tuple:
         return device, second, 10, 25, status

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.minute_table import check_minute_table
@@ -54,6 +55,15 @@ def test_the_audit_lists_exactly_what_the_real_stream_drops(spark, rig):
     assert written == {5, 10, 70, 120, 180, 540, 600}
 
 
+@pytest.mark.parametrize(("max_lead_seconds", "num_events"), [(None, 1), (60, 2)])
+def test_only_a_limit_on_the_lead_keeps_a_fast_clock_from_making_others_late(spark, rig, max_lead_seconds, num_events):
+    rig.deliver([(1, 0, at(0), b"fast", body(10 * 365 * 86400))])
+    for events in ([("pump", 1)], [("pump", 2), ("pump", 120)]):
+        rig.send(*events)
+        rig.run(windowed.start_minute_aggregates, max_lead_seconds=max_lead_seconds)
+    assert_same_rows(read_minute_table(spark, rig.output).select("device_id", "num_events"), [("pump", num_events)])
+
+
 def test_an_open_session_survives_a_restart(spark, rig):
     rig.send(("pump", 0, 4), ("fan", 0))
     rig.run(windowed.start_sessions)
