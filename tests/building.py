@@ -98,6 +98,18 @@ def messages_with(spark: SparkSession, bodies: Iterable[bytes | None]) -> DataFr
     return frame(spark, "device_messages", [(0, offset, START, b"d", text) for offset, text in enumerate(bodies)])
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that broadcasts nothing by size, so joins take the path that they take on huge data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def write_archive(folder: Path, rows: list[tuple]) -> str:
+    """Write a raw archive under ``folder`` and return its path."""
+    return f"{write_tables(folder, device_readings=rows)}/device_readings.parquet"
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write a data folder with each table in three files. Tables that are not given have no rows."""
     for table in COLUMNS:
@@ -112,7 +124,8 @@ class Rig:
     """A folder topic that a test fills by hand, with an output and a checkpoint for one streaming job."""
 
     def __init__(self, spark: SparkSession, root: Path):
-        self.spark, self.root = spark, root
+        self.spark, self.root = spark.newSession(), root
+        self.spark.conf.set("spark.sql.shuffle.partitions", "2")
         self.topic = FolderTopic(str(root / "topic"))
         self.output, self.checkpoint = str(root / "output"), str(root / "checkpoint")
         self._offsets = count()

@@ -1,7 +1,9 @@
-"""One local Spark session, and the data folders that the tests read."""
+"""One local Spark session, the data folders that the tests read, and running tests side by side."""
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,46 +11,44 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.session import build_session
 from tests import awkward
-from tests.building import Rig, write_tables
+from tests.building import Rig, without_broadcasts, write_tables
+
+# Settings that only shorten the start of queries and streams, which is most of the time on inputs this small.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # Without Hadoop's native library, the default manager starts several processes for every file.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-        "spark.driver.memory": "6g",
-        # Inputs this small are done before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC, off the whole hour and with summer time: no result may depend on it.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    with build_session("fleetgauge-tests", settings) as session:
+    with build_session("fleetgauge-tests", settings | QUICK_START) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 
 
 @pytest.fixture
 def shuffling_spark(spark) -> SparkSession:
-    """A session that broadcasts nothing by size, so joins take the path that they take on huge data."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return without_broadcasts(spark)
 
 
 @pytest.fixture
 def rig(spark, tmp_path) -> Rig:
-    """An empty topic and fresh folders for one stream, in a session with little state to save per batch."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return Rig(session, tmp_path)
+    return Rig(spark, tmp_path)
 
 
 @pytest.fixture(scope="session")
@@ -69,7 +69,49 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request, spark, tmp_path_factory) -> Iterator[dict[pytest.Item, Future]]:
+    """Runs all selected tests that use this fixture in threads, since one small query keeps only one core busy.
+
+    Such a test can take its parameters, session-wide fixtures, and those that ``argument`` makes for it alone.
+    """
+
+    def argument(test: pytest.Function, name: str):
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        match name:
+            case "spark":
+                return spark.newSession()
+            case "tmp_path":
+                return tmp_path_factory.mktemp("test")
+            case "rig":
+                return Rig(spark, tmp_path_factory.mktemp("rig"))
+            case "data_dir":
+                return request.getfixturevalue(parameters[name])
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    def start(test: pytest.Function) -> Future:
+        return pool.submit(test.obj, *[argument(test, name) for name in inspect.signature(test.obj).parameters])
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {test: start(test) for test in request.session.items if "side_by_side" in test.fixturenames}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """The other tests go first, because some of them capture output or patch Spark."""
+    items.sort(key=lambda test: "side_by_side" in test.fixturenames)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that was started in a thread, rather than call it again."""
+    if "side_by_side" not in pyfuncitem.funcargs:
+        return None
+    pyfuncitem.funcargs["side_by_side"][pyfuncitem].result()
+    return True

@@ -4,11 +4,15 @@ import json
 import math
 from datetime import datetime
 
+import pytest
+
 from fleetgauge.operators import codec
 from fleetgauge.plans.messages.queries import publish_event_messages
 from tests.building import START, at, body, frame, messages_with
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def assert_outcomes(spark, operator, columns, cases):
     """Each case is a body and the columns that it should give, or None if it should give no row."""

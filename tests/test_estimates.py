@@ -1,10 +1,14 @@
 """Estimates from sketches stay within their stated distance of the brute-force answer."""
 
+import pytest
+
 from fleetgauge.plans.archive.queries import approx_active_devices, approx_threshold_counts
 from fleetgauge.plans.catalog import sql_definitions
 from fleetgauge.plans.durations.queries import running_daily_p95_stream, weekly_percentiles_from_summaries
 from tests.comparing import at_percent, rows_of, sql_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 DATED = "FROM device_readings WHERE device_id IS NOT NULL AND event_time IS NOT NULL"
 
 

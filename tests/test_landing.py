@@ -20,6 +20,8 @@ from tests.awkward import ODD_IDS
 from tests.building import START, Rig, at, body, reading
 from tests.comparing import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def settings_of(rig: Rig, **values) -> Settings:
     return Settings.under(str(rig.root), **{"topic": rig.topic, "trigger": AVAILABLE_NOW, "start": EARLIEST} | values)
@@ -64,8 +66,8 @@ def test_the_start_position_counts_on_the_first_start_only(spark, rig, first, th
     assert_same_rows(read_archive(spark, rig.output), [reading("pump", second) for second in landed])
 
 
-def test_a_hot_device_is_written_by_several_tasks(spark, tmp_path):
-    rig = Rig(spark.newSession(), tmp_path)
+def test_a_hot_device_is_written_by_several_tasks(rig):
+    rig.spark.conf.set("spark.sql.files.minPartitionNum", "6")
     rig.spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     for delivery in range(6):
         rig.send(("quiet", delivery), *[("hot", 1000 * delivery + step, step / 7) for step in range(1000)])

@@ -19,6 +19,8 @@ from fleetgauge.plans.models import queries
 from tests.building import START, at, body, frame, literal_frame, reading
 from tests.comparing import assert_same_rows, at_percent, rows_of, sql_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def segmented(points: list[tuple]) -> list[list[tuple]]:
     """Binary segmentation of (hour, level) points that tries every cut."""

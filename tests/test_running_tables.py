@@ -2,13 +2,17 @@
 
 from pathlib import Path
 
+import pytest
+
 from fleetgauge.streaming import alerts, running_tables
 from fleetgauge.streaming.landing import start_raw_landing
 from fleetgauge.streaming.lifecycle import wait_for
 from fleetgauge.streaming.report_refresh import report_table, start_report_refresh
-from tests.building import START, Rig, at, body, reading, write_tables
+from tests.building import START, Rig, at, body, reading, write_archive
 from tests.comparing import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def run_with_crashes(rig: Rig, job, *deliveries: list[tuple], **options) -> None:
     for events in deliveries:
@@ -104,7 +108,7 @@ def test_a_sign_from_a_lagging_partition_ends_a_premature_alert(spark, rig):
 
 def test_baseline_alerts_are_raised_once(spark, rig):
     history = [reading("pump", second, 10 + (second > 0) * (-1) ** second) for second in range(201)]
-    archive = f"{write_tables(rig.root / 'data', device_readings=history)}/device_readings.parquet"
+    archive = write_archive(rig.root / "data", history)
     deliveries = [("pump", 1, 12.5), ("pump", 2, 14)], [("pump", 3, 5), ("stranger", 4, 99)]
     run_with_crashes(rig, alerts.start_baseline_alerts, *deliveries, archive=archive)
     found = spark.read.schema(alerts.BASELINE_ALERT).parquet(rig.output)

@@ -1,35 +1,17 @@
 """Every query that has a SQL definition returns the same columns and rows as DuckDB does for that SQL."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from fleetgauge.plans.catalog import named_queries, sql_definitions
+from tests.building import without_broadcasts
 from tests.comparing import assert_matches_sql
 
-QUERIES, DEFINITIONS = named_queries(), sql_definitions()
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, awkward_dir) -> Iterator[dict[str, Future]]:
-    """The selected comparisons, run side by side: on small data, one query keeps only one core busy.
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
-    The awkward tables are joined without broadcasts, which is the path that huge data takes.
-    """
-
-    def compare(name: str) -> None:
-        session = spark.newSession()
-        if data_dir == awkward_dir:
-            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert_matches_sql(QUERIES[name](session, data_dir), DEFINITIONS[name], data_dir)
-
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
-        pool.shutdown(cancel_futures=True)
+QUERIES, DEFINITIONS = named_queries(), sql_definitions()
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS))
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+def test_query_matches_its_sql(spark, data_dir, awkward_dir, name):
+    session = without_broadcasts(spark) if data_dir == awkward_dir else spark
+    assert_matches_sql(QUERIES[name](session, data_dir), DEFINITIONS[name], data_dir)

@@ -11,19 +11,15 @@ from fleetgauge.operators.stored_windows import REQUIRED_COLUMNS, MissingColumns
 from fleetgauge.operators.windows import with_flat_bounds
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.minute_table import read_minute_table
-from tests.building import START, at, body, frame, reading, write_tables
+from tests.building import START, at, body, frame, reading, write_archive
 from tests.comparing import assert_same_rows
 
 READINGS = [reading("pump", -10, 4), reading("pump", -10, 4), reading("pump", 5), reading(None, None)]
 
 
-def archive_of(folder: Path, rows: list[tuple]) -> str:
-    return f"{write_tables(folder, device_readings=rows)}/device_readings.parquet"
-
-
 @pytest.fixture
 def archive(spark, tmp_path):
-    path = archive_of(tmp_path / "data", READINGS)
+    path = write_archive(tmp_path / "data", READINGS)
     yield path
     assert_same_rows(read_archive(spark, path), READINGS)
 
@@ -55,7 +51,7 @@ def test_a_minute_table_with_sparks_own_window_column_can_be_read(spark, tmp_pat
 
 def test_a_backfill_replaces_its_own_windows_and_keeps_the_others(spark, archive, tmp_path):
     output = str(tmp_path / "minutes")
-    backfill_minutes(spark, archive_of(tmp_path / "older", [reading("fan", 5), reading("pump", -20)]), output)
+    backfill_minutes(spark, write_archive(tmp_path / "older", [reading("fan", 5), reading("pump", -20)]), output)
     backfill_minutes(spark, archive, output)
     expected = [("fan", "2026-03-16 00_00", 1), ("pump", "2026-03-15 23_59", 2), ("pump", "2026-03-16 00_00", 1)]
     assert_same_rows(read_minute_table(spark, output).select("device_id", "window_start", "num_events"), expected)

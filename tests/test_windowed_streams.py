@@ -14,6 +14,8 @@ from fleetgauge.streaming import windowed
 from tests.building import at, body
 from tests.comparing import assert_same_rows, sql_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_each_window_is_written_once_when_the_watermark_passes_it(spark, rig):
     steps = [
