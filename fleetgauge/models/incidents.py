@@ -1,5 +1,7 @@
 """Fleet incidents: stretches of time in which far more devices than usual show the same symptom."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ HEAT_AND_ERRORS_CAUSE = "failures caused by heat"
 
 CLOCK_TOLERANCE_SECONDS = 120
 
+# A clock that has lost its time starts again from 1970.
+RESET_CLOCKS_UNTIL = datetime(1971, 1, 1, tzinfo=UTC)
+
 # A device shows a symptom in a slot if at least this share of its events there do.
 MIN_EVENT_SHARE = 0.25
 
@@ -75,7 +80,7 @@ def _observations(messages: DataFrame, readings: DataFrame, slot_seconds: int) -
     """Per active device and slot, whether it shows each symptom; null where the data cannot tell.
 
     Messages are placed by broker time, since their own clocks are under suspicion. The archive has neither
-    errors nor broker times, so it can only show heat and silence.
+    errors nor broker times, so it can only show heat and silence, and cannot place the readings of a reset clock.
     """
     overheating = (finite("temperature") > MAX_EXPECTED_TEMPERATURE).alias("overheating")
     lag = seconds_between("event_time", "broker_time")
@@ -87,7 +92,8 @@ def _observations(messages: DataFrame, readings: DataFrame, slot_seconds: int) -
         (lag < -CLOCK_TOLERANCE_SECONDS).alias("clock_ahead"),
         (lag > CLOCK_TOLERANCE_SECONDS).alias("clock_behind"),
     )
-    archived = readings.select("device_id", floor_time("event_time", slot_seconds).alias("slot"), overheating)
+    placeable = readings.where(F.col("event_time") >= F.lit(RESET_CLOCKS_UNTIL))
+    archived = placeable.select("device_id", floor_time("event_time", slot_seconds).alias("slot"), overheating)
     events = live.unionByName(archived, allowMissingColumns=True).dropna(subset=["device_id", "slot"])
     shown = [(F.avg(F.col(name).cast("int")) >= MIN_EVENT_SHARE).alias(name) for name in CAUSES if name != "silence"]
     slots = events.groupBy("device_id", "slot").agg(*shown)

@@ -179,7 +179,8 @@ def fleet_traffic(with_incidents: bool) -> Iterator[tuple]:
 @pytest.mark.parametrize("with_incidents", [True, False])
 def test_planted_incidents_are_found_and_no_others(spark, with_incidents):
     messages = frame(spark, "device_messages", fleet_traffic(with_incidents))
-    found = discover_incidents(messages, frame(spark, "device_readings", []))
+    after_reset = [reading(f"device_{device}", 60 - START.timestamp()) for device in range(30)]
+    found = discover_incidents(messages, frame(spark, "device_readings", after_reset))
     planted = [
         (at(2 * 3600), at(3 * 3600), "errors,overheating", "failures caused by heat", True),
         (at(5 * 3600), at(6 * 3600), "clock_ahead", "faulty time source", True),
