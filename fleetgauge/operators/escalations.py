@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.joins import attach
 from fleetgauge.operators.windows import on_event_clock
 from fleetgauge.schemas import ERROR, POSITION_COLUMNS, WARNING
+from fleetgauge.workspace import materialize
 
 ESCALATION_SECONDS = 120
 
@@ -23,12 +25,18 @@ def escalations(warnings: DataFrame, errors: DataFrame, within_seconds: int = ES
     """
     second = F.unix_seconds("event_time")
     slot = F.floor(second / within_seconds)
-    reachable = errors.withColumn("slot", F.explode(F.array(slot, slot - 1)))
-    slots = reachable.groupBy("device_id", "slot").agg(F.collect_set(second).alias("error_seconds"))
+    waiting = warnings.withColumn("slot", slot)
+    reachable = errors.select("device_id", F.explode(F.array(slot, slot - 1)).alias("slot"), second.alias("error"))
+    slots = (
+        reachable.unionByName(waiting.select("device_id", "slot"), allowMissingColumns=True)
+        .groupBy("device_id", "slot")
+        .agg(F.collect_set("error").alias("error_seconds"), F.count_if(F.col("error").isNull()).alias("num_warnings"))
+        .where((F.size("error_seconds") > 0) & (F.col("num_warnings") > 0))
+    )
+    matched = attach(waiting, materialize(slots), ["device_id", "slot"], "num_warnings")
     next_error = F.array_min(F.filter("error_seconds", lambda error_second: error_second > second))
-    matched = warnings.withColumn("slot", slot).join(slots, ["device_id", "slot"]).withColumn("next_error", next_error)
     delay = F.col("next_error") - second
-    return matched.where(delay <= within_seconds).select(
+    return matched.withColumn("next_error", next_error).where(delay <= within_seconds).select(
         *POSITION_COLUMNS,
         "device_id",
         F.col("event_time").alias("warning_time"),

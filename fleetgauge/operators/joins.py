@@ -46,8 +46,10 @@ def attach(
 
 
 def _row_bytes(rows: DataFrame) -> Column:
+    """The size of a row of numbers, texts and arrays of numbers."""
     texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return sum(texts, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("bigint"))
+    elements = [or_zero(F.array_size(name)) for name, kind in rows.dtypes if kind.startswith("array")]
+    return sum(texts, _BYTES_PER_FIELD * sum(elements, F.lit(len(rows.columns) + 1).cast("bigint")))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

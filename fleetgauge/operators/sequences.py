@@ -112,21 +112,24 @@ def _accumulate(
     combine: Callable[[Column, Column], Column],
     where: Column | None,
 ) -> DataFrame:
+    # Left to its estimates, Spark may broadcast the rows. The few chunks that ``where`` leaves fit a hash table.
+    join_strategy = "merge" if where is None else "shuffle_hash"
+
     def scan(level: DataFrame, chunk_names: list[str], order: Sequence[str | Column]) -> DataFrame:
         scope = [*chunk_names, *ordering.keys]
         window = Window.partitionBy(*scope).orderBy(*order)
         if chunk_names:
             per_chunk = level.groupBy(*scope).agg(*[aggregate(name).alias(name) for name in names])
-            level = level.join(scan(per_chunk, chunk_names[1:], chunk_names[:1]).drop(*names), scope)
-            added = {}
+            scanned_chunks = scan(per_chunk, chunk_names[1:], chunk_names[:1]).drop(*names)
+            level = level.join(scanned_chunks.hint(join_strategy), scope)
+            carried = {name: F.col(f"{name}_before") for name in names}
         else:
             whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            added = {f"{name}_total": aggregate(name).over(whole) for name in names}
+            level = level.withColumns({f"{name}_total": aggregate(name).over(whole) for name in names})
+            carried = dict.fromkeys(names, F.lit(None))
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        for name in names:
-            before_chunk = F.col(f"{name}_before") if chunk_names else F.lit(None)
-            added[f"{name}_before"] = combine(aggregate(name).over(earlier), before_chunk)
-        return level.withColumns(added) if where is None else level.withColumns(added).where(where)
+        before = {f"{name}_before": combine(aggregate(name).over(earlier), carried[name]) for name in names}
+        return level.withColumns(before) if where is None else level.withColumns(before).where(where)
 
     chunks = {f"_chunk{depth}": chunk for depth, chunk in enumerate(ordering.chunks)}
     # The joins imply these filters. With them stated up front, all levels have the very same input, whose last

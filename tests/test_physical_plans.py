@@ -44,10 +44,10 @@ def test_filters_do_not_parse_a_body_again(spark, awkward_dir, plan_of):
         ("consumer_lag_history", 2),
     ],
 )
-def test_levels_of_chunks_share_one_scan(shuffling_spark, awkward_dir, plan_of, name, num_tables):
-    plan = plan_of(QUERIES[name](shuffling_spark, awkward_dir))
+def test_levels_of_chunks_share_one_scan_and_broadcast_nothing(spark, awkward_dir, plan_of, name, num_tables):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert plan.count("FileScan") == num_tables
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan)
+    assert not re.search("CartesianProduct|Broadcast|SinglePartition|EvalPython", plan)
 
 
 @pytest.mark.parametrize(
