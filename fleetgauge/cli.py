@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.jobs import archive, daily_report, minute_table, topic
-from fleetgauge.plans.catalog import run_query
+from fleetgauge.plans.catalog import list_queries, run_query
 from fleetgauge.session import build_session, s3_settings
 from fleetgauge.settings import Settings, load_settings
-from fleetgauge.sources.topic import Topic, parse_topic
+from fleetgauge.sources.topic import EARLIEST, LATEST, Topic, parse_topic
 from fleetgauge.streaming import alerts, landing, report_refresh, running_tables, windowed
-from fleetgauge.streaming.lifecycle import wait_for
+from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, wait_for
 
 COMMANDS: dict[str, Callable] = {
     "streams": topic.run_streams,
@@ -49,6 +49,9 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
+# The one command that needs no session.
+LIST_QUERIES = "queries"
+
 
 def parse_instant(text: str) -> datetime:
     """An ISO 8601 date or time, in UTC unless it names an offset."""
@@ -68,6 +71,21 @@ _OPTION_KINDS = {
     Settings: {"type": load_settings},
 }
 
+# What the options that several commands share mean. The others are explained by their command's description.
+_OPTION_HELP = {
+    "settings": "a YAML, TOML or JSON file that names the topic and the folders",
+    "topic": "kafka://host:port/name, or a Parquet folder of messages; options may follow as ?key=value",
+    "archive": "the folder of the raw archive",
+    "minute_table": "the folder of the minute table",
+    "output": "the folder to write",
+    "quarantine": "the folder for what is set aside",
+    "checkpoint": "a folder for the stream's progress, used by no other job",
+    "trigger": f"the time between batches, or {AVAILABLE_NOW} to catch up and stop",
+    "start": f"where the very first start begins, {LATEST} or {EARLIEST}",
+    "lateness": "how long after the newest event a window stays open",
+    "min_events": "a device-day needs more distinct readings than this",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
@@ -81,6 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _options_of(job):
             details = _OPTION_KINDS.get(parameter.annotation, {}) | _presence_of(parameter)
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **details)
+    commands.add_parser(LIST_QUERIES, help=inspect.getdoc(list_queries))
     return parser
 
 
@@ -97,6 +116,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, build the session and run the command."""
     arguments = build_parser().parse_args(argv)
+    if arguments.command == LIST_QUERIES:
+        list_queries()
+        return
     settings = s3_settings(arguments.s3_endpoint) if arguments.s3_endpoint else {}
     settings.update(setting.split("=", 1) for setting in arguments.conf)
     with build_session(f"fleetgauge-{arguments.command}", settings) as spark:
@@ -108,6 +130,7 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
 
 
 def _presence_of(parameter: inspect.Parameter) -> dict:
+    meaning = _OPTION_HELP.get(parameter.name, "")
     if parameter.default is parameter.empty:
-        return {"required": True}
-    return {"default": parameter.default, "help": "default: %(default)s"}
+        return {"required": True, "help": meaning}
+    return {"default": parameter.default, "help": f"{meaning} (default: %(default)s)"}

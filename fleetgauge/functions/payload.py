@@ -18,12 +18,12 @@ NUMERIC_FIELDS = ("timestamp", "temperature", "event_duration")
 # What the token of a string starts with, and no other token does.
 STRING_MARK = " "
 
-# The tokens of the strings that stand for numbers which JSON cannot spell.
-NON_FINITE_TOKENS = [STRING_MARK + word for word in ("NaN", "Infinity", "-Infinity")]
-
 # The JSON type of a token, by its first character. Every other token is a number.
 _TYPES_BY_INITIAL = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+# The token of a number, or of one of the strings that stand for the numbers which JSON cannot spell.
+_SPELLED_NUMBER = r"\A(?:[^ {\[tf]| (?:NaN|-?Infinity)\z)"
+
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "mismatch"}
 
 
@@ -46,22 +46,31 @@ def typed_fields(body: Column) -> Column:
 
 
 def may_be_misread(typed: Column) -> Column:
-    """Whether a number in ``typed_fields`` could stem from a value that is no number.
+    """Whether ``typed_fields`` needs a second look at the tokens, as about one body in fifty does.
 
-    Spark keeps a repeated field's earlier value if the last one has the wrong type, and it reads words
-    such as "+INF" as infinity. Only bodies with a mismatch or a non-finite number need a second look.
+    Spark keeps a repeated field's earlier value if the last one has the wrong type, keeps what it has read
+    before some syntax errors, and reads words such as "+INF" as infinity.
     """
-    largest = F.greatest(*[F.abs(typed[name]) for name in NUMERIC_FIELDS])
-    return largest >= F.when(typed["mismatch"].isNull(), math.inf).otherwise(0.0)
+    return typed["mismatch"].isNotNull() | (F.greatest(*[F.abs(typed[name]) for name in NUMERIC_FIELDS]) >= math.inf)
 
 
 def field_tokens(body: Column, names: Sequence[str], aliases: Sequence[str] | None = None) -> Column:
-    """A struct with the token of each named top-level field, by its last value if it is repeated.
+    """The named top-level fields of the body, each by its last value if it is repeated. Read them with ``token_of``.
 
     JSON tells names apart by case and Spark does not, so names that come from data need ``aliases``.
     """
-    tokens = F.from_json(_marked(body), _strings([STRING_MARK + name for name in names]), _JSON_OPTIONS)
-    return tokens.cast(_strings(aliases or names))
+    tokens = F.from_json(_marked(body), _strings([*[STRING_MARK + name for name in names], "mismatch"]), _JSON_OPTIONS)
+    return tokens.cast(_strings([*(aliases or names), "mismatch"]))
+
+
+def is_broken(tokens: Column) -> Column:
+    """Whether ``field_tokens`` met a syntax error. Every value has a token, so nothing else is a mismatch."""
+    return tokens["mismatch"].isNotNull()
+
+
+def token_of(tokens: Column, name: str) -> Column:
+    """The token of one of the ``field_tokens``; null if the field is absent or null, or the body is broken."""
+    return F.when(~is_broken(tokens), tokens[name])
 
 
 def all_tokens(body: Column) -> Column:
@@ -79,6 +88,11 @@ def is_number(token: Column) -> Column:
     return ~F.ascii(token).isin(*map(ord, _TYPES_BY_INITIAL))
 
 
+def spells_number(token: Column) -> Column:
+    """Whether a token is a JSON number or one of the strings "NaN", "Infinity" and "-Infinity"."""
+    return token.rlike(_SPELLED_NUMBER)
+
+
 def string_content(token: Column) -> Column:
     """The text of a token that is a JSON string, else null."""
     return F.when(is_string(token), F.substr(token, F.lit(2)))

@@ -31,20 +31,21 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     body, typed, tokens = F.col("msg_value"), F.col("_typed"), F.col("_tokens")
     second_look = F.when(payload.may_be_misread(typed), payload.field_tokens(body, payload.NUMERIC_FIELDS))
-    parsed = with_parsed(with_parsed(messages, "_typed", payload.typed_fields(body)), "_tokens", second_look)
+    parsed = messages.withColumn("_typed", payload.typed_fields(body)).withColumn("_tokens", second_look)
 
     def number(name: str) -> Column:
-        token = tokens[name]
-        return F.when(tokens.isNull() | payload.is_number(token) | token.isin(payload.NON_FINITE_TOKENS), typed[name])
-
-    event = {
-        "device_id": payload.key_text(F.col("msg_key")),
-        "epoch": number("timestamp"),
-        "event_duration": number("event_duration"),
-        "temperature": number("temperature"),
-        "status": typed["status"],
-    }
-    return parsed.withColumns(event).withColumn("event_time", from_epoch(F.col("epoch"))).drop("_typed", "_tokens")
+        return F.when(tokens.isNull() | payload.spells_number(payload.token_of(tokens, name)), typed[name])
+
+    epoch = number("timestamp")
+    event = F.struct(
+        epoch.alias("epoch"),
+        from_epoch(epoch).alias("event_time"),
+        number("event_duration").alias("event_duration"),
+        number("temperature").alias("temperature"),
+        F.when(~payload.is_broken(tokens), typed["status"]).alias("status"),
+    )
+    device_id = payload.key_text(F.col("msg_key")).alias("device_id")
+    return with_parsed(parsed, "_event", event).select(*messages.columns, device_id, "_event.*")
 
 
 def failed_filter() -> Column:
@@ -90,19 +91,17 @@ def recovered(messages: DataFrame) -> DataFrame:
     damaged = with_parsed(decode(messages).where(incomplete), "tokens", tokens)
 
     def text_of(name: str) -> Column:
-        return payload.string_content(F.col("tokens")[name])
+        return payload.string_content(payload.token_of(F.col("tokens"), name))
 
-    repairs = damaged.withColumns(
-        {
-            "repaired_event_time": F.coalesce(_from_iso(text_of("timestamp")), _from_millis(F.col("epoch"))),
-            **{f"repaired_{name}": _from_quoted(text_of(name)) for name in measures},
-        }
+    repairs = F.struct(
+        F.coalesce(_from_iso(text_of("timestamp")), _from_millis(F.col("epoch"))).alias("event_time"),
+        *[_from_quoted(text_of(name)).alias(name) for name in measures],
     )
-    repaired = repairs.withColumns(
+    repaired = with_parsed(damaged, "repairs", repairs).withColumns(
         {
-            **{name: F.coalesce(name, f"repaired_{name}") for name in ("event_time", *measures)},
-            "time_repaired": F.col("repaired_event_time").isNotNull(),
-            "values_repaired": F.coalesce(*[f"repaired_{name}" for name in measures]).isNotNull(),
+            **{name: F.coalesce(name, f"repairs.{name}") for name in ("event_time", *measures)},
+            "time_repaired": F.col("repairs.event_time").isNotNull(),
+            "values_repaired": F.coalesce(*[f"repairs.{name}" for name in measures]).isNotNull(),
         }
     )
     usable = F.col("event_time").isNotNull() & failed_filter().isNull()

@@ -159,7 +159,7 @@ def _judge(messages: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict[
     def token_for(check: Check) -> Column:
         if check.field_role == "key":
             return F.concat(F.lit(payload.STRING_MARK), payload.key_text(F.col("msg_key")))
-        return F.col("tokens")[aliases[check.field_name]]
+        return payload.token_of(F.col("tokens"), aliases[check.field_name])
 
     verdicts = {f"verdict{place}": check.verdict(token_for(check)) for place, check in enumerate(checks)}
     return with_parsed(messages, "tokens", tokens).withColumns(verdicts), dict(zip(checks, map(F.col, verdicts)))

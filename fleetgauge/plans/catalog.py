@@ -35,6 +35,12 @@ def sql_definitions() -> dict[str, str]:
     return {name: expand(name) for name in named_queries() if name in texts}
 
 
+def list_queries() -> None:
+    """Print the name of every named query, with what it answers."""
+    for name, query in named_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
 def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query on a data folder, and show the result or write it to a new Parquet folder."""
     queries = named_queries()

@@ -24,14 +24,14 @@ def daily_trimmed_p95(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_to_p95_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report, made in one run from the topic by way of a freshly landed archive."""
+    """The daily CSV report, made in one run from the topic by way of a freshly landed archive."""
     settings = Replay(spark, data_dir).settings()
     land_and_report(spark, settings)
     return read_report(spark, settings.report)
 
 
 def incremental_daily_p95(spark: SparkSession, data_dir: str, stop_at: datetime = RESTARTS[1]) -> DataFrame:
-    """The same report as a table, refreshed after each of two landings for just the device-days that they touched."""
+    """The daily report as a table, refreshed after each of two landings for just the device-days they touched."""
     replay = Replay(spark, data_dir)
     report, checkpoint = replay.folder("report"), replay.folder("report_checkpoint")
     for _ in replay.deliveries([stop_at]):

@@ -38,6 +38,7 @@ ODD_BODIES = [
     b"\xff\x8b\x08",
     body(5)[:-9],
     b"[" + body(5) + b"]",
+    b'{"status": "ok", "temperature": {"c": [1, nul]}, "event_duration": 1}',
     body(5, temperature="25.5", duration="-3"),
     body(5, temperature="25,5"),
     body(5, temperature="25.5\n"),

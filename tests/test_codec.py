@@ -36,6 +36,7 @@ def test_a_wrongly_typed_field_is_null_on_its_own(spark):
         (body(0, temperature="-Infinity"), (-math.inf, 10.0, "ok")),
         (body(0, temperature="+INF"), (None, 10.0, "ok")),
         (body(0, temperature=1e60), (math.inf, 10.0, "ok")),
+        (body(0, temperature=-1e60).replace(b"e+60", b"e400"), (-math.inf, 10.0, "ok")),
         (body(0, status={"code": [1, "a"]}), (25.0, 10.0, '{"code":[1,"a"]}')),
         (body(0, temperature=None, Temperature=3), (None, 10.0, "ok")),
         (body(0, status="?").replace(b"?", b"\xff"), (25.0, 10.0, "�")),
