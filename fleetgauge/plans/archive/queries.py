@@ -32,12 +32,9 @@ def archive_retention_downsample(spark: SparkSession, data_dir: str, cutoff: dat
     """Both tiers after expiry, the summarised hours and the retained readings, per device and hour."""
     summaries, retained = new_folder(spark, "summaries"), new_folder(spark, "retained")
     archive.expire_readings(spark, Dataset(spark, data_dir).archive, summaries, retained, cutoff)
-
-    def tier(name: str, hours: DataFrame) -> DataFrame:
-        return hours.select("device_id", "hour_start", F.lit(name).alias("tier"), *hours.columns[2:])
-
-    raw_hours = archive_care.hourly_summary(read_archive(spark, retained))
-    return tier("summary", archive.hourly_summary_table(summaries).read(spark)).unionByName(tier("raw", raw_hours))
+    expired = archive.hourly_summary_table(summaries).read(spark).drop("cutoff").withColumn("tier", F.lit("summary"))
+    raw = archive_care.hourly_summary(read_archive(spark, retained)).withColumn("tier", F.lit("raw"))
+    return archive_care.whole_hours(expired.unionByName(raw), "tier")
 
 
 def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

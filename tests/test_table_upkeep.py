@@ -1,5 +1,6 @@
 """Jobs that check and rewrite stored tables: safe to run again, and harmless to their input."""
 
+import math
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from fleetgauge.jobs import archive as archive_jobs
 from fleetgauge.jobs.minute_table import backfill_minutes, check_minute_table, repair_minutes
 from fleetgauge.jobs.topic import recover_damaged, recovered_table
+from fleetgauge.operators.archive_care import whole_hours
 from fleetgauge.operators.stored_windows import REQUIRED_COLUMNS, MissingColumnsError, repair
 from fleetgauge.operators.windows import with_flat_bounds
 from fleetgauge.sources.archive import read_archive
@@ -104,6 +106,17 @@ def test_expiry_can_be_repeated_and_moved_on(spark, archive, tmp_path):
     assert_same_rows(read_archive(spark, later), READINGS[3:])
 
 
+def test_a_reading_that_lands_after_its_hour_expired_adds_to_the_summary(spark, archive, tmp_path):
+    summaries, retained, later = (str(tmp_path / name) for name in ("summaries", "retained", "later"))
+    archive_jobs.expire_readings(spark, archive, summaries, retained, START)
+    frame(spark, "device_readings", [reading("pump", -20, 10, math.nan)]).write.mode("append").parquet(retained)
+    archive_jobs.expire_readings(spark, retained, summaries, later, at(3600))
+    assert_same_rows(
+        whole_hours(archive_jobs.hourly_summary_table(summaries).read(spark)),
+        [("pump", at(-3600), 3, 25.0, 25.0, 25.0, 6.0, 10.0), ("pump", START, 1, 25.0, 25.0, 25.0, 10.0, 10.0)],
+    )
+
+
 def test_a_second_recovery_doubles_nothing(spark, rig):
     for second in (1, 2):
         rig.send(("pump", second, "7.5"))
