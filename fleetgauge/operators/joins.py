@@ -20,6 +20,7 @@ def attach(
     keys: Sequence[str],
     group_size: str = "num_rows",
     min_rows_per_slice: int = MIN_ROWS_PER_SLICE,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Inner-join ``rows``, a batch or a stream, with one summary per key.
 
@@ -28,6 +29,9 @@ def attach(
     more than a task should take is salted over as many slices as it needs. Adaptive skew handling would not
     do: Spark skips it when an aggregate on the same keys follows.
 
+    The salt comes from the ``identity`` columns, which tell a group's rows apart. Without any it comes from the
+    input partition, which splits exact copies too, but not a group that arrives in a single partition.
+
     ``summaries`` are read more than once, so they should be materialized.
     """
     num_bytes, num_rows = summaries.agg(or_zero(F.sum(_row_bytes(summaries))), or_zero(F.sum(group_size))).first()
@@ -38,8 +42,7 @@ def attach(
     num_slices = F.greatest(F.ceil(F.col(group_size) / rows_per_slice), F.lit(1))
     # Each hot group holds over 1/MAX_HOT_GROUPS of all rows, which bounds how many there can be.
     hot = summaries.select(*keys, num_slices.alias("_slices")).where(F.col("_slices") > 1)
-    # The input partition is a salt that tells exact copies apart and is the same when a task is retried.
-    salt = F.pmod(F.spark_partition_id(), F.coalesce("_slices", F.lit(1)))
+    salt = F.pmod(F.xxhash64(*identity) if identity else F.spark_partition_id(), F.coalesce("_slices", F.lit(1)))
     salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_slice", salt).drop("_slices")
     copies = summaries.withColumn("_slice", F.explode(F.sequence(F.lit(0), num_slices - 1)))
     return salted.join(copies.hint("merge"), [*keys, "_slice"]).drop("_slice")
