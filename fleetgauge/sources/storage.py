@@ -13,6 +13,12 @@ def child(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system's scheme, which means the same in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)
@@ -47,8 +53,7 @@ def require_empty(spark: SparkSession, *paths: str) -> None:
 
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Raise if one path is or contains another, so that writing one table can never damage another."""
-    located = [_locate(spark, path) for path in paths]
-    folders = sorted(child(file_system.makeQualified(place).toString(), "") for file_system, place in located)
+    folders = sorted(child(qualified(spark, path), "") for path in paths)
     for outer, inner in zip(folders, folders[1:]):
         if inner.startswith(outer):
             raise ValueError(f"{inner} and {outer} overlap; each table needs a folder of its own")
