@@ -7,7 +7,7 @@ import numpy as np
 
 _STEPS = 200
 _LEARNING_RATE = 0.1
-_SPARSITY = 1e-4
+_SPARSITY = 2e-5
 
 
 class SparseRows(NamedTuple):
@@ -29,8 +29,9 @@ def fit(examples: SparseRows, positive: np.ndarray, prior: float) -> np.ndarray:
     """Weights, none negative but the intercept, that minimise ``prior * R_p+ + max(0, R_u- - prior * R_p-)``.
 
     R_p+ is the mean loss of taking the positives for positive; R_p- and R_u- are those of taking the positives and the
-    unlabelled for negative. The sigmoid loss gives the sharper decisions, but from a cold start it settles on calling
-    everything negative. So the logistic loss goes first.
+    unlabelled for negative. Two classifiers are trained and averaged. The one under the logistic loss misses least.
+    The one under the sigmoid loss raises fewest false alarms; it starts from the first, since from a cold start it
+    would settle on calling everything negative.
     """
     weights = np.append(np.zeros(examples.shape[1]), math.log(prior / (1 - prior)))
     if positive.all() or not positive.any():
@@ -38,6 +39,7 @@ def fit(examples: SparseRows, positive: np.ndarray, prior: float) -> np.ndarray:
     as_positive = prior * positive / positive.sum()
     as_negative = ~positive / (~positive).sum() - as_positive
 
+    classifiers = []
     for loss in (_logistic_loss, _sigmoid_loss):
         mean = square = np.zeros_like(weights)
         for step in range(1, _STEPS + 1):
@@ -51,7 +53,8 @@ def fit(examples: SparseRows, positive: np.ndarray, prior: float) -> np.ndarray:
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
             weights -= _LEARNING_RATE * (1 - step / _STEPS) * direction
             weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights
+        classifiers.append(weights.copy())
+    return np.mean(classifiers, axis=0)
 
 
 def _logistic_loss(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,8 +27,8 @@ MAX_UNLABELLED = 32_000
 MAX_CUES = 2048
 
 _STEM_CHARS = (4, 5, 6, 7)
-# The likelihood-ratio statistic that a cue must reach, and how many times as common it must be in toxic examples.
-_MIN_SIGNIFICANCE, _MIN_LIFT = 12.0, 2.0
+# A cue must be in this many toxic examples, be this many times as common there, and reach this test statistic.
+_MIN_POSITIVES, _MIN_LIFT, _MIN_SIGNIFICANCE = 3, 2.0, 8.0
 # Up to this length a cue has its full weight. Longer texts hold more cues by chance, so there each counts for less.
 _FULL_WEIGHT_WORDS = 200
 
@@ -63,31 +63,29 @@ def train(
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie between 0 and 1")
-    sample = _sampled(positives, max_positives).withColumn("positive", F.lit(True))
-    sample = stage(sample.union(_sampled(unlabelled, max_unlabelled).withColumn("positive", F.lit(False))))
-    cues = _choose_cues(sample, max_cues)
-    schema = "draw bigint, positive boolean, cues array<int>, strengths array<float>"
-    table = sample.mapInArrow(partial(_examples, cues=cues), schema).toArrow()
-    table = table.sort_by([("positive", "ascending"), ("draw", "ascending")])
-    columns, strengths = (table[name].combine_chunks() for name in ("cues", "strengths"))
-    rows = owners(columns.value_lengths().to_numpy())
-    examples = SparseRows(rows, columns.flatten().to_numpy(), strengths.flatten().to_numpy(), (len(table), len(cues)))
-    return ToxicityModel(cues, fit(examples, table["positive"].to_numpy().astype(bool), prior))
+    texts = [rows.select("text") for rows in (positives, unlabelled)]
+    chosen = _chosen(*[stage(own.select(_draw()).distinct()) for own in texts], max_positives, max_unlabelled)
+    return _fitted(texts[0].union(texts[1]), chosen, prior, max_cues)
 
 
-def train_from_labels(docs: DataFrame, labels: DataFrame, **bounds: int) -> ToxicityModel:
+def train_from_labels(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_positives: int = MAX_POSITIVES,
+    max_unlabelled: int = MAX_UNLABELLED,
+    max_cues: int = MAX_CUES,
+) -> ToxicityModel:
     """``train`` with the documents that ``labels`` (doc_id, toxic) mark with 1 as positives, and all as unlabelled.
 
     The other labels serve only to estimate the prior, so they should come from a random audit. Null labels and ids are
     ignored, and a text that is labelled both ways counts as toxic.
     """
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    audited = docs.select("doc_id", _draw()).join(known, "doc_id")
-    verdicts = stage(audited.groupBy("draw").agg(F.max("toxic").alias("toxic")))
-    num_toxic, num_audited = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
-    confirmed = _lowest_draws(verdicts.where("toxic"), bounds.get("max_positives", MAX_POSITIVES))
-    positives = docs.select("text", _draw()).join(F.broadcast(confirmed), "draw")
-    return train(stage(positives.distinct()), docs, (num_toxic + 1) / (num_audited + 2), **bounds)
+    known = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    drawn = docs.select("doc_id", _draw()).join(stage(known), "doc_id", "left")
+    verdicts = stage(drawn.groupBy("draw").agg(F.max("toxic").alias("toxic")))
+    num_toxic, num_audited = verdicts.agg(F.count_if("toxic"), F.count("toxic")).first()
+    chosen = _chosen(verdicts.where("toxic"), verdicts, max_positives, max_unlabelled)
+    return _fitted(docs, chosen, (num_toxic + 1) / (num_audited + 2), max_cues)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -115,15 +113,27 @@ def _draw() -> Column:
     return F.xxhash64(text_or_empty()).alias("draw")
 
 
-def _lowest_draws(draws: DataFrame, count: int) -> DataFrame:
-    """The ``count`` lowest of distinct draws. They are evenly spread, so a filter removes most before any sorting."""
-    share = (2 * count + 100) / max(draws.count(), 1)
-    return stage(draws.select("draw").where(F.col("draw") <= (share - 0.5) * 2.0**64).orderBy("draw").limit(count))
+def _chosen(positives: DataFrame, unlabelled: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
+    """The lowest of each table's distinct draws. They are evenly spread, so a filter removes most before any sort."""
+
+    def lowest(draws: DataFrame, count: int, positive: bool) -> DataFrame:
+        share = (2 * count + 100) / max(draws.count(), 1)
+        low = draws.where(F.col("draw") <= (share - 0.5) * 2.0**64).select("draw", F.lit(positive).alias("positive"))
+        return low.orderBy("draw").limit(count)
+
+    return stage(lowest(positives, max_positives, True).union(lowest(unlabelled, max_unlabelled, False)))
 
 
-def _sampled(docs: DataFrame, count: int) -> DataFrame:
-    chosen = _lowest_draws(stage(docs.select(_draw()).distinct()), count)
-    return docs.select(_draw(), text_bytes()).join(F.broadcast(chosen), "draw").distinct()
+def _fitted(docs: DataFrame, chosen: DataFrame, prior: float, max_cues: int) -> ToxicityModel:
+    sample = stage(docs.select(_draw(), text_bytes()).join(F.broadcast(chosen), "draw").distinct())
+    cues = _choose_cues(sample, max_cues)
+    schema = "draw bigint, positive boolean, cues array<int>, strengths array<float>"
+    table = sample.mapInArrow(partial(_examples, cues=cues), schema).toArrow()
+    table = table.sort_by([("positive", "ascending"), ("draw", "ascending")])
+    columns, strengths = (table[name].combine_chunks() for name in ("cues", "strengths"))
+    rows = owners(columns.value_lengths().to_numpy())
+    examples = SparseRows(rows, columns.flatten().to_numpy(), strengths.flatten().to_numpy(), (len(table), len(cues)))
+    return ToxicityModel(cues, fit(examples, table["positive"].to_numpy().astype(bool), prior))
 
 
 def _choose_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
@@ -140,7 +150,8 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         return count * F.ln(F.greatest(count, F.lit(1)) / (F.col("texts") * expected_share))
 
     significance = 2 * (surprise(positives, share) + surprise(others, 1 - share))
-    typical = counts.where((significance >= _MIN_SIGNIFICANCE) & (positives / share >= _MIN_LIFT * others / (1 - share)))
+    is_frequent = (positives >= _MIN_POSITIVES) & (positives / share >= _MIN_LIFT * others / (1 - share))
+    typical = counts.where(is_frequent & (significance >= _MIN_SIGNIFICANCE))
     return np.sort(typical.orderBy(significance.desc(), "feature").limit(max_cues).toArrow()["feature"].to_numpy())
 
 
