@@ -29,16 +29,21 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     return (F.array_position(times, F.array_min(times)) - 1).cast("int")
 
 
-def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, weights: Sequence[float], key: str = "doc_id", identity: Sequence[str] = ()
+) -> DataFrame:
     """All rows with two more columns, which replace any of the same names: shard, and slot, gapless from 0 in it.
 
-    Slots follow a hash of the key, so each shard is a repeatable shuffle of its rows. Rows with equal or null keys
-    share a shard and get consecutive slots in no set order. Other columns are carried unread, and an empty table
-    gives no rows. A shard is never sorted as a whole, only in about as many blocks as a block has rows.
+    Slots follow a hash of the key and the ``identity`` columns, so each shard is a repeatable shuffle of its rows. A
+    shard is never sorted as a whole, only in about as many blocks as a block has rows. If many rows share a key, such
+    as a source, ``identity`` should tell them apart, which spreads them over all blocks.
+
+    Rows with equal or null keys share a shard, and those that tie get consecutive slots in no set order. Texts and
+    other columns are carried unread, and an empty table gives no rows.
     """
-    keyed = rows.select(F.col(key).alias("key"), F.struct("*").alias("record"))
+    shard, rank = shard_of(F.col(key), weights).alias("shard"), F.xxhash64(key, *identity).alias("rank")
+    keyed = rows.select(shard, rank, F.col(key).alias("key"), F.struct("*").alias("record"))
     block_bits = max((rows.count() // len(weights)).bit_length() // 2, 1)
-    keyed = keyed.withColumns({"shard": shard_of(F.col("key"), weights), "rank": F.xxhash64("key")})
     keyed = keyed.withColumn("block", F.shiftright("rank", 64 - block_bits))
     slotted = with_total_before(keyed, "slot", F.lit(1), "shard", "block", ["rank", "key"])
     carried = [F.col("record")[name].alias(name) for name in rows.drop("shard", "slot").columns]
