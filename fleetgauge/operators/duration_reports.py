@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import or_zero
+from fleetgauge.functions.numbers import magnitude_band, or_zero
 from fleetgauge.operators.joins import attach
 from fleetgauge.operators.percentiles import WEIGHT, by_measure, percentile, ranked_groups, total, value_counts
 from fleetgauge.operators.trimming import DEVICE_DAY, DURATION, dated, exact_p95, is_kept, qualifying_days
-from fleetgauge.workspace import materialize
+from fleetgauge.workspace import materialize, stage
 
 
 def fleet_p95(kept: DataFrame) -> DataFrame:
@@ -22,15 +22,38 @@ def fleet_p95(kept: DataFrame) -> DataFrame:
 
 
 def rolling_p95(kept: DataFrame, num_days: int = 7) -> DataFrame:
-    """For each reported device-day, the exact 95th percentile of the kept durations of its trailing days."""
+    """For each reported device-day, the exact 95th percentile of the kept durations of its trailing days.
+
+    Only the totals per band of values are copied to the later days. They show in which band a span's percentile
+    lies, and just that band's values are then fetched and sorted.
+    """
     if num_days < 1:
         raise ValueError(f"A rolling span has at least one day, not {num_days}")
-    counts = materialize(value_counts(kept, DEVICE_DAY, DURATION))
-    span = Window.partitionBy("device_id").orderBy(F.unix_date("date")).rangeBetween(1 - num_days, 0)
-    reported = counts.select(*DEVICE_DAY).distinct().withColumn("num_days", F.count("*").over(span).cast("int"))
-    copies = counts.withColumn("days_ahead", F.explode(F.lit(list(range(num_days)))))
-    pooled = copies.withColumn("date", F.date_add("date", "days_ahead"))
-    return reported.join(exact_p95(pooled, DEVICE_DAY), list(DEVICE_DAY))
+    shift, band_of_day = F.explode(F.lit(list(range(num_days)))), [*DEVICE_DAY, "band"]
+    values = stage(kept.select(*DEVICE_DAY, DURATION)).withColumn("band", magnitude_band(DURATION))
+    bands = value_counts(values, DEVICE_DAY, "band")
+
+    spans = Window.partitionBy("device_id", "last_day")
+    pooled = bands.withColumn("shift", shift).withColumn("last_day", F.date_add("date", "shift"))
+    pooled = pooled.withColumns(
+        {
+            "num_kept": F.sum(WEIGHT).over(spans),
+            "shifts": F.collect_set("shift").over(spans),
+            "below": or_zero(F.sum(WEIGHT).over(spans.orderBy("band").rangeBetween(Window.unboundedPreceding, -1))),
+            "up_to": F.sum(WEIGHT).over(spans.orderBy("band")),
+        }
+    )
+
+    def reaches(count: Column) -> Column:
+        return 100 * count >= 95 * F.col("num_kept")
+
+    wanted = pooled.where(F.array_contains("shifts", 0) & reaches(F.col("up_to")) & ~reaches(F.col("below")))
+    wanted = wanted.select(*band_of_day, WEIGHT, "last_day", F.size("shifts").alias("num_days"), "num_kept", "below")
+    span = ["device_id", "last_day", "num_days", "num_kept"]
+    counts = value_counts(attach(values, materialize(wanted), band_of_day, WEIGHT), [*span, "below"], DURATION)
+    ranked = counts.withColumn("up_to", F.col("below") + F.sum(WEIGHT).over(spans.orderBy(DURATION)))
+    found = ranked.where(reaches(F.col("up_to"))).groupBy(*span).agg(F.min(DURATION).alias("event_duration_p95"))
+    return found.withColumnRenamed("last_day", "date")
 
 
 def slowest_devices(kept: DataFrame, places: int = 10) -> DataFrame:

@@ -22,7 +22,7 @@ def attach(
     min_rows_per_slice: int = MIN_ROWS_PER_SLICE,
     identity: Sequence[str] = (),
 ) -> DataFrame:
-    """Inner-join ``rows``, a batch or a stream, with one summary per key.
+    """Inner-join ``rows``, a batch or a stream, with the summaries of their key, which are one or a few.
 
     The summaries are measured first. If they fit ``spark.sql.autoBroadcastJoinThreshold`` they are
     broadcast and the rows never move. Otherwise the join shuffles, and each group whose ``group_size`` is
@@ -41,7 +41,7 @@ def attach(
     rows_per_slice = max(min_rows_per_slice, math.ceil(num_rows / MAX_HOT_GROUPS))
     num_slices = F.greatest(F.ceil(F.col(group_size) / rows_per_slice), F.lit(1))
     # Each hot group holds over 1/MAX_HOT_GROUPS of all rows, which bounds how many there can be.
-    hot = summaries.select(*keys, num_slices.alias("_slices")).where(F.col("_slices") > 1)
+    hot = summaries.select(*keys, num_slices.alias("_slices")).where(F.col("_slices") > 1).distinct()
     salt = F.pmod(F.xxhash64(*identity) if identity else F.spark_partition_id(), F.coalesce("_slices", F.lit(1)))
     salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_slice", salt).drop("_slices")
     copies = summaries.withColumn("_slice", F.explode(F.sequence(F.lit(0), num_slices - 1)))

@@ -1,32 +1,23 @@
 """Two sturdier trims for the daily percentile, for days on which a spike or a NaN defeats the usual one."""
 
-import math
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import is_finite, ratio
+from fleetgauge.functions.numbers import is_finite
 from fleetgauge.operators.joins import attach
-from fleetgauge.operators.percentiles import WEIGHT, by_measure, percentile, ranked_groups, total, value_counts
+from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, total, value_counts
 from fleetgauge.operators.trimming import DEVICE_DAY, DURATION, MIN_EVENTS, SIGMAS, dated, exact_p95, qualifying_days
-from fleetgauge.workspace import materialize
+from fleetgauge.workspace import materialize, stage
 
 # Median absolute deviations that match three standard deviations of normal data.
 MAD_LIMIT = 4.4478
 
-MAX_VALUES_PER_TASK = 200_000
-
-_CLIPPED_DAY = (
-    "device_id string, date date, rounds int, num_removed bigint, num_kept bigint, "
-    "avg_event_duration double, event_duration_p95 float"
-)
-
 
 def robust_p95(readings: DataFrame, min_events: int = MIN_EVENTS, mad_limit: float = MAD_LIMIT) -> DataFrame:
     """The daily 95th percentile of finite durations after a trim by median and median absolute deviation."""
-    counts = _finite_counts(readings, min_events)
+    counts = materialize(value_counts(_finite_durations(readings, min_events), DEVICE_DAY, DURATION))
     distance = F.abs(F.col(DURATION).cast("double") - F.col("median_duration"))
 
     medians = ranked_groups(counts, by_measure(DEVICE_DAY, DURATION), [50]).agg(
@@ -44,90 +35,49 @@ def robust_p95(readings: DataFrame, min_events: int = MIN_EVENTS, mad_limit: flo
 
 
 def clipped_p95(
-    readings: DataFrame,
-    min_events: int = MIN_EVENTS,
-    sigmas: float = SIGMAS,
-    max_passes: int = 10,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
+    readings: DataFrame, min_events: int = MIN_EVENTS, sigmas: float = SIGMAS, max_passes: int = 10
 ) -> DataFrame:
     """The daily 95th percentile of finite durations after repeating the trim until it removes nothing.
 
-    ``rounds`` counts the passes that removed something. A day of equal values keeps them. Ordinary days go
-    through all passes after a single shuffle. A day with more distinct durations than one task should hold
-    stays spread over the cluster and pays for that with two scans per pass.
+    ``rounds`` counts the passes that removed something. A day of equal values keeps them. Each pass is an aggregate
+    that combines before its shuffle, so no day is ever held in one task. A day's extremes show whether another pass
+    would remove anything, and only the values of the days where it would go on to the next.
     """
     if sigmas < 1:
         raise ValueError(f"A trim of {sigmas} sigmas could remove all of a day's values")
-    counts = _finite_counts(readings, min_events)
-    sizes = counts.groupBy(*DEVICE_DAY).agg(F.count("*").alias("num_rows"), F.sum(WEIGHT).alias("num_finite"))
-    sizes, fits = materialize(sizes), F.col("num_rows") <= max_values_per_task
-    days = _clip_within_tasks(attach(counts, sizes.where(fits), DEVICE_DAY), sigmas, max_passes)
-    if sizes.where(~fits).isEmpty():
-        return days
-    return days.unionByName(_clip_across_tasks(counts, sizes.where(~fits), sigmas, max_passes))
-
-
-def _clip_within_tasks(counts: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    def clip_day(day: pa.Table) -> pa.Table:
-        ascending = np.argsort(day[DURATION].to_numpy())
-        values, weights = day[DURATION].to_numpy().astype(float)[ascending], day[WEIGHT].to_numpy()[ascending]
-        num_finite, rounds = weights.sum(), 0
-        while rounds < max_passes and len(values) > 1:
-            mean = np.average(values, weights=weights)
-            reach = sigmas * math.sqrt((weights * (values - mean) ** 2).sum() / (weights.sum() - 1))
-            kept = (values > mean - reach) & (values < mean + reach)
-            if kept.all():
-                break
-            values, weights, rounds = values[kept], weights[kept], rounds + 1
-        p95 = values[np.searchsorted(100 * weights.cumsum(), 95 * weights.sum())]
-        outcome = {
-            "rounds": np.int32([rounds]),
-            "num_removed": [num_finite - weights.sum()],
-            "num_kept": [weights.sum()],
-            "avg_event_duration": [np.average(values, weights=weights)],
-            "event_duration_p95": np.float32([p95]),
-        }
-        return pa.table({key: day[key][:1] for key in DEVICE_DAY} | outcome)
-
-    return counts.select(*DEVICE_DAY, DURATION, WEIGHT).groupBy(*DEVICE_DAY).applyInArrow(clip_day, _CLIPPED_DAY)
-
-
-def _clip_across_tasks(counts: DataFrame, sizes: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """Clip the days in ``sizes``. Their counts stay as they are; each pass only narrows the days' bounds."""
-    counts = materialize(attach(counts, sizes, DEVICE_DAY).select(*counts.columns))
-    value, weight, mean = F.col(DURATION).cast("double"), F.col(WEIGHT), F.col("avg_event_duration")
-
-    def remaining(days: DataFrame) -> DataFrame:
-        return attach(counts, days, DEVICE_DAY).where((value > F.col("low")) & (value < F.col("high")))
-
-    def updated(days: DataFrame, **aggregates: Column) -> DataFrame:
-        unchanged = remaining(days).groupBy(*days.drop(*aggregates).columns)
-        return materialize(unchanged.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()]))
-
-    new_mean = {
-        "avg_event_duration": F.sum(weight * value) / F.sum(weight),
-        "num_removed": F.col("num_finite") - F.sum(weight),
-    }
-    variance = ratio(F.sum(weight * (value - mean) * (value - mean)), F.sum(weight) - 1)
-    reach = F.when(F.count("*") > 1, sigmas * F.sqrt(variance)).otherwise(math.inf)
-    removes_some = (F.min(value) <= mean - reach) | (F.max(value) >= mean + reach)
-    new_bounds = {
-        "low": F.greatest(F.max("low"), mean - reach),
-        "high": F.least(F.max("high"), mean + reach),
-        "rounds": F.max("rounds") + removes_some.cast("int"),
-    }
-
-    unbounded = sizes.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "rounds": F.lit(0)})
-    days = updated(unbounded, **new_mean)
-    for num_passes in range(1, max_passes + 1):
-        days = updated(days, **new_bounds)
-        if days.where(F.col("rounds") == num_passes).isEmpty():
+    mean, reach = F.col("avg_event_duration"), sigmas * F.col("deviation")
+
+    def is_within(name: str) -> Column:
+        return (F.col(name) > mean - reach) & (F.col(name) < mean + reach)
+
+    finite = remaining = stage(_finite_durations(readings, min_events))
+    outcomes = []
+    for rounds in range(max_passes + 1):
+        days = remaining.groupBy(*DEVICE_DAY).agg(
+            F.count("*").alias("num_rows"),
+            F.avg(DURATION).alias("avg_event_duration"),
+            F.stddev_samp(DURATION).alias("deviation"),
+            F.min(DURATION).alias("least"),
+            F.max(DURATION).alias("greatest"),
+        )
+        is_stable = (F.col("least") == F.col("greatest")) | (is_within("least") & is_within("greatest"))
+        days = materialize(days.withColumn("settled", is_stable | F.lit(rounds == max_passes)))
+        outcomes.append(days.withColumn("rounds", F.lit(rounds)))
+        if (unsettled := days.where(~F.col("settled"))).isEmpty():
             break
-        days = updated(days, **new_mean)
-    return exact_p95(remaining(days), DEVICE_DAY, carried=("rounds", *new_mean))
+        remaining = stage(attach(remaining, unsettled, DEVICE_DAY).where(is_within(DURATION)).select(*finite.columns))
+
+    last = F.max(F.struct("rounds", "num_rows", "avg_event_duration", "least", "greatest")).alias("last")
+    num_removed = (F.max("num_rows") - F.min("num_rows")).alias("num_removed")
+    days = reduce(DataFrame.union, outcomes).groupBy(*DEVICE_DAY).agg(last, num_removed)
+    days = materialize(days.select(*DEVICE_DAY, "num_removed", "last.*"))
+    judged = attach(value_counts(finite, DEVICE_DAY, DURATION), days, DEVICE_DAY)
+    kept = judged.where(F.col(DURATION).between(F.col("least"), F.col("greatest")))
+    return exact_p95(kept, DEVICE_DAY, carried=("rounds", "num_removed", "avg_event_duration")).select(
+        *DEVICE_DAY, "rounds", "num_removed", "num_kept", "avg_event_duration", "event_duration_p95"
+    )
 
 
-def _finite_counts(readings: DataFrame, min_events: int) -> DataFrame:
+def _finite_durations(readings: DataFrame, min_events: int) -> DataFrame:
     days = qualifying_days(readings, min_events).select(*DEVICE_DAY, "num_rows")
-    rows = attach(dated(readings).where(is_finite(DURATION)), days, DEVICE_DAY)
-    return materialize(value_counts(rows, DEVICE_DAY, DURATION))
+    return attach(dated(readings).where(is_finite(DURATION)), days, DEVICE_DAY).select(*DEVICE_DAY, DURATION)

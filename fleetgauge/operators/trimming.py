@@ -5,13 +5,11 @@ its duration lies strictly within ``sigmas`` sample standard deviations of the d
 once toward the threshold and every time elsewhere. A day with constant, NaN or infinite durations keeps nothing.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.bits import WORD_BITS, bit_of, word_of
 from fleetgauge.functions.numbers import is_finite, sample_stddev
 from fleetgauge.functions.times import utc_date
 from fleetgauge.operators.joins import attach
@@ -30,8 +28,7 @@ FRACTION = 0.95
 # Spark's percentile summary misses the rank by at most n / accuracy, and by nothing on ordinary days.
 PERCENTILE_ACCURACY = 20_000
 
-_BITMAP_BITS_PER_EVENT = 5
-_MAX_BITMAP_WORDS = 64
+_MIN_SKETCH_BITS = 4
 
 
 def with_date(readings: DataFrame) -> DataFrame:
@@ -60,23 +57,15 @@ def daily_stats(readings: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
 def qualifying_days(readings: DataFrame, min_events: int = MIN_EVENTS, *higher_thresholds: int) -> DataFrame:
     """Row count, mean and deviation of exactly the qualifying device-days, materialized.
 
-    Counting distinct rows would shuffle the whole archive, yet most days are far from the threshold. So each
-    row sets one bit, chosen by its hash, in a small bitmap of its day. Equal rows set the same bit, so a day
-    has at least as many distinct rows as bits, and at most as many as rows. Only a day with a threshold between
-    the two is counted row by row. ``proven_events`` thus exceeds a given threshold exactly if the true count does.
+    Counting distinct rows would shuffle the whole archive, yet only a few hundred per day need to be seen. So each
+    day keeps a theta sketch: the set of its rows' 64-bit hashes, which is thinned only once it holds more than any
+    threshold. ``proven_events`` thus exceeds a given threshold exactly if the true count does, after a single scan.
     """
-    rows, thresholds, proven = dated(readings), [min_events, *higher_thresholds], F.col("proven_events")
-    num_words = min(max(math.ceil(max(thresholds) * _BITMAP_BITS_PER_EVENT / WORD_BITS), 1), _MAX_BITMAP_WORDS)
-    hashed = rows.withColumn("slot", F.pmod(F.xxhash64("event_time", DURATION), F.lit(num_words * WORD_BITS)))
-    marks = hashed.withColumns({"word": word_of("slot"), "bit": bit_of("slot")})
-    bits_set = sum(F.expr(f"bit_count(bit_or(if(word = {word}, bit, 0)))") for word in range(num_words))
-    days = marks.groupBy(*DEVICE_DAY).agg(*_moments(), bits_set.alias("proven_events"))
-    candidates = materialize(days.where(F.col("num_rows") > min_events))
-
-    in_doubt = F.exists(F.lit(thresholds), lambda threshold: threshold.between(proven, F.col("num_rows") - 1))
-    doubted = candidates.where(in_doubt).drop("proven_events")
-    counted = attach(rows, doubted, DEVICE_DAY).groupBy(*doubted.columns).agg(_distinct_events().alias("proven_events"))
-    return materialize(candidates.where(~in_doubt).unionByName(counted).where(proven > min_events))
+    size_bits = max(max([min_events, *higher_thresholds]).bit_length(), _MIN_SKETCH_BITS)
+    is_complete = F.col(DURATION).isNotNull() & F.col("temperature").isNotNull() & F.col("status").isNotNull()
+    hashes = F.theta_sketch_agg(F.when(is_complete, F.xxhash64(*EVENT_COLUMNS[1:])), size_bits)
+    days = dated(readings).groupBy(*DEVICE_DAY).agg(*_moments(), F.theta_sketch_estimate(hashes).alias("proven_events"))
+    return materialize(days.where(F.col("proven_events") > min_events))
 
 
 def is_kept(sigmas: float = SIGMAS) -> Column:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from fleetgauge.operators.trimming import trimmed_percentile
 from fleetgauge.plans.catalog import named_queries
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.streaming.landing import start_raw_landing
@@ -75,3 +76,8 @@ def test_reading_some_devices_prunes_the_other_folders(spark, rig, plan_of):
     rig.send(("pump", 0), ("fan", 0))
     rig.run(start_raw_landing)
     assert re.search(r"PartitionFilters: \[[^\]]*pump", plan_of(read_archive(spark, rig.output, ["pump"])))
+
+
+def test_the_daily_report_scans_the_archive_twice(spark, awkward_dir, plan_of):
+    report = trimmed_percentile(read_archive(spark, f"{awkward_dir}/device_readings.parquet"))
+    assert plan_of(report).count("FileScan") == 2
