@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import is_finite, ratio, sample_stddev
 from fleetgauge.operators.joins import attach
 from fleetgauge.operators.trimming import DURATION, MIN_EVENTS, SIGMAS
-from fleetgauge.schemas import EVENT_COLUMNS
+from fleetgauge.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from fleetgauge.workspace import materialize
 
 # The 99.9th percentile of a chi-squared variable with two degrees of freedom.
@@ -69,8 +69,9 @@ def duration_baselines(readings: DataFrame, min_readings: int = MIN_EVENTS) -> D
 
 
 def baseline_outliers(events: DataFrame, baselines: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
-    """The events, of a batch or a stream, at least ``sigmas`` from their device's baseline, with ``z_score``."""
-    known = attach(events.where(is_finite(DURATION)), baselines, ["device_id"], "num_readings")
+    """The decoded messages, of a batch or a stream, at least ``sigmas`` from their device's baseline."""
+    measured = events.where(is_finite(DURATION))
+    known = attach(measured, baselines, ["device_id"], "num_readings", identity=POSITION_COLUMNS)
     return known.withColumn("z_score", _z_score(DURATION)).where(F.abs("z_score") >= sigmas)
 
 

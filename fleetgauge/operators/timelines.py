@@ -5,21 +5,16 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite, ratio
 from fleetgauge.functions.times import (
+    DAY,
     HOUR,
     MICROS_PER_SECOND,
+    MINUTE,
     add_seconds,
     floor_time,
     micros_between,
     seconds_between,
 )
-from fleetgauge.operators.sequences import (
-    ColumnOfPrevious,
-    Ordering,
-    device_timeline,
-    merge_runs,
-    with_next,
-    with_running_sums,
-)
+from fleetgauge.operators.sequences import ColumnOfPrevious, Ordering, merge_runs, with_next, with_running_sums
 from fleetgauge.schemas import ERROR, POSITION_COLUMNS, STATUSES
 from fleetgauge.workspace import materialize
 
@@ -123,7 +118,7 @@ def temperature_excursions(
         return same_side & (seconds_between(previous("ended_at"), "started_at") <= max_gap_seconds)
 
     merged = {**_MERGED_EXTENT, "highest": F.max, "peak": F.min}
-    spells = merge_runs(moments, device_timeline("started_at"), continues, merged, where=F.col("highest") > limit)
+    spells = merge_runs(moments, _moment_order("started_at"), continues, merged, where=F.col("highest") > limit)
     return spells.select(
         "device_id",
         "started_at",
@@ -140,7 +135,7 @@ def stuck_runs(readings: DataFrame, min_moments: int = 20) -> DataFrame:
     moments = _temperature_moments(readings).withColumn("temperature", steady_value).drop("lowest", "highest")
     return merge_runs(
         moments,
-        device_timeline("started_at"),
+        _moment_order("started_at"),
         lambda previous: F.col("temperature") == previous("temperature"),
         {**_MERGED_EXTENT, "temperature": F.max},
         where=F.col("temperature").isNotNull() & (F.col("num_moments") >= min_moments),
@@ -148,25 +143,16 @@ def stuck_runs(readings: DataFrame, min_moments: int = 20) -> DataFrame:
 
 
 def time_weighted_temperature(readings: DataFrame, max_hold_seconds: int = 60) -> DataFrame:
-    """Hourly mean temperatures weighted by how long each level held, so that bursts and retries add no bias.
-
-    A reading is copied into every hour that it could reach, so each device-hour is worked out on its own.
-    """
-    hour = ["hour_start", "device_id"]
-    expiry = add_seconds("event_time", max_hold_seconds)
-    first_hour, last_hour = [F.floor(F.unix_seconds(time) / HOUR) for time in ("event_time", expiry)]
-    levels = (
-        _timed_temperatures(readings)
-        .distinct()
-        .withColumn("hour_no", F.explode(F.sequence(first_hour, last_hour)))
-        .withColumn("hour_start", F.timestamp_seconds(F.col("hour_no") * HOUR))
-        .repartition(*hour)
-        .groupBy(*hour, "event_time")
-        .agg(F.avg("temperature").alias("level"))
-    )
-    next_time = F.lead("event_time").over(Window.partitionBy(*hour).orderBy("event_time"))
-    until = F.least(next_time, expiry, add_seconds("hour_start", HOUR))
-    held = levels.withColumn("micros", micros_between(F.greatest("event_time", "hour_start"), until))
+    """Hourly mean temperatures weighted by how long each level held, so that bursts and retries add no bias."""
+    distinct = _timed_temperatures(readings).distinct()
+    levels = distinct.groupBy("device_id", "event_time").agg(F.avg("temperature").alias("level"))
+    spans = with_next(levels, _moment_order("event_time"), "event_time", "next_time")
+    spans = spans.withColumn("until", F.least("next_time", add_seconds("event_time", max_hold_seconds)))
+    hours = F.sequence(*[F.floor(F.unix_seconds(time) / HOUR) for time in ("event_time", "until")])
+    pieces = spans.withColumn("hour_no", F.explode(hours))
+    pieces = pieces.withColumn("hour_start", F.timestamp_seconds(F.col("hour_no") * HOUR))
+    since, until = F.greatest("event_time", "hour_start"), F.least("until", add_seconds("hour_start", HOUR))
+    held = pieces.withColumn("micros", micros_between(since, until))
     micros = F.col("micros")
     return held.where(micros > 0).groupBy("device_id", "hour_start").agg(
         (F.sum(micros) / MICROS_PER_SECOND).alias("covered_seconds"),
@@ -181,6 +167,11 @@ def _report_order() -> Ordering:
     return Ordering(["device_id"], ["place"], [within_second, floor_time(place["event_time"], HOUR)])
 
 
+def _moment_order(time: str) -> Ordering:
+    """Each device's distinct times, cut by the minute, since times finer than seconds can crowd a single hour."""
+    return Ordering(["device_id"], [time], [floor_time(time, MINUTE), floor_time(time, DAY)])
+
+
 def _timed_temperatures(readings: DataFrame) -> DataFrame:
     return readings.select("device_id", "event_time", "temperature").dropna().where(is_finite("temperature"))
 

@@ -95,11 +95,14 @@ def test_percentiles_are_exact_over_any_magnitudes(shuffling_spark, kind, order_
     assert_same_rows(found, expected)
 
 
-def test_a_hot_group_is_joined_in_several_tasks_and_loses_no_row(shuffling_spark):
+@pytest.mark.parametrize(("num_partitions", "identity"), [(32, []), (2, ["id"])])
+def test_a_hot_group_is_joined_in_several_tasks_and_loses_no_row(shuffling_spark, num_partitions, identity):
     shuffling_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = shuffling_spark.range(12_000, numPartitions=16).selectExpr("greatest(id % 100 - 59, 0) AS key")
+    # Of two partitions, only the first holds any rows.
+    rows = shuffling_spark.range(0, 24_000, 1, num_partitions).where("id < 12000")
+    rows = rows.selectExpr("id", "greatest(id % 100 - 59, 0) AS key")
     sizes = rows.groupBy("key").agg(F.count("*").alias("num_rows"))
-    joined = attach(rows, sizes, ["key"], min_rows_per_slice=500)
+    joined = attach(rows, sizes, ["key"], min_rows_per_slice=500, identity=identity)
     pieces = rows_of(joined.groupBy("key", "num_rows", F.spark_partition_id()).count())
     assert sum(count for *_, count in pieces) == 12_000
     hot = [count for key, num_rows, _, count in pieces if key == 0 and num_rows == 7200]
