@@ -10,15 +10,18 @@ from fleetgauge.workspace import materialize
 
 FEATURES = ("avg_temperature", "stddev_temperature", "avg_event_duration", "stddev_event_duration")
 
-_MAX_ITERATIONS = 100
+MIN_SHARE_AT_HOME = 0.99
+
 _TOLERANCE = 1e-4
-_MAX_ATTEMPTS = 20
 
 
-def cluster_devices(device_profiles: DataFrame, num_clusters: int = 4) -> DataFrame:
+def cluster_devices(
+    device_profiles: DataFrame, num_clusters: int = 4, max_iterations: int = 100, max_attempts: int = 20
+) -> DataFrame:
     """The devices' unscaled ``FEATURES`` with a ``cluster`` from 0.
 
-    All ``num_clusters`` are used unless there are fewer distinct profiles, which then get one each.
+    All ``num_clusters`` are used unless there are fewer distinct profiles, which then get one each. At least
+    ``MIN_SHARE_AT_HOME`` of the devices are nearest to their own cluster's mean; a result that is not so is an error.
     """
     devices = materialize(device_profiles.select("device_id", *FEATURES))
     distinct = devices.select(*FEATURES).distinct().take(num_clusters + 1)
@@ -26,14 +29,25 @@ def cluster_devices(device_profiles: DataFrame, num_clusters: int = 4) -> DataFr
         known = F.lit(sorted(map(list, distinct))).cast("array<array<double>>")
         return devices.withColumn("cluster", (F.array_position(known, F.array(*FEATURES)) - 1).cast("int"))
 
-    points = devices.withColumn("features", array_to_vector(_standardised(devices)))
-    # A start can leave a cluster without members, if rarely; another seed then takes its place.
-    for seed in range(_MAX_ATTEMPTS):
-        k_means = KMeans(k=num_clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster")
-        model = k_means.fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(points).drop("features")
+    points = devices.withColumn("point", _standardised(devices)).withColumn("features", array_to_vector("point"))
+    # A start can leave a cluster without members, or not settle in time; another seed then takes its place.
+    for seed in range(max_attempts):
+        k_means = KMeans(k=num_clusters, seed=seed, maxIter=max_iterations, tol=_TOLERANCE, predictionCol="cluster")
+        clustered = k_means.fit(points).transform(points)
+        if _is_settled(clustered, num_clusters):
+            return clustered.drop("point", "features")
+    raise RuntimeError(f"k-means did not settle within {max_iterations} iterations from any of {max_attempts} starts")
+
+
+def _is_settled(clustered: DataFrame, num_clusters: int) -> bool:
+    """Whether every cluster has members, and nearly all are as near to its mean as to that of any other."""
+    axes = [F.col("point")[axis] for axis in range(len(FEATURES))]
+    centres = sorted(clustered.groupBy("cluster").agg(*map(F.avg, axes)).collect())
+    if len(centres) < num_clusters:
+        return False
+    distances = F.array(*[sum((axis - mean) ** 2 for axis, mean in zip(axes, means)) for _, *means in centres])
+    at_home = F.get(distances, "cluster") <= F.array_min(distances)
+    return clustered.agg(F.avg(at_home.cast("int"))).first()[0] >= MIN_SHARE_AT_HOME
 
 
 def _standardised(devices: DataFrame) -> Column:

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +15,26 @@ def control_chart(series: DataFrame, smoothing: float = 0.1, slack: float = 0.5,
     """Add ``smoothed``, ``excess`` and ``alarm`` to a series of one ``avg_temperature`` per device and minute.
 
     ``excess`` adds up how far temperatures lie above the smoothed value before them, beyond ``slack``, and
-    never falls below 0. Both recursions run over Spark's sorted output with two numbers of state, so no
-    history is held in memory; and with one row per minute, no device can outweigh the others.
+    never falls below 0: it is the running sum of those steps less that sum's lowest point. Both are computed for
+    a whole batch of Spark's sorted output at once, and only its last row carries over. So no history is held in
+    memory; and with one row per minute, no device can outweigh the others.
     """
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_device, smoothed, excess = None, 0.0, 0.0
+    def chart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_device, last_smoothed, last_excess = None, 0.0, 0.0
         for batch in batches:
-            smoothed_column, excess_column = [], []
-            for device, temperature in zip(batch["device_id"].to_pylist(), batch["avg_temperature"].to_pylist()):
-                if device == current_device:
-                    deviation = temperature - smoothed
-                    smoothed, excess = smoothed + smoothing * deviation, max(0.0, excess + deviation - slack)
-                else:
-                    current_device, smoothed, excess = device, temperature, 0.0
-                smoothed_column.append(smoothed)
-                excess_column.append(excess)
-            yield batch.append_column("smoothed", smoothed_column).append_column("excess", excess_column)
+            # The carried state goes first as a row of its own, and belongs to device number 0 if that one continues.
+            numbers = batch["device_id"].dictionary_encode().indices.to_numpy()
+            devices = np.append(0 if batch["device_id"][0].as_py() == last_device else -1, numbers)
+            temperatures = pd.Series(np.append(last_smoothed, batch["avg_temperature"]))
+            smoothed = temperatures.groupby(devices).ewm(alpha=smoothing, adjust=False).mean().droplevel(0)
+            steps = (temperatures - smoothed.groupby(devices).shift() - slack).fillna(0.0)
+            steps[0] = last_excess
+            sums = steps.groupby(devices).cumsum()
+            excess = sums - sums.groupby(devices).cummin().clip(upper=0.0)
+            last_device, last_smoothed, last_excess = batch["device_id"][-1].as_py(), smoothed.iloc[-1], excess.iloc[-1]
+            yield batch.append_column("smoothed", smoothed.values[1:]).append_column("excess", excess.values[1:])
 
     points = series.select("device_id", "start_time", "avg_temperature")
     ordered = points.repartition("device_id").sortWithinPartitions("device_id", "start_time")
-    return ordered.mapInArrow(walk, _POINT).withColumn("alarm", F.col("excess") > limit)
+    return ordered.mapInArrow(chart, _POINT).withColumn("alarm", F.col("excess") > limit)

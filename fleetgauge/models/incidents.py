@@ -9,9 +9,9 @@ from fleetgauge.functions.numbers import finite, or_zero
 from fleetgauge.functions.times import DAY, add_seconds, floor_time, seconds_between
 from fleetgauge.operators.codec import decode
 from fleetgauge.operators.joins import attach
-from fleetgauge.operators.sequences import Ordering, device_timeline, merge_runs, with_next
+from fleetgauge.operators.sequences import Ordering, device_timeline, with_next, with_running_max, with_running_sums
 from fleetgauge.operators.timelines import MAX_EXPECTED_TEMPERATURE
-from fleetgauge.schemas import ERROR
+from fleetgauge.schemas import ERROR, EVENT_COLUMNS
 from fleetgauge.workspace import materialize
 
 # Each symptom, with what it suggests when it is the strongest of an incident.
@@ -20,6 +20,7 @@ CAUSES = {
     "overheating": "ambient heat or failed cooling",
     "clock_ahead": "faulty time source",
     "clock_behind": "delayed uploads or faulty time source",
+    "clock_reset": "restarts without a time source",
     "silence": "network or power outage",
 }
 HEAT_AND_ERRORS_CAUSE = "failures caused by heat"
@@ -29,7 +30,8 @@ CLOCK_TOLERANCE_SECONDS = 120
 # A clock that has lost its time starts again from 1970.
 RESET_CLOCKS_UNTIL = datetime(1971, 1, 1, tzinfo=UTC)
 
-# A device shows a symptom in a slot if at least this share of its events there do.
+# A device shows a symptom in a slot if at least this many of its events there do, and this share.
+MIN_EVENTS_PER_SLOT = 2
 MIN_EVENT_SHARE = 0.25
 
 
@@ -45,7 +47,10 @@ def discover_incidents(
 
     A symptom breaks out in a time slot if it hits at least ``min_devices``, at ``min_odds_ratio`` times its
     usual odds among active devices, and if chance is no good explanation: the binomial log-likelihood ratio,
-    the *evidence*, is at least ``min_evidence``. Outbreaks in the same or adjacent slots form one incident.
+    the *evidence*, is at least ``min_evidence``. An outbreak lasts for its slot, and one of silence from the typical
+    last sign of its devices to their typical return. Outbreaks that overlap or touch form one incident.
+
+    Archived readings of clocks that were reset to 1970 cannot be placed in time. They make one finding without a span.
     """
     observations = materialize(_observations(messages, readings, slot_seconds))
     rated = _slot_rates(observations)
@@ -54,19 +59,24 @@ def discover_incidents(
     divergence = or_zero(share * F.log(share / usual)) + or_zero((1 - share) * F.log((1 - share) / (1 - usual)))
     judged = rated.withColumns({"share": share, "evidence": F.col("num_observed") * divergence})
     outbreaks = judged.where((F.col("num_affected") >= min_devices) & unusual & (F.col("evidence") >= min_evidence))
-    outbreaks = materialize(_with_incident(outbreaks, slot_seconds))
-
-    incident = ["started_at", "ended_at"]
-    hit = attach(_by_symptom(observations).where("affected"), outbreaks, ["slot", "symptom"], "num_affected")
-    reach = hit.groupBy(*incident).agg(F.count_distinct("device_id").alias("num_devices"))
-    summary = outbreaks.groupBy(*incident).agg(
+    outbreaks = materialize(_with_incident(materialize(outbreaks), slot_seconds))
+
+    affected = _by_symptom(observations).where("affected").select("device_id", "slot", "symptom")
+    hit = attach(affected, outbreaks, ["slot", "symptom"], "num_affected")
+    reach = hit.groupBy("incident").agg(F.count_distinct("device_id").alias("num_devices"))
+    summary = outbreaks.groupBy("incident").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
         F.array_sort(F.collect_set("symptom")).alias("symptoms"),
         F.max(F.struct("evidence", "symptom"))["symptom"].alias("main_symptom"),
         F.max("share").alias("peak_share"),
         F.sum("evidence").alias("evidence"),
     )
-    return summary.join(reach, incident).select(
-        *incident,
+    resets = _archived_resets(readings).where(F.col("num_devices") >= min_devices)
+    incidents = summary.join(reach, "incident").unionByName(resets, allowMissingColumns=True)
+    return incidents.select(
+        "started_at",
+        "ended_at",
         F.array_join("symptoms", ",").alias("symptoms"),
         "main_symptom",
         _likely_cause().alias("likely_cause"),
@@ -76,60 +86,89 @@ def discover_incidents(
     )
 
 
+def _is_reset() -> Column:
+    return F.col("event_time") < F.lit(RESET_CLOCKS_UNTIL)
+
+
+def _archived_resets(readings: DataFrame) -> DataFrame:
+    devices = readings.where(_is_reset()).agg(F.count_distinct("device_id").alias("num_devices"))
+    return devices.withColumns({"symptoms": F.lit(["clock_reset"]), "main_symptom": F.lit("clock_reset")})
+
+
 def _observations(messages: DataFrame, readings: DataFrame, slot_seconds: int) -> DataFrame:
-    """Per active device and slot, whether it shows each symptom; null where the data cannot tell.
+    """Per active device and slot, its last sign and its next, and whether it shows each symptom; null if unknown.
 
-    Messages are placed by broker time, since their own clocks are under suspicion. The archive has neither
-    errors nor broker times, so it can only show heat and silence, and cannot place the readings of a reset clock.
+    Messages are placed by broker time, since their own clocks are under suspicion. One that merely replays an archived
+    event is a sign of life and nothing more. The archive has neither errors nor broker times, so it can only show
+    heat and silence.
     """
-    overheating = (finite("temperature") > MAX_EXPECTED_TEMPERATURE).alias("overheating")
-    lag = seconds_between("event_time", "broker_time")
-    live = decode(messages).select(
-        "device_id",
-        floor_time("broker_time", slot_seconds).alias("slot"),
-        overheating,
-        (F.col("status") == ERROR).alias("errors"),
-        (lag < -CLOCK_TOLERANCE_SECONDS).alias("clock_ahead"),
-        (lag > CLOCK_TOLERANCE_SECONDS).alias("clock_behind"),
-    )
-    placeable = readings.where(F.col("event_time") >= F.lit(RESET_CLOCKS_UNTIL))
-    archived = placeable.select("device_id", floor_time("event_time", slot_seconds).alias("slot"), overheating)
-    events = live.unionByName(archived, allowMissingColumns=True).dropna(subset=["device_id", "slot"])
-    shown = [(F.avg(F.col(name).cast("int")) >= MIN_EVENT_SHARE).alias(name) for name in CAUSES if name != "silence"]
-    slots = events.groupBy("device_id", "slot").agg(*shown)
-    slots = with_next(slots, device_timeline("slot", DAY), "slot", "next_slot")
+    overheating, lag = finite("temperature") > MAX_EXPECTED_TEMPERATURE, seconds_between("event_time", "broker_time")
+    flags = {
+        "overheating": overheating,
+        "errors": F.col("status") == ERROR,
+        "clock_ahead": lag < -CLOCK_TOLERANCE_SECONDS,
+        "clock_behind": (lag > CLOCK_TOLERANCE_SECONDS) & ~_is_reset(),
+        "clock_reset": _is_reset(),
+    }
+    event_hash = F.xxhash64(*EVENT_COLUMNS)
+
+    def counted(events: DataFrame, time: str, kinds: dict[str, Column]) -> DataFrame:
+        keys = [floor_time(time, slot_seconds).alias("slot"), *[kind.alias(name) for name, kind in kinds.items()]]
+        groups = events.where(F.col("device_id").isNotNull()).groupBy("device_id", *keys)
+        return groups.agg(F.count("*").alias("events"), F.min(time).alias("first_sign"), F.max(time).alias("last_sign"))
+
+    # Only a message that comes long after its event can be a replay, so only those are told apart and looked up.
+    suspect = {"suspect": F.when(lag > CLOCK_TOLERANCE_SECONDS, event_hash)}
+    live = materialize(counted(decode(messages), "broker_time", flags | suspect))
+    held = readings.select(event_hash.alias("suspect"), F.lit(True).alias("replayed")).distinct()
+    late = live.where(F.col("suspect").isNotNull()).join(held, "suspect", "left")
+    late = late.withColumns({name: F.when(F.col("replayed").isNull(), F.col(name)) for name in flags}).drop("replayed")
+    archived = counted(readings.where(~_is_reset()), "event_time", {"overheating": overheating})
+    events = live.where(F.col("suspect").isNull()).unionByName(late).unionByName(archived, allowMissingColumns=True)
+
+    def shown(name: str) -> Column:
+        num_judged = F.sum(F.when(F.col(name).isNotNull(), F.col("events")))
+        enough = F.greatest(MIN_EVENT_SHARE * num_judged, F.lit(MIN_EVENTS_PER_SLOT))
+        return (F.sum(F.col(name).cast("int") * F.col("events")) >= enough).alias(name)
+
+    signs = [F.min("first_sign").alias("first_sign"), F.max("last_sign").alias("last_sign")]
+    slots = events.groupBy("device_id", "slot").agg(*signs, *map(shown, flags))
+    slots = with_next(slots, device_timeline("slot", DAY), "first_sign", "next_sign")
 
     # A device falls silent in a slot if it sends nothing in the next, provided that the next one is over.
-    following = add_seconds("slot", slot_seconds)
-    newest = messages.agg(F.unix_micros(F.max("broker_time"))).first()[0]
-    is_over = F.lit(True) if newest is None else F.unix_micros(add_seconds(following, slot_seconds)) <= newest
-    return slots.withColumn("silence", F.when(is_over, ~F.col("next_slot").eqNullSafe(following))).drop("next_slot")
+    end_of_next = add_seconds("slot", 2 * slot_seconds)
+    newest = live.agg(F.unix_micros(F.max("last_sign"))).first()[0]
+    is_over = F.lit(True) if newest is None else F.unix_micros(end_of_next) <= newest
+    return slots.withColumn("silence", F.when(is_over, ~(F.col("next_sign") < end_of_next).eqNullSafe(True)))
 
 
 def _by_symptom(observations: DataFrame) -> DataFrame:
-    return observations.unpivot(["device_id", "slot"], list(CAUSES), "symptom", "affected").dropna()
+    rows = observations.unpivot(["device_id", "slot", "last_sign", "next_sign"], list(CAUSES), "symptom", "affected")
+    return rows.where(F.col("affected").isNotNull())
 
 
 def _slot_rates(observations: DataFrame) -> DataFrame:
-    """Per slot and symptom, the observed and affected devices, and the symptom's usual share."""
+    """Per slot and symptom, the observed and affected devices, the latter's median signs, and the usual share."""
     counts = [F.count("*").alias("num_observed"), F.count_if("affected").alias("num_affected")]
-    slots = _by_symptom(observations).groupBy("slot", "symptom").agg(*counts)
+    signs = {name: F.when(F.col("affected"), F.col(name)) for name in ("last_sign", "next_sign")}
+    medians = [F.percentile_approx(sign, 0.5).alias(name) for name, sign in signs.items()]
+    slots = _by_symptom(observations).groupBy("slot", "symptom").agg(*counts, *medians)
     usual_share = ((F.sum("num_affected") + 0.5) / (F.sum("num_observed") + 1)).alias("usual_share")
     one_row_per_symptom = slots.groupBy("symptom").agg(usual_share)
     return slots.join(F.broadcast(one_row_per_symptom), "symptom")
 
 
 def _with_incident(outbreaks: DataFrame, slot_seconds: int) -> DataFrame:
-    spans = outbreaks.select(F.col("slot").alias("started_at"), add_seconds("slot", slot_seconds).alias("ended_at"))
-    incidents = merge_runs(
-        spans.distinct(),
-        Ordering([], ["started_at"], [floor_time("started_at", DAY)]),
-        lambda previous: F.col("started_at") == previous("ended_at"),
-        {"started_at": F.min, "ended_at": F.max},
-    )
-    starts = F.sequence(F.unix_seconds("started_at"), F.unix_seconds("ended_at") - 1, F.lit(slot_seconds))
-    slots = incidents.withColumn("slot", F.explode(F.transform(starts, lambda start: F.timestamp_seconds(start))))
-    return outbreaks.join(slots, "slot")
+    """Add each outbreak's span, and a number that it shares with those that its span overlaps or touches."""
+    is_silence, slot_end = F.col("symptom") == "silence", add_seconds("slot", slot_seconds)
+    # Of devices that never returned, it is only known that they missed the next slot.
+    returned_at = F.coalesce("next_sign", add_seconds(slot_end, slot_seconds))
+    spans = outbreaks.withColumn("started_at", F.when(is_silence, F.col("last_sign")).otherwise(F.col("slot")))
+    spans = spans.withColumn("ended_at", F.when(is_silence, returned_at).otherwise(slot_end))
+    in_time = Ordering([], ["started_at", "symptom"], [floor_time("started_at", DAY)])
+    opens = ~(F.col("started_at") <= F.col("ended_at_before")).eqNullSafe(True)
+    marked = materialize(with_running_max(spans, in_time, "ended_at").withColumn("opens", opens.cast("int")))
+    return with_running_sums(marked, in_time, "opens").withColumn("incident", F.col("opens_before") + F.col("opens"))
 
 
 def _likely_cause() -> Column:

@@ -4,12 +4,14 @@ import math
 import random
 from collections import defaultdict
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from fleetgauge.models.clusters import FEATURES, cluster_devices
+from fleetgauge.models.control_chart import control_chart
 from fleetgauge.models.error_risk import next_minute_risk
 from fleetgauge.models.forecast import hourly_forecast
 from fleetgauge.models.incidents import discover_incidents
@@ -69,6 +71,30 @@ def test_fewer_distinct_profiles_than_clusters_get_one_each(spark):
     assert_same_rows(found.select("device_id", "cluster"), [("a", 0), ("b", 1), ("c", 0)])
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    features = [f"rand({100 * place}) AS {name}" for place, name in enumerate(FEATURES)]
+    profiles = spark.range(2000).selectExpr("string(id) AS device_id", *features)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_devices(profiles, max_iterations=1, max_attempts=2)
+
+
+@pytest.mark.parametrize("batch_rows", [2, 10_000])
+def test_the_control_chart_by_hand_also_across_batches(spark, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    expected = [
+        ("fan", at(0), 20.0, 20.0, 0.0, False),
+        ("fan", at(60), 25.5, 20.55, 5.0, False),
+        ("fan", at(600), 21.55, 20.65, 5.5, True),
+        ("fan", at(660), 10.65, 19.65, 0.0, False),
+        ("fan", at(720), 21.65, 19.85, 1.5, False),
+        ("pump", at(0), 40.0, 40.0, 0.0, False),
+        ("valve", at(0), 50.0, 50.0, 0.0, False),
+    ]
+    series = literal_frame(spark, "device_id string, start_time timestamp, avg_temperature double", expected[::-1])
+    assert_same_rows(control_chart(series), expected)
+
+
 def mean_log_density(values: np.ndarray, *modes: tuple[float, float, float]) -> float:
     """Under a mixture of normals, each given as share, mean and deviation."""
     terms = [
@@ -178,19 +204,30 @@ def fleet_traffic(with_incidents: bool) -> Iterator[tuple]:
 
 @pytest.mark.parametrize("with_incidents", [True, False])
 def test_planted_incidents_are_found_and_no_others(spark, with_incidents):
-    messages = frame(spark, "device_messages", fleet_traffic(with_incidents))
-    after_reset = [reading(f"device_{device}", 60 - START.timestamp()) for device in range(30)]
-    found = discover_incidents(messages, frame(spark, "device_readings", after_reset))
+    devices, long_ago = [f"device_{number}" for number in range(30)], range(-6000, 0, 300)
+    archive = [reading(device, second) for device in devices for second in long_ago]
+    archive += [reading(device, 60 - START.timestamp()) for device in devices[: 12 * with_incidents]]
+    replays = [(99, 0, at(10 * 3600), device.encode(), body(second)) for device in devices for second in long_ago]
+    messages = frame(spark, "device_messages", [*fleet_traffic(with_incidents), *replays])
+    found = discover_incidents(messages, frame(spark, "device_readings", archive))
     planted = [
-        (at(2 * 3600), at(3 * 3600), "errors,overheating", "failures caused by heat", True),
-        (at(5 * 3600), at(6 * 3600), "clock_ahead", "faulty time source", True),
-        (at(8 * 3600 - 600), at(8 * 3600), "silence", "network or power outage", True),
+        (at(2 * 3600), at(3 * 3600), "errors,overheating", "failures caused by heat", 12),
+        (at(5 * 3600), at(6 * 3600), "clock_ahead", "faulty time source", 12),
+        (at(8 * 3600 - 300), at(9 * 3600), "silence", "network or power outage", 12),
+        (None, None, "clock_reset", "restarts without a time source", 12),
     ]
-    summary = found.selectExpr("started_at", "ended_at", "symptoms", "likely_cause", "num_devices BETWEEN 12 AND 18")
+    summary = found.select("started_at", "ended_at", "symptoms", "likely_cause", "num_devices")
     assert_same_rows(summary, planted if with_incidents else [])
 
 
-def test_incidents_never_overlap_and_each_hits_several_devices(spark, data_dir):
-    incidents = sorted(queries.fleet_incident_discovery(spark, data_dir).collect())
+def test_the_clock_jump_of_a_larger_fleet_is_found_and_its_replays_are_not(spark, sample_dir):
+    rows = rows_of(queries.fleet_incident_discovery(spark, str(Path(sample_dir).with_name("sf0.1"))))
+    incidents = sorted(row[:3] for row in rows if row[0] is not None)
+    [(started_at, ended_at, _)] = [incident for incident in incidents if "clock" in incident[2]]
+    assert started_at <= datetime(2026, 3, 16, 14) <= ended_at <= started_at + timedelta(hours=1)
+    assert all(earlier[1] < later[0] for earlier, later in zip(incidents, incidents[1:]))
+
+
+def test_any_incident_hits_several_devices_and_has_a_cause(spark, data_dir):
+    incidents = queries.fleet_incident_discovery(spark, data_dir).collect()
     assert all(incident.num_devices >= 3 and incident.likely_cause for incident in incidents)
-    assert all(earlier.ended_at < later.started_at for earlier, later in zip(incidents, incidents[1:]))
