@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.jobs import archive, daily_report, minute_table, topic
+from fleetgauge.jobs import archive, daily_report, full_run, minute_table, topic, upkeep
 from fleetgauge.plans.catalog import list_queries, run_query
 from fleetgauge.session import build_session, s3_settings
 from fleetgauge.settings import Settings, load_settings
@@ -17,6 +17,7 @@ from fleetgauge.streaming import alerts, landing, report_refresh, running_tables
 from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, wait_for
 
 COMMANDS: dict[str, Callable] = {
+    "run": full_run.run_all,
     "streams": topic.run_streams,
     "land": landing.start_raw_landing,
     "minutes": windowed.start_minute_aggregates,
@@ -26,6 +27,7 @@ COMMANDS: dict[str, Callable] = {
     "check-minutes": minute_table.check_minute_table,
     "publish": topic.publish_archive,
     "land-takeover": landing.start_takeover_landing,
+    "land-evolving": landing.start_evolving_landing,
     "land-dedup": landing.start_dedup_landing,
     "land-quarantine": landing.start_quarantined_landing,
     "contract-gate": landing.start_contract_gate,
@@ -40,11 +42,15 @@ COMMANDS: dict[str, Callable] = {
     "alert-escalation": alerts.start_escalations,
     "alert-silence": alerts.start_silence_alerts,
     "backfill-minutes": minute_table.backfill_minutes,
+    "correct-minutes": minute_table.correct_minutes,
     "repair-minutes": minute_table.repair_minutes,
     "recover": topic.recover_damaged,
     "merge": archive.merge_replay,
     "compact": archive.compact_archive,
     "expire": archive.expire_readings,
+    "found-archive": upkeep.found_archive,
+    "upkeep": upkeep.keep_up,
+    "list-obsolete": upkeep.list_obsolete,
     "summarise": archive.summarise_durations,
     "query": run_query,
 }
@@ -83,6 +89,7 @@ _OPTION_HELP = {
     "trigger": f"the time between batches, or {AVAILABLE_NOW} to catch up and stop",
     "start": f"where the very first start begins, {LATEST} or {EARLIEST}",
     "lateness": "how long after the newest event a window stays open",
+    "fold_every": "after how many batches their changes are folded into the table's base",
     "min_events": "a device-day needs more distinct readings than this",
 }
 

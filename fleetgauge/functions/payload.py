@@ -63,6 +63,12 @@ def field_tokens(body: Column, names: Sequence[str], aliases: Sequence[str] | No
     return tokens.cast(_strings([*(aliases or names), "mismatch"]))
 
 
+def field_texts(body: Column, names: Sequence[str], aliases: Sequence[str]) -> Column:
+    """The named top-level fields of a sound body under ``aliases``: a string as it is, other values as compact JSON."""
+    texts = F.from_json(body.cast("string"), _strings(names), {"columnNameOfCorruptRecord": "\0"})
+    return texts.cast(_strings(aliases))
+
+
 def is_broken(tokens: Column) -> Column:
     """Whether ``field_tokens`` met a syntax error. Every value has a token, so nothing else is a mismatch."""
     return tokens["mismatch"].isNotNull()
@@ -93,6 +99,11 @@ def spells_number(token: Column) -> Column:
     return token.rlike(_SPELLED_NUMBER)
 
 
+def as_float(token: Column) -> Column:
+    """The 32-bit float that a token spells, else null. A number beyond a double's range comes as a quoted word."""
+    return F.when(spells_number(token), F.btrim(token, F.lit(f'{STRING_MARK}"')).try_cast("float"))
+
+
 def string_content(token: Column) -> Column:
     """The text of a token that is a JSON string, else null."""
     return F.when(is_string(token), F.substr(token, F.lit(2)))

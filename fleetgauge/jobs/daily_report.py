@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from fleetgauge.operators.trimming import FRACTION, MIN_EVENTS, SIGMAS, trimmed_percentile
+from fleetgauge.session import use_s3_endpoint
 from fleetgauge.settings import Settings
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.report_csv import write_report
@@ -24,10 +25,17 @@ def write_daily_report(
     write_report(trimmed_percentile(read_archive(spark, archive), min_events, sigmas, fraction), report)
 
 
+def write_configured_report(spark: SparkSession, settings: Settings) -> None:
+    """``write_daily_report`` with a deployment's folders and parameters."""
+    parameters = (settings.min_events, settings.sigmas, settings.fraction)
+    write_daily_report(spark, settings.archive, settings.report, *parameters)
+
+
 def land_and_report(spark: SparkSession, settings: Settings) -> None:
     """Land what is new on the topic, then report on the whole archive."""
+    use_s3_endpoint(spark, settings.s3_endpoint)
     landing = start_raw_landing(
         spark, settings.topic, settings.archive, settings.archive_checkpoint, AVAILABLE_NOW, settings.start
     )
     wait_for([landing])
-    write_daily_report(spark, settings.archive, settings.report, settings.min_events)
+    write_configured_report(spark, settings)

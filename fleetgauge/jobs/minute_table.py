@@ -1,22 +1,31 @@
 """Checking, rebuilding and repairing the stored minute table."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.operators import stored_windows
-from fleetgauge.operators.windows import tumbling_means
-from fleetgauge.sources.archive import read_archive
-from fleetgauge.sources.minute_table import minute_table_by_date, read_minute_table
-from fleetgauge.sources.storage import require_empty, require_separate
+from fleetgauge.operators.windows import WINDOW_LENGTH, tumbling_means
+from fleetgauge.schemas import MINUTE_WINDOW
+from fleetgauge.sources.archive import Manifest, read_archive
+from fleetgauge.sources.minute_table import minute_table_by_date, read_minute_table, rebuilt_windows
+from fleetgauge.sources.storage import is_streamed, require_empty, require_separate
 
 PREVIEW_ROWS = 10
 
+# No streamed window starts earlier.
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 def check_minute_table(spark: SparkSession, minute_table: str) -> DataFrame:
     """Print the stored schema, fail if a required column is missing, and otherwise preview the table.
 
-    The schema is the one that the files and partition folders really have. Returns a row per column.
+    The schema is the one that the files and partition folders really have. Only a stream that has closed no window
+    yet has none, and is judged by the columns that it declares. Returns a row per column.
     """
-    table = spark.read.parquet(minute_table)
+    declared = spark.read.schema(MINUTE_WINDOW).parquet(minute_table)
+    table = declared if is_streamed(spark, minute_table) and declared.isEmpty() else spark.read.parquet(minute_table)
     table.printSchema()
     stored_windows.require_columns(table)
     table.show(PREVIEW_ROWS, truncate=False)
@@ -24,11 +33,36 @@ def check_minute_table(spark: SparkSession, minute_table: str) -> DataFrame:
 
 
 def backfill_minutes(spark: SparkSession, archive: str, output: str) -> None:
-    """Rebuild minute windows from the archive, late events included, in place of earlier rebuilt ones."""
+    """Rebuild minute windows from the archive, late events included, in place of earlier rebuilt ones.
+
+    The output is a table of its own. A stream's folder is refused; correct-minutes is the job for that.
+    """
     require_separate(spark, archive, output)
     minute_table_by_date(output).upsert(tumbling_means(read_archive(spark, archive)), ["device_id", "window_start"])
 
 
+def correct_minutes(
+    spark: SparkSession,
+    archive: str,
+    minute_table: str,
+    until: datetime,
+    since: datetime = _EPOCH,
+    window_length: str = WINDOW_LENGTH,
+) -> None:
+    """Rebuild a streamed table's windows from ``since`` to ``until`` from the archive, late events included.
+
+    The stream may go on meanwhile: the rebuilt windows are stored beside its files, and ``read_minute_table`` lays them
+    over the streamed ones. Windows from before the archive's last expiry are left alone, as their readings are gone.
+    A repeated run gives the same table.
+    """
+    require_separate(spark, archive, minute_table)
+    first = F.greatest(F.lit(since), F.timestamp_seconds(F.lit(Manifest.of(spark, archive).expired_before)))
+    readings = read_archive(spark, archive).where(F.col("event_time").between(first, F.lit(until)))
+    whole = (F.col("time_window.start_time") >= first) & (F.col("time_window.end_time") <= F.lit(until))
+    windows = tumbling_means(readings, window_length).where(whole)
+    rebuilt_windows(minute_table).upsert(windows, ["device_id", "time_window"])
+
+
 def repair_minutes(spark: SparkSession, minute_table: str, output: str, quarantine: str) -> None:
     """Write one correct row per device and minute to a new folder, and what cannot be repaired to another."""
     require_separate(spark, minute_table, output, quarantine)

@@ -1,10 +1,14 @@
 """Jobs that feed on the topic as a whole, or feed it."""
 
+from collections.abc import Callable, Mapping
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.operators.codec import encode, recovered
 from fleetgauge.schemas import EVENT, POSITION_COLUMNS
+from fleetgauge.session import use_s3_endpoint
 from fleetgauge.settings import Settings
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.partitioned_table import PartitionedTable
@@ -12,13 +16,19 @@ from fleetgauge.sources.topic import Topic
 from fleetgauge.streaming.landing import start_raw_landing
 from fleetgauge.streaming.lifecycle import start_together, wait_for
 from fleetgauge.streaming.metrics import MetricsRecorder
-from fleetgauge.streaming.windowed import start_minute_aggregates
+from fleetgauge.streaming.windowed import count_late, start_minute_aggregates
 
 
 def start_streams(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
     """Start the raw landing and the minute aggregates. Each has its own checkpoint and can be restarted alone."""
+    use_s3_endpoint(spark, settings.s3_endpoint)
     topic, timing = settings.topic, {"trigger": settings.trigger, "start": settings.start}
-    windowing = {"partition_by": settings.minute_partitions, "max_lead_seconds": settings.max_lead_seconds, **timing}
+    windowing = timing | {
+        "partition_by": settings.minute_partitions,
+        "window_length": settings.window_length,
+        "lateness": settings.lateness,
+        "max_lead_seconds": settings.max_lead_seconds,
+    }
     return start_together(
         lambda: start_raw_landing(spark, topic, settings.archive, settings.archive_checkpoint, **timing),
         lambda: start_minute_aggregates(spark, topic, settings.minute_table, settings.minute_checkpoint, **windowing),
@@ -28,10 +38,19 @@ def start_streams(spark: SparkSession, settings: Settings) -> list[StreamingQuer
 def run_streams(spark: SparkSession, settings: Settings) -> None:
     """Feed the raw archive and the minute table from one topic, until both streams end or either fails."""
     queries = start_streams(spark, settings)
+    wait_for(queries, metrics_observer(spark, settings, queries))
+
+
+def metrics_observer(spark: SparkSession, settings: Settings, queries: list[StreamingQuery]) -> Callable[[], None]:
+    """A function that records the new batches of ``start_streams``, if the settings name a folder for metrics."""
+
+    def count_late_in(source: Mapping, watermark: datetime) -> int:
+        messages = settings.topic.read_batch(spark, settings.minute_checkpoint, source)
+        return count_late(messages, watermark, settings.window_length, settings.max_lead_seconds)
+
     if settings.metrics is None:
-        wait_for(queries)
-    else:
-        wait_for(queries, MetricsRecorder(spark, queries, settings.metrics).record)
+        return lambda: None
+    return MetricsRecorder(spark, queries, settings.metrics, count_late_in).record
 
 
 def publish_archive(spark: SparkSession, archive: str, topic: Topic) -> None:

@@ -1,6 +1,7 @@
 """Judging messages by a declared event contract: which fields they must have, of what type and domain."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -86,6 +87,39 @@ def body_schema(rules: Sequence[Rule]) -> StructType:
     return StructType([StructField(check.field_name, _FIELD_TYPES[check.field_type]) for check in checks])
 
 
+def further_fields(rules: Sequence[Rule]) -> dict[str, str]:
+    """The body fields beyond the usual four, each as "float" or "string". A field's first rule decides."""
+    fields = {}
+    for check in (rule.check for rule in rules):
+        usual = check.field_name in (*payload.NUMERIC_FIELDS, "status")
+        if check.field_role == "body" and check.field_type in ("float", "string", "enum") and not usual:
+            fields.setdefault(check.field_name, _FIELD_TYPES[check.field_type].simpleString())
+    return fields
+
+
+def column_for(field_name: str, kind: str) -> str:
+    """The column that stores a further field, such as ``humidity_float``.
+
+    The type is part of the name, so a version that changes it cannot make older files unreadable. Capitals and
+    unusual characters are spelt by their code, since Spark would take ``Level`` and ``level`` for one column.
+    """
+    return re.sub("[^a-z0-9_]", lambda found: f"${ord(found[0]):x}$", f"{field_name}_{kind}")
+
+
+def with_further_fields(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Add the ``column_for`` each of the ``further_fields``, decoded like a temperature or like a status."""
+    body, columns = F.col("msg_value"), {name: column_for(name, kind) for name, kind in fields.items()}
+    texts = payload.field_texts(body, list(columns), list(columns.values()))
+    tokens = payload.field_tokens(body, list(columns), list(columns.values()))
+
+    def decoded(name: str) -> Column:
+        text, token = F.col("_texts")[columns[name]], payload.token_of(F.col("_tokens"), columns[name])
+        return payload.as_float(token) if fields[name] == "float" else text
+
+    parsed = messages.withColumns({"_texts": texts, "_tokens": tokens})
+    return parsed.select(*messages.columns, *[decoded(name).alias(column) for name, column in columns.items()])
+
+
 def violation_counts(messages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How many messages get each verdict under each rule.
 

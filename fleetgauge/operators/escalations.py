@@ -17,6 +17,15 @@ def signals(events: DataFrame) -> DataFrame:
     return relevant.select("device_id", "event_time", "status", *POSITION_COLUMNS)
 
 
+def possible_partners(kept: DataFrame, arrivals: DataFrame, within_seconds: int = ESCALATION_SECONDS) -> DataFrame:
+    """Those ``kept`` signals that may match an arrival: a device's errors soon after its warnings, and the reverse."""
+    slot, is_warning = F.floor(F.unix_seconds("event_time") / within_seconds), F.col("status") == WARNING
+    keys = ["device_id", "slot", "is_warning"]
+    reach = F.explode(F.array(slot, F.when(is_warning, slot + 1).otherwise(slot - 1)))
+    wanted = arrivals.select("device_id", reach, ~is_warning).toDF(*keys).distinct()
+    return kept.withColumns({"slot": slot, "is_warning": is_warning}).join(wanted, keys, "left_semi").drop(*keys[1:])
+
+
 def escalations(warnings: DataFrame, errors: DataFrame, within_seconds: int = ESCALATION_SECONDS) -> DataFrame:
     """Each warning that has an error more than 0 and at most ``within_seconds`` later, with the earliest one.
 
@@ -33,7 +42,7 @@ def escalations(warnings: DataFrame, errors: DataFrame, within_seconds: int = ES
         .agg(F.collect_set("error").alias("error_seconds"), F.count_if(F.col("error").isNull()).alias("num_warnings"))
         .where((F.size("error_seconds") > 0) & (F.col("num_warnings") > 0))
     )
-    matched = attach(waiting, materialize(slots), ["device_id", "slot"], "num_warnings")
+    matched = attach(waiting, materialize(slots), ["device_id", "slot"], "num_warnings", identity=POSITION_COLUMNS)
     next_error = F.array_min(F.filter("error_seconds", lambda error_second: error_second > second))
     delay = F.col("next_error") - second
     return matched.withColumn("next_error", next_error).where(delay <= within_seconds).select(

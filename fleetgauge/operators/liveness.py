@@ -1,49 +1,52 @@
-"""Which devices have gone quiet, worked out one batch of signs of life at a time."""
+"""Which devices have gone quiet, worked out one batch of signs of life at a time, in any order of arrival.
 
-from pyspark.sql import DataFrame
+All that is remembered are *gaps*: a device's silences, the time before its first sign, and the time since its last.
+A further sign can only shorten or split a gap, so nothing else is ever needed. A gap is known by its end,
+``resumed_at``, and its start, ``last_seen``, only moves forward. Null stands for no start or no end.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import floor_time, seconds_between
-from fleetgauge.operators.sequences import device_timeline, with_next
 
 PATIENCE_SECONDS = 600
 
-# What is remembered of a device between batches.
-DEVICE_STATE = "device_id string, last_seen timestamp, alerted boolean"
+GAP = "device_id string, last_seen timestamp, resumed_at timestamp, silent boolean"
+GAP_KEY = ("device_id", "resumed_at")
+
+
+def active_spans(signs: DataFrame, patience_seconds: int = PATIENCE_SECONDS) -> DataFrame:
+    """Each device's first and last sign in every slot as long as the patience, inside which no silence fits."""
+    slots = signs.groupBy("device_id", floor_time("broker_time", patience_seconds).alias("slot"))
+    return slots.agg(F.min("broker_time").alias("first"), F.max("broker_time").alias("last")).drop("slot")
+
 
-_SLOTS_PER_CHUNK = 1000
+def current_gaps(versions: DataFrame) -> DataFrame:
+    """The newest version of each gap."""
+    gaps = versions.groupBy(*GAP_KEY).agg(F.max(F.struct("last_seen", "silent")).alias("newest"))
+    return gaps.select("device_id", "newest.last_seen", "resumed_at", "newest.silent")
 
 
-def activity(signs: DataFrame, states: DataFrame, patience_seconds: int = PATIENCE_SECONDS) -> DataFrame:
-    """The moments ``last_seen`` after which a silence may have begun, each with ``resumed_at``, the next sign.
+def changed_gaps(spans: DataFrame, known: DataFrame, patience_seconds: int = PATIENCE_SECONDS) -> DataFrame:
+    """The gaps that new ``active_spans`` create, shorten, or turn into a silence by moving the fleet's clock on.
 
-    No silence fits inside a slot as long as the patience, so only a slot's first and last sign matter.
+    A silence that a delayed sign has cut to within the patience comes back as not ``silent``, which withdraws it.
     """
-    slots = signs.groupBy("device_id", floor_time("broker_time", patience_seconds)).agg(
-        F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen")
-    )
-    known = states.select("device_id", F.col("last_seen").alias("known_until"))
-    is_news = F.col("known_until").isNull() | (F.col("last_seen") > F.col("known_until"))
-    news = slots.join(known, "device_id", "left").where(is_news)
-    first_news = F.when(F.col("first_seen") <= F.col("known_until"), F.col("last_seen")).otherwise(F.col("first_seen"))
-    spans = news.select("device_id", first_news.alias("first_seen"), "last_seen", F.lit(False).alias("alerted"))
-    timeline = device_timeline("last_seen", _SLOTS_PER_CHUNK * patience_seconds)
-    return with_next(spans.unionByName(states, allowMissingColumns=True), timeline, "first_seen", "resumed_at")
-
-
-def with_silence(moments: DataFrame, patience_seconds: int = PATIENCE_SECONDS) -> DataFrame:
-    """Add ``silent``: whether the next sign, or else the newest sign of any device, came too long after."""
-    quiet_until = F.coalesce("resumed_at", moments.agg(F.max("last_seen")).scalar())
-    return moments.withColumn("silent", seconds_between("last_seen", quiet_until) > patience_seconds)
-
-
-def changed_alerts(moments: DataFrame) -> DataFrame:
-    """The silences that are new or have just ended. A delayed sign can end one sooner than the patience."""
-    changed = F.when(F.col("alerted"), F.col("resumed_at").isNotNull()).otherwise(F.col("silent"))
-    return moments.where(changed).select("device_id", "last_seen", "resumed_at")
-
-
-def device_states(moments: DataFrame) -> DataFrame:
-    """Rows of ``DEVICE_STATE`` for the next batch."""
-    newest = moments.where(F.col("resumed_at").isNull())
-    return newest.select("device_id", "last_seen", F.col("silent").alias("alerted"))
+    last_seen, resumed_at = F.col("last_seen"), F.col("resumed_at")
+    # A device starts with one gap over all of time, which any stored version of its open gap replaces.
+    unheard = spans.select("device_id", F.lit(False).alias("silent"))
+    gaps = current_gaps(known.unionByName(unheard, allowMissingColumns=True))
+    gaps = gaps.where(F.col("silent") | last_seen.isNull() | resumed_at.isNull())
+    outside = (F.col("last") <= last_seen) | (F.col("first") >= resumed_at)
+    inside = spans.join(gaps, "device_id").where(~outside.eqNullSafe(True))
+
+    previous = F.coalesce(F.lag("last").over(Window.partitionBy(*GAP_KEY).orderBy("first")), last_seen)
+    split_off = inside.select("device_id", previous.alias("last_seen"), F.col("first").alias("resumed_at"))
+    split_off = split_off.where(last_seen.isNull() | (seconds_between(last_seen, resumed_at) > patience_seconds))
+    shortened = inside.groupBy(*GAP_KEY).agg(F.max("last").alias("last_seen"))
+
+    now = spans.select("last").union(known.select(last_seen)).agg(F.max("last")).scalar()
+    silent = (seconds_between(last_seen, F.coalesce(resumed_at, now)) > patience_seconds).eqNullSafe(True)
+    overdue = known.where(resumed_at.isNull() & ~F.col("silent") & silent).drop("silent")
+    return current_gaps(split_off.unionByName(shortened).unionByName(overdue).withColumn("silent", silent))

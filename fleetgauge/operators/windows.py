@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
-from fleetgauge.functions.times import MINUTE, add_seconds, floor_time, minute_label
+from fleetgauge.functions.times import MINUTE, add_seconds, floor_time, minute_label, utc_date
 from fleetgauge.schemas import ERROR, WARNING
 
 # The minute table's window length, and how long after the newest event a window stays open.
@@ -62,6 +62,19 @@ def account_for_events(landed: DataFrame, minute_rows: DataFrame, lateness_secon
     )
 
 
+def account_by_day(landed: DataFrame, minute_rows: DataFrame, report: DataFrame) -> DataFrame:
+    """Per device and date: its landed events, its written windows with their events, and the report's columns."""
+    events = landed.select("device_id", utc_date("event_time").alias("date"), F.lit(True).alias("landed"))
+    windows = minute_rows.select("device_id", utc_date("time_window.start_time").alias("date"), "num_events")
+    rows = events.unionByName(windows, allowMissingColumns=True).unionByName(report, allowMissingColumns=True)
+    return rows.groupBy("device_id", "date").agg(
+        F.count("landed").alias("landed_events"),
+        F.count("num_events").alias("num_windows"),
+        or_zero(F.sum("num_events")).alias("aggregated_events"),
+        *[F.max(name).alias(name) for name in report.drop("device_id", "date").columns],
+    )
+
+
 def sliding_means(events: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Moving means, with counts of events and warnings, per device and overlapping window."""
     num_warnings = F.count_if(F.col("status") == WARNING).alias("num_warnings")

@@ -1,17 +1,22 @@
 """Queries that maintain and profile the raw archive."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetgauge.jobs import archive
+from fleetgauge.jobs import archive, upkeep
 from fleetgauge.operators import archive_care, sketches
-from fleetgauge.plans.dataset import Dataset
+from fleetgauge.operators.codec import accepted
+from fleetgauge.operators.history import hourly_history
+from fleetgauge.plans.dataset import RESTARTS, Dataset, Replay
 from fleetgauge.sources.archive import read_archive
+from fleetgauge.streaming.landing import start_raw_landing
 from fleetgauge.workspace import new_folder
 
 RETENTION_CUTOFF = datetime(2026, 3, 9, tzinfo=UTC)
+UPKEEP_CUTOFFS = (RETENTION_CUTOFF, datetime(2026, 3, 16, tzinfo=UTC))
 
 
 def archive_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +37,26 @@ def archive_retention_downsample(spark: SparkSession, data_dir: str, cutoff: dat
     """Both tiers after expiry, the summarised hours and the retained readings, per device and hour."""
     summaries, retained = new_folder(spark, "summaries"), new_folder(spark, "retained")
     archive.expire_readings(spark, Dataset(spark, data_dir).archive, summaries, retained, cutoff)
-    expired = archive.hourly_summary_table(summaries).read(spark).drop("cutoff").withColumn("tier", F.lit("summary"))
-    raw = archive_care.hourly_summary(read_archive(spark, retained)).withColumn("tier", F.lit("raw"))
-    return archive_care.whole_hours(expired.unionByName(raw), "tier")
+    return archive_care.both_tiers(archive.hourly_summary_table(summaries).read(spark), read_archive(spark, retained))
+
+
+def live_archive_upkeep(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = UPKEEP_CUTOFFS) -> DataFrame:
+    """Both tiers of an archive that was compacted and expired in place between three landings, per device and hour."""
+    replay = Replay(spark, data_dir)
+    upkeep.found_archive(spark, replay.data.archive, replay.output)
+    for _, cutoff in zip_longest(replay.deliveries(RESTARTS), cutoffs):
+        replay.run(start_raw_landing)
+        if cutoff is not None:
+            upkeep.keep_up(spark, replay.output, cutoff)
+            replay.free_replaced_files()
+    tiers = archive_care.both_tiers(upkeep.read_summaries(spark, replay.output), read_archive(spark, replay.output))
+    return tiers.select("tier", *tiers.drop("tier").columns)
+
+
+def device_history_across_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's hourly history across the old minute table, the archive and the topic, with no event twice."""
+    data = Dataset(spark, data_dir)
+    return hourly_history(data.windows(), data.readings(), accepted(data.messages()))
 
 
 def archive_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

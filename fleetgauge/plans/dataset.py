@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
+from fleetgauge.jobs.upkeep import obsolete_paths
 from fleetgauge.settings import Settings
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.documents import read_contract
 from fleetgauge.sources.minute_table import DATE_PARTITIONS, read_minute_table
-from fleetgauge.sources.storage import child
+from fleetgauge.sources.storage import child, locate
 from fleetgauge.sources.topic import EARLIEST, FolderTopic
 from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, wait_for
 from fleetgauge.workspace import new_folder
@@ -84,6 +85,12 @@ class Replay:
         timing = {"trigger": AVAILABLE_NOW, "start": EARLIEST}
         return Settings.under(self.root, topic=self.topic, minute_partitions=REPLAY_PARTITIONS, **timing, **values)
 
+    def free_replaced_files(self) -> None:
+        """Delete what upkeep has replaced in the output, a fresh folder whose every file this replay wrote itself."""
+        for path in obsolete_paths(self.spark, self.output):
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+
     def deliveries(self, cuts: Sequence[datetime]) -> Iterator[int]:
         """Refill the topic piece by piece, cut at the given broker times, and yield each piece's number from 1."""
         self.topic = FolderTopic(self.folder("topic"))

@@ -75,4 +75,4 @@ def warning_escalation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_device_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """When devices stopped sending for over ten minutes, and when they came back."""
-    return alerts.silence_table(Replay(spark, data_dir).run(alerts.start_silence_alerts)).read(spark)
+    return alerts.read_silences(spark, Replay(spark, data_dir).run(alerts.start_silence_alerts))

@@ -1,23 +1,37 @@
 """Queries that run the landing streams and return what they stored."""
 
+import json
 from datetime import datetime
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.jobs.full_run import run_all
 from fleetgauge.jobs.topic import run_streams
-from fleetgauge.operators.windows import account_for_events
-from fleetgauge.plans.dataset import RESTARTS, Replay
-from fleetgauge.schemas import POSITION_COLUMNS
+from fleetgauge.operators.contracts import column_for
+from fleetgauge.operators.windows import account_by_day, account_for_events
+from fleetgauge.plans.dataset import REPLAY_PARTITIONS, RESTARTS, Replay
+from fleetgauge.schemas import EVENT_COLUMNS, POSITION_COLUMNS
+from fleetgauge.settings import load_settings
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.minute_table import read_minute_table
-from fleetgauge.sources.topic import LATEST
+from fleetgauge.sources.report_csv import read_report
+from fleetgauge.sources.storage import write_text
+from fleetgauge.sources.topic import EARLIEST, LATEST
 from fleetgauge.streaming import landing
 from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, wait_for
 from fleetgauge.workspace import materialize
 
+CONTRACT_VERSIONS = ("1.0", "1.1", "2.0")
+
+# Two deployments, as their settings files differ.
+PROFILES = {
+    "default": {"window_length": "1 minute", "lateness": "1 minute", "min_events": 200, "sigmas": 3, "fraction": 0.95},
+    "tuned": {"window_length": "5 minutes", "lateness": "10 minutes", "min_events": 100, "sigmas": 2, "fraction": 0.9},
+}
+
 
 def raw_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw archive after landing the whole topic."""
@@ -69,3 +83,33 @@ def topic_fanout_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = Replay(spark, data_dir).settings()
     run_streams(spark, settings)
     return account_for_events(read_archive(spark, settings.archive), read_minute_table(spark, settings.minute_table))
+
+
+def archive_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw archive after landing under three contract versions in turn, with humidity and firmware where stored."""
+    replay = Replay(spark, data_dir)
+    contract = replay.data.path("event_contract")
+    for _, version in zip(replay.deliveries(RESTARTS), CONTRACT_VERSIONS):
+        replay.run(landing.start_evolving_landing, contract=contract, version=version, allow_undeclared=True)
+    events = read_archive(spark, replay.output, keep_position=True, keep_further=True)
+
+    def field(name: str, kind: str) -> Column:
+        column = column_for(name, kind)
+        return (F.col(column) if column in events.columns else F.lit(None).cast(kind)).alias(name)
+
+    further = [field("humidity", "float"), field("firmware", "string")]
+    return events.select(*POSITION_COLUMNS, "contract_version", *EVENT_COLUMNS, *further)
+
+
+def configured_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all four core jobs wrote for each device and day, under each of two settings files."""
+    replay, accounts = Replay(spark, data_dir), []
+    shared = {"topic": replay.topic.path, "start": EARLIEST, "trigger": AVAILABLE_NOW}
+    for profile, parameters in PROFILES.items():
+        file, folders = replay.folder(f"{profile}.json"), {"root": replay.folder(profile)}
+        write_text(spark, file, json.dumps(shared | folders | parameters | {"minute_partitions": REPLAY_PARTITIONS}))
+        run_all(spark, settings := load_settings(file, spark))
+        report = read_report(spark, settings.report, "device_id string, date date, duration_percentile float")
+        landed, windows = read_archive(spark, settings.archive), read_minute_table(spark, settings.minute_table)
+        accounts.append(account_by_day(landed, windows, report).select(F.lit(profile).alias("profile"), "*"))
+    return reduce(DataFrame.union, accounts)

@@ -51,8 +51,8 @@ def contract_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of the contract in force that a streamed message broke."""
     replay = Replay(spark, data_dir)
-    violations = replay.folder("violations")
-    replay.run(start_contract_gate, contract=replay.data.path("event_contract"), violations=violations)
+    contract, violations = replay.data.path("event_contract"), replay.folder("violations")
+    replay.run(start_contract_gate, contract=contract, violations=violations, allow_undeclared=True)
     return spark.read.schema(VIOLATION).parquet(violations)
 
 

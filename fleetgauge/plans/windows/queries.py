@@ -26,7 +26,7 @@ def minute_aggregate_restart(spark: SparkSession, data_dir: str, stops: Sequence
     replay = Replay(spark, data_dir)
     for run_no in replay.deliveries(stops):
         replay.run(windowed.start_minute_aggregates, partition_by=REPLAY_PARTITIONS, run_no=run_no)
-    return with_flat_bounds(read_minute_table(spark, replay.output, keep_run_no=True))
+    return with_flat_bounds(read_minute_table(spark, replay.output, also=["run_no"]))
 
 
 def guarded_minute_stream(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = RESTARTS) -> DataFrame:
@@ -52,8 +52,8 @@ def minute_aggregate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_window_upsert_stream(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = RESTARTS) -> DataFrame:
     """The self-correcting minute table after three deliveries."""
     replay = Replay(spark, data_dir)
-    for _ in replay.deliveries(stops):
-        replay.run(running_tables.start_corrected_minutes)
+    for delivery in replay.deliveries(stops):
+        replay.run(running_tables.start_corrected_minutes, delivery=delivery)
     return with_flat_bounds(running_tables.corrected_minutes_table(replay.output).read(spark))
 
 

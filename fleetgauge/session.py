@@ -29,6 +29,12 @@ def s3_settings(endpoint: str) -> dict[str, str]:
     }
 
 
+def use_s3_endpoint(spark: SparkSession, endpoint: str | None) -> None:
+    """Give a running session the ``s3_settings`` of an endpoint, if there is one, before it opens any bucket."""
+    for name, value in s3_settings(endpoint).items() if endpoint else ():
+        spark.sparkContext._jsc.hadoopConfiguration().set(name.removeprefix("spark.hadoop."), value)
+
+
 def build_session(app_name: str = "fleetgauge", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``DEFAULTS``, which ``settings`` override. Master and resources come from ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

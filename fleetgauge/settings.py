@@ -1,9 +1,12 @@
-"""One configuration for the jobs that run together: the topic, the folders and the report's threshold."""
+"""One configuration for the jobs that run together: the topic, the folders and every parameter."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from fleetgauge.operators.trimming import MIN_EVENTS
+from pyspark.sql import SparkSession
+
+from fleetgauge.operators.trimming import FRACTION, MIN_EVENTS, SIGMAS
+from fleetgauge.operators.windows import ALLOWED_LATENESS, WINDOW_LENGTH
 from fleetgauge.sources.documents import read_document
 from fleetgauge.sources.minute_table import MINUTE_PARTITIONS
 from fleetgauge.sources.storage import child
@@ -24,11 +27,17 @@ class Settings:
     minute_checkpoint: str
     report: str
     metrics: str | None = None
-    min_events: int = MIN_EVENTS
+    s3_endpoint: str | None = None
     trigger: str = TRIGGER
     start: str = LATEST
     minute_partitions: Sequence[str] = MINUTE_PARTITIONS
+    window_length: str = WINDOW_LENGTH
+    lateness: str = ALLOWED_LATENESS
     max_lead_seconds: int | None = None
+    min_events: int = MIN_EVENTS
+    sigmas: float = SIGMAS
+    fraction: float = FRACTION
+    report_interval_seconds: float = 3600
 
     @classmethod
     def under(cls, root: str, **values) -> "Settings":
@@ -36,9 +45,10 @@ class Settings:
         return cls(**{name: child(root, name) for name in _FOLDERS} | values)
 
 
-def load_settings(path: str) -> Settings:
+def load_settings(path: str, spark: SparkSession | None = None) -> Settings:
     """Read a document whose keys are the fields of ``Settings``; ``root`` may stand for the folders."""
-    values = read_document(path)
+    values = read_document(path, spark)
     values["topic"] = parse_topic(values["topic"])
-    values["min_events"] = int(values.get("min_events", MIN_EVENTS))
+    numbers = {field.name: field.type for field in fields(Settings) if field.type in (int, float)}
+    values |= {name: kind(values[name]) for name, kind in numbers.items() if name in values}
     return Settings.under(**values) if "root" in values else Settings(**values)

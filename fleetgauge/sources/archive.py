@@ -1,34 +1,103 @@
-"""The raw archive: landed events in Parquet, one folder per device."""
+"""The raw archive: landed events in Parquet, one folder per device.
 
+Upkeep moves landed rows into large files under the hidden folder ``_upkeep`` and then publishes a manifest there. The
+archive is what the newest manifest lists, plus the landed files that it does not name as folded in.
+"""
+
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetgauge.functions.times import MIN_EPOCH
 from fleetgauge.schemas import EVENT_COLUMNS, MEASUREMENT, POSITION_COLUMNS
+from fleetgauge.sources import storage
 from fleetgauge.sources.device_folders import UNFILED_ID, of_devices, with_fileable_id, with_true_id
 
 ARCHIVE_PARTITIONS = ("device_id",)
+UPKEEP = "_upkeep"
+
+_MANIFESTS = f"{UPKEEP}/_manifests"
+_FURTHER_COLUMNS = "_columns"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The state after an upkeep. Folders are relative to the archive, and ``expired_before`` is in epoch seconds."""
+
+    generation: int = 0
+    readings: Sequence[str] = ()
+    summaries: Sequence[str] = ()
+    folded_files: Sequence[str] = ()
+    expired_before: int = MIN_EPOCH
 
-# The partition column comes last, where Spark puts it, so the schema is the same before and after the first file.
-_STORED = f"partition_id bigint, msg_offset bigint, {MEASUREMENT}, {UNFILED_ID} string, device_id string"
+    @classmethod
+    def of(cls, spark: SparkSession, archive: str) -> "Manifest":
+        """The archive's newest manifest, or an empty one if it has had no upkeep."""
+        folder = storage.child(archive, _MANIFESTS)
+        names = storage.names_in(spark, folder)
+        return cls(**json.loads(storage.read_text(spark, storage.child(folder, max(names))))) if names else cls()
+
+    def publish(self, spark: SparkSession, archive: str) -> None:
+        """Switch readers to this state, in one step."""
+        path = storage.child(archive, f"{_MANIFESTS}/{self.generation:09d}.json")
+        storage.write_text(spark, path, json.dumps(asdict(self)))
 
 
 def read_archive(
-    spark: SparkSession, path: str, devices: Sequence[str] | None = None, keep_position: bool = False
+    spark: SparkSession,
+    path: str,
+    devices: Sequence[str] | None = None,
+    keep_position: bool = False,
+    keep_further: bool = False,
 ) -> DataFrame:
-    """Read landed events, optionally only from the folders of some ``devices``.
+    """Read the raw events, compacted and newly landed, optionally only from the folders of some ``devices``.
 
     If a stream wrote the folder, Spark follows its commit log and ignores files of unfinished writes.
-    ``keep_position`` adds partition and offset, which are null unless the landing job stored them.
+    ``keep_position`` adds partition and offset, and ``keep_further`` the columns of ``declare_columns``. Each is
+    null in the rows of a landing job that did not store it.
     """
-    stored = spark.read.schema(_STORED).parquet(path)
+    manifest = Manifest.of(spark, path)
+    stored = landed_rows(spark, path)
+    if manifest.generation:
+        stored = unfolded(stored, manifest).unionByName(compacted_rows(spark, path, manifest.readings))
     events = with_true_id(stored) if devices is None else of_devices(stored, devices)
-    return events.select(*(POSITION_COLUMNS if keep_position else ()), *EVENT_COLUMNS)
+    further = events.drop(*POSITION_COLUMNS, *EVENT_COLUMNS).columns if keep_further else ()
+    return events.select(*(POSITION_COLUMNS if keep_position else ()), *EVENT_COLUMNS, *further)
 
 
 def stream_archive(spark: SparkSession, path: str) -> DataFrame:
     """The landed events as a stream, from the first file on."""
-    return with_true_id(spark.readStream.schema(_STORED).parquet(path)).select(*EVENT_COLUMNS)
+    return with_true_id(spark.readStream.schema(_schema(spark, path)).parquet(path)).select(*EVENT_COLUMNS)
+
+
+def landed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows, as stored, of the files that have landed by now. Later files never enter this DataFrame."""
+    return spark.read.schema(_schema(spark, path)).parquet(path)
+
+
+def file_names(landed: DataFrame) -> list[str]:
+    """The names of the files behind ``landed_rows``. A stream never uses a name twice."""
+    return sorted(path.rpartition("/")[2] for path in landed.inputFiles())
+
+
+def unfolded(landed: DataFrame, manifest: Manifest) -> DataFrame:
+    """Those ``landed_rows`` that no upkeep has taken over. The other files are never opened, and may be gone."""
+    names = sorted(set(file_names(landed)) - set(manifest.folded_files))
+    return landed.where(F.col("_metadata.file_name").isin(names))
+
+
+def compacted_rows(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
+    """The rows, as stored, in some of a manifest's ``readings``."""
+    return spark.read.schema(_schema(spark, path)).parquet(*[storage.child(path, folder) for folder in folders])
+
+
+def declare_columns(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]]) -> None:
+    """Record the names and types of further columns, so that readers need not open every file to find them."""
+    for name, kind in columns:
+        storage.run_once(spark, storage.child(path, f"{_FURTHER_COLUMNS}/{kind}.{name}"))
 
 
 def to_archive_layout(events: DataFrame, *split_by: str) -> DataFrame:
@@ -38,3 +107,10 @@ def to_archive_layout(events: DataFrame, *split_by: str) -> DataFrame:
     hot device again. A stream with state runs without it, and names columns to ``split_by``; they are not stored.
     """
     return with_fileable_id(events).hint("rebalance", "device_id", *split_by).drop(*split_by)
+
+
+def _schema(spark: SparkSession, path: str) -> str:
+    declared = [entry.split(".", 1) for entry in sorted(storage.names_in(spark, storage.child(path, _FURTHER_COLUMNS)))]
+    further = "".join(f"`{name}` {kind}, " for kind, name in declared)
+    # The partition column comes last, where Spark puts it, so the schema is the same before and after the first file.
+    return f"partition_id bigint, msg_offset bigint, {MEASUREMENT}, {further}{UNFILED_ID} string, device_id string"

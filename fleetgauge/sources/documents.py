@@ -7,13 +7,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schemas
+from fleetgauge.sources import storage
 
 DOCUMENT_SUFFIXES = (".yml", ".yaml", ".toml", ".json")
 
 
-def read_document(path: str) -> dict:
-    """Parse a local file according to its suffix. Only YAML needs a package beyond the standard library."""
-    text = Path(path).read_text(encoding="utf-8")
+def read_document(path: str, spark: SparkSession | None = None) -> dict:
+    """Parse a file according to its suffix: a local one or, given a session, any that Spark can read.
+
+    Only YAML needs a package beyond the standard library.
+    """
+    text = Path(path).read_text(encoding="utf-8") if spark is None else storage.read_text(spark, path)
     if path.endswith(".toml"):
         return tomllib.loads(text)
     if path.endswith(".json"):

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import utc_date
-from fleetgauge.schemas import MINUTE_WINDOW, MINUTE_WINDOW_COLUMNS, WINDOW_BOUNDS
+from fleetgauge.schemas import MINUTE_WINDOW, MINUTE_WINDOW_COLUMNS, WINDOW_BOUNDS, WINDOW_MEANS
+from fleetgauge.sources import storage
 from fleetgauge.sources.device_folders import UNFILED_ID, with_fileable_id, with_true_id
 from fleetgauge.sources.partitioned_table import PartitionedTable
 
@@ -17,14 +19,28 @@ DATE_PARTITIONS = ("date",)
 _STORED = f"{MINUTE_WINDOW}, window struct<start: timestamp, end: timestamp>, run_no int, {UNFILED_ID} string"
 
 
-def read_minute_table(spark: SparkSession, path: str, keep_run_no: bool = False) -> DataFrame:
-    """Read a minute table of any partitioning, even one that has no rows yet.
+def read_minute_table(spark: SparkSession, path: str, also: Sequence[str] = ()) -> DataFrame:
+    """Read a minute table of any partitioning, even one that has no rows yet. Rebuilt windows replace streamed ones.
 
+    ``also`` may name run_no, origin ("streamed" or "rebuilt") and streamed_events, the count that the stream wrote.
     Files that hold their bounds as Spark's own ``window`` column, as other writers leave them, are read too.
     """
     bounds = F.coalesce("time_window", F.col("window").cast(WINDOW_BOUNDS))
-    stored = spark.read.schema(_STORED).parquet(path).withColumn("time_window", bounds)
-    return with_true_id(stored).select(*MINUTE_WINDOW_COLUMNS, *(["run_no"] if keep_run_no else []))
+    windows = with_true_id(spark.read.schema(_STORED).parquet(path)).withColumns(
+        {"time_window": bounds, "origin": F.lit("streamed"), "streamed_events": F.col("num_events")}
+    )
+    if storage.exists(spark, rebuilt_windows(path).path):
+        rebuilt = rebuilt_windows(path).read(spark).withColumn("origin", F.lit("rebuilt"))
+        preferred = F.min(F.struct("origin", *WINDOW_MEANS, "num_events", "window_start")).alias("preferred")
+        of_stream = [F.max("run_no").alias("run_no"), or_zero(F.sum("streamed_events")).alias("streamed_events")]
+        versions = windows.unionByName(rebuilt, allowMissingColumns=True).groupBy("device_id", "time_window")
+        windows = versions.agg(preferred, *of_stream).select("*", "preferred.*")
+    return windows.select(*MINUTE_WINDOW_COLUMNS, *also)
+
+
+def rebuilt_windows(path: str) -> PartitionedTable:
+    """The corrections of a streamed minute table, in a hidden folder beside the stream's own files."""
+    return minute_table_by_date(storage.child(path, "_rebuilt/windows"))
 
 
 def to_minute_layout(windows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -3,15 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import hour_label, utc_date
+from fleetgauge.functions.times import MINUTE, floor_time, minute_label, utc_date
 from fleetgauge.sources import storage
 from fleetgauge.workspace import materialize
 
-_DEVICE_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -37,52 +36,76 @@ class PartitionedTable:
         return cls(path, schema, "day", lambda: F.col("date"))
 
     @classmethod
-    def by_hour(cls, path: str, schema: str, time: str) -> "PartitionedTable":
-        """A table with one folder per UTC hour of the column ``time``."""
-        return cls(path, schema, "hour", lambda: hour_label(time))
-
-    @classmethod
-    def by_device_hash(cls, path: str, schema: str) -> "PartitionedTable":
-        """A table of one row per device, spread over a few folders."""
-        return cls(path, schema, "bucket", lambda: F.pmod(F.xxhash64("device_id"), F.lit(_DEVICE_BUCKETS)))
+    def by_period(cls, path: str, schema: str, time: str, minutes: int) -> "PartitionedTable":
+        """A table with one folder per so many minutes of the column ``time``."""
+        return cls(path, schema, "period", lambda: minute_label(floor_time(time, minutes * MINUTE)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows; none if nothing was written yet."""
         return self._read_folders(spark, [self.path] if storage.exists(spark, self.path) else [])
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``changes`` fall into. Only the folders' names are collected."""
+        """The stored rows of the partitions that ``changes`` fall into.
+
+        The table's folder is listed once, and only names from that listing are collected.
+        """
         spark = changes.sparkSession
-        if not storage.exists(spark, self.path):
+        if not (names := storage.names_in(spark, self.path)):
             return self._read_folders(spark, [])
-        label = F.coalesce(self.partition_of().cast("string"), F.lit(storage.NULL_FOLDER)).alias("label")
-        names = [f"{self.partition_name}={row.label}" for row in changes.select(label).distinct().collect()]
-        return self._read_folders(spark, storage.existing_children(spark, self.path, names))
+        label = F.coalesce(self.partition_of().cast("string"), F.lit(storage.NULL_FOLDER))
+        wanted = changes.select(F.concat(F.lit(f"{self.partition_name}="), label).alias("name")).distinct()
+        touched = wanted.join(F.broadcast(spark.createDataFrame(pa.table({"name": names}))), "name", "left_semi")
+        return self._read_folders(spark, [storage.child(self.path, row.name) for row in touched.collect()])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows beside the stored ones."""
         self._write(rows, "append")
 
+    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows in subfolders of their own, which the same batch replaces if it is repeated."""
+        self._write(rows.withColumn("batch", F.lit(batch_id)), "overwrite", "batch")
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into, and leave the others alone."""
         self._write(rows, "overwrite")
 
-    def upserted(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The content of the touched partitions once ``rows`` replace the stored rows with their keys."""
-        stored, fresh = self.read_touched(rows).alias("stored"), rows.alias("fresh")
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"fresh.{key}")) for key in keys]
-        return stored.join(fresh, same_key, "left_anti").unionByName(rows)
+    def rewrite_once(
+        self, spark: SparkSession, staging: str, batch_id: int, new_content: Callable[[], DataFrame]
+    ) -> None:
+        """Replace partitions with content derived from them, with one effect per batch.
+
+        The content is first saved in ``staging``, together with the batch's number. A batch that is repeated
+        after a failure finds it there and only publishes it again, so it neither counts twice nor depends on a
+        table that was left half rewritten.
+        """
+        storage.run_once(spark, _marker(staging, batch_id), lambda: new_content().write.parquet(staging, "overwrite"))
+        self.republish(spark, staging, batch_id)
+
+    def republish(self, spark: SparkSession, staging: str, batch_id: int) -> bool:
+        """Publish what ``rewrite_once`` has saved for this batch, and say whether there was anything."""
+        if is_saved := storage.exists(spark, _marker(staging, batch_id)):
+            self.replace_partitions(spark.read.schema(self.schema).parquet(staging))
+        return is_saved
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows``, replacing the stored rows with the same keys."""
+        storage.require_unstreamed(rows.sparkSession, self.path)
         if storage.exists(rows.sparkSession, self.path):
-            rows = materialize(self.upserted(materialize(rows), keys))
+            fresh = materialize(rows).alias("fresh")
+            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"fresh.{key}")) for key in keys]
+            others = self.read_touched(fresh).alias("stored").join(fresh, same_key, "left_anti")
+            rows = materialize(others.unionByName(fresh))
         self.replace_partitions(rows)
 
     def _read_folders(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*folders).drop(self.partition_name)
+        return spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> None:
+        storage.require_unstreamed(rows.sparkSession, self.path)
         placed = rows.withColumn(self.partition_name, self.partition_of()).hint("rebalance", self.partition_name)
-        writer = placed.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_name)
+        writer = placed.write.option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_name, *subfolders)
         writer.mode(mode).parquet(self.path)
+
+
+def _marker(staging: str, batch_id: int) -> str:
+    return storage.child(staging, f"_batch_{batch_id}")

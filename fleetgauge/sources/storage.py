@@ -1,12 +1,16 @@
 """Small questions to the file system behind a path, be it local, HDFS or an object store."""
 
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 # How Spark names the partition folder of a null value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Where a stream lists the files that it has committed. Spark's readers then see those files and no others.
+COMMIT_LOG = "_spark_metadata"
+
 
 def child(folder: str, name: str) -> str:
     """The path of ``name`` inside ``folder``."""
@@ -15,42 +19,75 @@ def child(folder: str, name: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its file system's scheme, which means the same in every process."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def existing_children(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
-    """The paths of those ``names`` that exist in ``folder``, found without listing it."""
-    file_system, location = _locate(spark, folder)
-    return [child(folder, name) for name in names if file_system.exists(location.suffix(f"/{name}"))]
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether a stream owns the folder."""
+    return exists(spark, child(path, COMMIT_LOG))
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names of the data files and folders at ``path``, without the hidden ones that Spark keeps for itself."""
-    file_system, location = _locate(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return [name for name in (entry.getPath().getName() for entry in entries) if not name.startswith(("_", "."))]
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    # The paths cross over from the JVM as one text, since a call for each would take seconds in a large folder.
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    names = [found.rpartition("/")[2] for found in jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")]
+    return [name for name in names if name and not name.startswith(("_", "."))]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    source = file_system.open(location)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file, which gets its name only when it is complete."""
+    file_system, location = locate(spark, path)
+    unfinished = location.getParent().suffix(f"/_{uuid.uuid4().hex}")
+    sink = file_system.create(unfinished, False)
+    try:
+        sink.write(text.encode())
+    finally:
+        sink.close()
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(f"{path} exists already")
 
 
 def require_empty(spark: SparkSession, *paths: str) -> None:
     """Raise if a path holds data. Jobs that write a new table refuse such a folder rather than clear it."""
     for path in paths:
-        if names_in(spark, path):
+        if names_in(spark, path) or is_streamed(spark, path):
             raise FileExistsError(f"{path} already holds data; this job writes to a new folder")
 
 
+def require_unstreamed(spark: SparkSession, path: str) -> None:
+    """Raise if a stream owns the folder. A batch write there would be invisible, or destroy committed files."""
+    if is_streamed(spark, path):
+        raise FileExistsError(f"{path} is written by a stream, so no batch job may write to it")
+
+
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Raise if one path is or contains another, so that writing one table can never damage another."""
     folders = sorted(child(qualified(spark, path), "") for path in paths)
@@ -59,15 +96,16 @@ def require_separate(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"{inner} and {outer} overlap; each table needs a folder of its own")
 
 
-def run_once(spark: SparkSession, marker: str, write: Callable[[], None]) -> None:
+def run_once(spark: SparkSession, marker: str, write: Callable[[], None] = lambda: None) -> None:
     """Call ``write`` unless the file ``marker`` says that an earlier call finished."""
-    file_system, location = _locate(spark, marker)
+    file_system, location = locate(spark, marker)
     if not file_system.exists(location):
         write()
         file_system.createNewFile(location)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location

@@ -7,7 +7,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import parse_qsl
+from urllib.parse import parse_qsl, unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge import schemas
 from fleetgauge.sources import storage
+from fleetgauge.workspace import new_folder
 
 LATEST = "latest"
 EARLIEST = "earliest"
@@ -23,6 +24,9 @@ EARLIEST = "earliest"
 # a partition without a row is read from its beginning. On every later start the checkpoint decides.
 StartPosition = str | DataFrame
 
+# The Kafka connector takes one offset per partition as JSON, where this one means the beginning.
+_BEGINNING = -2
+
 
 class Topic(Protocol):
     """A keyed log of messages."""
@@ -33,6 +37,12 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, checkpoint: str, start: StartPosition = LATEST) -> DataFrame:
         """The messages as a stream, for the query that keeps its progress in ``checkpoint``."""
 
+    def end_offsets(self, spark: SparkSession) -> DataFrame:
+        """The start position, as rows, from which a stream gets exactly the messages that are yet to come."""
+
+    def read_batch(self, spark: SparkSession, checkpoint: str, source: Mapping) -> DataFrame:
+        """The messages of a stream's batch, other than its first, by the source's entry in the progress report."""
+
     def publish(self, records: DataFrame) -> None:
         """Append rows of binary ``msg_key`` and ``msg_value``."""
 
@@ -52,10 +62,24 @@ class KafkaTopic:
     num_partitions: int = 0
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read, EARLIEST)
+        return self._load(spark.read, startingOffsets=EARLIEST)
 
     def stream(self, spark: SparkSession, checkpoint: str, start: StartPosition = LATEST) -> DataFrame:
-        return self._load(spark.readStream, _validated(start))
+        return self._load(spark.readStream, startingOffsets=self._spell(_validated(start)))
+
+    def end_offsets(self, spark: SparkSession) -> DataFrame:
+        # The connector tells offsets only in a stream's progress, so one is started at the end and stops at once.
+        writer = self._load(spark.readStream, startingOffsets=LATEST).writeStream.format("noop")
+        probe = writer.trigger(availableNow=True).start(checkpointLocation=new_folder(spark, "offsets"))
+        probe.awaitTermination()
+        ends = json.loads(probe.lastProgress.json)["sources"][0]["endOffset"][self.name]
+        offsets = [(int(partition), offset) for partition, offset in ends.items()]
+        return spark.createDataFrame(offsets, "partition_id bigint, start_offset bigint")
+
+    def read_batch(self, spark: SparkSession, checkpoint: str, source: Mapping) -> DataFrame:
+        ends = source["endOffset"]
+        starts = {self.name: dict.fromkeys(ends[self.name], _BEGINNING) | source["startOffset"][self.name]}
+        return self._load(spark.read, startingOffsets=json.dumps(starts), endingOffsets=json.dumps(ends))
 
     def publish(self, records: DataFrame) -> None:
         keyed = records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
@@ -65,8 +89,8 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {**self.options, "kafka.bootstrap.servers": self.bootstrap_servers}
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, start: StartPosition) -> DataFrame:
-        subscription = {"subscribe": self.name, "startingOffsets": self._spell(start)}
+    def _load(self, reader: DataFrameReader | DataStreamReader, **offsets: str) -> DataFrame:
+        subscription = {"subscribe": self.name, **offsets}
         records = reader.format("kafka").options(**self._connection | subscription).load()
         return records.select(
             F.col("partition").cast("bigint").alias("partition_id"),
@@ -79,8 +103,7 @@ class KafkaTopic:
     def _spell(self, start: StartPosition) -> str:
         if isinstance(start, str):
             return start
-        # The connector takes one number per partition as JSON, where -2 means the beginning.
-        offsets = dict.fromkeys(range(self.num_partitions), -2)
+        offsets = dict.fromkeys(range(self.num_partitions), _BEGINNING)
         offsets.update(start.select("partition_id", "start_offset").collect())
         return json.dumps({self.name: offsets})
 
@@ -103,12 +126,25 @@ class FolderTopic:
         # A file stream accepts a folder or a pattern, so a single file is spelled as a pattern.
         path = f"{self.path[:-1]}[{self.path[-1]}]" if storage.is_file(spark, self.path) else self.path
         messages = spark.readStream.schema(schemas.MESSAGE).options(**self.options).parquet(path)
-        offsets = self._first_start_offsets(spark, checkpoint, _validated(start))
-        if offsets is None:
+        offsets = first_start(spark, self, checkpoint, start)
+        if not isinstance(offsets, DataFrame):
             return messages
         wanted = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
         return messages.join(offsets, "partition_id", "left").where(wanted).drop("start_offset")
 
+    def end_offsets(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark).groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("start_offset"))
+
+    def read_batch(self, spark: SparkSession, checkpoint: str, source: Mapping) -> DataFrame:
+        # The file stream logs the files of each step as JSON lines, and now and then all earlier ones with them.
+        steps = range(source["startOffset"]["logOffset"] + 1, source["endOffset"]["logOffset"] + 1)
+        paths = []
+        for step in steps:
+            log = storage.child(checkpoint, f"sources/0/{step}")
+            _, *lines = storage.read_text(spark, log if storage.exists(spark, log) else f"{log}.compact").splitlines()
+            paths += [unquote(entry["path"]) for entry in map(json.loads, lines) if entry["batchId"] == step]
+        return spark.read.schema(schemas.MESSAGE).parquet(*paths)
+
     def publish(self, records: DataFrame) -> None:
         spark = records.sparkSession
         head = self.read(spark).agg(F.max("msg_offset") + 1).first()[0] if storage.exists(spark, self.path) else 0
@@ -126,22 +162,21 @@ class FolderTopic:
         """Append messages that already have their position and broker time, as when replaying a capture."""
         messages.select(*schemas.MESSAGE_COLUMNS).write.mode("append").parquet(self.path)
 
-    def _first_start_offsets(self, spark: SparkSession, checkpoint: str, start: StartPosition) -> DataFrame | None:
-        """Record the position of the first start with the checkpoint, and return what is recorded."""
-        saved = storage.child(checkpoint, "start_offsets")
-
-        def record() -> None:
-            if isinstance(start, DataFrame):
-                offsets = start
-            elif start == LATEST:
-                next_offset = (F.max("msg_offset") + 1).alias("start_offset")
-                offsets = self.read(spark).groupBy("partition_id").agg(next_offset)
-            else:
-                return
+
+def first_start(spark: SparkSession, topic: Topic, checkpoint: str, start: StartPosition) -> StartPosition:
+    """Record the position of the first start with the checkpoint, and return it: EARLIEST or offsets, never LATEST.
+
+    Streams that must see the same messages start from this, since each would find another end of the topic.
+    """
+    saved, start = storage.child(checkpoint, "start_offsets"), _validated(start)
+
+    def record() -> None:
+        if isinstance(start, DataFrame) or start == LATEST:
+            offsets = start if isinstance(start, DataFrame) else topic.end_offsets(spark)
             offsets.select("partition_id", "start_offset").write.mode("overwrite").parquet(saved)
 
-        storage.run_once(spark, storage.child(checkpoint, "_start_recorded"), record)
-        return spark.read.parquet(saved) if storage.exists(spark, saved) else None
+    storage.run_once(spark, storage.child(checkpoint, "_start_recorded"), record)
+    return spark.read.parquet(saved) if storage.exists(spark, saved) else EARLIEST
 
 
 def parse_topic(address: str) -> Topic:

@@ -1,27 +1,33 @@
 """Streams that watch single devices: unusual durations, warnings that escalate, and silence."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.payload import key_text
-from fleetgauge.functions.times import HOUR, add_seconds, floor_time
+from fleetgauge.functions.times import HOUR, MINUTE, add_seconds, hour_label, utc_date
 from fleetgauge.models.device_profiles import baseline_outliers, duration_baselines
 from fleetgauge.operators import liveness
 from fleetgauge.operators.codec import accepted, decode
-from fleetgauge.operators.escalations import ESCALATION_SECONDS, escalations, signals
+from fleetgauge.operators.escalations import ESCALATION_SECONDS, escalations, possible_partners, signals
 from fleetgauge.schemas import POSITION_COLUMNS, WARNING
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.partitioned_table import PartitionedTable
+from fleetgauge.sources.running_table import FOLD_EVERY, RunningTable
 from fleetgauge.sources.storage import child, run_once
 from fleetgauge.sources.topic import LATEST, StartPosition, Topic
-from fleetgauge.streaming.lifecycle import TRIGGER, append_to_folder, cached, for_each_batch, rewrite_once
+from fleetgauge.streaming.lifecycle import TRIGGER, append_to_folder, cached, for_each_batch
+from fleetgauge.workspace import materialize
 
 BASELINE_ALERT = (
     "partition_id bigint, msg_offset bigint, device_id string, event_time timestamp, "
     "event_duration float, z_score double"
 )
 
+_MIN_SIGNAL_FOLDER_MINUTES = 15
+
 
 def start_baseline_alerts(
     spark: SparkSession,
@@ -48,13 +54,18 @@ def start_baseline_alerts(
     return append_to_folder(alerts.hint("rebalance"), "baseline_alerts", output, checkpoint, trigger)
 
 
-def escalation_table(path: str) -> PartitionedTable:
+def escalation_table(path: str, fold_every: int = FOLD_EVERY) -> RunningTable:
     """One row per warning message that an error followed in time."""
     schema = (
         "partition_id bigint, msg_offset bigint, device_id string, warning_time timestamp, "
         "error_time timestamp, seconds_to_error bigint"
     )
-    return PartitionedTable.by_hour(path, schema, "warning_time")
+    keys = (*POSITION_COLUMNS, "device_id", "warning_time")
+
+    def earliest(matches: DataFrame) -> DataFrame:
+        return matches.groupBy(*keys).agg(*[F.min(name).alias(name) for name in ("error_time", "seconds_to_error")])
+
+    return RunningTable(path, schema, keys, earliest, lambda: hour_label("warning_time"), fold_every)
 
 
 def start_escalations(
@@ -65,38 +76,45 @@ def start_escalations(
     trigger: str = TRIGGER,
     start: StartPosition = LATEST,
     within_seconds: int = ESCALATION_SECONDS,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Match each warning with the same device's next error, in whichever order and batch the two arrive.
 
-    Warnings and errors are kept by hour beside the checkpoint. Each batch matches the hours it can affect
-    anew and replaces them in the output, which a repeated batch does to the same effect. A stream-stream
-    join would instead emit every pair, hold a hot device in one task, and lose what comes late.
+    Warnings and errors are kept by time beside the checkpoint. A batch is matched together with only those kept
+    signals that are of the same device and close in time, and the table keeps each warning's earliest match. A
+    stream-stream join would instead emit every pair, hold a hot device in one task, and lose what comes late.
     """
     if not 0 < within_seconds <= HOUR:
         raise ValueError(f"An escalation takes at most an hour, not {within_seconds} seconds")
     schema = "device_id string, event_time timestamp, status string, partition_id bigint, msg_offset bigint"
-    seen = PartitionedTable.by_hour(child(checkpoint, "signals"), schema, "event_time")
-
-    def hours_of(rows: DataFrame, *shifts: int) -> DataFrame:
-        starts = [floor_time(add_seconds("event_time", seconds), HOUR) for seconds in shifts]
-        return rows.select(F.explode(F.array(*starts)).alias("event_time")).distinct()
+    minutes = max(_MIN_SIGNAL_FOLDER_MINUTES, math.ceil(within_seconds / MINUTE))
+    seen = PartitionedTable.by_period(child(checkpoint, "signals"), schema, "event_time", minutes)
+    table = escalation_table(output, fold_every)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrivals, cached(hours_of(arrivals, 0, -within_seconds)) as affected:
-            seen.append(arrivals)
-            warnings = seen.read_touched(affected).where(F.col("status") == WARNING)
-            errors = seen.read_touched(hours_of(affected, 0, HOUR)).where(F.col("status") != WARNING)
-        # A repeated batch has stored its warnings twice.
-        escalation_table(output).replace_partitions(escalations(warnings, errors, within_seconds).distinct())
-
+        with cached(batch) as arrivals:
+            reach = F.array(*[add_seconds("event_time", side * within_seconds) for side in (-1, 0, 1)])
+            kept = seen.read_touched(arrivals.select(F.explode(reach).alias("event_time")))
+            both = arrivals.unionByName(possible_partners(kept, arrivals, within_seconds))
+            is_warning = F.col("status") == WARNING
+            table.add(escalations(both.where(is_warning), both.where(~is_warning), within_seconds), batch_id)
+            seen.append_once(arrivals, batch_id)
+
+    table.claim(spark, checkpoint, within_seconds)
     events = signals(decode(topic.stream(spark, checkpoint, start)))
     return for_each_batch(events, "escalations", checkpoint, trigger, match)
 
 
-def silence_table(path: str) -> PartitionedTable:
+def gap_table(path: str, fold_every: int = FOLD_EVERY) -> RunningTable:
+    """The gaps between signs of life that ``liveness`` remembers; those marked ``silent`` are the alerts."""
+    return RunningTable(
+        path, liveness.GAP, liveness.GAP_KEY, liveness.current_gaps, lambda: utc_date("resumed_at"), fold_every
+    )
+
+
+def read_silences(spark: SparkSession, path: str) -> DataFrame:
     """One row per device and silence; ``resumed_at`` is null while it lasts."""
-    schema = "device_id string, last_seen timestamp, resumed_at timestamp"
-    return PartitionedTable.by_date(path, schema, "last_seen")
+    return gap_table(path).read(spark).where("silent").drop("silent")
 
 
 def start_silence_alerts(
@@ -107,23 +125,24 @@ def start_silence_alerts(
     trigger: str = TRIGGER,
     start: StartPosition = LATEST,
     patience_seconds: int = liveness.PATIENCE_SECONDS,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Store an alert when a device stops sending, and complete it when the device comes back.
 
-    Time is the broker's, so a replay raises the same alerts. Each device's last sign of life is kept beside
-    the checkpoint; a message that is older than that when it arrives changes nothing.
+    Time is the broker's, so a replay raises the same alerts. A sign from a lagging partition shortens, splits or
+    withdraws the alert that it falls into, so the table never depends on the order of arrival.
     """
-    alerts, alert_key = silence_table(output), ["device_id", "last_seen"]
-    devices = PartitionedTable.by_device_hash(child(checkpoint, "devices"), liveness.DEVICE_STATE)
-    staged_alerts, staged_devices = child(checkpoint, "staged_alerts"), child(checkpoint, "staged_devices")
+    table = gap_table(output, fold_every)
 
     def watch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        with cached(liveness.activity(batch, devices.read(session), patience_seconds)) as activity:
-            marked = liveness.with_silence(activity, patience_seconds)
-            changes = liveness.changed_alerts(marked)
-            rewrite_once(session, alerts, staged_alerts, batch_id, lambda: alerts.upserted(changes, alert_key))
-            rewrite_once(session, devices, staged_devices, batch_id, lambda: liveness.device_states(marked))
+        def changes_to(gaps: DataFrame) -> DataFrame:
+            spans = materialize(liveness.active_spans(batch, patience_seconds))
+            oldest = F.timestamp_micros(F.lit(spans.agg(F.unix_micros(F.min("first"))).first()[0]).cast("bigint"))
+            reachable = gaps.where(F.col("resumed_at").isNull() | (F.col("resumed_at") > oldest))
+            return liveness.changed_gaps(spans, materialize(reachable), patience_seconds)
+
+        table.update(batch.sparkSession, batch_id, changes_to)
 
+    table.claim(spark, checkpoint, patience_seconds)
     signs = topic.stream(spark, checkpoint, start).select(key_text(F.col("msg_key")).alias("device_id"), "broker_time")
     return for_each_batch(signs.dropna(), "silence_alerts", checkpoint, trigger, watch)

@@ -14,11 +14,12 @@ from fleetgauge.operators import contracts
 from fleetgauge.operators.codec import accepted, rejected
 from fleetgauge.operators.consumers import saved_offsets
 from fleetgauge.schemas import EVENT_COLUMNS, POSITION_COLUMNS, RAW_WRITER
-from fleetgauge.sources.archive import ARCHIVE_PARTITIONS, to_archive_layout
+from fleetgauge.sources.archive import ARCHIVE_PARTITIONS, declare_columns, to_archive_layout
 from fleetgauge.sources.documents import read_contract
 from fleetgauge.sources.storage import child
-from fleetgauge.sources.topic import LATEST, StartPosition, Topic
+from fleetgauge.sources.topic import LATEST, StartPosition, Topic, first_start
 from fleetgauge.streaming.lifecycle import TRIGGER, append_to_folder, start_together
+from fleetgauge.workspace import settings_applied
 
 QUARANTINED_MESSAGE = f"{schemas.MESSAGE}, device_id string, reason string, body_bytes bigint"
 VIOLATION = "partition_id bigint, msg_offset bigint, rule_id bigint, field_name string, violation string"
@@ -26,6 +27,14 @@ VIOLATION = "partition_id bigint, msg_offset bigint, rule_id bigint, field_name
 # A hot device is written in blocks of this many bits' worth of offsets: about a quarter of a million messages.
 _OFFSET_BLOCK_BITS = 18
 
+# Keeps state on the executors' disks instead of their heaps, and checkpoints only what each batch changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_raw_landing(
     spark: SparkSession,
@@ -45,6 +54,31 @@ def start_raw_landing(
     return append_to_folder(to_archive_layout(events), RAW_WRITER, output, checkpoint, trigger, ARCHIVE_PARTITIONS)
 
 
+def start_evolving_landing(
+    spark: SparkSession,
+    topic: Topic,
+    contract: str,
+    output: str,
+    checkpoint: str,
+    version: str = contracts.VERSION_IN_FORCE,
+    trigger: str = TRIGGER,
+    start: StartPosition = LATEST,
+    allow_undeclared: bool = False,
+) -> StreamingQuery:
+    """Land every accepted event with its position, the contract version, and the further fields that it declares.
+
+    Restart the job with another version to store other fields from then on. No landed file is rewritten, and readers
+    get null for a column that a file lacks. An unknown version is refused without ``allow_undeclared``.
+    """
+    fields = contracts.further_fields(_rules_of(spark, contract, version, allow_undeclared))
+    events = contracts.with_further_fields(accepted(topic.stream(spark, checkpoint, start)), fields)
+    events = events.withColumn("contract_version", F.lit(version))
+    further = ["contract_version", *[contracts.column_for(name, kind) for name, kind in fields.items()]]
+    declare_columns(spark, output, events.select(*further).dtypes)
+    rows = to_archive_layout(events.select(*POSITION_COLUMNS, *EVENT_COLUMNS, *further))
+    return append_to_folder(rows, RAW_WRITER, output, checkpoint, trigger, ARCHIVE_PARTITIONS)
+
+
 def start_takeover_landing(
     spark: SparkSession, topic: Topic, batch_log: str, output: str, checkpoint: str, trigger: str = TRIGGER
 ) -> StreamingQuery:
@@ -64,7 +98,7 @@ def start_dedup_landing(
 ) -> StreamingQuery:
     """Land each event once, however often the producer sent the same key and body.
 
-    The state holds one 32-byte digest per event. It is kept for ever, so that copies are found however far
+    RocksDB holds one 32-byte digest per event. It is kept for ever, so that copies are found however far
     apart they arrive, unless a ``horizon`` such as "7 days" of broker time says when it may be forgotten.
     """
     # No valid UTF-8 holds the byte 0xFF, so it marks beyond doubt where the id ends.
@@ -78,7 +112,8 @@ def start_dedup_landing(
     else:
         first_copies = thinned.withWatermark("broker_time", horizon).dropDuplicatesWithinWatermark(["digest"])
     rows = to_archive_layout(first_copies.select(*EVENT_COLUMNS, "block"), "block")
-    return append_to_folder(rows, "dedup_writer", output, checkpoint, trigger, ARCHIVE_PARTITIONS)
+    with settings_applied(spark, _STATE_ON_DISK):
+        return append_to_folder(rows, "dedup_writer", output, checkpoint, trigger, ARCHIVE_PARTITIONS)
 
 
 def start_quarantined_landing(
@@ -91,6 +126,7 @@ def start_quarantined_landing(
     start: StartPosition = LATEST,
 ) -> list[StreamingQuery]:
     """Land accepted events, and keep every other message in a quarantine folder with its bytes and reason."""
+    start = first_start(spark, topic, checkpoint, start)
 
     def start_quarantine() -> StreamingQuery:
         own_checkpoint = child(checkpoint, "quarantine")
@@ -112,12 +148,15 @@ def start_contract_gate(
     version: str = contracts.VERSION_IN_FORCE,
     trigger: str = TRIGGER,
     start: StartPosition = LATEST,
+    allow_undeclared: bool = False,
 ) -> list[StreamingQuery]:
     """Pass on, unchanged, the messages that meet one contract version, and record each rule that others break.
 
-    ``output`` can in turn be read as a ``FolderTopic``.
+    ``output`` can in turn be read as a ``FolderTopic``. A version that the contract does not declare would let
+    everything pass, and is refused without ``allow_undeclared``.
     """
-    rules = contracts.load_rules(read_contract(spark, contract), version)
+    rules = _rules_of(spark, contract, version, allow_undeclared)
+    start = first_start(spark, topic, checkpoint, start)
 
     def start_branch(name: str, select, folder: str) -> StreamingQuery:
         own_checkpoint = child(checkpoint, name)
@@ -130,6 +169,13 @@ def start_contract_gate(
     )
 
 
+def _rules_of(spark: SparkSession, contract: str, version: str, allow_undeclared: bool) -> list[contracts.Rule]:
+    rules = contracts.load_rules(read_contract(spark, contract), version)
+    if not rules and not allow_undeclared:
+        raise ValueError(f"{contract} declares no version {version!r}")
+    return rules
+
+
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streaming deduplication has no map-side step, so without this a retry storm would all go to one task."""
     for batch in batches:

@@ -3,11 +3,10 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.sources import storage
-from fleetgauge.sources.partitioned_table import PartitionedTable
 
 # The default interval between batches.
 TRIGGER = "60 seconds"
@@ -21,7 +20,17 @@ _POLL_SECONDS = 5
 def append_to_folder(
     rows: DataFrame, name: str, output: str, checkpoint: str, trigger: str, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append a stream to a Parquet folder. Spark's commit log there hides the files of unfinished writes."""
+    """Append a stream to a Parquet folder. Spark's commit log there hides the files of unfinished writes.
+
+    Two folders are refused: one with other data, which a new log would hide, and one that was written from another
+    checkpoint, whose log would make the new stream skip its first batches as done.
+    """
+    spark = rows.sparkSession
+    if not storage.is_streamed(spark, output):
+        storage.require_empty(spark, output)
+    has_started = bool(storage.names_in(spark, storage.child(checkpoint, "offsets")))
+    if not has_started and storage.names_in(spark, storage.child(output, storage.COMMIT_LOG)):
+        raise FileExistsError(f"{output} was written from another checkpoint than {checkpoint}")
     writer = _writer(rows, name, checkpoint, trigger).format("parquet")
     return (writer.partitionBy(*partition_by) if partition_by else writer).start(output)
 
@@ -33,20 +42,6 @@ def for_each_batch(
     return _writer(rows, name, checkpoint, trigger).foreachBatch(handle).start()
 
 
-def rewrite_once(
-    spark: SparkSession, table: PartitionedTable, staging: str, batch_id: int, new_content: Callable[[], DataFrame]
-) -> None:
-    """Replace partitions of ``table`` with content derived from them, with one effect per batch.
-
-    The content is first saved in ``staging``, together with the batch's number. A batch that is repeated
-    after a failure finds it there and only publishes it again, so it neither counts twice nor depends on a
-    table that was left half rewritten.
-    """
-    marker = storage.child(staging, f"_batch_{batch_id}")
-    storage.run_once(spark, marker, lambda: new_content().write.mode("overwrite").parquet(staging))
-    table.replace_partitions(spark.read.schema(table.schema).parquet(staging))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of one batch. Their lineage stays, so lost blocks are computed again."""

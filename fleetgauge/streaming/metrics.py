@@ -1,72 +1,85 @@
 """The dashboard's series of running streams: input rate, latency, processing rate and late drops."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.numbers import array_sum
 from fleetgauge.sources.partitioned_table import PartitionedTable
 
 _METRICS = (
     "job_name string, run_id string, batch_id bigint, started_at timestamp, input_rows bigint, input_rate double, "
-    "latency_ms bigint, processing_rate double, watermark timestamp, state_rows bigint, late_drops bigint"
+    "latency_ms bigint, processing_rate double, watermark timestamp, state_rows bigint, late_drops bigint, "
+    "missed_batches bigint"
 )
 
-# The part of Spark's progress report that the metrics come from.
-_PROGRESS = (
-    "name string, runId string, batchId bigint, timestamp timestamp, numInputRows bigint, "
-    "inputRowsPerSecond double, processedRowsPerSecond double, durationMs struct<triggerExecution: bigint>, "
-    "eventTime struct<watermark: timestamp>, "
-    "stateOperators array<struct<numRowsTotal: bigint, numRowsDroppedByWatermark: bigint>>"
-)
+# Counts the events that a batch dropped, from its source's entry in the progress report and the watermark.
+LateCounter = Callable[[Mapping, datetime], int]
 
 
 def metrics_table(path: str) -> PartitionedTable:
     """One row per stream and batch.
 
-    ``late_drops`` is Spark's count of rows behind the watermark. It is taken after events of one window were
-    combined within a task, so it is zero exactly if nothing was dropped but can be below the number of events.
+    ``input_rate`` is rows per second since the job's previous batch, also across restarts, and ``late_drops`` counts
+    events. Spark remembers only a stream's last hundred reports; ``missed_batches`` says how many were lost before
+    this one. Whatever depends on a batch that was missed, or that never was, is null.
     """
     return PartitionedTable.by_date(path, _METRICS, "started_at")
 
 
 class MetricsRecorder:
-    """Appends the batches that some streams have finished to a ``metrics_table``, each once."""
+    """Appends the batches that some streams have finished to a ``metrics_table``, each once.
+
+    Spark counts late rows only after it has combined them by window. Where it reports any, ``count_late`` is asked.
+    """
 
-    def __init__(self, spark: SparkSession, queries: Sequence[StreamingQuery], path: str):
+    def __init__(self, spark: SparkSession, queries: Sequence[StreamingQuery], path: str, count_late: LateCounter):
         self._spark = spark
         self._queries = queries
         self._table = metrics_table(path)
-        self._last_batch = {query.runId: -1 for query in queries}
+        self._count_late = count_late
+        self._recorded_until = {query.runId: -1 for query in queries}
+        self._latest = None
 
     def record(self) -> None:
-        """Store what is new since the last call. Spark remembers the last hundred batches of a stream."""
-        reports = []
-        for query in self._queries:
-            for progress in query.recentProgress:
-                report = json.loads(progress.json)
-                ran_batch = "addBatch" in report["durationMs"]
-                if ran_batch and report["batchId"] > self._last_batch[query.runId]:
-                    self._last_batch[query.runId] = report["batchId"]
-                    reports.append(progress.json)
-        if reports:
-            self._table.append(_as_metrics(self._spark.tvf.explode(F.lit(reports)).toDF("report")))
-
+        """Store what is new since the last call."""
+        if self._latest is None:
+            newest = F.max(F.struct("batch_id", "started_at", "watermark"))
+            stored = self._table.read(self._spark).groupBy("job_name").agg(newest).toArrow()
+            self._latest = dict(zip(*stored.to_pydict().values()))
+        rows = []
+        for report in (json.loads(progress.json) for query in self._queries for progress in query.recentProgress):
+            if "addBatch" in report["durationMs"] and report["batchId"] > self._recorded_until[report["runId"]]:
+                rows.append(self._as_row(report, self._latest.get(report["name"], {"batch_id": -1})))
+                self._latest[report["name"]], self._recorded_until[report["runId"]] = rows[-1], report["batchId"]
+        if rows:
+            self._table.append(self._spark.createDataFrame(pa.Table.from_pylist(rows), _METRICS))
 
-def _as_metrics(reports: DataFrame) -> DataFrame:
-    return reports.select(F.inline(F.array(F.from_json("report", _PROGRESS)))).select(
-        F.col("name").alias("job_name"),
-        F.col("runId").alias("run_id"),
-        F.col("batchId").alias("batch_id"),
-        F.col("timestamp").alias("started_at"),
-        F.col("numInputRows").alias("input_rows"),
-        F.col("inputRowsPerSecond").alias("input_rate"),
-        F.col("durationMs.triggerExecution").alias("latency_ms"),
-        F.col("processedRowsPerSecond").alias("processing_rate"),
-        "eventTime.watermark",
-        array_sum("stateOperators.numRowsTotal").alias("state_rows"),
-        array_sum("stateOperators.numRowsDroppedByWatermark").alias("late_drops"),
-    )
+    def _as_row(self, report: Mapping, previous: Mapping) -> dict:
+        started_at = datetime.fromisoformat(report["timestamp"])
+        watermark = report.get("eventTime", {}).get("watermark")
+        missed_batches = report["batchId"] - previous["batch_id"] - 1
+        follows = report["batchId"] > 0 and not missed_batches
+        seconds = (started_at - previous["started_at"]).total_seconds() if follows else 0
+        late_drops = 0
+        if any(operator["numRowsDroppedByWatermark"] for operator in report["stateOperators"]):
+            # A batch closes windows by its own watermark, but judges lateness by that of the batch before.
+            late_drops = self._count_late(report["sources"][0], previous["watermark"]) if follows else None
+        return {
+            "job_name": report["name"],
+            "run_id": report["runId"],
+            "batch_id": report["batchId"],
+            "started_at": started_at,
+            "input_rows": report["numInputRows"],
+            "input_rate": report["numInputRows"] / seconds if seconds > 0 else None,
+            "latency_ms": report["durationMs"]["triggerExecution"],
+            "processing_rate": report.get("processedRowsPerSecond"),
+            "watermark": watermark and datetime.fromisoformat(watermark),
+            "state_rows": sum(operator["numRowsTotal"] for operator in report["stateOperators"]),
+            "late_drops": late_drops,
+            "missed_batches": max(missed_batches, 0),
+        }

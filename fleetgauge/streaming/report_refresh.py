@@ -1,25 +1,18 @@
 """The daily report as a table that follows the archive, instead of being recomputed from all of it."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.times import DAY
 from fleetgauge.operators.joins import attach
 from fleetgauge.operators.trimming import DEVICE_DAY, MIN_EVENTS, dated, trimmed_percentile
-from fleetgauge.schemas import EVENT_COLUMNS, PERCENTILE_REPORT
-from fleetgauge.sources.archive import read_archive, stream_archive
+from fleetgauge.schemas import EVENT, EVENT_COLUMNS, PERCENTILE_REPORT
+from fleetgauge.sources.archive import Manifest, stream_archive
 from fleetgauge.sources.partitioned_table import PartitionedTable
-from fleetgauge.sources.storage import child, require_separate
-from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, for_each_batch, rewrite_once
+from fleetgauge.sources.storage import child, require_separate, run_once
+from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, for_each_batch
 from fleetgauge.workspace import materialize
 
-# With more dates than this, a filter on each is not worth its size, and the join alone picks the readings.
-_MAX_DATE_FILTERS = 64
-
 
 def report_table(path: str) -> PartitionedTable:
     """One row per device-day in the archive. The percentile is null on days that the report leaves out."""
@@ -36,32 +29,28 @@ def start_report_refresh(
 ) -> StreamingQuery:
     """Keep the daily report up to date by recomputing only the device-days that newly landed files touch.
 
-    Late events thus correct their own day, however long ago it was reported.
+    Late events thus correct their own day, however long ago it was reported. The archive is filed by device, so the
+    job keeps its own copy by date beside the checkpoint. A refresh reads the new files and the copy's touched dates,
+    and nothing else. It follows landed files, so it must first be started before the archive's first upkeep.
     """
     require_separate(spark, archive, output)
-    table, staging = report_table(output), child(checkpoint, "staged")
+    table = report_table(output)
+    history = PartitionedTable.by_day(child(checkpoint, "readings"), f"{EVENT}, date date")
 
-    def refreshed(landed: DataFrame) -> DataFrame:
-        touched = materialize(dated(landed).groupBy(*DEVICE_DAY).agg(F.count("*").alias("num_rows")))
-        nearby = dated(read_archive(landed.sparkSession, archive).where(_on_dates_of(touched)))
-        report = trimmed_percentile(attach(nearby, touched, DEVICE_DAY).select(*EVENT_COLUMNS), min_events)
-        days = touched.select(*DEVICE_DAY).join(report, list(DEVICE_DAY), "left")
-        return table.upserted(materialize(days), DEVICE_DAY)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        rewrite_once(batch.sparkSession, table, staging, batch_id, lambda: refreshed(batch))
+    def require_no_upkeep() -> None:
+        if Manifest.of(spark, archive).generation:
+            raise ValueError(f"{archive} holds compacted readings, which a new refresh job would never see")
 
-    arrivals = stream_archive(spark, archive).select("device_id", "event_time")
-    return for_each_batch(arrivals, "report_refresh", checkpoint, trigger, refresh)
+    def refreshed(landed: DataFrame, batch_id: int) -> DataFrame:
+        history.append_once(landed, batch_id)
+        touched = materialize(landed.groupBy(*DEVICE_DAY).agg(F.count("*").alias("num_rows")))
+        readings = attach(history.read_touched(touched), touched, DEVICE_DAY).select(*EVENT_COLUMNS)
+        days = touched.select(*DEVICE_DAY).join(trimmed_percentile(readings, min_events), list(DEVICE_DAY), "left")
+        return table.read_touched(touched).join(touched, list(DEVICE_DAY), "left_anti").unionByName(days)
 
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        staging = child(checkpoint, "staged")
+        table.rewrite_once(batch.sparkSession, staging, batch_id, lambda: refreshed(batch, batch_id))
 
-def _on_dates_of(days: DataFrame) -> Column:
-    """A filter on ``event_time`` by which Parquet can skip the row groups of all other dates."""
-    dates = days.select(F.unix_date("date")).distinct().take(_MAX_DATE_FILTERS + 1)
-    if len(dates) > _MAX_DATE_FILTERS:
-        return F.lit(True)
-
-    def from_midnight(date: int) -> Column:
-        return F.col("event_time") >= F.timestamp_seconds(F.lit(date * DAY))
-
-    return reduce(or_, [from_midnight(date) & ~from_midnight(date + 1) for (date,) in dates], F.lit(False))
+    run_once(spark, child(checkpoint, "_archive_checked"), require_no_upkeep)
+    return for_each_batch(dated(stream_archive(spark, archive)), "report_refresh", checkpoint, trigger, refresh)

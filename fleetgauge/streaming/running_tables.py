@@ -1,54 +1,44 @@
 """Streams that keep a stored table up to date, so that nothing is ever late and no state piles up in Spark.
 
-Each batch is reduced to partial rows of the table. These are combined with the stored rows of the partitions
-they touch, and only those partitions are rewritten. Combining is associative and commutative, so the result
-does not depend on arrival order or batch boundaries.
+Each batch is reduced to partial rows of a ``RunningTable``, and only those are written. Combining is associative and
+commutative, so the result does not depend on arrival order or batch boundaries.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
 from fleetgauge.functions.numbers import or_zero
-from fleetgauge.functions.times import MINUTE, floor_time, second_of_day
+from fleetgauge.functions.times import MINUTE, floor_time, hour_label, second_of_day, utc_date
 from fleetgauge.operators.codec import accepted, decode
 from fleetgauge.operators.sketches import daily_summaries, merged_summary, sketch_percentile
 from fleetgauge.operators.trimming import DEVICE_DAY
 from fleetgauge.operators.windows import tumbling_means
-from fleetgauge.sources.partitioned_table import PartitionedTable
-from fleetgauge.sources.storage import child
+from fleetgauge.sources.running_table import FOLD_EVERY, RunningTable
 from fleetgauge.sources.topic import LATEST, StartPosition, Topic
-from fleetgauge.streaming.lifecycle import TRIGGER, cached, for_each_batch, rewrite_once
+from fleetgauge.streaming.lifecycle import TRIGGER, for_each_batch
 
+DEVICE_BUCKETS = 64
 
-def merging_into(
-    table: PartitionedTable,
-    checkpoint: str,
-    summarise: Callable[[DataFrame, int], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-) -> Callable[[DataFrame, int], None]:
-    """A batch handler that merges each batch's summary into ``table``, once even if the batch is repeated."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(summarise(batch, batch_id)) as changes:
-            rewrite_once(
-                batch.sparkSession,
-                table,
-                child(checkpoint, "staged"),
-                batch_id,
-                lambda: combine(table.read_touched(changes).unionByName(changes)),
-            )
-
-    return merge
-
-
-def corrected_minutes_table(path: str) -> PartitionedTable:
-    """The minute table, with the first and last delivery, counted from 1, that brought each window an event."""
+
+def corrected_minutes_table(path: str, fold_every: int = FOLD_EVERY) -> RunningTable:
+    """The minute table, with the first and last delivery that brought each window an event."""
     schema = f"{schemas.MINUTE_WINDOW}, first_delivery int, last_delivery int"
-    return PartitionedTable.by_hour(path, schema, "time_window.start_time")
+    keys = ("device_id", "time_window", "window_start")
+
+    def combine(pieces: DataFrame) -> DataFrame:
+        size = F.col("num_events")
+        return pieces.groupBy(*keys).agg(
+            *[(F.sum(F.col(mean) * size) / F.sum(size)).alias(mean) for mean in schemas.WINDOW_MEANS],
+            F.sum(size).alias("num_events"),
+            F.min("first_delivery").alias("first_delivery"),
+            F.max("last_delivery").alias("last_delivery"),
+        )
+
+    return RunningTable(path, schema, keys, combine, lambda: hour_label("time_window.start_time"), fold_every)
 
 
 def start_corrected_minutes(
@@ -58,31 +48,36 @@ def start_corrected_minutes(
     checkpoint: str,
     trigger: str = TRIGGER,
     start: StartPosition = LATEST,
+    delivery: int = 1,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Keep a minute table that corrects itself when late events arrive, instead of dropping them."""
+    """Keep a minute table that corrects itself when late events arrive, instead of dropping them.
 
-    def summarise(events: DataFrame, batch_id: int) -> DataFrame:
-        delivery = F.lit(batch_id + 1).cast("int")
-        return tumbling_means(events).withColumns({"first_delivery": delivery, "last_delivery": delivery})
+    All that this start of the job reads counts as the ``delivery`` of that number, in however many batches.
+    """
 
-    def combine(pieces: DataFrame) -> DataFrame:
-        size = F.col("num_events")
-        return pieces.groupBy("device_id", "time_window", "window_start").agg(
-            *[(F.sum(F.col(mean) * size) / F.sum(size)).alias(mean) for mean in schemas.WINDOW_MEANS],
-            F.sum(size).alias("num_events"),
-            F.min("first_delivery").alias("first_delivery"),
-            F.max("last_delivery").alias("last_delivery"),
-        )
+    def summarise(events: DataFrame) -> DataFrame:
+        return tumbling_means(events).withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
 
-    merge = merging_into(corrected_minutes_table(output), checkpoint, summarise, combine)
     events = accepted(topic.stream(spark, checkpoint, start)).select(*schemas.EVENT_COLUMNS)
-    return for_each_batch(events, "corrected_minutes", checkpoint, trigger, merge)
+    table = corrected_minutes_table(output, fold_every)
+    return _keep_up_to_date(table, events, summarise, "corrected_minutes", checkpoint, trigger)
 
 
-def latest_state_table(path: str) -> PartitionedTable:
+def latest_state_table(path: str, fold_every: int = FOLD_EVERY, num_buckets: int = DEVICE_BUCKETS) -> RunningTable:
     """Per device, its newest event with its place in the topic, and counts of all its events and errors."""
     schema = f"{schemas.EVENT}, num_events bigint, num_errors bigint, partition_id bigint, msg_offset bigint"
-    return PartitionedTable.by_device_hash(path, schema)
+
+    def combine(states: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("event_time", *schemas.POSITION_COLUMNS, "event_duration", "temperature", "status"))
+        counts = [F.sum(name).alias(name) for name in ("num_events", "num_errors")]
+        devices = states.groupBy("device_id").agg(newest.alias("newest"), *counts)
+        return devices.select("device_id", "newest.*", "num_events", "num_errors")
+
+    def bucket() -> Column:
+        return F.pmod(F.xxhash64("device_id"), F.lit(num_buckets))
+
+    return RunningTable(path, schema, ["device_id"], combine, bucket, fold_every)
 
 
 def start_latest_state(
@@ -92,29 +87,29 @@ def start_latest_state(
     checkpoint: str,
     trigger: str = TRIGGER,
     start: StartPosition = LATEST,
+    fold_every: int = FOLD_EVERY,
+    num_buckets: int = DEVICE_BUCKETS,
 ) -> StreamingQuery:
     """Keep every device's newest reading and status, errors included. A late event never replaces a newer one."""
+    table = latest_state_table(output, fold_every, num_buckets)
 
-    def combine(states: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("event_time", *schemas.POSITION_COLUMNS, "event_duration", "temperature", "status"))
-        counts = [F.sum(name).alias(name) for name in ("num_events", "num_errors")]
-        devices = states.groupBy("device_id").agg(newest.alias("newest"), *counts)
-        return devices.select("device_id", "newest.*", "num_events", "num_errors")
-
-    def summarise(events: DataFrame, batch_id: int) -> DataFrame:
+    def summarise(events: DataFrame) -> DataFrame:
         is_error = (F.col("status") == schemas.ERROR).cast("int")
-        return combine(events.withColumns({"num_events": F.lit(1), "num_errors": is_error}))
+        return table.combine(events.withColumns({"num_events": F.lit(1), "num_errors": is_error}))
 
     events = decode(topic.stream(spark, checkpoint, start)).dropna(subset=["device_id", "event_time", "status"])
-    merge = merging_into(latest_state_table(output), checkpoint, summarise, combine)
     events = events.select(*schemas.POSITION_COLUMNS, *schemas.EVENT_COLUMNS)
-    return for_each_batch(events, "latest_state", checkpoint, trigger, merge)
+    return _keep_up_to_date(table, events, summarise, "latest_state", checkpoint, trigger, num_buckets)
 
 
-def running_p95_table(path: str) -> PartitionedTable:
+def running_p95_table(path: str, fold_every: int = FOLD_EVERY) -> RunningTable:
     """Per device-day, the event count, the estimated 95th percentile, and the sketch that it comes from."""
     schema = "device_id string, date date, num_events bigint, event_duration_p95 float, sketch binary"
-    return PartitionedTable.by_day(path, schema)
+
+    def combine(days: DataFrame) -> DataFrame:
+        return _with_estimate(days.groupBy(*DEVICE_DAY).agg(*merged_summary()))
+
+    return RunningTable(path, schema, DEVICE_DAY, combine, lambda: F.col("date"), fold_every)
 
 
 def start_running_p95(
@@ -124,29 +119,29 @@ def start_running_p95(
     checkpoint: str,
     trigger: str = TRIGGER,
     start: StartPosition = LATEST,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Keep a live, untrimmed estimate of each device's daily 95th percentile of duration."""
 
-    def with_estimate(summaries: DataFrame) -> DataFrame:
-        return summaries.withColumn("event_duration_p95", sketch_percentile(95))
+    def summarise(events: DataFrame) -> DataFrame:
+        return _with_estimate(daily_summaries(events))
 
-    merge = merging_into(
-        running_p95_table(output),
-        checkpoint,
-        summarise=lambda events, batch_id: with_estimate(daily_summaries(events)),
-        combine=lambda days: with_estimate(days.groupBy(*DEVICE_DAY).agg(*merged_summary())),
-    )
     events = accepted(topic.stream(spark, checkpoint, start)).select(*schemas.EVENT_COLUMNS)
-    return for_each_batch(events, "running_p95", checkpoint, trigger, merge)
+    table = running_p95_table(output, fold_every)
+    return _keep_up_to_date(table, events, summarise, "running_p95", checkpoint, trigger)
 
 
-def input_rate_table(path: str) -> PartitionedTable:
+def input_rate_table(path: str, fold_every: int = FOLD_EVERY) -> RunningTable:
     """Per minute of arrival, the traffic on the topic; ``seconds`` keeps the detail behind the peak."""
     schema = (
         "minute_start timestamp, num_messages bigint, rows_per_second double, num_bytes bigint, "
         "peak_second_messages bigint, seconds array<struct<second: bigint, messages: bigint, bytes: bigint>>"
     )
-    return PartitionedTable.by_date(path, schema, "minute_start")
+
+    def combine(minutes: DataFrame) -> DataFrame:
+        return _by_minute(minutes.select("minute_start", F.inline("seconds")))
+
+    return RunningTable(path, schema, ["minute_start"], combine, lambda: utc_date("minute_start"), fold_every)
 
 
 def start_input_rate(
@@ -156,30 +151,43 @@ def start_input_rate(
     checkpoint: str,
     trigger: str = TRIGGER,
     start: StartPosition = LATEST,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Keep the dashboard's series of messages and bytes per minute. Broken and retried messages count."""
-
-    def by_minute(traffic: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in ("messages", "bytes")]
-        seconds = traffic.groupBy("minute_start", "second").agg(*totals)
-        return seconds.groupBy("minute_start").agg(
-            F.sum("messages").alias("num_messages"),
-            (F.sum("messages") / MINUTE).alias("rows_per_second"),
-            F.sum("bytes").alias("num_bytes"),
-            F.max("messages").alias("peak_second_messages"),
-            F.collect_list(F.struct("second", "messages", "bytes")).alias("seconds"),
-        )
-
     traffic = topic.stream(spark, checkpoint, start).select(
         floor_time("broker_time", MINUTE).alias("minute_start"),
         (second_of_day("broker_time") % MINUTE).alias("second"),
         F.lit(1).alias("messages"),
         (or_zero(F.length("msg_key")) + or_zero(F.length("msg_value"))).alias("bytes"),
     )
-    merge = merging_into(
-        input_rate_table(output),
-        checkpoint,
-        summarise=lambda batch, batch_id: by_minute(batch),
-        combine=lambda minutes: by_minute(minutes.select("minute_start", F.inline("seconds"))),
+    table = input_rate_table(output, fold_every)
+    return _keep_up_to_date(table, traffic, _by_minute, "input_rate", checkpoint, trigger)
+
+
+def _keep_up_to_date(
+    table: RunningTable,
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    name: str,
+    checkpoint: str,
+    trigger: str,
+    *layout: int,
+) -> StreamingQuery:
+    table.claim(rows.sparkSession, checkpoint, *layout)
+    return for_each_batch(rows, name, checkpoint, trigger, lambda batch, number: table.add(summarise(batch), number))
+
+
+def _with_estimate(summaries: DataFrame) -> DataFrame:
+    return summaries.withColumn("event_duration_p95", sketch_percentile(95))
+
+
+def _by_minute(traffic: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("messages", "bytes")]
+    seconds = traffic.groupBy("minute_start", "second").agg(*totals)
+    return seconds.groupBy("minute_start").agg(
+        F.sum("messages").alias("num_messages"),
+        (F.sum("messages") / MINUTE).alias("rows_per_second"),
+        F.sum("bytes").alias("num_bytes"),
+        F.max("messages").alias("peak_second_messages"),
+        F.sort_array(F.collect_list(F.struct("second", "messages", "bytes"))).alias("seconds"),
     )
-    return for_each_batch(traffic, "input_rate", checkpoint, trigger, merge)

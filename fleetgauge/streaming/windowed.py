@@ -4,10 +4,10 @@ Open windows and the watermark live in the checkpoint and survive restarts. Even
 side, so a hot device reaches its state partition as one row per window and task.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,7 @@ from fleetgauge.schemas import WINDOW_AGGREGATOR
 from fleetgauge.sources.minute_table import MINUTE_PARTITIONS, to_minute_layout
 from fleetgauge.sources.topic import LATEST, StartPosition, Topic
 from fleetgauge.streaming.lifecycle import TRIGGER, append_to_folder
+from fleetgauge.workspace import settings_applied
 
 SLIDING_WINDOW = (
     "device_id string, start_time timestamp, end_time timestamp, avg_temperature double, "
@@ -52,12 +53,10 @@ def start_minute_aggregates(
     """Keep the minute table: mean temperature, mean duration and event count per device and minute.
 
     One clock far in the future closes every device's windows until then. With ``max_lead_seconds``, events
-    stamped further ahead of their broker time are left out instead; a backfill from the archive includes them.
+    stamped further ahead of their broker time are left out instead; a correction from the archive adds them.
     A ``run_no`` is stored with every window that this start of the job writes.
     """
-    events = accepted(topic.stream(spark, checkpoint, start))
-    if max_lead_seconds is not None:
-        events = events.where(F.col("event_time") <= add_seconds("broker_time", max_lead_seconds))
+    events = _minute_events(topic.stream(spark, checkpoint, start), max_lead_seconds)
     rows = windows.tumbling_means(with_event_clock(events, lateness), window_length)
     if run_no is not None:
         rows = rows.withColumn("run_no", F.lit(run_no))
@@ -66,6 +65,12 @@ def start_minute_aggregates(
     )
 
 
+def count_late(messages: DataFrame, watermark: datetime, window_length: str, max_lead_seconds: int | None) -> int:
+    """How many events of these messages ``start_minute_aggregates`` drops, as their windows end by ``watermark``."""
+    events = _minute_events(messages, max_lead_seconds).where(windows.on_event_clock())
+    return events.select(F.window("event_time", window_length)).where(F.col("window.end") <= F.lit(watermark)).count()
+
+
 def start_sliding_means(
     spark: SparkSession,
     topic: Topic,
@@ -93,7 +98,7 @@ def start_sessions(
     events = accepted(topic.stream(spark, checkpoint, start)).dropna(subset=["device_id"])
     rows = windows.sessions(with_event_clock(events, lateness))
     # Sessions are the one window that Spark does not combine on the map side unless it is told to.
-    with _setting(spark, _MERGE_SESSIONS_BEFORE_SHUFFLE, "true"):
+    with settings_applied(spark, {_MERGE_SESSIONS_BEFORE_SHUFFLE: "true"}):
         return append_to_folder(rows, "device_sessions", output, checkpoint, trigger)
 
 
@@ -112,12 +117,7 @@ def start_error_rate_alerts(
     return append_to_folder(alerts, "error_rate_alerts", output, checkpoint, trigger)
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting just while a stream starts; the stream keeps its own copy."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def _minute_events(messages: DataFrame, max_lead_seconds: int | None) -> DataFrame:
+    if max_lead_seconds is None:
+        return accepted(messages)
+    return accepted(messages).where(F.col("event_time") <= add_seconds("broker_time", max_lead_seconds))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.settings import Settings
 from fleetgauge.sources.topic import EARLIEST, FolderTopic
 from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, wait_for
 
@@ -147,6 +148,11 @@ class Rig:
         started = job(self.spark, self.topic, trigger=AVAILABLE_NOW, **arguments)
         wait_for(started if isinstance(started, list) else [started])
 
+    def settings(self, **values) -> Settings:
+        """Settings under which the configured jobs catch up with the topic and stop."""
+        defaults = {"topic": self.topic, "trigger": AVAILABLE_NOW, "start": EARLIEST}
+        return Settings.under(str(self.root), **defaults | values)
+
     def forget_last_commit(self) -> None:
         """Leave the checkpoint as a crash does between writing a batch's output and recording that."""
         commits = Path(self.checkpoint, "commits")

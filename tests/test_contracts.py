@@ -59,3 +59,8 @@ def test_the_gate_passes_messages_unchanged_and_repeats_nothing(spark, rig, cont
     assert_same_rows(FolderTopic(rig.output).read(spark), [good])
     expected = [(0, 1, 1, "device_id", "missing"), (0, 1, 4, "status", "out_of_domain")]
     assert_same_rows(spark.read.schema(VIOLATION).parquet(violations), expected)
+
+
+def test_the_gate_refuses_a_version_that_is_not_declared(rig, contract):
+    with pytest.raises(ValueError, match="no version '1'"):
+        rig.run(start_contract_gate, contract=contract, violations=str(rig.root / "violations"), version="1")

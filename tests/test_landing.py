@@ -1,5 +1,6 @@
 """Landing events exactly once, across batches, restarts and crashes."""
 
+import math
 import shutil
 from pathlib import Path
 
@@ -9,24 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge.jobs.daily_report import land_and_report
 from fleetgauge.jobs.topic import run_streams, start_streams
-from fleetgauge.settings import Settings
 from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.minute_table import read_minute_table
 from fleetgauge.sources.report_csv import read_report
-from fleetgauge.sources.topic import EARLIEST, LATEST
+from fleetgauge.sources.topic import EARLIEST, LATEST, FolderTopic
 from fleetgauge.streaming import landing
-from fleetgauge.streaming.lifecycle import AVAILABLE_NOW
 from tests.awkward import ODD_IDS
-from tests.building import START, Rig, at, body, reading
+from tests.building import START, at, body, reading, write_tables
 from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
 
-def settings_of(rig: Rig, **values) -> Settings:
-    return Settings.under(str(rig.root), **{"topic": rig.topic, "trigger": AVAILABLE_NOW, "start": EARLIEST} | values)
-
-
 def test_restarts_and_crashes_neither_lose_nor_double_an_event(spark, rig):
     rig.send(("pump", 1), ("pump", 1), ("fan", 2, 10, 25, "error"))
     rig.run(landing.start_raw_landing)
@@ -84,6 +79,8 @@ def test_copies_are_recognised_across_partitions_and_restarts(spark, rig, horizo
     rig.deliver([(2, 0, later, b"pump", body(1)), (2, 1, later, b"", body(1)), (2, 2, later, b"pump", body(1.5))])
     rig.run(landing.start_dedup_landing, horizon=horizon)
     assert_same_rows(read_archive(spark, rig.output), [reading("pump", 1), reading("pump", 1), reading(None, 1)])
+    # Only RocksDB leaves changelogs.
+    assert list(Path(rig.checkpoint, "state").rglob("*.changelog"))
 
 
 def test_the_quarantine_keeps_the_original_bytes_once(spark, rig):
@@ -97,9 +94,56 @@ def test_the_quarantine_keeps_the_original_bytes_once(spark, rig):
     assert_same_rows(spark.read.parquet(quarantine), [(*broken, "fan", "malformed", 2)])
 
 
+@pytest.mark.parametrize("refused_folder", ["quarantine", "violations"])
+def test_messages_that_arrive_between_the_starts_of_paired_streams_reach_one_folder(spark, rig, refused_folder):
+    class BusyTopic(FolderTopic):
+        def stream(self, *arguments):
+            rig.send(("pump", 1), ("pump", 2, None))
+            return super().stream(*arguments)
+
+    rig.send(("backlog", 0), ("backlog", 0, None))
+    rig.topic, options = BusyTopic(rig.topic.path), {refused_folder: str(rig.root / "refused"), "start": LATEST}
+    job = landing.start_quarantined_landing
+    if refused_folder == "violations":
+        data = write_tables(rig.root / "data", event_contract=[(1, "1.0", "body", "event_duration", "float")])
+        job, options["contract"] = landing.start_contract_gate, f"{data}/event_contract.parquet"
+    rig.run(job, **options)
+    rig.topic = FolderTopic(rig.topic.path)
+    rig.run(job, **options)
+    assert [spark.read.parquet(folder).count() for folder in (rig.output, options[refused_folder])] == [2, 2]
+
+
+def test_a_folder_that_another_checkpoint_wrote_is_refused(rig):
+    rig.send(("pump", 1))
+    rig.run(landing.start_raw_landing)
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        rig.run(landing.start_raw_landing, checkpoint=f"{rig.checkpoint}_2")
+
+
+def test_further_fields_follow_the_version_even_if_it_changes_their_type(spark, rig):
+    declared = [("1", "level", "point"), ("1", "level", "float"), ("1", "level", "enum"), ("1", "status", "float")]
+    declared += [("2", "level", "string"), ("2", "Level", "float"), ("2", "a.b", "enum")]
+    rules = [(number, version, "body", *field) for number, (version, *field) in enumerate(declared)]
+    contract = f"{write_tables(rig.root / 'data', event_contract=rules)}/event_contract.parquet"
+    sent = [{"level": 1.5, "Level": "-Infinity"}, {"level": "2.5", "Level": 1e60, "a.b": {"x": [1, True]}}]
+    for version in "12":
+        rig.deliver([(int(version), offset, START, b"pump", body(0, **fields)) for offset, fields in enumerate(sent)])
+        rig.run(landing.start_evolving_landing, contract=contract, version=version)
+    landed = read_archive(spark, rig.output, keep_further=True)
+    assert_same_rows(
+        landed.select("contract_version", "level_float", "level_string", "$4c$evel_float", "a$2e$b_string"),
+        [
+            ("1", 1.5, None, None, None),
+            ("1", None, None, None, None),
+            ("2", None, "1.5", -math.inf, None),
+            ("2", None, "2.5", math.inf, '{"x":[1,true]}'),
+        ],
+    )
+
+
 def test_landing_and_reporting_twice_lands_nothing_twice(spark, rig):
     rig.send(*[("pump", second, second) for second in range(1, 21)], ("pump", 30, 99, 25, "error"))
-    settings = settings_of(rig, min_events=19)
+    settings = rig.settings(min_events=19)
     for _ in range(2):
         land_and_report(spark, settings)
     assert read_archive(spark, settings.archive).count() == 20
@@ -107,14 +151,14 @@ def test_landing_and_reporting_twice_lands_nothing_twice(spark, rig):
 
 
 def test_one_stream_runs_on_while_the_other_is_stopped_and_catches_up_later(spark, rig):
-    raw, minutes = start_streams(spark, settings_of(rig, trigger="100 milliseconds"))
+    raw, minutes = start_streams(spark, rig.settings(trigger="100 milliseconds"))
     try:
         minutes.stop()
         rig.send(("pump", 1), ("pump", 200))
         raw.processAllAvailable()
     finally:
         raw.stop()
-    settings = settings_of(rig)
+    settings = rig.settings()
     assert read_archive(spark, settings.archive).count() == 2
     run_streams(spark, settings)
     assert read_archive(spark, settings.archive).count() == 2
@@ -125,5 +169,5 @@ def test_a_failing_stream_reaches_the_caller_and_leaves_none_running(spark, rig)
     # A made-up file that is no Parquet.
     Path(rig.topic.path, "broken.parquet").write_bytes(b"no parquet at all")
     with pytest.raises(StreamingQueryException):
-        run_streams(spark, settings_of(rig))
+        run_streams(spark, rig.settings())
     assert spark.streams.active == []

@@ -1,18 +1,32 @@
 """Tables that streams keep up to date. Every batch is run twice, as it is after a crash."""
 
+import random
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from fleetgauge.operators.trimming import trimmed_percentile
+from fleetgauge.sources.archive import read_archive
 from fleetgauge.streaming import alerts, running_tables
 from fleetgauge.streaming.landing import start_raw_landing
 from fleetgauge.streaming.lifecycle import wait_for
 from fleetgauge.streaming.report_refresh import report_table, start_report_refresh
 from tests.building import START, Rig, at, body, reading, write_archive
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
+TABLES = {
+    running_tables.start_corrected_minutes: running_tables.corrected_minutes_table,
+    running_tables.start_latest_state: running_tables.latest_state_table,
+    running_tables.start_running_p95: running_tables.running_p95_table,
+    running_tables.start_input_rate: running_tables.input_rate_table,
+    alerts.start_escalations: alerts.escalation_table,
+    alerts.start_silence_alerts: None,
+}
+
 
 def run_with_crashes(rig: Rig, job, *deliveries: list[tuple], **options) -> None:
     for events in deliveries:
@@ -24,7 +38,8 @@ def run_with_crashes(rig: Rig, job, *deliveries: list[tuple], **options) -> None
 
 def test_a_late_event_corrects_its_minute(spark, rig):
     deliveries = [("pump", 1, 4), ("pump", 2, 6), (None, 3, 1), ("fan", 9000)], [("pump", 59, 11), (None, 4, 3)]
-    run_with_crashes(rig, running_tables.start_corrected_minutes, *deliveries)
+    for delivery, events in enumerate(deliveries, start=1):
+        run_with_crashes(rig, running_tables.start_corrected_minutes, events, delivery=delivery)
     table = running_tables.corrected_minutes_table(rig.output).read(spark)
     assert_same_rows(
         table.select("device_id", "avg_event_duration", "num_events", "first_delivery", "last_delivery"),
@@ -32,15 +47,57 @@ def test_a_late_event_corrects_its_minute(spark, rig):
     )
 
 
-def test_a_table_left_half_rewritten_is_restored(spark, rig):
-    for second in (1, 2):
+@pytest.mark.parametrize("job", TABLES)
+def test_one_batch_and_shuffled_files_one_by_one_give_the_same_table(spark, rig, job):
+    chance, seconds = random.Random(1), [*range(0, 400, 9), *range(86000, 93000, 170)]
+    statuses = ["warning", "error"]
+    events = [(chance.choice("abc"), second, second % 16, 25, chance.choice(statuses)) for second in seconds]
+    chance.shuffle(events)
+    for file in range(5):
+        rig.send(*events[file::5])
+    at_once = str(rig.root / "at_once")
+    rig.run(job, output=at_once, checkpoint=f"{at_once}_checkpoint")
+    rig.topic = replace(rig.topic, options={"maxFilesPerTrigger": "1"})
+    rig.run(job, fold_every=2)
+
+    def stored(path: str) -> list[tuple]:
+        table = TABLES[job](path).read(spark) if TABLES[job] else alerts.read_silences(spark, path)
+        return rows_of(table.drop("sketch", "time_window"))
+
+    assert len(expected := stored(at_once)) >= 3
+    assert_same_rows(stored(rig.output), expected)
+
+
+@pytest.mark.parametrize("job", TABLES)
+def test_a_batch_of_one_event_writes_one_row_however_large_the_fleet(rig, job):
+    events = [(0, 10, 25, "warning"), (1, 10, 25, "error"), (200, 10, 25, "warning")]
+    rig.send(*[(f"device_{number}", *event) for number in range(300) for event in events])
+    rig.run(job)
+    before = set(rig.root.rglob("part-*.parquet"))
+    rig.send(("device_7", 205, 10, 25, "error" if job is alerts.start_escalations else "ok"))
+    rig.run(job)
+    written = {file: pq.read_metadata(file).num_rows for file in set(rig.root.rglob("part-*.parquet")) - before}
+    assert sum(rows for file, rows in written.items() if file.is_relative_to(rig.output)) == 1
+    assert sum(written.values()) <= 2
+
+
+def test_a_table_left_half_folded_is_restored(spark, rig):
+    for second in range(4):
         rig.send(("pump", second))
-        rig.run(running_tables.start_corrected_minutes)
-    for file in Path(rig.output).rglob("*.parquet"):
-        file.unlink()
+        rig.run(running_tables.start_corrected_minutes, fold_every=2)
+    [file] = Path(rig.output, "base").rglob("*.parquet")
+    file.unlink()
     rig.forget_last_commit()
-    rig.run(running_tables.start_corrected_minutes)
-    assert_same_rows(running_tables.corrected_minutes_table(rig.output).read(spark).select("num_events"), [(2,)])
+    rig.run(running_tables.start_corrected_minutes, fold_every=2)
+    assert_same_rows(running_tables.corrected_minutes_table(rig.output).read(spark).select("num_events"), [(4,)])
+
+
+@pytest.mark.parametrize("changed", ["checkpoint", "fold_every", "num_buckets"])
+def test_a_table_refuses_another_checkpoint_or_layout(rig, changed):
+    rig.send(("pump", 1))
+    rig.run(running_tables.start_latest_state)
+    with pytest.raises(FileExistsError):
+        rig.run(running_tables.start_latest_state, **{changed: f"{rig.checkpoint}_2" if changed == "checkpoint" else 3})
 
 
 def test_an_older_event_never_replaces_the_newest_state(spark, rig):
@@ -75,6 +132,25 @@ def test_a_late_event_can_take_its_day_out_of_the_refreshed_report(spark, rig):
     assert_same_rows(report_table(report).read(spark), [("pump", START.date(), None), ("fan", START.date(), 3.0)])
 
 
+def test_a_refresh_of_seventy_dates_equals_the_full_report_and_reads_no_other(spark, rig):
+    report, checkpoint = str(rig.root / "report"), rig.root / "report_checkpoint"
+
+    def land(days: range, durations: range) -> None:
+        rig.send(*[("pump", 86400 * day + duration, day + duration) for day in days for duration in durations])
+        rig.run(start_raw_landing)
+
+    land(range(-1, 70), range(2))
+    wait_for([start_report_refresh(rig.spark, rig.output, report, str(checkpoint), min_events=1)])
+    untouched = [*Path(rig.output).rglob("*.parquet"), *checkpoint.glob("readings/day=2026-03-15/*/*.parquet")]
+    land(range(70), range(2, 4))
+    expected = rows_of(trimmed_percentile(read_archive(spark, rig.output), min_events=1))
+    for file in untouched:
+        file.write_bytes(b"made up for the test, so that any reader fails")
+    wait_for([start_report_refresh(rig.spark, rig.output, report, str(checkpoint), min_events=1)])
+    assert len(untouched) == 2 and len(expected) == 71
+    assert_same_rows(report_table(report).read(spark), expected)
+
+
 def test_a_warning_finds_its_earliest_error_in_any_order_of_arrival(spark, rig):
     def event(device: str, second: int, status: str) -> tuple:
         return device, second, 10, 25, status
@@ -92,18 +168,24 @@ def test_a_warning_finds_its_earliest_error_in_any_order_of_arrival(spark, rig):
 
 
 def test_a_silence_is_stored_when_it_begins_and_completed_when_it_ends(spark, rig):
-    table = alerts.silence_table(rig.output)
-    run_with_crashes(rig, alerts.start_silence_alerts, [("pump", 0), ("fan", 1)], [("fan", 601)])
-    assert_same_rows(table.read(spark), [("pump", at(0), None)])
-    run_with_crashes(rig, alerts.start_silence_alerts, [("pump", 90000)])
-    assert_same_rows(table.read(spark), [("pump", at(0), at(90000)), ("fan", at(601), None)])
-
-
-def test_a_sign_from_a_lagging_partition_ends_a_premature_alert(spark, rig):
-    for events in ([("pump", 10), ("fan", 700)], [("pump", 5), ("pump", 400)]):
+    run_with_crashes(rig, alerts.start_silence_alerts, [("pump", 0), ("fan", 1)], [("fan", 601)], fold_every=2)
+    assert_same_rows(alerts.read_silences(spark, rig.output), [("pump", at(0), None)])
+    run_with_crashes(rig, alerts.start_silence_alerts, [("pump", 90000)], fold_every=2)
+    assert_same_rows(alerts.read_silences(spark, rig.output), [("pump", at(0), at(90000)), ("fan", at(601), None)])
+
+
+def test_signs_from_a_lagging_partition_withdraw_split_and_precede_alerts(spark, rig):
+    steps = [
+        ([("pump", 10), ("fan", 700)], [("pump", 10, None)]),
+        ([("pump", 5), ("pump", 400)], []),
+        ([("fan", -2000), ("pump", -995)], [("fan", -2000, 700), ("pump", -995, 5)]),
+        ([("fan", -700), ("pump", -395)], [("fan", -2000, -700), ("fan", -700, 700)]),
+    ]
+    for events, silences in steps:
         rig.send(*events)
         rig.run(alerts.start_silence_alerts)
-    assert_same_rows(alerts.silence_table(rig.output).read(spark), [("pump", at(10), at(400))])
+        expected = [(device, at(since), until and at(until)) for device, since, until in silences]
+        assert_same_rows(alerts.read_silences(spark, rig.output), expected)
 
 
 def test_baseline_alerts_are_raised_once(spark, rig):

@@ -94,8 +94,10 @@ def test_expiry_can_be_repeated_and_moved_on(spark, archive, tmp_path):
     for _ in range(2):
         archive_jobs.expire_readings(spark, archive, summaries, retained, START)
     assert_same_rows(read_archive(spark, retained), READINGS[2:])
-    with pytest.raises(FileExistsError):
-        archive_jobs.expire_readings(spark, archive, summaries, retained, at(3600))
+    assert Path(retained, "device_id=pump").is_dir()
+    for target in (retained, later):
+        with pytest.raises(FileExistsError, match="twice"):
+            archive_jobs.expire_readings(spark, archive, summaries, target, at(3600))
     with pytest.raises(ValueError, match="whole hour"):
         archive_jobs.expire_readings(spark, retained, summaries, later, at(60))
 
@@ -109,7 +111,8 @@ def test_expiry_can_be_repeated_and_moved_on(spark, archive, tmp_path):
 def test_a_reading_that_lands_after_its_hour_expired_adds_to_the_summary(spark, archive, tmp_path):
     summaries, retained, later = (str(tmp_path / name) for name in ("summaries", "retained", "later"))
     archive_jobs.expire_readings(spark, archive, summaries, retained, START)
-    frame(spark, "device_readings", [reading("pump", -20, 10, math.nan)]).write.mode("append").parquet(retained)
+    late = frame(spark, "device_readings", [reading("pump", -20, 10, math.nan)])
+    late.write.mode("append").partitionBy("device_id").parquet(retained)
     archive_jobs.expire_readings(spark, retained, summaries, later, at(3600))
     assert_same_rows(
         whole_hours(archive_jobs.hourly_summary_table(summaries).read(spark)),

@@ -1,10 +1,11 @@
 """Topic addresses, and what is asked of the Kafka connector. No broker is involved; host names are made up."""
 
 import json
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fleetgauge.operators.codec import encode
 from fleetgauge.sources.archive import read_archive
@@ -57,6 +58,16 @@ def test_saved_offsets_name_every_kafka_partition(spark, rig, kafka_options):
     assert json.loads(kafka_options["startingOffsets"]) == {"telemetry": {"0": -2, "1": 7, "2": -2}}
 
 
+def test_kafkas_end_and_past_batches_are_found_from_progress_reports(rig, kafka_options, monkeypatch):
+    source = {"startOffset": {"telemetry": {"0": 5}}, "endOffset": {"telemetry": {"0": 9, "1": 2**40}}}
+    monkeypatch.setattr(StreamingQuery, "lastProgress", SimpleNamespace(json=json.dumps({"sources": [source]})))
+    assert_same_rows(TOPIC.end_offsets(rig.spark), [(0, 9), (1, 2**40)])
+    assert kafka_options["startingOffsets"] == "latest"
+    TOPIC.read_batch(rig.spark, rig.checkpoint, source)
+    assert json.loads(kafka_options["startingOffsets"]) == {"telemetry": {"0": 5, "1": -2}}
+    assert json.loads(kafka_options["endingOffsets"]) == source["endOffset"]
+
+
 def test_events_are_published_to_kafka_as_binary_keys_and_values(spark, rig, kafka_options):
     TOPIC.publish(encode(frame(spark, "device_readings", EVENTS)))
     sent = spark.read.schema("key binary, value binary").parquet(str(rig.root / "kafka"))

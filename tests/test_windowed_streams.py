@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.minute_table import check_minute_table
+from fleetgauge.jobs.topic import run_streams
 from fleetgauge.operators.clocks import late_drops
+from fleetgauge.plans.catalog import sql_definitions
 from fleetgauge.plans.monitoring.queries import live_stream_metrics
 from fleetgauge.schemas import RAW_WRITER, WINDOW_AGGREGATOR
 from fleetgauge.sources.minute_table import read_minute_table
 from fleetgauge.streaming import windowed
+from fleetgauge.streaming.metrics import metrics_table
 from tests.building import at, body
 from tests.comparing import assert_same_rows, sql_rows
 
@@ -75,14 +78,65 @@ def test_an_open_session_survives_a_restart(spark, rig):
     assert_same_rows(spark.read.schema(windowed.SESSION).parquet(rig.output), expected)
 
 
-def test_recorded_metrics_account_for_every_message_and_show_late_drops(spark, awkward_dir):
-    [(num_messages,)] = sql_rows(awkward_dir, "SELECT count(*) FROM device_messages")
-    jobs = live_stream_metrics(spark, awkward_dir).groupBy("job_name").agg(
+def test_a_table_whose_stream_has_closed_no_window_passes_the_check(spark, rig):
+    rig.send(("pump", 1))
+    rig.run(windowed.start_minute_aggregates)
+    assert check_minute_table(spark, rig.output).where("required").count() == 5
+
+
+def test_sliding_windows_survive_a_restart(spark, rig):
+    for events in ([("pump", 59, 4, 20, "warning"), ("fan", 120)], [("pump", 60, 8, 30), ("fan", 240)]):
+        rig.send(*events)
+        rig.run(windowed.start_sliding_means)
+    expected = [
+        ("pump", at(-240), at(60), 20.0, 4.0, 1, 1),
+        ("pump", at(-180), at(120), 25.0, 6.0, 2, 1),
+        ("pump", at(-120), at(180), 25.0, 6.0, 2, 1),
+        ("fan", at(-120), at(180), 25.0, 10.0, 1, 0),
+    ]
+    assert_same_rows(spark.read.schema(windowed.SLIDING_WINDOW).parquet(rig.output), expected)
+
+
+def test_an_error_rate_needs_ten_events_and_half_errors_also_across_a_restart(spark, rig):
+    errors, healthy = {"half": 5, "below half": 5, "too few": 9}, {"half": 5, "below half": 6}
+    rig.send(*[(device, 0, None, 25, "error") for device, count in errors.items() for _ in range(count)])
+    rig.run(windowed.start_error_rate_alerts)
+    rig.send(*[(device, 299) for device, count in healthy.items() for _ in range(count)])
+    rig.send(("too few", 300), ("fan", 360))
+    rig.run(windowed.start_error_rate_alerts)
+    found = spark.read.schema(windowed.ERROR_RATE_ALERT).parquet(rig.output)
+    assert_same_rows(found, [("half", at(0), at(300), 10, 5, 0.5)])
+
+
+def test_recorded_metrics_account_for_every_message_and_every_late_event(spark, awkward_dir):
+    late = f"""WITH events AS (
+                   SELECT event_time, broker_time < '2026-03-16 14:00:30' AS first
+                   FROM ({sql_definitions()["accepted_events"]}) JOIN device_messages USING (partition_id, msg_offset)
+               )
+               SELECT count(*), (SELECT count(*) FROM device_messages) FROM events
+               WHERE NOT first AND event_time >= '1970-01-01' AND date_trunc('minute', event_time)
+                   <= (SELECT max(event_time) - INTERVAL 2 MINUTE FROM events WHERE first)"""
+    [(num_late, num_messages)] = sql_rows(awkward_dir, late)
+    metrics = live_stream_metrics(spark, awkward_dir)
+    jobs = metrics.groupBy("job_name").agg(
         F.sum("input_rows"),
         F.count("*") == F.count_distinct("batch_id"),
         F.min("latency_ms") > 0,
         F.max("processing_rate") > 0,
-        F.sum("late_drops") > 0,
+        F.sum("missed_batches"),
+        F.sum("late_drops"),
     )
-    sound = (num_messages, True, True, True)
-    assert_same_rows(jobs, [(RAW_WRITER, *sound, False), (WINDOW_AGGREGATOR, *sound, True)])
+    sound = (num_messages, True, True, True, 0)
+    assert num_late > 0
+    assert_same_rows(jobs, [(RAW_WRITER, *sound, 0), (WINDOW_AGGREGATOR, *sound, num_late)])
+    first, second = sorted(metrics.where(F.col("job_name") == RAW_WRITER).collect(), key=lambda row: row.batch_id)
+    seconds = (second.started_at - first.started_at).total_seconds()
+    assert first.input_rate is None and second.input_rate == pytest.approx(second.input_rows / seconds)
+
+
+def test_batches_that_were_not_recorded_are_reported_as_missed(spark, rig):
+    for metrics in (None, None, rig.output):
+        rig.send(("pump", 1))
+        run_streams(spark, rig.settings(metrics=metrics))
+    landing = metrics_table(rig.output).read(spark).where(F.col("job_name") == RAW_WRITER)
+    assert_same_rows(landing.select("batch_id", "missed_batches", "input_rate"), [(2, 2, None)])
