@@ -5,10 +5,14 @@ their columns. Null and empty texts count as copies of each other, so one of the
 Repeated rows are reduced to one, rows without an id are treated like others, and an empty table gives no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.llm import decontamination, exact_dedup, packing, simhash, toxicity
 from fleetgauge.llm.queries import PACKED_END_ID, read_table, toxicity_model, with_checksums
+from fleetgauge.session import build_session
+from fleetgauge.sources.storage import require_empty
 from fleetgauge.workspace import stage
 
 
@@ -52,3 +56,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    with build_session("fleetgauge-corpus") as spark:
+        require_empty(spark, arguments.output)
+        run(spark, arguments.data).write.mode("append").parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
