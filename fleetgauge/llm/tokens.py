@@ -20,8 +20,8 @@ from fleetgauge.llm.frames import text_or_empty
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BATCH_BYTES = 1 << 23
-_MAX_REMEMBERED_BYTES = 1 << 26
+_BATCH_BYTES = 2 << 20
+_MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -42,7 +42,7 @@ class SharedTokenizer:
         self._shared = spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
 
     def encode(self, batches: Batches, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For batches of ``tokenizer_input``: the doc_ids, all ids with ``end_id`` after each text, and their counts."""
+        """For batches of ``tokenizer_input``: the doc_ids, all ids with ``end_id`` after each text, and the counts."""
         # A worker process keeps its copy of a broadcast from task to task, and with it what the encoder remembers.
         held = self._shared.value
         if "encoder" not in held:
@@ -69,6 +69,7 @@ class WordwiseEncoder:
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             sizes[number] = len(token.content.encode())
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+        self._id_type = np.min_scalar_type(max(sizes))
         self._max_remembered_bytes = max_remembered_bytes
         self._words = self._word_ids = pa.array([], pa.binary())
 
@@ -82,7 +83,8 @@ class WordwiseEncoder:
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
         id_bytes, word_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
-        return id_bytes.view(TOKEN), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
+        ids = id_bytes.view(self._id_type)
+        return ids.astype(TOKEN), word_bounds[np.searchsorted(cuts, bounds)] // ids.itemsize
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each of these distinct words, as bytes."""
@@ -105,7 +107,7 @@ class WordwiseEncoder:
         breaks = ~_is_safe_cut(data)[bounds]
         breaks[::_WORDS_PER_CALL] = True
         ids, _ = self._encode_whole(binaries(data, bounds[breaks]))
-        return binaries(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        return binaries(ids.astype(self._id_type), np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
