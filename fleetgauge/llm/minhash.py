@@ -16,13 +16,14 @@ class LineSimilarity:
     """Lines are similar if the Jaccard similarity of their lower-cased character shingles reaches ``threshold``.
 
     A line shorter than a shingle is one shingle. With the default bands, a pair right at 0.8 is compared with
-    probability 0.998, one at 0.85 with 0.9999, and one at 0.2 with 0.001.
+    probability 0.9995, one at 0.85 with 0.999996, and one at 0.1 with 0.000003. Such chance meetings cost only time,
+    but grow with the square of the corpus, so a much larger one calls for longer bands and more of them.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 5
-    bands: int = 20
-    rows_per_band: int = 6
+    bands: int = 32
+    rows_per_band: int = 7
 
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """For each line, a hash of each band of its signature."""
