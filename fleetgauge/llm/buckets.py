@@ -9,63 +9,69 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetgauge.llm.batches import Batches, lists, scramble
+from fleetgauge.llm.batches import Batches, binaries, bounds_of, scramble
 
 ENTRIES_PER_SHARD = 1_000_000
 
+_CROWD = 32
+
 Entries = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def shared_buckets(rows: DataFrame, entries_of: Callable[[Batches], Entries], num_entries: int) -> DataFrame:
-    """The distinct (bucket, member) entries of all buckets that hold different members.
+    """The distinct (bucket, member) entries of the buckets that hold different members.
 
     ``entries_of`` turns batches of ``rows`` into arrays of buckets, which are evenly spread 64-bit hashes, and of
-    their members. ``num_entries`` is a rough total, which sets the number of shards.
+    their members, with no entry twice in one pair of arrays. ``num_entries`` is a rough total, which sets the number of
+    shards. A bucket is renamed after its members if all are at hand, so buckets with the very same members become one.
 
-    Entries are shuffled as one array per shard, which costs a fraction of a row each. A batch sends only one entry
-    per bucket to the bucket's shard. What it can itself see to be shared is dealt by member, so no bucket is hot.
+    Entries are shuffled as one array per shard, which costs a fraction of a row each. A batch that holds a crowd of
+    one bucket deals it by member and sends the bucket's shard only a note, so no bucket is hot.
     """
     num_shards = max(math.ceil(num_entries / ENTRIES_PER_SHARD), rows.sparkSession.sparkContext.defaultParallelism)
     parcels = rows.mapInArrow(
         partial(_parcels, entries_of=entries_of, num_shards=num_shards),
-        "shard bigint, known boolean, buckets array<bigint>, members array<bigint>",
+        "shard bigint, kind string, buckets binary, members binary",
     )
     return parcels.groupBy("shard").applyInArrow(_shared_in_shard, "bucket bigint, member bigint").distinct()
 
 
 def _parcels(batches: Batches, entries_of: Callable[[Batches], Entries], num_shards: int) -> Batches:
-    def dealt(sorted_hashes: np.ndarray, known: bool, buckets: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
+    def dealt(kind: str, sorted_hashes: np.ndarray, buckets: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
         shards = (sorted_hashes >> 32) * num_shards >> 32
         bounds = _run_bounds(shards)
-        columns = [shards[bounds[:-1]], np.full(len(bounds) - 1, known), lists(buckets, bounds), lists(members, bounds)]
-        return pa.record_batch(columns, ["shard", "known", "buckets", "members"])
+        contents = [pa.repeat(kind, len(bounds) - 1), binaries(buckets, bounds), binaries(members, bounds)]
+        return pa.record_batch([shards[bounds[:-1]], *contents], ["shard", "kind", "buckets", "members"])
 
-    for entries in entries_of(batches):
-        buckets, members, firsts, shared = _sorted_by_bucket(*entries)
-        yield dealt(buckets[firsts], False, buckets[firsts], members[firsts])
-        shared = shared[np.argsort(scramble(members[shared]))]
-        yield dealt(scramble(members[shared]), True, buckets[shared], members[shared])
+    for buckets, members in entries_of(batches):
+        order = np.argsort(buckets)
+        buckets, members = buckets[order], members[order]
+        bounds = _run_bounds(buckets)
+        is_crowd = np.diff(bounds) > _CROWD
+        notes, crowded = bounds[:-1][is_crowd], np.repeat(is_crowd, np.diff(bounds))
+        yield dealt("note", buckets[notes], buckets[notes], members[notes])
+        yield dealt("plain", (plain := buckets[~crowded]), plain, members[~crowded])
+        by_member = np.flatnonzero(crowded)[np.argsort(scramble(members[crowded]))]
+        yield dealt("crowd", scramble(members[by_member]), buckets[by_member], members[by_member])
 
 
 def _shared_in_shard(parcels: pa.Table) -> pa.Table:
-    def entries(known: bool) -> list[np.ndarray]:
-        chosen = parcels.filter(pc.equal(parcels["known"], known))
-        return [chosen[name].combine_chunks().flatten().to_numpy() for name in ("buckets", "members")]
-
-    buckets, members, _, shared = _sorted_by_bucket(*entries(known=False))
-    known_buckets, known_members = entries(known=True)
-    columns = [np.append(known_buckets, buckets[shared]), np.append(known_members, members[shared])]
-    return pa.table(columns, ["bucket", "member"])
+    def entries(kind: str) -> list[np.ndarray]:
+        chosen = parcels.filter(pc.equal(parcels["kind"], kind))
+        return [np.frombuffer(b"".join(chosen[name].to_pylist()), np.int64) for name in ("buckets", "members")]
 
+    (buckets, members), (noted, _), (crowd_buckets, crowd_members) = map(entries, ("plain", "note", "crowd"))
+    ranked = np.sort(buckets)
+    repeated = pa.array(np.append(ranked[1:][ranked[1:] == ranked[:-1]], noted))
+    held = pa.table({"bucket": buckets, "member": members}).filter(pc.is_in(buckets, repeated))
+    buckets, members = map(np.asarray, held.group_by(held.column_names).aggregate([]).sort_by("bucket").columns)
 
-def _sorted_by_bucket(buckets: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The sorted entries, the position of each bucket's first, and the positions in buckets with different members."""
-    order = np.argsort(buckets)
-    buckets, members = buckets[order], members[order]
     bounds = _run_bounds(buckets)
-    changes = np.cumsum(members != np.roll(members, 1))
-    mixed = changes[bounds[1:] - 1] > changes[bounds[:-1]]
-    return buckets, members, bounds[:-1], np.flatnonzero(np.repeat(mixed, np.diff(bounds)))
+    sizes, incomplete = np.diff(bounds), np.isin(buckets, noted)
+    by_members = np.repeat(np.diff(bounds_of(scramble(~members))[bounds]) + sizes, sizes)
+    shared = incomplete | np.repeat(sizes > 1, sizes)
+    names = np.where(incomplete, buckets, by_members)[shared]
+    return pa.table({"bucket": np.append(names, crowd_buckets), "member": np.append(members[shared], crowd_members)})
 
 
 def _run_bounds(values: np.ndarray) -> np.ndarray:

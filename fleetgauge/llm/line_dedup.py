@@ -16,12 +16,14 @@ from fleetgauge.llm.batches import Batches, slices
 from fleetgauge.llm.buckets import Entries, shared_buckets
 from fleetgauge.llm.components import LINK_SCHEMA, connected_components, spanning_links
 from fleetgauge.llm.frames import document_key, earliest, text_or_empty, with_group_summary
-from fleetgauge.llm.minhash import LineSimilarity
+from fleetgauge.llm.minhash import BLANKS, LineSimilarity
 from fleetgauge.operators.joins import attach
 from fleetgauge.workspace import stage
 
 LINES_PER_BLOCK = 256
 
+_TILE_COLUMNS = ("tile", "node", "label", "probe")
+
 
 def dedup_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), lines_per_block: int = LINES_PER_BLOCK
@@ -36,8 +38,8 @@ def dedup_lines(
     Large buckets are compared in blocks of ``lines_per_block``, which bounds memory and never changes the result.
     """
     pieces = F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line")
-    lines = docs.select(document_key(), "text").select("doc", pieces).withColumn("line", _stripped(F.col("line")))
-    lines = lines.where(F.col("line") != "").withColumns(_identity())
+    lines = docs.select(document_key(), "text").select("doc", pieces)
+    lines = lines.where(~_is_blank(F.col("line"))).withColumns(_identity())
     firsts = stage(lines.groupBy("member", "check").agg(earliest("line_no").alias("first")))
 
     banded = partial(_band_entries, similarity=similarity)
@@ -48,19 +50,20 @@ def dedup_lines(
     members = stage(entries.join(candidates, "member").select("bucket", "node"))
     texts = candidates.select("node", F.col("line").cast("binary"))
 
-    to_pivots = connected_components(_verified(_pivot_tiles(members, texts), similarity))
-    remaining = _verified(_remaining_tiles(members, texts, to_pivots, lines_per_block), similarity)
+    to_pivots = connected_components(_verified(_pivot_tiles(members, lines_per_block), texts, similarity))
+    remaining = _verified(_remaining_tiles(members, to_pivots, lines_per_block), texts, similarity)
     components = connected_components(remaining.distinct().union(to_pivots))
 
     linked = candidates.join(components, "node").select("member", "check", "component")
-    leaders = firsts.join(linked, ["member", "check"]).select("component", "first.*")
-    leaders = leaders.groupBy("component").agg(earliest("line_no").alias("first"))
-    unlinked = firsts.join(linked, ["member", "check"], "left_anti")
-    return _rebuilt(docs, unlinked.select("first.*").union(leaders.select("first.*")))
+    placed = firsts.join(linked, ["member", "check"], "left").select("component", "first.*")
+    leaders = placed.where(F.col("component").isNotNull()).groupBy("component").agg(earliest("line_no").alias("first"))
+    unlinked = placed.where(F.col("component").isNull()).drop("component")
+    return _rebuilt(docs, unlinked.union(leaders.select("first.*")))
 
 
-def _stripped(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+def _is_blank(line: Column) -> Column:
+    """Trimming walks over the whole line, so it is tried only on the few that start with white space."""
+    return F.when(line < "!", F.btrim(line, F.lit(BLANKS)) == "").otherwise(False)
 
 
 def _identity() -> dict[str, Column]:
@@ -75,23 +78,18 @@ def _band_entries(batches: Batches, similarity: LineSimilarity) -> Entries:
         yield np.concatenate(keys).ravel(), np.repeat(members, similarity.bands)
 
 
-def _tile_entry(probe: Column, node: str, line: str) -> Column:
-    """A line in a tile, which is a short list of lines. A probe is compared with every line after it."""
-    return F.struct(probe.alias("probe"), F.col(node).alias("node"), F.col(line).alias("line"))
-
-
-def _pivot_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each line with the pivots of its buckets, once per pair however many bands the two share."""
+def _pivot_tiles(members: DataFrame, lines_per_block: int) -> DataFrame:
+    """Tiles in which a pivot meets a block of the lines of its buckets, once however many bands they share."""
     pivoted = with_group_summary(members, "bucket", "node", F.min("node").alias("pivot"))
-    pairs = stage(pivoted.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct())
-    pivots = stage(pairs.groupBy("pivot").count().join(texts.toDF("pivot", "pivot_line"), "pivot"))
-    both = attach(pairs.join(texts, "node"), pivots, ["pivot"], "count", identity=["node"])
-    tile = F.array(_tile_entry(F.lit(True), "pivot", "pivot_line"), _tile_entry(F.lit(False), "node", "line"))
-    return both.select(tile.alias("tile"))
+    pairs = pivoted.groupBy("pivot", "node").agg(F.ceil(F.max("num_rows") / lines_per_block).alias("num_blocks"))
+    is_pivot, every_block = F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("num_blocks") - 1)
+    blocks = F.when(is_pivot, every_block).otherwise(F.array(F.pmod(F.xxhash64("node"), "num_blocks")))
+    placed = pairs.withColumn("block", F.explode(blocks))
+    return placed.select(F.struct("pivot", "block"), "node", "node", is_pivot).toDF(*_TILE_COLUMNS)
 
 
-def _remaining_tiles(members: DataFrame, texts: DataFrame, components: DataFrame, lines_per_block: int) -> DataFrame:
-    """Tiles of two blocks, in which each stray line, one outside its bucket's main component, meets the whole bucket."""
+def _remaining_tiles(members: DataFrame, components: DataFrame, lines_per_block: int) -> DataFrame:
+    """Tiles of two blocks, in which each stray line, one outside its bucket's main component, meets all the bucket."""
     labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     shares = labelled.groupBy("bucket", "component").count()
     buckets = shares.groupBy("bucket").agg(
@@ -108,32 +106,35 @@ def _remaining_tiles(members: DataFrame, texts: DataFrame, components: DataFrame
     num_partners = F.when(stray, stray_blocks + main_blocks).otherwise(stray_blocks)
     placed = attach(labelled, unsettled, ["bucket"], identity=["node"]).withColumns({"stray": stray, "block": block})
     placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), num_partners - 1)))
-    placed = placed.where(F.col("block") != F.col("partner")).join(texts, "node")
-    tiles = placed.groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    entries = F.collect_list(_tile_entry(F.col("stray"), "component", "line"))
-    return tiles.agg(F.sort_array(entries, asc=False).alias("tile"))
+    tile = F.struct("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    return placed.where("block != partner").select(tile, "node", "component", "stray").toDF(*_TILE_COLUMNS)
 
 
-def _verified(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    size = F.aggregate("tile", F.lit(0), lambda total, entry: total + F.octet_length(entry["line"]))
-    return tiles.select("tile", size.alias("size")).mapInArrow(partial(_links, similarity=similarity), LINK_SCHEMA)
+def _verified(placed: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Links between the labels of similar lines. Within a tile, each probe is compared with all other lines."""
+    probes_first = F.sort_array(F.collect_list(F.struct("probe", "label", "line")), asc=False)
+    tiles = placed.join(texts, "node").repartition("tile").groupBy("tile")
+    tiles = tiles.agg(probes_first.alias("entries"), F.sum(F.octet_length("line")).alias("size")).drop("tile")
+    return tiles.mapInArrow(partial(_links, similarity=similarity), LINK_SCHEMA)
 
 
 def _links(batches: Batches, similarity: LineSimilarity) -> Batches:
     for batch in slices(batches, "size"):
-        probes, nodes, lines = batch["tile"].flatten().flatten()
-        sizes = batch["tile"].value_lengths().to_numpy()
+        probes, labels, lines = batch["entries"].flatten().flatten()
+        sizes = batch["entries"].value_lengths().to_numpy()
         stops = np.repeat(np.cumsum(sizes), sizes) * probes.to_numpy(zero_copy_only=False)
         first, second = similarity.similar_pairs(lines, stops)
-        yield spanning_links(nodes.to_numpy()[first], nodes.to_numpy()[second])
+        yield spanning_links(labels.to_numpy()[first], labels.to_numpy()[second])
 
 
 def _rebuilt(docs: DataFrame, kept_lines: DataFrame) -> DataFrame:
     no_numbers = F.array().cast("array<int>")
     lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
     rows = docs.select(document_key(), F.col("text").isNotNull().alias("present"), lines.alias("lines"))
-    rows = rows.join(kept_lines.groupBy("doc").agg(F.collect_list("line_no").alias("kept")), "doc", "left")
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(_stripped(line) == "", number)))
+    # A document's lines are scattered over all tasks, so gathering them before the shuffle would gain nothing.
+    kept = kept_lines.repartition("doc").groupBy("doc").agg(F.collect_list("line_no").alias("kept"))
+    rows = rows.join(kept, "doc", "left")
+    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(_is_blank(line), number)))
     rows = rows.withColumn("kept", F.sort_array(F.concat(F.coalesce("kept", no_numbers), blank)))
     text = F.array_join(F.transform("kept", lambda number: F.get("lines", number)), "\n")
     return rows.select(

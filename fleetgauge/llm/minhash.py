@@ -4,9 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from fleetgauge.llm.batches import bounds_of, code_points, lower_cased, owners, ranges, scramble
+from fleetgauge.llm.batches import code_points, lower_cased, owners, ranges, scramble
+
+# What is ignored around a line.
+BLANKS = " \t\r"
 
 _EMPTY = np.uint32(0xFFFFFFFF)
 
@@ -37,16 +39,16 @@ class LineSimilarity:
         An empty bin borrows from the first filled one in a probing order of its own, which is the same for all lines
         (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017).
         """
-        num_bins, width = self.bands * self.rows_per_band, self.shingle_chars
+        num_bins = self.bands * self.rows_per_band
         codes, lengths = self._characters(lines)
         hashes = np.zeros(lengths.sum(), np.uint32)
-        for offset in range(width):
+        for offset in range(self.shingle_chars):
             hashes ^= codes[offset : offset + len(hashes)]
             hashes *= np.uint32(0x9E3779B1)
             hashes ^= hashes >> 15
         hashes *= np.uint32(0x85EBCA6B)
         hashes &= _EMPTY - 1
-        hashes[np.cumsum(lengths)[:, None] - np.arange(1, width)] = _EMPTY  # These run past their line's end.
+        self._repeat_last_shingles(hashes, lengths)
         least = np.full(len(lines) * num_bins, _EMPTY)
         cells = np.repeat(np.arange(0, len(least), num_bins), lengths) + ((hashes >> 16) * num_bins >> 16)
         np.minimum.at(least, cells, hashes)
@@ -63,31 +65,42 @@ class LineSimilarity:
     def similar_pairs(self, lines: pa.Array, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions (i, j) of all similar lines with i < j < stops[i]. Shingles are compared as text."""
         shingles, bounds = self._shingle_sets(lines)
-        sizes, marked = np.diff(bounds), np.zeros(shingles.max() + 1, bool)
-        following = np.arange(1, len(lines) + 1)
+        sizes, following = np.diff(bounds), np.arange(1, len(lines) + 1)
         num_partners = np.maximum(stops - following, 0)
-        common = [np.empty(0, np.int64)]
-        for line in np.flatnonzero(num_partners).tolist():
-            own, others = shingles[bounds[line] : bounds[line + 1]], bounds[line + 1 : stops[line] + 1]
-            marked[own] = True
-            common.append(np.add.reduceat(marked[shingles[others[0] : others[-1]]], others[:-1] - others[0]))
-            marked[own] = False
+        common, probes, edges = [np.empty(0, np.int32)], np.flatnonzero(num_partners), bounds.tolist()
+        for line, stop in zip(probes.tolist(), stops[probes].tolist()):
+            own, others = shingles[edges[line] : edges[line + 1]], shingles[edges[line + 1] : edges[stop]]
+            found = own.take(own.searchsorted(others), mode="clip") == others
+            common.append(np.add.reduceat(found, bounds[line + 1 : stop] - edges[line + 1], dtype=np.int32))
         first, second, common = owners(num_partners), ranges(following, num_partners), np.concatenate(common)
         similar = common / (sizes[first] + sizes[second] - common) >= self.threshold
         return first[similar], second[similar]
 
     def _characters(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The lines' characters end to end, with room for a last shingle, and each line's length."""
-        texts = [text.ljust(self.shingle_chars, "\n") for text in lower_cased(lines)]
+        texts = [text.strip(BLANKS).ljust(self.shingle_chars, "\n") for text in lower_cased(lines)]
         return code_points("".join([*texts, "\n" * self.shingle_chars])), np.array([len(text) for text in texts])
 
     def _shingle_sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct shingles of each line, numbered from zero over all lines, and the bounds of the lines."""
+        """Each line's distinct shingles as sorted numbers, equal only for equal text, and the bounds of the lines."""
         codes, lengths = self._characters(lines)
-        counts = lengths - (self.shingle_chars - 1)
-        narrow = codes.astype(np.min_scalar_type(codes.max()))
-        spelt = sliding_window_view(narrow, self.shingle_chars)[ranges(bounds_of(lengths)[:-1], counts)]
-        as_text = pa.Array.from_buffers(pa.binary(spelt[0].nbytes), len(spelt), [None, pa.py_buffer(spelt)])
-        held = np.sort(owners(counts) << 32 | as_text.dictionary_encode().indices.to_numpy())
-        held = held[np.diff(held, prepend=-1) != 0]
-        return held & 0xFFFFFFFF, np.searchsorted(held, np.arange(len(lines) + 1) << 32)
+        char_bits, shingle_bits = int(codes.max()).bit_length(), 63 - len(lines).bit_length()
+        shingles, used_bits = np.zeros(lengths.sum(), np.int64), 0
+        for offset in range(self.shingle_chars):
+            if used_bits + char_bits > shingle_bits:  # Make room by numbering the distinct beginnings.
+                shingles = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
+                used_bits = len(shingles).bit_length()
+            shingles <<= char_bits
+            shingles |= codes[offset : offset + len(shingles)]
+            used_bits += char_bits
+        self._repeat_last_shingles(shingles, lengths)
+        line_marks = np.arange(len(lines) + 1) << shingle_bits
+        shingles |= np.repeat(line_marks[:-1], lengths)
+        shingles.sort()
+        distinct = shingles[np.append(True, shingles[1:] != shingles[:-1])]
+        return distinct & ((1 << shingle_bits) - 1), np.searchsorted(distinct, line_marks)
+
+    def _repeat_last_shingles(self, shingles: np.ndarray, lengths: np.ndarray) -> None:
+        """Overwrite the shingles that run past their line's end with the last one that does not."""
+        lasts = np.cumsum(lengths)[:, None] - self.shingle_chars
+        shingles[lasts + np.arange(1, self.shingle_chars)] = shingles[lasts]
