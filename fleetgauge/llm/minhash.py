@@ -1,11 +1,12 @@
 """Character shingles of lines: MinHash bands that propose similar lines, and the exact similarity that decides."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from fleetgauge.llm.batches import code_points, lower_cased, owners, ranges, scramble
+from fleetgauge.llm.batches import bounds_of, code_points, lower_cased, owners, ranges, scramble
 
 # What is ignored around a line.
 BLANKS = " \t\r"
@@ -54,27 +55,44 @@ class LineSimilarity:
         np.minimum.at(least, cells, hashes)
 
         signatures, empty = least.copy(), np.flatnonzero(least == _EMPTY)
-        bins, probes = empty % num_bins, np.arange(1, num_bins + 1)
-        while len(empty):
-            probes = scramble(probes)
-            signatures[empty] = borrowed = least[empty + (probes % num_bins - np.arange(num_bins))[bins]]
-            unfilled = borrowed == _EMPTY
-            empty, bins = empty[unfilled], bins[unfilled]
+        bins = empty % num_bins
+        for steps in self._probing_steps:
+            signatures[empty] = borrowed = least.take(empty + steps.take(bins))
+            if not len(unfilled := np.flatnonzero(borrowed == _EMPTY)):
+                break
+            empty, bins = empty.take(unfilled), bins.take(unfilled)
         return signatures.reshape(len(lines), num_bins)
 
     def similar_pairs(self, lines: pa.Array, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions (i, j) of all similar lines with i < j < stops[i]. Shingles are compared as text."""
+        """The positions (i, j) of all similar lines with i < j < stops[i]. Shingles are compared as text.
+
+        A line with too many shingles that no other line here has cannot be similar to any, and is compared with none.
+        That settles lines filled in from one template, which crowd a bucket without being similar, in linear time.
+        """
         shingles, bounds = self._shingle_sets(lines)
-        sizes, following = np.diff(bounds), np.arange(1, len(lines) + 1)
+        sizes, is_shared = np.diff(bounds), np.bincount(shingles) > 1
+        has_chance = np.add.reduceat(is_shared[shingles], bounds[:-1], dtype=np.int32) / sizes >= self.threshold
+        positions, shingles, sizes = np.flatnonzero(has_chance), shingles[has_chance.repeat(sizes)], sizes[has_chance]
+        bounds, stops = bounds_of(sizes), np.searchsorted(positions, stops[positions])
+
+        following = np.arange(1, len(positions) + 1)
         num_partners = np.maximum(stops - following, 0)
-        common, probes, edges = [np.empty(0, np.int32)], np.flatnonzero(num_partners), bounds.tolist()
-        for line, stop in zip(probes.tolist(), stops[probes].tolist()):
-            own, others = shingles[edges[line] : edges[line + 1]], shingles[edges[line + 1] : edges[stop]]
-            found = own.take(own.searchsorted(others), mode="clip") == others
-            common.append(np.add.reduceat(found, bounds[line + 1 : stop] - edges[line + 1], dtype=np.int32))
+        common, marked = [np.empty(0, np.int32)], np.zeros(len(is_shared), bool)
+        for line in np.flatnonzero(num_partners).tolist():
+            own, others = shingles[bounds[line] : bounds[line + 1]], bounds[line + 1 : stops[line] + 1]
+            marked[own] = True
+            found = marked[shingles[others[0] : others[-1]]]
+            common.append(np.add.reduceat(found, others[:-1] - others[0], dtype=np.int32))
+            marked[own] = False
         first, second, common = owners(num_partners), ranges(following, num_partners), np.concatenate(common)
         similar = common / (sizes[first] + sizes[second] - common) >= self.threshold
-        return first[similar], second[similar]
+        return positions[first[similar]], positions[second[similar]]
+
+    @cached_property
+    def _probing_steps(self) -> np.ndarray:
+        """For each attempt, how far from itself each bin looks. In the end it has tried them all."""
+        num_bins = self.bands * self.rows_per_band
+        return np.argsort(scramble(np.arange(num_bins**2)).reshape(num_bins, -1), axis=0) - np.arange(num_bins)
 
     def _characters(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The lines' characters end to end, with room for a last shingle, and each line's length."""
@@ -82,14 +100,13 @@ class LineSimilarity:
         return code_points("".join([*texts, "\n" * self.shingle_chars])), np.array([len(text) for text in texts])
 
     def _shingle_sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each line's distinct shingles as sorted numbers, equal only for equal text, and the bounds of the lines."""
+        """Each line's distinct shingles as small numbers, equal only for equal text, and the bounds of the lines."""
         codes, lengths = self._characters(lines)
         char_bits, shingle_bits = int(codes.max()).bit_length(), 63 - len(lines).bit_length()
         shingles, used_bits = np.zeros(lengths.sum(), np.int64), 0
         for offset in range(self.shingle_chars):
             if used_bits + char_bits > shingle_bits:  # Make room by numbering the distinct beginnings.
-                shingles = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
-                used_bits = len(shingles).bit_length()
+                shingles, used_bits = _numbered(shingles), len(shingles).bit_length()
             shingles <<= char_bits
             shingles |= codes[offset : offset + len(shingles)]
             used_bits += char_bits
@@ -98,9 +115,13 @@ class LineSimilarity:
         shingles |= np.repeat(line_marks[:-1], lengths)
         shingles.sort()
         distinct = shingles[np.append(True, shingles[1:] != shingles[:-1])]
-        return distinct & ((1 << shingle_bits) - 1), np.searchsorted(distinct, line_marks)
+        return _numbered(distinct & ((1 << shingle_bits) - 1)), np.searchsorted(distinct, line_marks)
 
     def _repeat_last_shingles(self, shingles: np.ndarray, lengths: np.ndarray) -> None:
         """Overwrite the shingles that run past their line's end with the last one that does not."""
         lasts = np.cumsum(lengths)[:, None] - self.shingle_chars
         shingles[lasts + np.arange(1, self.shingle_chars)] = shingles[lasts]
+
+
+def _numbered(values: np.ndarray) -> np.ndarray:
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

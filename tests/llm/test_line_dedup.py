@@ -6,6 +6,8 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fleetgauge.llm.line_dedup import dedup_lines
 from fleetgauge.llm.minhash import LineSimilarity
@@ -14,7 +16,7 @@ from tests.building import without_broadcasts
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, documents, groups_of, odd_documents, prose, stored
 
-pytestmark = pytest.mark.usefixtures("side_by_side")
+in_threads = pytest.mark.usefixtures("side_by_side")
 
 
 def shingles(line: str) -> set[str]:
@@ -53,11 +55,13 @@ def mutated(line: str, num_changes: int, chance: random.Random) -> str:
     return "".join(characters)
 
 
+@in_threads
 def test_the_sample_matches_brute_force(spark, sample_dir):
     expected = brute_force(stored(sample_dir, "documents", "doc_id", "text"))
     assert_same_rows(deduplicated_lines(spark, sample_dir), expected)
 
 
+@in_threads
 @pytest.mark.parametrize("lines_per_block", [7, 256])
 def test_chains_and_crowds_of_variants_lose_no_link(spark, lines_per_block):
     chance, lines = random.Random(3), [prose(40, seed=1)]
@@ -78,6 +82,15 @@ def test_the_threshold_is_exact_and_inclusive():
     assert list(zip(first, second)) == [(0, 1)]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abB漢🙂", min_size=1, max_size=14), min_size=1, max_size=12), st.sampled_from([0.2, 0.8]))
+def test_verification_matches_sets_of_strings_in_any_script(lines, threshold):
+    column, stops = pa.array([line.encode() for line in lines]), np.full(len(lines), len(lines))
+    pairs = combinations(range(len(lines)), 2)
+    expected = [(a, b) for a, b in pairs if jaccard(shingles(lines[a]), shingles(lines[b])) >= threshold]
+    assert list(zip(*LineSimilarity(threshold).similar_pairs(column, stops))) == expected
+
+
 @pytest.mark.parametrize(("num_words", "num_changes"), [(9, 1), (60, 8)])
 def test_bands_propose_nearly_all_pairs_just_above_the_threshold(num_words, num_changes):
     chance = random.Random(4)
@@ -88,15 +101,18 @@ def test_bands_propose_nearly_all_pairs_just_above_the_threshold(num_words, num_
     assert not (first == np.roll(second, 1, axis=0)).any()
 
 
+@in_threads
 def test_odd_rows(spark):
     expected = [(doc_id, text, len(text.split("\n")) if text else 0, []) for doc_id, text in ODD_DOCS]
     assert_same_rows(dedup_lines(odd_documents(spark)), expected)
 
 
+@in_threads
 def test_a_row_without_an_id_yields_to_one_with_an_id(spark):
     found = dedup_lines(documents(spark, [(None, "shared line\nown"), (9, "Shared line\r\n")]))
     assert_same_rows(found, [(None, "own", 2, [0]), (9, "Shared line\r\n", 2, [])])
 
 
+@in_threads
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
