@@ -8,6 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import islice
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
-from fleetgauge.llm.batches import Batches, owners, slices
+from fleetgauge.llm.batches import Batches, slices
 from fleetgauge.llm.frames import text_or_empty
 from fleetgauge.operators.joins import attach
 from fleetgauge.workspace import stage
@@ -33,6 +34,7 @@ MAX_WORD_CHARS = 24
 
 # A seed word counts as at least this share of all words, so that it is found even if no page uses it.
 _SEED_SHARE = 1e-5
+_SUBSTRINGS_AT_ONCE = 100_000
 _NOT_LETTERS = r"\P{L}+"
 
 
@@ -145,13 +147,15 @@ def _with_words(parts: DataFrame, counts: DataFrame, seed_words: Sequence[str])
 
 
 def _substrings(batches: Batches) -> Batches:
-    for batch in slices(batches, "name"):
-        words = [
-            {name[start : start + size] for start in range(len(name)) for size in range(1, MAX_WORD_CHARS + 1)}
-            for name in batch["name"].to_pylist()
-        ]
-        name_hashes = batch["name_hash"].take(owners([len(own) for own in words]))
-        yield pa.record_batch({"name_hash": name_hashes, "word": [word for own in words for word in own]})
+    for batch in batches:
+        found = (
+            (name_hash, name[start:end])
+            for name, name_hash in zip(batch["name"].to_pylist(), batch["name_hash"].to_pylist())
+            for end in range(1, len(name) + 1)
+            for start in range(max(end - MAX_WORD_CHARS, 0), end)
+        )
+        while some := set(islice(found, _SUBSTRINGS_AT_ONCE)):
+            yield pa.record_batch(list(zip(*some)), ["name_hash", "word"])
 
 
 def _segmented(batches: Batches, seeds: Mapping[str, int], total: int) -> Batches:
@@ -174,10 +178,9 @@ def _fit_naive_bayes(addresses: DataFrame, parts: DataFrame, seed_words: Sequenc
     seeded = F.arrays_overlap("words", F.lit(list(seed_words)).cast("array<string>"))
     hosts = stage(hosts.select("host", "count", seeded.cast("int").alias("blocked")))
     examples = attach(addresses, hosts, ["host"], "count").withColumn("part", F.explode(F.array("host", "path")))
-    shares = examples.groupBy("part").agg(
-        F.sum(F.col("blocked") / F.col("count")).alias(BLOCK), F.sum((1 - F.col("blocked")) / F.col("count")).alias(ALLOW)
-    )
-    class_sums = [or_zero(F.sum(name)).alias(name) for name in (BLOCK, ALLOW)]
+    weighted = {BLOCK: F.col("blocked") / F.col("count"), ALLOW: (1 - F.col("blocked")) / F.col("count")}
+    class_sums = [or_zero(F.sum(name)).alias(name) for name in weighted]
+    shares = examples.withColumns(weighted).groupBy("part").agg(*class_sums)
     counts = stage(shares.join(parts, "part").withColumn("word", F.explode("words")).groupBy("word").agg(*class_sums))
 
     num_blocked, num_hosts = hosts.agg(or_zero(F.sum("blocked")), F.count("*")).first()
