@@ -98,7 +98,7 @@ def link_fingerprints(
         cells = counted.where(~crowded).groupBy("bucket").agg(F.collect_list("member").alias("members"))
         cells = cells.select("members", (F.size("members").cast("bigint") * F.size("members")).alias("work"))
         links.append(cells.mapInArrow(partial(_verify, max_distance=max_distance), LINK_SCHEMA))
-        points = counted.where(crowded).select(F.col("member").alias("fingerprint")).distinct()
+        points = stage(counted.where(crowded).select(F.col("member").alias("fingerprint")).distinct())
     return reduce(DataFrame.union, links).distinct()
 
 
