@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import Batches, scramble
@@ -18,11 +18,25 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` at an end of the ``links`` (a, b), its ``component``, named after any one of its nodes.
 
-    Each task runs union-find on about ``links_per_task`` links. A node that got different roots in different tasks
-    links those roots, and the smaller graph of roots is solved in the same way. Roots are drawn anew on each level,
+    The links are dealt out evenly, at most ``links_per_task`` to a task whatever their nodes, so no hub is hot. Each
+    task runs union-find on its share. A node that got different roots in different tasks links those roots, and the
+    smaller graph of roots is treated in the same way until no node is in dispute. Roots are drawn anew on each level,
     so even a long chain shrinks by a constant factor per level.
     """
-    return _contract(stage(links), links_per_task, level=0)
+    links, levels, min_tasks = stage(links), [], links.sparkSession.sparkContext.defaultParallelism
+    while (num_links := links.count()) or not levels:
+        dealt = links.repartition(max(math.ceil(num_links / links_per_task), min_tasks))
+        forests = dealt.mapInArrow(partial(_roots_in_task, seed=len(levels)), "node bigint, root bigint")
+        # A node has at most one row from each task.
+        forests = stage(forests.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
+        levels.append(forests.select("node", "component").distinct())
+        links, min_tasks = forests.where("root != component").select("root", "component").toDF("a", "b").distinct(), 1
+
+    components = levels.pop()
+    for level in reversed(levels):
+        merged = level.join(components.toDF("component", "merged"), "component", "left")
+        components = stage(merged.select("node", F.coalesce("merged", "component").alias("component")))
+    return components
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -31,22 +45,6 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
 
-def _contract(links: DataFrame, links_per_task: int, level: int) -> DataFrame:
-    num_tasks = math.ceil(links.count() / links_per_task)
-    find_roots = partial(_roots_in_task, seed=level)
-    if num_tasks <= 1:
-        return stage(links.coalesce(1).mapInArrow(find_roots, "node bigint, component bigint"))
-
-    # Ranges keep a node's links together, yet split those of a hub over as many tasks as they need.
-    dealt = links.repartitionByRange(num_tasks, "a", "b")
-    forests = stage(dealt.mapInArrow(find_roots, "node bigint, component bigint"))
-    chosen = forests.groupBy("node").agg(F.min("component").alias("root"))
-    disputed = forests.join(chosen, "node").where(F.col("component") != F.col("root"))
-    between_roots = stage(disputed.select("component", "root").toDF("a", "b").distinct())
-    merged = _contract(between_roots, links_per_task, level + 1).withColumnRenamed("node", "root")
-    return stage(chosen.join(merged, "root", "left").select("node", F.coalesce("component", "root").alias("component")))
-
-
 def _roots_in_task(batches: Batches, seed: int) -> Batches:
     if held := list(batches):
         links = pa.Table.from_batches(held)

@@ -1,6 +1,8 @@
 """Fuzzy line deduplication against comparing all pairs of lines."""
 
 import random
+from array import array
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -33,13 +35,17 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     for doc_id in sorted(split):
         for number, line in enumerate(split[doc_id]):
             firsts.setdefault(line.strip(" \t\r"), (doc_id, number))
-    sets = {line: shingles(line) for line in firsts if line}
-    # A set that is 80% like another shares something with any fifth of it and one more, which spares most pairs.
-    fifths = {line: set(sorted(own, key=lambda text: " " in text)[: len(own) // 5 + 1]) for line, own in sets.items()}
-    pairs = combinations(sorted(sets, key=lambda line: len(sets[line])), 2)
-    pairs = ((a, b) for a, b in pairs if 5 * len(sets[a]) >= 4 * len(sets[b]) and not fifths[a].isdisjoint(sets[b]))
-    groups = groups_of(sets, [(a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8])
-    kept = {min(firsts[line] for line in group) for group in groups.values()}
+    distinct = [line for line in firsts if line]
+    sets, holders, links = list(map(shingles, distinct)), defaultdict(lambda: array("q")), []
+    sizes = np.array([len(own) for own in sets])
+    for number, own in enumerate(sets):
+        # How many shingles this line has in common with each earlier one.
+        common = np.bincount(np.frombuffer(b"".join(holders[shingle] for shingle in own), np.int64), minlength=number)
+        links += [(number, other) for other in np.flatnonzero(5 * common >= 4 * (len(own) + sizes[:number] - common))]
+        for shingle in own:
+            holders[shingle].append(number)
+    groups = groups_of(range(len(distinct)), links)
+    kept = {min(firsts[distinct[number]] for number in group) for group in groups.values()}
     expected = []
     for doc_id, lines in split.items():
         gone = [number for number, line in enumerate(lines) if line.strip(" \t\r") and (doc_id, number) not in kept]
