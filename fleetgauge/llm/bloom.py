@@ -1,6 +1,7 @@
 """A Bloom filter of bounded size that Spark builds and NumPy probes, to keep hopeless rows out of a join."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,20 @@ def build(hashes: DataFrame, max_bits: int = MAX_BITS) -> np.ndarray:
     return bitmap
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose hash in ``column`` is also in ``wanted``, and a few others that only a join can rule out."""
+    bitmap = rows.sparkSession.sparkContext.broadcast(build(wanted.select(column)))
+
+    @F.arrow_udf("boolean")
+    def may_be_wanted(hashes: pa.Array) -> pa.Array:
+        passed = np.zeros(len(hashes), bool)
+        passed[possible_members(bitmap.value, hashes.to_numpy())] = True
+        return pa.array(passed)
+
+    # Otherwise Spark would infer the same filter for the other side of the join.
+    return rows.where(may_be_wanted.asNondeterministic()(column))
+
+
 def possible_members(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The positions of those ``hashes`` that may be in the filter."""
     positions = np.arange(len(hashes))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm import bloom
 from fleetgauge.llm.batches import Batches, slices
 from fleetgauge.llm.frames import DOCUMENT_KEY, document_key, keep_one_row_each, text_bytes, with_group_summary
 from fleetgauge.operators.joins import attach
@@ -27,7 +28,7 @@ BASE = 1103515245
 _MAX_CHUNK_BYTES = 1 << 24
 _COMPARED_BYTES_PER_TASK = 1 << 30
 _BATCH_BYTES = 1 << 22
-_CHUNK_SCHEMA = f"{DOCUMENT_KEY}, offset bigint, chunk binary, length bigint, text_sha256 string, terms array<bigint>"
+_CHUNK = "offset bigint, chunk binary, length bigint, text_sha256 string, terms array<bigint>"
 
 
 def exact_duplicate_groups(
@@ -64,9 +65,9 @@ def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Sequen
         raise ValueError(f"chunk_bytes must be between 1 and {_MAX_CHUNK_BYTES}")
     add_terms = partial(_with_terms, chunk_bytes=chunk_bytes, primes=primes)
     chunks = docs.select(document_key(), text_bytes()).mapInArrow(
-        lambda batches: add_terms(_chunks(batches, chunk_bytes), max_length=chunk_bytes), _CHUNK_SCHEMA
+        lambda batches: add_terms(_chunks(batches, chunk_bytes), max_length=chunk_bytes), f"{DOCUMENT_KEY}, {_CHUNK}"
     )
-    terms = chunks.distinct().mapInArrow(add_terms, _CHUNK_SCHEMA)
+    terms = chunks.distinct().mapInArrow(add_terms, f"{DOCUMENT_KEY}, {_CHUNK}")
     sums = [(F.sum(F.col("terms")[place]) % prime).alias(f"hash_{place}") for place, prime in enumerate(primes)]
     return terms.groupBy("doc", "length", "text_sha256").agg(F.struct("length", *sums).alias("fingerprint"))
 
@@ -75,13 +76,9 @@ def _grouped(docs: DataFrame, chunk_bytes: int, primes: Sequence[int]) -> DataFr
     """For each document: doc, text_sha256, the leader of its group of equal texts, and group_size."""
     prints = stage(fingerprints(docs, chunk_bytes, primes))
     pending = _with_leaders(prints)
-    texts = docs.select(document_key(), text_bytes()).join(pending, "doc", "left_semi")
-    chunks = texts.mapInArrow(partial(_chunks, chunk_bytes=chunk_bytes), _CHUNK_SCHEMA)
-    chunks = stage(chunks.select("doc", "offset", "chunk").distinct())
-
     confirmed = pending.select("doc", "leader").limit(0)
     while not pending.isEmpty():  # A second pass is needed only if different texts share a fingerprint.
-        verdicts = stage(_compared_with_leaders(pending, chunks, chunk_bytes))
+        verdicts = stage(_compared_with_leaders(pending, docs, chunk_bytes))
         confirmed = confirmed.union(verdicts.where("equal").select("doc", "leader"))
         pending = _with_leaders(verdicts.where(~F.col("equal")))
 
@@ -96,11 +93,14 @@ def _with_leaders(prints: DataFrame) -> DataFrame:
     return stage(led.where(F.col("num_rows") > 1))
 
 
-def _compared_with_leaders(pending: DataFrame, chunks: DataFrame, chunk_bytes: int) -> DataFrame:
+def _compared_with_leaders(pending: DataFrame, docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """Whether each document equals its leader. Pairs of chunks stream through a join, so no text is held whole."""
-    own = chunks.join(pending, "doc")
+    texts = bloom.prefiltered(docs.select(document_key(), text_bytes()), pending, "doc.text_hash")
+    texts = texts.join(pending.hint("shuffle_hash"), "doc")
+    carried = texts.drop("text").schema.toDDL()
+    own = stage(texts.mapInArrow(partial(_chunks, chunk_bytes=chunk_bytes), f"{carried}, {_CHUNK}"))
     models = own.where(F.col("doc") == F.col("leader"))
-    models = stage(models.select("leader", "offset", "num_rows", F.col("chunk").alias("model")))
+    models = stage(models.select("leader", "offset", "num_rows", F.col("chunk").alias("model")).distinct())
     rows_per_task = _COMPARED_BYTES_PER_TASK // chunk_bytes
     pairs = attach(own.drop("num_rows"), models, ["leader", "offset"], "num_rows", rows_per_task, identity=["doc"])
     equal = F.col("chunk") == F.col("model")
@@ -108,7 +108,7 @@ def _compared_with_leaders(pending: DataFrame, chunks: DataFrame, chunk_bytes: i
 
 
 def _chunks(batches: Batches, chunk_bytes: int) -> Batches:
-    """The lower-cased texts in chunks, not yet hashed. An empty text has one empty chunk."""
+    """The lower-cased texts in chunks, not yet hashed, with their other columns. An empty text has one empty chunk."""
     for batch in slices(batches, "text", _BATCH_BYTES):
         rows = []
         for number, text in enumerate(map(bytes.lower, batch["text"].to_pylist())):
@@ -116,8 +116,9 @@ def _chunks(batches: Batches, chunk_bytes: int) -> Batches:
             offsets = range(0, max(len(text), 1), chunk_bytes)
             rows += [(number, offset, text[offset : offset + chunk_bytes], len(text), digest) for offset in offsets]
         numbers, *columns = map(pa.array, zip(*rows))
-        columns = [batch["doc"].take(numbers), *columns, pa.nulls(len(rows), pa.list_(pa.int64()))]
-        yield pa.record_batch(columns, ["doc", "offset", "chunk", "length", "text_sha256", "terms"])
+        carried = batch.drop_columns("text").take(numbers)
+        columns = [*carried.columns, *columns, pa.nulls(len(rows), pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, [*carried.column_names, "offset", "chunk", "length", "text_sha256", "terms"])
 
 
 def _with_terms(batches: Batches, chunk_bytes: int, primes: Sequence[int], max_length: float = np.inf) -> Batches:
