@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fleetgauge.llm.batches import Batches, binaries, bounds_of, scramble
+from fleetgauge.llm.frames import in_numbered_groups
 
 ENTRIES_PER_SHARD = 1_000_000
 
@@ -26,19 +27,21 @@ def shared_buckets(rows: DataFrame, entries_of: Callable[[Batches], Entries], nu
     shards. A bucket is renamed after its members if all are at hand, so buckets with the very same members become one.
 
     Entries are shuffled as one array per shard, which costs a fraction of a row each. A batch that holds a crowd of
-    one bucket deals it by member and sends the bucket's shard only a note, so no bucket is hot.
+    one bucket deals it by member and sends the bucket's shard only a note, so no bucket is hot. A repeated task must
+    therefore see the same batches, as it does when ``rows`` come from stored files without a shuffle.
     """
     num_shards = max(math.ceil(num_entries / ENTRIES_PER_SHARD), rows.sparkSession.sparkContext.defaultParallelism)
     parcels = rows.mapInArrow(
         partial(_parcels, entries_of=entries_of, num_shards=num_shards),
         "shard bigint, kind string, buckets binary, members binary",
     )
-    return parcels.groupBy("shard").applyInArrow(_shared_in_shard, "bucket bigint, member bigint").distinct()
+    shards = in_numbered_groups(parcels, "shard", num_shards)
+    return shards.applyInArrow(_shared_in_shard, "bucket bigint, member bigint").distinct()
 
 
 def _parcels(batches: Batches, entries_of: Callable[[Batches], Entries], num_shards: int) -> Batches:
     def dealt(kind: str, sorted_hashes: np.ndarray, buckets: np.ndarray, members: np.ndarray) -> pa.RecordBatch:
-        shards = (sorted_hashes >> 32) * num_shards >> 32
+        shards = ((sorted_hashes >> 32) + 2**31) * num_shards >> 32
         bounds = _run_bounds(shards)
         contents = [pa.repeat(kind, len(bounds) - 1), binaries(buckets, bounds), binaries(members, bounds)]
         return pa.record_batch([shards[bounds[:-1]], *contents], ["shard", "kind", "buckets", "members"])

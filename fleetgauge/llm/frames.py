@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import attach
@@ -51,6 +51,12 @@ def with_group_summary(rows: DataFrame, key: str, member: str, *aggregates: Colu
     return attach(rows, summaries, [key], identity=[member])
 
 
+def in_numbered_groups(rows: DataFrame, name: str, num_groups: int) -> GroupedData:
+    """Group by a column of numbers below ``num_groups``. They are dealt to tasks in turn; hashing would be uneven."""
+    num_tasks = min(num_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn(name, F.col(name).cast("int")).repartitionById(num_tasks, name).groupBy(name)
+
+
 def with_total_before(
     rows: DataFrame, name: str, value: Column, key: str, block: str, order: Sequence[str | Column]
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import Batches, binaries, bounds_of, owners
-from fleetgauge.llm.frames import text_or_empty
+from fleetgauge.llm.frames import in_numbered_groups, text_or_empty
 from fleetgauge.llm.tokens import TOKEN, SharedTokenizer, tokenizer_input
 
 CAPACITY = 2048
@@ -19,6 +19,7 @@ BYTES_PER_GROUP = 8 << 20
 
 # Tiny documents count as this much, which bounds the number of pieces in a group as well as their size.
 _BYTES_PER_DOCUMENT = 256
+_PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
 def pack(
@@ -44,27 +45,20 @@ def pack(
     if min(capacity, min_tail_tokens) < 1:
         raise ValueError("capacity and min_tail_tokens must be positive")
     num_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + _BYTES_PER_DOCUMENT)).first()[0] or 1
+    num_groups = math.ceil(num_bytes / bytes_per_group)
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
     pieces = tokenizer_input(docs).mapInArrow(
         partial(_pieces, tokenizer=tokenizer, end_id=end_id, capacity=capacity, min_tail_tokens=min_tail_tokens),
-        "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, shares_id boolean",
+        f"{_PIECE}, shares_id boolean",
     )
     salt = F.when(F.col("shares_id"), F.monotonically_increasing_id())
-    group = F.pmod(F.xxhash64("doc_id", "start", salt), F.lit(math.ceil(num_bytes / bytes_per_group)))
+    group = F.pmod(F.xxhash64("doc_id", "start", salt), F.lit(num_groups))
 
     def place(group_pieces: pa.Table) -> pa.Table:
         return _placed(group_pieces, capacity)
 
-    return (
-        pieces.withColumn("group", group)
-        .drop("shares_id")
-        .groupBy("group")
-        .applyInArrow(
-            place,
-            "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
-            "sequence_id bigint, offset bigint",
-        )
-    )
+    groups = in_numbered_groups(pieces.withColumn("group", group).drop("shares_id"), "group", num_groups)
+    return groups.applyInArrow(place, f"{_PIECE}, sequence_id bigint, offset bigint")
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
