@@ -11,32 +11,47 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.llm.batches import Batches, binaries, bounds_of, scramble
 from fleetgauge.llm.frames import in_numbered_groups
+from fleetgauge.workspace import settings_applied, stage
 
 ENTRIES_PER_SHARD = 1_000_000
 
+# More entries of one bucket than this in one place are a crowd.
 _CROWD = 32
+# Where an entry goes depends on its batch. Should a repeated task see other batches, Spark then repeats the shuffle.
+_CONSISTENT_RETRIES = {"spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true"}
 
 Entries = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def shared_buckets(rows: DataFrame, entries_of: Callable[[Batches], Entries], num_entries: int) -> DataFrame:
-    """The distinct (bucket, member) entries of the buckets that hold different members.
+def shared_buckets(
+    rows: DataFrame,
+    entries_of: Callable[[Batches], Entries],
+    num_entries: int,
+    entries_per_shard: int = ENTRIES_PER_SHARD,
+) -> DataFrame:
+    """The distinct (bucket, member) entries of the buckets that hold different members, staged.
 
     ``entries_of`` turns batches of ``rows`` into arrays of buckets, which are evenly spread 64-bit hashes, and of
     their members, with no entry twice in one pair of arrays. ``num_entries`` is a rough total, which sets the number of
     shards. A bucket is renamed after its members if all are at hand, so buckets with the very same members become one.
 
-    Entries are shuffled as one array per shard, which costs a fraction of a row each. A batch that holds a crowd of
-    one bucket deals it by member and sends the bucket's shard only a note, so no bucket is hot. A repeated task must
-    therefore see the same batches, as it does when ``rows`` come from stored files without a shuffle.
+    Entries are shuffled as one array per shard, which costs a fraction of a row each. A crowd is known to be shared
+    wherever it turns up. A batch deals its crowds by member and sends their shards only a note, so no bucket is hot;
+    a shard that fills up passes on the crowds that have formed in it, so its memory stays bounded.
     """
-    num_shards = max(math.ceil(num_entries / ENTRIES_PER_SHARD), rows.sparkSession.sparkContext.defaultParallelism)
+    num_shards = max(math.ceil(num_entries / entries_per_shard), rows.sparkSession.sparkContext.defaultParallelism)
     parcels = rows.mapInArrow(
         partial(_parcels, entries_of=entries_of, num_shards=num_shards),
         "shard bigint, kind string, buckets binary, members binary",
     )
-    shards = in_numbered_groups(parcels, "shard", num_shards)
-    return shards.applyInArrow(_shared_in_shard, "bucket bigint, member bigint").distinct()
+
+    def find_shared(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for buckets, members in _shared_in_shard(shard, 2 * entries_per_shard):
+            yield pa.record_batch({"bucket": buckets, "member": members})
+
+    shared = in_numbered_groups(parcels, "shard", num_shards).applyInArrow(find_shared, "bucket bigint, member bigint")
+    with settings_applied(rows.sparkSession, _CONSISTENT_RETRIES):
+        return stage(shared.distinct())
 
 
 def _parcels(batches: Batches, entries_of: Callable[[Batches], Entries], num_shards: int) -> Batches:
@@ -49,32 +64,52 @@ def _parcels(batches: Batches, entries_of: Callable[[Batches], Entries], num_sha
     for buckets, members in entries_of(batches):
         order = np.argsort(buckets)
         buckets, members = buckets[order], members[order]
-        bounds = _run_bounds(buckets)
-        is_crowd = np.diff(bounds) > _CROWD
-        notes, crowded = bounds[:-1][is_crowd], np.repeat(is_crowd, np.diff(bounds))
-        yield dealt("note", buckets[notes], buckets[notes], members[notes])
+        crowds, crowded = _crowds(buckets)
+        yield dealt("note", crowds, crowds, np.zeros_like(crowds))
         yield dealt("plain", (plain := buckets[~crowded]), plain, members[~crowded])
         by_member = np.flatnonzero(crowded)[np.argsort(scramble(members[crowded]))]
         yield dealt("crowd", scramble(members[by_member]), buckets[by_member], members[by_member])
 
 
-def _shared_in_shard(parcels: pa.Table) -> pa.Table:
-    def entries(kind: str) -> list[np.ndarray]:
-        chosen = parcels.filter(pc.equal(parcels["kind"], kind))
-        return [np.frombuffer(b"".join(chosen[name].to_pylist()), np.int64) for name in ("buckets", "members")]
-
-    (buckets, members), (noted, _), (crowd_buckets, crowd_members) = map(entries, ("plain", "note", "crowd"))
+def _shared_in_shard(parcels: Batches, max_new_entries: int) -> Entries:
+    def entries(batch: pa.RecordBatch, kind: str) -> tuple[np.ndarray, ...]:
+        chosen = batch.filter(pc.equal(batch["kind"], kind))
+        return tuple(np.frombuffer(b"".join(chosen[name].to_pylist()), np.int64) for name in ("buckets", "members"))
+
+    noted = np.empty(0, np.int64)
+    held = [(noted, noted)]
+    for batch in parcels:
+        yield entries(batch, "crowd")
+        noted = np.union1d(noted, entries(batch, "note")[0])
+        held.append(entries(batch, "plain"))
+        if sum(len(buckets) for buckets, _ in held[1:]) > max_new_entries:
+            buckets, members = _sorted_distinct(*map(np.concatenate, zip(*held)))
+            crowds, crowded = _crowds(buckets)
+            yield buckets[crowded], members[crowded]
+            held, noted = [(buckets[~crowded], members[~crowded])], np.union1d(noted, crowds)
+
+    buckets, members = map(np.concatenate, zip(*held))
     ranked = np.sort(buckets)
-    repeated = pa.array(np.append(ranked[1:][ranked[1:] == ranked[:-1]], noted))
-    held = pa.table({"bucket": buckets, "member": members}).filter(pc.is_in(buckets, repeated))
-    buckets, members = map(np.asarray, held.group_by(held.column_names).aggregate([]).sort_by("bucket").columns)
-
+    repeated = np.asarray(pc.is_in(buckets, pa.array(np.append(ranked[1:][ranked[1:] == ranked[:-1]], noted))))
+    buckets, members = _sorted_distinct(buckets[repeated], members[repeated])
     bounds = _run_bounds(buckets)
     sizes, incomplete = np.diff(bounds), np.isin(buckets, noted)
     by_members = np.repeat(np.diff(bounds_of(scramble(~members))[bounds]) + sizes, sizes)
     shared = incomplete | np.repeat(sizes > 1, sizes)
-    names = np.where(incomplete, buckets, by_members)[shared]
-    return pa.table({"bucket": np.append(names, crowd_buckets), "member": np.append(members[shared], crowd_members)})
+    yield np.where(incomplete, buckets, by_members)[shared], members[shared]
+
+
+def _sorted_distinct(buckets: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    table = pa.table({"bucket": buckets, "member": members})
+    table = table.group_by(table.column_names, use_threads=False).aggregate([]).sort_by("bucket")
+    return table["bucket"].to_numpy(), table["member"].to_numpy()
+
+
+def _crowds(sorted_buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that hold a crowd, and for each entry whether it lies in one."""
+    bounds = _run_bounds(sorted_buckets)
+    is_crowd = np.diff(bounds) > _CROWD
+    return sorted_buckets[bounds[:-1][is_crowd]], np.repeat(is_crowd, np.diff(bounds))
 
 
 def _run_bounds(values: np.ndarray) -> np.ndarray:

@@ -49,7 +49,7 @@ def _roots_in_task(batches: Batches, seed: int) -> Batches:
     if held := list(batches):
         links = pa.Table.from_batches(held)
         nodes, roots = _union_find(links["a"].to_numpy(), links["b"].to_numpy(), seed)
-        yield pa.record_batch({"node": nodes, "component": roots})
+        yield pa.record_batch({"node": nodes, "root": roots})
 
 
 def _union_find(a: np.ndarray, b: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -92,7 +92,7 @@ def link_fingerprints(
             break
         moves = _moves_within(radius, 64 // segment_bits)
         cells_of = partial(_cells, segment_bits=segment_bits, moves=moves)
-        entries = stage(shared_buckets(points.select("fingerprint"), cells_of, num_points * len(moves)))
+        entries = shared_buckets(points.select("fingerprint"), cells_of, num_points * len(moves))
         counted = with_group_summary(entries, "bucket", "member")
         crowded = (F.col("num_rows") > cell_capacity) & F.lit(segment_bits > 1)
         cells = counted.where(~crowded).groupBy("bucket").agg(F.collect_list("member").alias("members"))

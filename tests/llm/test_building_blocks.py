@@ -62,6 +62,17 @@ def test_only_buckets_with_different_members_are_shared(spark):
     assert member_sets(rows := rows_of(found)) == expected and len(rows) == sum(map(len, expected))
 
 
+@in_threads
+def test_a_crowd_that_forms_only_in_its_shard_is_passed_on_whole(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 8)
+
+    def entries_of(batches):
+        return ((np.full(len(batch), 7), batch["id"].to_numpy()) for batch in batches)
+
+    found = shared_buckets(spark.range(1003), entries_of, 100, entries_per_shard=50)
+    assert_same_rows(found, [(7, member) for member in range(1003)])
+
+
 @in_threads
 def test_a_running_total_carries_over_blocks(spark):
     rows = spark.range(50).select("id", (F.col("id") % 2).alias("key"), F.floor(F.col("id") / 7).alias("block"))
