@@ -61,8 +61,6 @@ def train(
     copies count once and neither order nor partitioning matters. Spark finds the cues; only the strengths of at most
     ``max_cues`` per sampled text are collected. Without positives the model gives every text the prior.
     """
-    if not 0 < prior < 1:
-        raise ValueError("The prior must lie between 0 and 1")
     texts = [rows.select("text") for rows in (positives, unlabelled)]
     chosen = _chosen(*[stage(own.select(_draw()).distinct()) for own in texts], max_positives, max_unlabelled)
     return _fitted(texts[0].union(texts[1]), chosen, prior, max_cues)
@@ -71,21 +69,22 @@ def train(
 def train_from_labels(
     docs: DataFrame,
     labels: DataFrame,
+    prior: float | None = None,
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
     max_cues: int = MAX_CUES,
 ) -> ToxicityModel:
     """``train`` with the documents that ``labels`` (doc_id, toxic) mark with 1 as positives, and all as unlabelled.
 
-    The other labels serve only to estimate the prior, so they should come from a random audit. Null labels and ids are
-    ignored, and a text that is labelled both ways counts as toxic.
+    Unless a ``prior`` is given, it is the toxic share of the labels, which should then come from a random audit. That
+    is the only use of clean labels. Null labels and ids are ignored, and a text labelled both ways counts as toxic.
     """
     known = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     drawn = docs.select("doc_id", _draw()).join(stage(known), "doc_id", "left")
     verdicts = stage(drawn.groupBy("draw").agg(F.max("toxic").alias("toxic")))
     num_toxic, num_audited = verdicts.agg(F.count_if("toxic"), F.count("toxic")).first()
     chosen = _chosen(verdicts.where("toxic"), verdicts, max_positives, max_unlabelled)
-    return _fitted(docs, chosen, (num_toxic + 1) / (num_audited + 2), max_cues)
+    return _fitted(docs, chosen, (num_toxic + 1) / (num_audited + 2) if prior is None else prior, max_cues)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -125,8 +124,11 @@ def _chosen(positives: DataFrame, unlabelled: DataFrame, max_positives: int, max
 
 
 def _fitted(docs: DataFrame, chosen: DataFrame, prior: float, max_cues: int) -> ToxicityModel:
+    if not 0 < prior < 1:
+        raise ValueError("The prior must lie between 0 and 1")
     sample = stage(docs.select(_draw(), text_bytes()).join(F.broadcast(chosen), "draw").distinct())
-    cues = _choose_cues(sample, max_cues)
+    # Even a sure sign is only 1 / prior times as common in toxic as in unlabelled text.
+    cues = _choose_cues(sample, min(_MIN_LIFT, prior**-0.5), max_cues)
     schema = "draw bigint, positive boolean, cues array<int>, strengths array<float>"
     table = sample.mapInArrow(partial(_examples, cues=cues), schema).toArrow()
     table = table.sort_by([("positive", "ascending"), ("draw", "ascending")])
@@ -136,7 +138,7 @@ def _fitted(docs: DataFrame, chosen: DataFrame, prior: float, max_cues: int) ->
     return ToxicityModel(cues, fit(examples, table["positive"].to_numpy().astype(bool), prior))
 
 
-def _choose_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
+def _choose_cues(sample: DataFrame, min_lift: float, max_cues: int) -> np.ndarray:
     """The features that toxic examples hold most surely more often than unlabelled ones, by a likelihood-ratio test."""
     held = sample.mapInArrow(_feature_counts, "feature bigint, positives bigint, texts bigint")
     sums = [F.sum(name).alias(name) for name in ("positives", "texts")]
@@ -150,7 +152,7 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         return count * F.ln(F.greatest(count, F.lit(1)) / (F.col("texts") * expected_share))
 
     significance = 2 * (surprise(positives, share) + surprise(others, 1 - share))
-    is_frequent = (positives >= _MIN_POSITIVES) & (positives / share >= _MIN_LIFT * others / (1 - share))
+    is_frequent = (positives >= _MIN_POSITIVES) & (positives / share >= min_lift * others / (1 - share))
     typical = counts.where(is_frequent & (significance >= _MIN_SIGNIFICANCE))
     return np.sort(typical.orderBy(significance.desc(), "feature").limit(max_cues).toArrow()["feature"].to_numpy())
 

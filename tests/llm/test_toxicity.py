@@ -62,6 +62,13 @@ def test_toxic_texts_are_found_among_the_unlabelled_by_new_forms_of_a_stem_and_a
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id, _ in rows if doc_id % 5])
 
 
+def test_confirmed_examples_and_a_prior_suffice_even_if_most_texts_are_toxic(spark):
+    docs = documents(spark, [(seed, remark(seed, seed % 5 < 3)) for seed in range(2000)])
+    confirmed = table(spark, LABELS, [(seed, 1) for seed in range(1000) if seed % 5 < 3])
+    kept = toxicity.drop_toxic(docs, toxicity.train_from_labels(docs, confirmed, prior=0.6))
+    assert_same_rows(kept.select("doc_id"), [(seed,) for seed in range(2000) if seed % 5 >= 3])
+
+
 def test_the_risk_on_negatives_is_not_driven_below_zero():
     # Each positive has a feature of its own, so an unbiased estimator would memorise them all, at a risk of -prior.
     positive = np.arange(220) < 20
