@@ -86,7 +86,8 @@ def file_names(landed: DataFrame) -> list[str]:
 def unfolded(landed: DataFrame, manifest: Manifest) -> DataFrame:
     """Those ``landed_rows`` that no upkeep has taken over. The other files are never opened, and may be gone."""
     names = sorted(set(file_names(landed)) - set(manifest.folded_files))
-    return landed.where(F.col("_metadata.file_name").isin(names))
+    # Spelt as SQL, since building a literal for each of many names would cost a call into the JVM.
+    return landed.where(f"_metadata.file_name IN ({', '.join(map(repr, ['', *names]))})")
 
 
 def compacted_rows(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
