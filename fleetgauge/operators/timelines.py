@@ -14,7 +14,14 @@ from fleetgauge.functions.times import (
     micros_between,
     seconds_between,
 )
-from fleetgauge.operators.sequences import ColumnOfPrevious, Ordering, merge_runs, with_next, with_running_sums
+from fleetgauge.operators.sequences import (
+    ColumnOfPrevious,
+    Ordering,
+    device_timeline,
+    merge_runs,
+    with_next,
+    with_running_sums,
+)
 from fleetgauge.schemas import ERROR, POSITION_COLUMNS, STATUSES
 from fleetgauge.workspace import materialize
 
