@@ -25,19 +25,20 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import pfor
 from fleetgauge.llm.batches import Batches, binaries, bounds_of, slices
-from fleetgauge.llm.frames import text_or_empty, with_total_before
+from fleetgauge.llm.frames import with_total_before
 from fleetgauge.llm.tokens import SharedTokenizer, tokenizer_input
 from fleetgauge.sources.storage import child, qualified, require_empty
 from fleetgauge.workspace import stage
 
 MAGIC = b"PFORIDS1"
-TEXT_BYTES_PER_TASK = 128 << 20
 TOKENS_PER_FILE = 4 << 20
 
 _POSITION = np.dtype("<i8")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _FOOTER = np.dtype([("num_tokens", "<i8"), ("num_blocks", "<i8"), ("num_docs", "<i8"), ("magic", "S8")])
 _MANIFEST_SCHEMA = "file string, start bigint, num_tokens bigint, num_docs bigint, num_bytes bigint"
+_TASKS_PER_BLOCK = 1024
+_BYTES_PER_READ_TASK = 128 << 20
 _TOKENS_AT_ONCE = 2048 * pfor.BLOCK_VALUES
 
 
@@ -60,18 +61,16 @@ def write_token_files(
     """
     spark = docs.sparkSession
     require_empty(spark, folder)
-    num_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + 1)).first()[0] or 0
-    num_tasks = max(math.ceil(num_bytes / TEXT_BYTES_PER_TASK), 2 * spark.sparkContext.defaultParallelism)
     # Texts are ordered before they are encoded, since finding the ranges evaluates the input a second time.
     order = ["doc_id", F.xxhash64("text")]
-    texts = tokenizer_input(docs).repartitionByRange(num_tasks, *order).sortWithinPartitions(*order)
+    texts = tokenizer_input(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     tokenizer = SharedTokenizer(spark, tokenizer_file)
     write = partial(_write_files, folder=qualified(spark, folder), percentile=percentile)
     files = texts.mapInArrow(
         lambda batches: write(_file_loads(tokenizer.encode(batches, end_id), tokens_per_file)),
         "task bigint, file string, num_tokens bigint, num_docs bigint, num_bytes bigint",
     )
-    files = stage(files).withColumns({"stream": F.lit(0), "block": F.floor(F.col("task") / math.isqrt(num_tasks))})
+    files = stage(files).withColumns({"stream": F.lit(0), "block": F.floor(F.col("task") / _TASKS_PER_BLOCK)})
     placed = with_total_before(files, "start", F.col("num_tokens"), "stream", "block", ["task", "file"])
     placed.select("file", "start", "num_tokens", "num_docs", "num_bytes").write.parquet(child(folder, "manifest"))
 
@@ -80,7 +79,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """For each stored document: doc_id, its start in the stream, n_tokens, and ids as little-endian 32-bit integers."""
     manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(child(folder, "manifest"))
     num_bytes = manifest.agg(F.sum("num_bytes")).first()[0] or 0
-    num_tasks = max(math.ceil(num_bytes / TEXT_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    num_tasks = max(math.ceil(num_bytes / _BYTES_PER_READ_TASK), spark.sparkContext.defaultParallelism)
     read = partial(_read_files, folder=qualified(spark, folder))
     return manifest.repartition(num_tasks).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
