@@ -17,7 +17,7 @@ UNKNOWN_ROLE = "unknown"
 
 # The order of turns that share a number. Other roles come after these.
 _ROLE_ORDER = ("system", "user", "assistant")
-_TURN_KEY = ["conv_id", "turn_key"]
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -46,30 +46,36 @@ def format_conversations(
     to no conversation and are left out. An empty table gives no rows.
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), text_or_empty()
-    digest = F.unhex(F.sha2(F.concat(F.sha2(role, 256), text), 256))
-    number = F.col("turn").cast("bigint")
-    rank = F.nullif(F.array_position(F.lit(list(_ROLE_ORDER)), role), F.lit(0))
-    turn_key = F.struct(
-        number.isNull().alias("unnumbered"),
-        F.coalesce(number, F.lit(0)).alias("number"),
-        F.coalesce(rank, F.lit(len(_ROLE_ORDER) + 1)).alias("rank"),
-        digest.alias("digest"),
-    )
     known = turns.where(F.col("conv_id").isNotNull())
-    known = known.select("conv_id", turn_key.alias("turn_key"), role.alias("role"), text.alias("text"))
-
-    positioned = _positioned(known.select(*_TURN_KEY), turns_per_part)
-    kept = positioned.join(_maximal(positioned), "conv_id", "left_semi")
-    return _rendered(known.dropDuplicates(_TURN_KEY).join(kept, _TURN_KEY), template)
+    known = known.select("conv_id", F.col("turn").cast("bigint"), role.alias("role"), text.alias("text"))
+    positioned = _positioned(known.select("conv_id", _turn_key()), turns_per_part)
+    kept = positioned.select(*_PART).distinct().join(_maximal(positioned), "conv_id", "left_semi")
+
+    # Nearly all turns lie in a first part. Only the others are looked up, so the texts are usually shuffled just once.
+    later = stage(positioned.where(F.col("part") > 0).drop("position"))
+    placed = known.withColumn("turn_key", _turn_key()).join(later, ["conv_id", "turn_key"], "left").fillna({"part": 0})
+    parts = placed.groupBy(*_PART).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    return _rendered(parts.join(stage(kept), _PART).select(*_PART, F.inline("turns")), template)
+
+
+def _turn_key() -> Column:
+    """What orders and identifies the turns of a conversation. It holds a 128-bit digest of role and text."""
+    rank = F.nullif(F.array_position(F.lit(list(_ROLE_ORDER)), F.col("role")), F.lit(0))
+    return F.struct(
+        F.col("turn").isNull().alias("unnumbered"),
+        F.coalesce("turn", F.lit(0)).alias("number"),
+        F.coalesce(rank, F.lit(len(_ROLE_ORDER) + 1)).alias("rank"),
+        F.struct(*[F.xxhash64(F.lit(seed), "role", "text") for seed in range(2)]).alias("digest"),
+    ).alias("turn_key")
 
 
 def _positioned(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The distinct turns with their position from zero and their part. Texts stay behind; only digests move."""
     key = F.col("turn_key")
     block = F.struct(key["unnumbered"], F.floor(key["number"] / turns_per_part))
-    blocked = stage(turns.distinct().withColumn("block", block))
-    positioned = with_total_before(blocked, "position", F.lit(1), "conv_id", "block", [key])
-    return stage(positioned.select(*_TURN_KEY, "position", F.floor(F.col("position") / turns_per_part).alias("part")))
+    blocked = turns.distinct().withColumn("block", block)
+    positioned = with_total_before(blocked, "position", F.lit(1), "conv_id", "block", [key]).drop("block")
+    return stage(positioned.withColumn("part", F.floor(F.col("position") / turns_per_part)))
 
 
 def _maximal(turns: DataFrame) -> DataFrame:
@@ -92,13 +98,14 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     header = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     body = F.concat("text", F.lit(template.end_of_turn))
     rendered = F.concat(header, body, F.lit(template.separator))
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    placed = turns.withColumn("end", F.sum(length(rendered)).over(so_far) - len(template.separator))
+    so_far = Window.partitionBy(*_PART).orderBy("turn_key").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(length(rendered)).over(so_far) - len(template.separator)
+    placed = turns.withColumn("turn_key", _turn_key()).withColumn("end", end)
     span = F.struct((F.col("end") - length(body)).alias("start"), "end")
     span = F.when(F.col("role").isin(*template.trained_roles), span)
-    in_order = F.sort_array(F.collect_list(F.struct("position", rendered.alias("text"), span.alias("span"))))
+    in_order = F.sort_array(F.collect_list(F.struct("turn_key", rendered.alias("text"), span.alias("span"))))
     return (
-        placed.groupBy("conv_id", "part")
+        placed.groupBy(*_PART)
         .agg(in_order.alias("turns"))
         .select(
             "conv_id",
