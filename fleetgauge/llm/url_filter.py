@@ -66,7 +66,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), seed_words: Sequenc
     parts = stage(_with_words(stage(parts), word_counts(pages, addresses), seed_words))
     weights, prior = _fit_naive_bayes(addresses, parts, seed_words)
 
-    evidence = parts.select("part", F.explode("words").alias("word")).join(weights, "word")
+    evidence = parts.select("part", F.explode("words").alias("word")).join(_unbounded(weights), "word")
     evidence = evidence.groupBy("part").agg(F.sum("weight").alias("evidence"))
     scored = stage(parts.join(evidence, "part", "left").fillna({"evidence": 0.0}))
     for name in ("host", "path"):
@@ -127,6 +127,11 @@ def segment(name: str, counts: Mapping[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
+def _unbounded(rows: DataFrame) -> DataFrame:
+    """Keep a join from being broadcast. Stored URLs compress so well that their size on disk says little."""
+    return rows.hint("merge")
+
+
 def _with_words(parts: DataFrame, counts: DataFrame, seed_words: Sequence[str]) -> DataFrame:
     """Add ``words`` to each host or path: its runs of letters, each split by ``segment``."""
     counts = stage(counts)
@@ -142,7 +147,7 @@ def _with_words(parts: DataFrame, counts: DataFrame, seed_words: Sequence[str])
         partial(_segmented, seeds=seeds, total=total + sum(seeds.values())), "name string, words array<string>"
     )
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"])
-    words = names.join(segmented, "name").groupBy("part").agg(in_order.alias("words"))
+    words = names.join(_unbounded(segmented), "name").groupBy("part").agg(in_order.alias("words"))
     return parts.join(words, "part", "left").withColumn("words", F.coalesce("words", F.array()))
 
 
@@ -174,14 +179,15 @@ def _fit_naive_bayes(addresses: DataFrame, parts: DataFrame, seed_words: Sequenc
     every rare word look like evidence for the smaller class.
     """
     hosts = addresses.where(F.col("host") != "").groupBy("host").count()
-    hosts = hosts.join(parts.select(F.col("part").alias("host"), "words"), "host")
+    hosts = hosts.join(_unbounded(parts).select(F.col("part").alias("host"), "words"), "host")
     seeded = F.arrays_overlap("words", F.lit(list(seed_words)).cast("array<string>"))
     hosts = stage(hosts.select("host", "count", seeded.cast("int").alias("blocked")))
     examples = attach(addresses, hosts, ["host"], "count").withColumn("part", F.explode(F.array("host", "path")))
     weighted = {BLOCK: F.col("blocked") / F.col("count"), ALLOW: (1 - F.col("blocked")) / F.col("count")}
     class_sums = [or_zero(F.sum(name)).alias(name) for name in weighted]
     shares = examples.withColumns(weighted).groupBy("part").agg(*class_sums)
-    counts = stage(shares.join(parts, "part").withColumn("word", F.explode("words")).groupBy("word").agg(*class_sums))
+    occurrences = shares.join(_unbounded(parts), "part").withColumn("word", F.explode("words"))
+    counts = stage(occurrences.groupBy("word").agg(*class_sums))
 
     num_blocked, num_hosts = hosts.agg(or_zero(F.sum("blocked")), F.count("*")).first()
     totals = counts.agg(*class_sums).first()
