@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MIN_EPOCH
 from fleetgauge.schemas import EVENT_COLUMNS, MEASUREMENT, POSITION_COLUMNS
