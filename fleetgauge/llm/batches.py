@@ -61,7 +61,11 @@ def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 def lower_cased(column: pa.Array) -> list[str]:
     """The UTF-8 texts of a binary column in lower case. Broken sequences become the replacement character."""
-    return [text.decode(errors="replace").lower() for text in column.to_pylist()]
+    try:
+        texts = column.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([text.decode(errors="replace") for text in column.to_pylist()])
+    return pc.utf8_lower(texts).to_numpy(zero_copy_only=False).tolist()
 
 
 def code_points(text: str) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import attach
@@ -10,6 +10,17 @@ from fleetgauge.workspace import stage
 
 DOCUMENT_KEY = "doc struct<doc_id: bigint, text_hash: bigint>"
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """From now on hand texts to Python in batches of a few megabytes, unless the caller has chosen a size.
+
+    Spark's default suits narrow rows. A batch of documents is held several times over, all outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null counts as empty."""
@@ -27,6 +38,12 @@ def document_key() -> Column:
     return F.struct(doc_id, F.xxhash64(text_or_empty()).alias("text_hash")).alias("doc")
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The ``document_key`` and ``text_bytes`` of each row, ready to be handed to Python."""
+    limit_batch_bytes(docs.sparkSession)
+    return docs.select(document_key(), text_bytes())
+
+
 def earliest(*positions: str) -> Column:
     """Aggregate: the smallest ``doc`` key, with the smallest ``positions`` in it. Documents without an id come last."""
     return F.min(F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc", *positions)).dropFields("unnamed")

@@ -9,19 +9,22 @@ time. Only lines that are then still outside their bucket's largest component ar
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from fleetgauge.llm.batches import Batches, slices
 from fleetgauge.llm.buckets import Entries, shared_buckets
 from fleetgauge.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from fleetgauge.llm.frames import document_key, earliest, text_or_empty, with_group_summary
+from fleetgauge.llm.frames import document_key, earliest, limit_batch_bytes, text_or_empty, with_group_summary
 from fleetgauge.llm.minhash import BLANKS, LineSimilarity
 from fleetgauge.operators.joins import attach
 from fleetgauge.workspace import stage
 
 LINES_PER_BLOCK = 256
 
+_SPARK_HASH_SEED = 42
 _TILE_COLUMNS = ("tile", "node", "label", "probe")
 
 
@@ -43,11 +46,10 @@ def dedup_lines(
     firsts = stage(lines.groupBy("member", "check").agg(earliest("line_no").alias("first")))
 
     banded = partial(_band_entries, similarity=similarity)
-    as_bytes = lines.select("member", F.col("line").cast("binary"))
-    entries = stage(shared_buckets(as_bytes, banded, firsts.count() * similarity.bands))
+    entries = shared_buckets(_whole_texts(docs), banded, firsts.count() * similarity.bands)
     candidates = lines.join(entries, "member", "left_semi").select("line").distinct().withColumns(_identity())
     candidates = stage(candidates.withColumn("node", F.monotonically_increasing_id()))
-    members = stage(entries.join(candidates, "member").select("bucket", "node"))
+    members = stage(_merged_by_pivot(entries).join(candidates.select("member", "node"), "member"))
     texts = candidates.select("node", F.col("line").cast("binary"))
 
     to_pivots = connected_components(_verified(_pivot_tiles(members, lines_per_block), texts, similarity))
@@ -71,21 +73,38 @@ def _identity() -> dict[str, Column]:
     return {"member": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")}
 
 
+def _whole_texts(docs: DataFrame) -> DataFrame:
+    """The texts with broken UTF-8 mended as ``split`` mends it, so that Python finds the very same lines."""
+    limit_batch_bytes(docs.sparkSession)
+    return docs.select(F.make_valid_utf8(text_or_empty()).cast("binary").alias("text"))
+
+
 def _band_entries(batches: Batches, similarity: LineSimilarity) -> Entries:
+    blanks = BLANKS.encode()
     for batch in batches:
-        members, firsts = np.unique(batch["member"].to_numpy(), return_index=True)
-        keys = [similarity.band_keys(piece["line"]) for piece in slices([batch.take(firsts)], "line")]
-        yield np.concatenate(keys).ravel(), np.repeat(members, similarity.bands)
+        lines = {line for text in batch["text"].to_pylist() for line in text.split(b"\n")}
+        if lines := sorted(line for line in lines if line.strip(blanks)):
+            members = np.array([xxh64_intdigest(line, _SPARK_HASH_SEED) for line in lines], np.uint64).view(np.int64)
+            keys = [similarity.band_keys(piece["line"]) for piece in slices([pa.record_batch({"line": lines})], "line")]
+            yield np.concatenate(keys).ravel(), np.repeat(members, similarity.bands)
+
+
+def _merged_by_pivot(entries: DataFrame) -> DataFrame:
+    """Merge the buckets that have the same least member, and name them after that pivot.
+
+    There is at most one per band, and they hold much the same lines, which would otherwise be compared in each.
+    """
+    pivoted = with_group_summary(entries, "bucket", "member", F.min("member").alias("pivot"))
+    return pivoted.groupBy(F.col("pivot").alias("bucket"), "member").agg(F.max("num_rows").alias("crowding"))
 
 
 def _pivot_tiles(members: DataFrame, lines_per_block: int) -> DataFrame:
-    """Tiles in which a pivot meets a block of the lines of its buckets, once however many bands they share."""
-    pivoted = with_group_summary(members, "bucket", "node", F.min("node").alias("pivot"))
-    pairs = pivoted.groupBy("pivot", "node").agg(F.ceil(F.max("num_rows") / lines_per_block).alias("num_blocks"))
-    is_pivot, every_block = F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("num_blocks") - 1)
-    blocks = F.when(is_pivot, every_block).otherwise(F.array(F.pmod(F.xxhash64("node"), "num_blocks")))
-    placed = pairs.withColumn("block", F.explode(blocks))
-    return placed.select(F.struct("pivot", "block"), "node", "node", is_pivot).toDF(*_TILE_COLUMNS)
+    """Tiles in which a pivot meets a block of its bucket's lines."""
+    is_pivot, num_blocks = F.col("member") == F.col("bucket"), F.ceil(F.col("crowding") / lines_per_block)
+    own_block = F.array(F.pmod(F.xxhash64("node"), num_blocks))
+    blocks = F.when(is_pivot, F.sequence(F.lit(0), num_blocks - 1)).otherwise(own_block)
+    placed = members.withColumn("block", F.explode(blocks))
+    return placed.select(F.struct("bucket", "block"), "node", "node", is_pivot).toDF(*_TILE_COLUMNS)
 
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, lines_per_block: int) -> DataFrame:

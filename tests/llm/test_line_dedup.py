@@ -16,7 +16,7 @@ from fleetgauge.llm.minhash import LineSimilarity
 from fleetgauge.llm.queries import deduplicated_lines
 from tests.building import without_broadcasts
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_DOCS, documents, groups_of, odd_documents, prose, stored
+from tests.llm.corpus import ODD_DOCS, documents, groups_of, odd_documents, prose, stored, table
 
 in_threads = pytest.mark.usefixtures("side_by_side")
 
@@ -119,6 +119,14 @@ def test_a_row_without_an_id_yields_to_one_with_an_id(spark):
     assert_same_rows(found, [(None, "own", 2, [0]), (9, "Shared line\r\n", 2, [])])
 
 
+@in_threads
+def test_lines_with_broken_utf8_are_matched_too(spark):
+    line = prose(30, seed=1).encode() + b"\xff\xe2\x82"  # Corrupted on purpose for this test.
+    docs = table(spark, "doc_id bigint, text binary", [(1, line), (2, line + b"!")])
+    found = dedup_lines(docs.withColumn("text", docs["text"].cast("string")))
+    assert_same_rows(found.select("doc_id", "removed_lines"), [(1, []), (2, [0])])
+
+
 @in_threads
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
