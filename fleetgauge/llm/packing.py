@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.batches import Batches, binaries, bounds_of, owners
+from fleetgauge.llm.batches import Batches, binaries, bounds_of, bytes_of, owners
 from fleetgauge.llm.frames import in_numbered_groups, text_or_empty
 from fleetgauge.llm.tokens import TOKEN, SharedTokenizer, tokenizer_input
 
 CAPACITY = 2048
 MIN_TAIL_TOKENS = 32
+MAX_PADDING = 0.03
 BYTES_PER_GROUP = 8 << 20
 
 # Tiny documents count as this much, which bounds the number of pieces in a group as well as their size.
@@ -28,14 +29,15 @@ def pack(
     capacity: int = CAPACITY,
     tokenizer_file: str | None = None,
     min_tail_tokens: int = MIN_TAIL_TOKENS,
+    max_padding: float = MAX_PADDING,
     bytes_per_group: int = BYTES_PER_GROUP,
 ) -> DataFrame:
     """For each piece of a document: doc_id, start, length, doc_tokens, ids, sequence_id, and its offset there.
 
-    ``ids`` are little-endian 32-bit integers. A document is its tokens and ``end_id``, and is never cut if it fits a
-    window. A longer one fills whole windows, and its tail is halved again and again down to ``min_tail_tokens``, since
-    small pieces are what lets differencing level the windows. Set that to ``capacity`` to keep tails whole, for a few
-    percent more padding.
+    ``ids`` are little-endian 32-bit integers. A document is its tokens and ``end_id``. One that is longer than a window
+    fills whole windows, and its tail is halved again and again down to ``min_tail_tokens``, since small pieces are what
+    lets differencing level the windows. Shorter documents are cut only where their lengths fit together so badly that
+    padding would take more than the share ``max_padding`` and one window. With a share of 1 they always stay whole.
 
     Pieces are hashed into groups of about ``bytes_per_group`` of text, each balanced in one task. Sequence ids are
     unique but not consecutive. With unique doc_ids the result does not depend on how the input is partitioned, as
@@ -55,7 +57,7 @@ def pack(
     group = F.pmod(F.xxhash64("doc_id", "start", salt), F.lit(num_groups))
 
     def place(group_pieces: pa.Table) -> pa.Table:
-        return _placed(group_pieces, capacity)
+        return _placed(group_pieces, capacity, max_padding)
 
     groups = in_numbered_groups(pieces.withColumn("group", group).drop("shares_id"), "group", num_groups)
     return groups.applyInArrow(place, f"{_PIECE}, sequence_id bigint, offset bigint")
@@ -138,11 +140,28 @@ def _pieces(batches: Batches, tokenizer: SharedTokenizer, end_id: int, capacity:
         )
 
 
-def _placed(pieces: pa.Table, capacity: int) -> pa.Table:
+def _placed(pieces: pa.Table, capacity: int, max_padding: float) -> pa.Table:
     first_sequence = pieces["group"][0].as_py() << 32
     pieces = pieces.drop_columns("group").sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
-    windows = fill_windows(pieces["length"].to_pylist(), capacity)
+    windows, longest = fill_windows(pieces["length"].to_pylist(), capacity), capacity
+    num_tokens = pieces["length"].to_numpy().sum()
+    while (len(windows) - 1) * capacity * (1 - max_padding) > num_tokens and (longest := longest // 2):
+        pieces = _halved(pieces, longest, capacity)
+        windows = fill_windows(pieces["length"].to_pylist(), capacity)
     pieces, sizes = pieces.take(np.concatenate(windows)), [len(window) for window in windows]
     positions, numbers = bounds_of(pieces["length"].to_numpy()), owners(sizes)
     offsets = positions[:-1] - positions[bounds_of(sizes)[numbers]]
     return pieces.append_column("sequence_id", [first_sequence + numbers]).append_column("offset", [offsets])
+
+
+def _halved(pieces: pa.Table, longest: int, capacity: int) -> pa.Table:
+    """Cut in two each piece that is longer than ``longest`` but does not fill a window."""
+    lengths = pieces["length"].to_numpy()
+    old_bounds, too_long = bounds_of(lengths), (lengths > longest) & (lengths < capacity)
+    bounds, origins = np.union1d(old_bounds, (old_bounds[:-1] + lengths // 2)[too_long]), owners(1 + too_long)
+    changed = {
+        "start": pieces["start"].to_numpy()[origins] + bounds[:-1] - old_bounds[origins],
+        "length": np.diff(bounds),
+        "ids": binaries(bytes_of(pieces["ids"].combine_chunks())[0].view(TOKEN), bounds),
+    }
+    return pa.table({name: changed.get(name, pieces[name].take(origins)) for name in pieces.column_names})

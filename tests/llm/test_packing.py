@@ -59,6 +59,17 @@ def test_the_window_count_rises_until_all_fit():
     assert fill_windows([], 2048) == []
 
 
+@pytest.mark.parametrize(("max_padding", "max_windows"), [(0.03, 54), (1.0, 100)])
+def test_documents_just_over_half_a_window_are_cut_only_to_save_padding(spark, max_padding, max_windows):
+    text = " the of and to" * 8
+    [expected] = token_ids([text], end_id=1)
+    pieces = sorted(pack(documents(spark, enumerate([text] * 100)), 1, capacity=64, max_padding=max_padding).collect())
+    assert len(expected) == 33 and b"".join(piece.ids for piece in pieces) == np.array(expected * 100, "<u4").tobytes()
+    assert all(np.frombuffer(piece.ids, "<u4").tolist() == expected[piece.start :][: piece.length] for piece in pieces)
+    loads = window_loads([(piece.sequence_id, piece.offset, piece.length) for piece in pieces])
+    assert max(loads) <= 64 and len(loads) <= max_windows and (len(pieces) == 100) == (max_padding == 1)
+
+
 def test_groups_do_not_depend_on_partitioning(spark):
     docs = documents(spark, [(seed, prose(seed % 40, seed % 50)) for seed in range(200)])
     first, second = (pack(rows, 1, capacity=64, bytes_per_group=20_000) for rows in (docs, docs.repartition(7)))
