@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import bloom
 from fleetgauge.llm.batches import Batches, bounds_of, lists, owners, ranges, scramble, slices
-from fleetgauge.llm.frames import DOCUMENT_KEY, document_key, text_bytes, without
+from fleetgauge.llm.frames import DOCUMENT_KEY, document_key, keyed_texts, text_bytes, without
 from fleetgauge.llm.words import Words
 from fleetgauge.workspace import stage
 
@@ -91,7 +91,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
 
     # Only seeds that may be the benchmark's leave the scan, together with the words around them.
     wanted = docs.sparkSession.sparkContext.broadcast(bloom.build(item_seeds.select("seed")))
-    excerpts = docs.select(document_key(), text_bytes()).mapInArrow(
+    excerpts = keyed_texts(docs).mapInArrow(
         partial(_excerpts, rule=rule, wanted=wanted), f"{DOCUMENT_KEY}, {_EXCERPT_COLUMNS}"
     )
     excerpts = stage(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import bloom
 from fleetgauge.llm.batches import Batches, slices
-from fleetgauge.llm.frames import DOCUMENT_KEY, document_key, keep_one_row_each, text_bytes, with_group_summary
+from fleetgauge.llm.frames import DOCUMENT_KEY, keep_one_row_each, keyed_texts, with_group_summary
 from fleetgauge.operators.joins import attach
 from fleetgauge.workspace import stage
 
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: Sequen
     if not 0 < chunk_bytes <= _MAX_CHUNK_BYTES:
         raise ValueError(f"chunk_bytes must be between 1 and {_MAX_CHUNK_BYTES}")
     add_terms = partial(_with_terms, chunk_bytes=chunk_bytes, primes=primes)
-    chunks = docs.select(document_key(), text_bytes()).mapInArrow(
+    chunks = keyed_texts(docs).mapInArrow(
         lambda batches: add_terms(_chunks(batches, chunk_bytes), max_length=chunk_bytes), f"{DOCUMENT_KEY}, {_CHUNK}"
     )
     terms = chunks.distinct().mapInArrow(add_terms, f"{DOCUMENT_KEY}, {_CHUNK}")
@@ -95,7 +95,7 @@ def _with_leaders(prints: DataFrame) -> DataFrame:
 
 def _compared_with_leaders(pending: DataFrame, docs: DataFrame, chunk_bytes: int) -> DataFrame:
     """Whether each document equals its leader. Pairs of chunks stream through a join, so no text is held whole."""
-    texts = bloom.prefiltered(docs.select(document_key(), text_bytes()), pending, "doc.text_hash")
+    texts = bloom.prefiltered(keyed_texts(docs), pending, "doc.text_hash")
     texts = texts.join(pending.hint("shuffle_hash"), "doc")
     carried = texts.drop("text").schema.toDDL()
     own = stage(texts.mapInArrow(partial(_chunks, chunk_bytes=chunk_bytes), f"{carried}, {_CHUNK}"))

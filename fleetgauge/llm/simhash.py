@@ -18,14 +18,7 @@ from xxhash import xxh64_intdigest
 from fleetgauge.llm.batches import Batches, owners, ranges, scramble, slices
 from fleetgauge.llm.buckets import Entries, shared_buckets
 from fleetgauge.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from fleetgauge.llm.frames import (
-    DOCUMENT_KEY,
-    document_key,
-    earliest,
-    keep_one_row_each,
-    text_bytes,
-    with_group_summary,
-)
+from fleetgauge.llm.frames import DOCUMENT_KEY, earliest, keep_one_row_each, keyed_texts, with_group_summary
 from fleetgauge.operators.joins import attach
 from fleetgauge.workspace import stage
 
@@ -103,8 +96,8 @@ def link_fingerprints(
 
 
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int, cell_capacity: int) -> DataFrame:
-    texts, hash_all = docs.select(document_key(), text_bytes()), partial(_fingerprints, shingle_words=shingle_words)
-    prints = stage(texts.mapInArrow(hash_all, f"{DOCUMENT_KEY}, fingerprint bigint"))
+    hash_all = partial(_fingerprints, shingle_words=shingle_words)
+    prints = stage(keyed_texts(docs).mapInArrow(hash_all, f"{DOCUMENT_KEY}, fingerprint bigint"))
     points = stage(prints.groupBy("fingerprint").agg(earliest()["doc"].alias("doc"), F.count("*").alias("copies")))
     components = connected_components(link_fingerprints(points, max_distance, cell_capacity))
     labelled = points.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetgauge.llm.batches import Batches, binaries, bounds_of, bytes_of, slices
-from fleetgauge.llm.frames import text_or_empty
+from fleetgauge.llm.frames import limit_batch_bytes, text_or_empty
 
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 5 << 20
 _MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
@@ -38,6 +38,7 @@ class SharedTokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
+        limit_batch_bytes(spark)
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self._shared = spark.sparkContext.broadcast({"definition": file.read_text("utf-8")})
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import Batches, lists, owners, slices
-from fleetgauge.llm.frames import text_bytes, text_or_empty
+from fleetgauge.llm.frames import limit_batch_bytes, text_bytes, text_or_empty
 from fleetgauge.llm.positive_unlabelled import SparseRows, fit, probabilities
 from fleetgauge.llm.words import Words
 from fleetgauge.workspace import stage
@@ -126,6 +126,7 @@ def _chosen(positives: DataFrame, unlabelled: DataFrame, max_positives: int, max
 def _fitted(docs: DataFrame, chosen: DataFrame, prior: float, max_cues: int) -> ToxicityModel:
     if not 0 < prior < 1:
         raise ValueError("The prior must lie between 0 and 1")
+    limit_batch_bytes(docs.sparkSession)
     sample = stage(docs.select(_draw(), text_bytes()).join(F.broadcast(chosen), "draw").distinct())
     # Even a sure sign is only 1 / prior times as common in toxic as in unlabelled text.
     cues = _choose_cues(sample, min(_MIN_LIFT, prior**-0.5), max_cues)
