@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.batches import Batches, scramble
+from fleetgauge.llm.frames import look_up
 from fleetgauge.workspace import stage
 
 LINK_SCHEMA = "a bigint, b bigint"
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     components = levels.pop()
     for level in reversed(levels):
-        merged = level.join(components.toDF("component", "merged"), "component", "left")
+        merged = look_up(level, components.toDF("component", "merged"), "component", "node", "left")
         components = stage(merged.select("node", F.coalesce("merged", "component").alias("component")))
     return components
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.joins import attach
+from fleetgauge.operators.joins import MIN_ROWS_PER_SLICE, attach
 from fleetgauge.workspace import stage
 
 DOCUMENT_KEY = "doc struct<doc_id: bigint, text_hash: bigint>"
@@ -68,6 +68,24 @@ def with_group_summary(rows: DataFrame, key: str, member: str, *aggregates: Colu
     return attach(rows, summaries, [key], identity=[member])
 
 
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    member: str,
+    how: str = "inner",
+    min_rows_per_slice: int = MIN_ROWS_PER_SLICE,
+) -> DataFrame:
+    """An inner or left join of ``rows``, which are read twice, with the few rows of ``table`` that have their ``key``.
+
+    The keys, which may not be null, are counted first. So only the part of the table that is asked for is measured for
+    a broadcast, and if it is too large, the frequent keys are salted by ``member``.
+    """
+    asked = rows.groupBy(key).agg(F.count("*").alias("num_rows"))
+    answers = stage(asked.join(table.hint("merge"), key, how))
+    return attach(rows, answers, [key], "num_rows", min_rows_per_slice, [member]).drop("num_rows")
+
+
 def in_numbered_groups(rows: DataFrame, name: str, num_groups: int) -> GroupedData:
     """Group by a column of numbers below ``num_groups``. They are dealt to tasks in turn; hashing would be uneven."""
     num_tasks = min(num_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -1,7 +1,7 @@
 """Judging pages by their URLs: explicit rules first, and for the rest a naive Bayes model over the words in them.
 
 Names such as "freecasinobets" are split into words by Viterbi search under a unigram model. Both models are tables
-that are joined rather than broadcast, so their vocabularies cover the whole crawl.
+in which words are looked up by joins, so their vocabularies cover the whole crawl.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.llm.batches import Batches, slices
-from fleetgauge.llm.frames import text_or_empty
+from fleetgauge.llm.frames import look_up, text_or_empty
 from fleetgauge.operators.joins import attach
 from fleetgauge.workspace import stage
 
@@ -66,7 +66,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), seed_words: Sequenc
     parts = stage(_with_words(stage(parts), word_counts(pages, addresses), seed_words))
     weights, prior = _fit_naive_bayes(addresses, parts, seed_words)
 
-    evidence = parts.select("part", F.explode("words").alias("word")).join(_unbounded(weights), "word")
+    evidence = look_up(parts.select("part", F.explode("words").alias("word")), weights, "word", "part")
     evidence = evidence.groupBy("part").agg(F.sum("weight").alias("evidence"))
     scored = stage(parts.join(evidence, "part", "left").fillna({"evidence": 0.0}))
     for name in ("host", "path"):
@@ -147,7 +147,7 @@ def _with_words(parts: DataFrame, counts: DataFrame, seed_words: Sequence[str])
         partial(_segmented, seeds=seeds, total=total + sum(seeds.values())), "name string, words array<string>"
     )
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("place", "words")))["words"])
-    words = names.join(_unbounded(segmented), "name").groupBy("part").agg(in_order.alias("words"))
+    words = look_up(names, segmented, "name", "part").groupBy("part").agg(in_order.alias("words"))
     return parts.join(words, "part", "left").withColumn("words", F.coalesce("words", F.array()))
 
 

@@ -1,4 +1,4 @@
-"""Union-find, shared buckets, running totals, word hashes and the Bloom filter, each against brute force."""
+"""Union-find, shared buckets, lookups, running totals, word hashes and the Bloom filter, each against brute force."""
 
 import random
 import re
@@ -16,8 +16,9 @@ from fleetgauge.llm import bloom
 from fleetgauge.llm.batches import scramble, slices
 from fleetgauge.llm.buckets import shared_buckets
 from fleetgauge.llm.components import connected_components
-from fleetgauge.llm.frames import with_total_before
+from fleetgauge.llm.frames import look_up, with_total_before
 from fleetgauge.llm.words import Words
+from tests.building import without_broadcasts
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import groups_of, table
 
@@ -73,6 +74,20 @@ def test_a_crowd_that_forms_only_in_its_shard_is_passed_on_whole(spark):
     assert_same_rows(found, [(7, member) for member in range(1003)])
 
 
+@in_threads
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_equals_a_join_and_spreads_a_hot_key(spark, how):
+    session = without_broadcasts(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(0, 6000, 1, 1).selectExpr("id", "greatest(id % 100 - 59, 0) AS key")
+    names = session.range(0, 60, 2).selectExpr("id AS key", "string(id) AS name")
+    found = look_up(rows, names, "key", "id", how, min_rows_per_slice=200)
+    assert_same_rows(found, rows_of(rows.join(names, "key", how)))
+    pieces = rows_of(found.groupBy("key", F.spark_partition_id()).count())
+    hot = [count for key, _, count in pieces if key == 0]
+    assert sum(hot) == 3600 and max(hot) < 1800
+
+
 @in_threads
 def test_a_running_total_carries_over_blocks(spark):
     rows = spark.range(50).select("id", (F.col("id") % 2).alias("key"), F.floor(F.col("id") / 7).alias("block"))
