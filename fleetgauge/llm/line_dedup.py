@@ -47,7 +47,7 @@ def dedup_lines(
 
     banded = partial(_band_entries, similarity=similarity)
     entries = shared_buckets(_whole_texts(docs), banded, firsts.count() * similarity.bands)
-    candidates = lines.join(entries, "member", "left_semi").select("line").distinct().withColumns(_identity())
+    candidates = _lines_at(docs, firsts.join(entries, "member", "left_semi").select("first.*")).withColumns(_identity())
     candidates = stage(candidates.withColumn("node", F.monotonically_increasing_id()))
     members = stage(_merged_by_pivot(entries).join(candidates.select("member", "node"), "member"))
     texts = candidates.select("node", F.col("line").cast("binary"))
@@ -79,6 +79,14 @@ def _whole_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.make_valid_utf8(text_or_empty()).cast("binary").alias("text"))
 
 
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The distinct lines at these places (doc, line_no). A join by line would bring all its repeats into one task."""
+    wanted = stage(places.groupBy("doc").agg(F.collect_list("line_no").alias("numbers")))
+    holders = docs.select(document_key(), "text").join(wanted, "doc").withColumn("lines", F.split("text", "\n"))
+    chosen = F.transform("numbers", lambda number: F.get("lines", number))
+    return holders.select(F.explode(chosen).alias("line")).distinct()
+
+
 def _band_entries(batches: Batches, similarity: LineSimilarity) -> Entries:
     blanks = BLANKS.encode()
     for batch in batches:
