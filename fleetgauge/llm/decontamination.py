@@ -3,6 +3,9 @@
 A seed is a hash of the words under the ones of a mask, so a word under a zero may differ. Seeds of documents and
 benchmark items are joined, each hit aligns an item with a place in a document, and the words along that alignment are
 then compared one by one.
+
+A stock phrase that many items share would align them all with every document that uses it. Around such a crowded seed,
+whole windows are hashed instead, under masks that ignore no more than may be substituted, so only true overlaps meet.
 """
 
 from dataclasses import dataclass
@@ -17,11 +20,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import bloom
 from fleetgauge.llm.batches import Batches, bounds_of, lists, owners, ranges, scramble, slices
-from fleetgauge.llm.frames import DOCUMENT_KEY, document_key, keyed_texts, text_bytes, without
+from fleetgauge.llm.frames import DOCUMENT_KEY, document_key, keyed_texts, look_up, text_bytes, without
 from fleetgauge.llm.words import Words
 from fleetgauge.workspace import stage
 
 _EXCERPT_COLUMNS = "start bigint, words array<bigint>, seeds array<struct<seed: bigint, place: bigint>>"
+_HIT_COLUMNS = ("excerpt", "place", "item", "item_length", "item_place")
 
 
 @dataclass(frozen=True)
@@ -31,11 +35,15 @@ class OverlapRule:
     An item with fewer words than the window must appear whole and unchanged. One shorter than every mask is too
     short to be evidence and never matches. The masks must be lossless: wherever the substitutions fall in a window,
     some mask can be laid in it so that they are all ignored. So the seeds miss no overlap.
+
+    A seed is crowded if the benchmark holds it more than ``seed_capacity`` times. The capacity bounds the alignments
+    that are tried in vain for each place in a document, and never changes the result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11111101", "11110111", "11001001111")
+    seed_capacity: int = 16
 
     def __post_init__(self):
         placements = [
@@ -47,6 +55,18 @@ class OverlapRule:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"These masks would miss a window with substitutions at {changed}")
 
+    @property
+    def min_words(self) -> int:
+        """The length of the shortest item that can match."""
+        return min(map(len, self.masks))
+
+    def window_masks(self) -> tuple[np.ndarray, np.ndarray]:
+        """A row of bits for each choice of substitutions and for each length of a shorter item, and what each spans."""
+        places, short_spans = np.arange(self.window), range(self.min_words, self.window)
+        whole = [~np.isin(places, changed) for changed in combinations(places, self.substitutions)]
+        bits = np.array([*whole, *[places < span for span in short_spans]], np.int64)
+        return bits, np.array([*[self.window] * len(whole), *short_spans])
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """Each stretch of overlapping windows: doc_id, item_id, start_word from zero, num_words and substitutions.
@@ -86,19 +106,16 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), text_bytes()).distinct()
     items = items.mapInArrow(partial(_excerpts, rule=rule, wanted=None), f"item_id bigint, {_EXCERPT_COLUMNS}")
     items = stage(items.withColumn("item", F.monotonically_increasing_id()))
-    item_seeds = items.select("item", F.size("words").alias("item_length"), F.inline("seeds"))
-    item_seeds = item_seeds.withColumnRenamed("place", "item_place")
 
     # Only seeds that may be the benchmark's leave the scan, together with the words around them.
-    wanted = docs.sparkSession.sparkContext.broadcast(bloom.build(item_seeds.select("seed")))
+    wanted = docs.sparkSession.sparkContext.broadcast(bloom.build(items.select(F.explode("seeds.seed"))))
     excerpts = keyed_texts(docs).mapInArrow(
         partial(_excerpts, rule=rule, wanted=wanted), f"{DOCUMENT_KEY}, {_EXCERPT_COLUMNS}"
     )
     excerpts = stage(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
 
-    hits = excerpts.select("excerpt", F.inline("seeds")).join(item_seeds, "seed")
     shift = (F.col("place") - F.col("item_place")).cast("int").alias("shift")
-    alignments = hits.select("excerpt", "item", "item_length", shift).distinct()
+    alignments = _hits(excerpts, items, rule).select("excerpt", "item", "item_length", shift).distinct()
     skipped, item_skipped = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     aligned = alignments.join(excerpts, "excerpt").select(
         "doc",
@@ -109,13 +126,64 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         F.slice("words", skipped + 1, F.col("item_length") - item_skipped).alias("found"),
     )
     expected = F.slice("words", F.col("item_skipped") + 1, F.size("found")).alias("expected")
-    both = aligned.join(items, "item").select("doc", "item_id", "item_length", "first_word", "found", expected)
-    return both.mapInArrow(
+    both = look_up(stage(aligned), items.select("item", "item_id", "words"), "item", "doc")
+    return both.select("doc", "item_id", "item_length", "first_word", "found", expected).mapInArrow(
         partial(_verify, rule=rule),
         f"{DOCUMENT_KEY}, item_id bigint, start_word bigint, num_words bigint, substitutions bigint",
     )
 
 
+def _hits(excerpts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The places at which an excerpt and an item share a seed that is not crowded, or a window around one that is."""
+    item_seeds = items.select("item", F.size("words").alias("item_length"), F.inline("seeds"))
+    counts, crowded = stage(item_seeds.groupBy("seed").count()), F.col("count") > rule.seed_capacity
+    sparse, crowds = counts.where(~crowded).select("seed"), counts.where(crowded).select("seed")
+    item_seeds = look_up(item_seeds.withColumnRenamed("place", "item_place"), sparse, "seed", "item")
+    hits = look_up(excerpts.select("excerpt", F.inline("seeds")), item_seeds, "seed", "excerpt").select(*_HIT_COLUMNS)
+    return hits if crowds.isEmpty() else hits.union(_window_hits(excerpts, items, crowds, rule))
+
+
+def _window_hits(excerpts: DataFrame, items: DataFrame, crowds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The places of the windows around crowded seeds that agree. Equal windows are hashed and matched only once."""
+    windows, item_windows = _windows(excerpts, "excerpt", crowds, rule), _windows(items, "item", crowds, rule)
+    item_windows = item_windows.where(F.size("words") == F.least("length", F.lit(rule.window)))
+
+    def seeds_of(own: DataFrame, wanted: Broadcast | None) -> DataFrame:
+        hash_all = partial(_window_seeds, rule=rule, wanted=wanted)
+        return stage(own.select("window", "words").distinct().mapInArrow(hash_all, "window bigint, seed bigint"))
+
+    item_seeds = seeds_of(item_windows, None).toDF("item_window", "seed")
+    seeds = seeds_of(windows, items.sparkSession.sparkContext.broadcast(bloom.build(item_seeds.select("seed"))))
+    agreeing = stage(look_up(seeds, item_seeds, "seed", "window").drop("seed").distinct())
+    item_places = item_windows.select("item", "length", "place", "window")
+    item_places = item_places.toDF("item", "item_length", "item_place", "item_window")
+    matches = look_up(agreeing, item_places, "item_window", "window")
+    return look_up(windows, matches, "window", "excerpt").select(*_HIT_COLUMNS)
+
+
+def _windows(texts: DataFrame, name: str, seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each window that can hold one of the ``seeds``: its text's ``name`` and length, its place, words and hash."""
+    occurrences = look_up(texts.select(name, F.inline("seeds")), seeds, "seed", name)
+    starts = F.sequence(F.greatest(F.col("place") + rule.min_words - rule.window, F.lit(0)), "place")
+    placed = occurrences.select(name, F.explode(starts).alias("place")).distinct().join(texts, name)
+    words = F.slice("words", F.col("place").cast("int") + 1, rule.window)
+    windows = placed.select(name, F.size("words").alias("length"), "place", words.alias("words"))
+    return stage(windows.withColumn("window", F.xxhash64("words")))
+
+
+def _window_seeds(batches: Batches, rule: OverlapRule, wanted: Broadcast | None) -> Batches:
+    """The seeds of items' windows under the masks that span them, or the wanted ones under all masks that fit."""
+    bits, spans = rule.window_masks()
+    for batch in batches:
+        lengths = batch["words"].value_lengths().to_numpy()
+        terms, places = np.zeros((len(lengths), rule.window), np.int64), ranges(0, lengths)
+        terms[owners(lengths), places] = scramble(batch["words"].flatten().to_numpy() + places)
+        rows, masks = np.nonzero(spans == lengths[:, None] if wanted is None else spans <= lengths[:, None])
+        seeds = scramble((terms @ bits.T + spans)[rows, masks])
+        chosen = slice(None) if wanted is None else bloom.possible_members(wanted.value, seeds)
+        yield pa.record_batch({"window": batch["window"].take(rows[chosen]), "seed": seeds[chosen]})
+
+
 def _excerpts(batches: Batches, rule: OverlapRule, wanted: Broadcast | None) -> Batches:
     """The stretches of each text within a window of its wanted seeds, with the text's first column and those seeds."""
     for batch in slices(batches, "text"):

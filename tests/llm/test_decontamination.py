@@ -16,6 +16,8 @@ from tests.llm.corpus import LONG_TEXT, ODD_DOCS, documents, odd_documents, pros
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
 BENCHMARK = "item_id bigint, text string"
+# With no capacity, every seed counts as crowded.
+RULES = [OverlapRule(), OverlapRule(seed_capacity=0)]
 
 
 def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
@@ -43,7 +45,8 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     assert_same_rows(benchmark_contamination(spark, sample_dir).drop("longest_overlap"), expected)
 
 
-def test_passages_with_random_substitutions_match_brute_force(spark):
+@pytest.mark.parametrize("rule", RULES)
+def test_passages_with_random_substitutions_match_brute_force(spark, rule):
     chance, items, docs = random.Random(7), [(seed, prose(30, seed)) for seed in range(5)], []
     for doc_id in range(600):
         start = chance.randrange(18)
@@ -54,11 +57,27 @@ def test_passages_with_random_substitutions_match_brute_force(spark):
         docs.append((doc_id, " ".join([before, *passage, after])))
     expected, session = brute_force(docs, items), without_broadcasts(spark)
     assert 100 < sum(contaminated for _, contaminated, _ in expected) < 500
-    found = flag_contamination(documents(session, docs), table(session, BENCHMARK, items))
+    found = flag_contamination(documents(session, docs), table(session, BENCHMARK, items), rule)
     assert_same_rows(found.drop("longest_overlap"), expected)
 
 
-def test_overlaps_are_located_whatever_the_case_and_punctuation(spark):
+def test_a_stock_phrase_counts_only_with_enough_of_one_item_around_it(spark):
+    chance, phrase = random.Random(8), prose(9, seed=1000)
+    items = [(seed, f"{prose(3, seed)} {phrase} {prose(3, 100 + seed)}") for seed in range(60)]
+    docs = [(doc_id, f"{prose(6, 2000 + doc_id)} {phrase} {prose(6, 3000 + doc_id)}") for doc_id in range(200)]
+    for doc_id in range(200, 400):
+        passage = chance.choice(items)[1].split()
+        for place in chance.sample([0, 1, 2, 12, 13, 14], chance.randint(2, 4)):
+            passage[place] = "changed"
+        docs.append((doc_id, " ".join(passage)))
+    expected = brute_force(docs, items)
+    assert 50 < sum(contaminated for _, contaminated, _ in expected) < 200
+    found = flag_contamination(documents(spark, docs), table(spark, BENCHMARK, items))
+    assert_same_rows(found.drop("longest_overlap"), expected)
+
+
+@pytest.mark.parametrize("rule", RULES)
+def test_overlaps_are_located_whatever_the_case_and_punctuation(spark, rule):
     item, short, tiny = prose(30, seed=1).replace("ß", "s"), prose(8, seed=2), prose(7, seed=3)
     reworded = [word if place % 7 != 3 else "other" for place, word in enumerate(item.upper().split())]
     docs = [
@@ -66,7 +85,7 @@ def test_overlaps_are_located_whatever_the_case_and_punctuation(spark):
         (2, f"before {short} after {tiny}"),
         (3, " ".join([*short.split()[:6], "other", short.split()[7]])),
     ]
-    found = find_overlaps(documents(spark, docs), table(spark, BENCHMARK, [(10, item), (11, short), (12, tiny)]))
+    found = find_overlaps(documents(spark, docs), table(spark, BENCHMARK, [(10, item), (11, short), (12, tiny)]), rule)
     assert_same_rows(found, [(1, 10, 50, 30, 4), (2, 11, 1, 8, 0)])
 
 
