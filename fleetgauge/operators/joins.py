@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from fleetgauge.functions.numbers import or_zero
 
@@ -34,7 +35,8 @@ def attach(
 
     ``summaries`` are read more than once, so they should be materialized.
     """
-    num_bytes, num_rows = summaries.agg(or_zero(F.sum(_row_bytes(summaries))), or_zero(F.sum(group_size))).first()
+    row_bytes = _size(F.struct(*summaries.columns), summaries.schema)
+    num_bytes, num_rows = summaries.agg(or_zero(F.sum(row_bytes)), or_zero(F.sum(group_size))).first()
     if num_bytes <= _broadcast_limit(summaries.sparkSession):
         return rows.join(F.broadcast(summaries), list(keys))
 
@@ -48,11 +50,21 @@ def attach(
     return salted.join(copies.hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """The size of a row of numbers, texts and arrays of numbers."""
-    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    elements = [or_zero(F.array_size(name)) for name, kind in rows.dtypes if kind.startswith("array")]
-    return sum(texts, _BYTES_PER_FIELD * sum(elements, F.lit(len(rows.columns) + 1).cast("bigint")))
+def _size(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in a row, with all that is nested in it."""
+    field = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return field + or_zero(F.octet_length(value))
+        case StructType():
+            return sum((_size(value[own.name], own.dataType) for own in kind), field)
+        case ArrayType(elementType=NumericType()):
+            return field + field * or_zero(F.array_size(value))
+        case ArrayType(elementType=element):
+            return F.coalesce(F.aggregate(value, field, lambda total, own: total + _size(own, element)), field)
+        case MapType(keyType=keys, valueType=values):
+            return _size(F.map_keys(value), ArrayType(keys)) + _size(F.map_values(value), ArrayType(values))
+    return field
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -107,3 +107,16 @@ def test_a_hot_group_is_joined_in_several_tasks_and_loses_no_row(shuffling_spark
     assert sum(count for *_, count in pieces) == 12_000
     hot = [count for key, num_rows, _, count in pieces if key == 0 and num_rows == 7200]
     assert sum(hot) == 7200 and max(hot) < 3600
+
+
+@pytest.mark.usefixtures("side_by_side")
+@pytest.mark.parametrize("nesting", ["text", "struct(text)", "array(null, struct(array(text)))", "map(1, text)"])
+def test_a_summary_is_broadcast_only_if_it_fits_with_all_that_is_nested_in_it(spark, nesting):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    rows = spark.range(0, 100, 1, 2).selectExpr("id", "id % 50 AS key")
+    for length, fits in ((10, True), (1000, False)):
+        texts = spark.range(0, 50, 1, 2).selectExpr("id AS key", f"repeat('x', {length}) AS text")
+        summaries = texts.selectExpr("key", "2 AS num_rows", f"if(key > 0, {nesting}, null) AS held")
+        joined = attach(rows, summaries, ["key"])
+        assert ("SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()) == fits
+        assert joined.count() == 100
