@@ -96,3 +96,9 @@ def test_too_few_or_odd_labels_reject_nothing(spark, labels):
 def test_an_empty_table_gives_no_scores(spark):
     docs = with_clashes(documents(spark, []))
     assert toxicity.score(docs, toxicity.train_from_labels(docs, table(spark, LABELS, []))).isEmpty()
+
+
+@pytest.mark.parametrize("apply", [toxicity.score, toxicity.drop_toxic])
+def test_a_model_from_another_session_is_applied_in_bounded_batches(spark, apply):
+    apply(documents(spark, [(1, "Any text")]), toxicity.ToxicityModel(np.empty(0, np.int64), np.zeros(1)))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) == str(4 << 20)
