@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from fleetgauge.llm import bloom
 from fleetgauge.llm.batches import Batches, slices
 from fleetgauge.llm.buckets import Entries, shared_buckets
 from fleetgauge.llm.components import LINK_SCHEMA, connected_components, spanning_links
@@ -80,9 +81,13 @@ def _whole_texts(docs: DataFrame) -> DataFrame:
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct lines at these places (doc, line_no). A join by line would bring all its repeats into one task."""
+    """The distinct lines at these places (doc, line_no). A join by line would bring all its repeats into one task.
+
+    Only the documents that hold such a place enter the join, so the corpus is not shuffled for the sake of a few lines.
+    """
     wanted = stage(places.groupBy("doc").agg(F.collect_list("line_no").alias("numbers")))
-    holders = docs.select(document_key(), "text").join(wanted, "doc").withColumn("lines", F.split("text", "\n"))
+    texts = bloom.prefiltered(docs.select(document_key(), "text"), wanted, "doc.text_hash")
+    holders = texts.join(wanted.hint("shuffle_hash"), "doc").withColumn("lines", F.split("text", "\n"))
     chosen = F.transform("numbers", lambda number: F.get("lines", number))
     return holders.select(F.explode(chosen).alias("line")).distinct()
 

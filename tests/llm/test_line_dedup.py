@@ -11,7 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetgauge.llm.line_dedup import dedup_lines
+from fleetgauge.llm.frames import document_key
+from fleetgauge.llm.line_dedup import _lines_at, dedup_lines
 from fleetgauge.llm.minhash import LineSimilarity
 from fleetgauge.llm.queries import deduplicated_lines
 from tests.building import without_broadcasts
@@ -82,6 +83,16 @@ def test_chains_and_crowds_of_variants_lose_no_link(spark, lines_per_block):
     assert_same_rows(found, brute_force(rows))
 
 
+@in_threads
+def test_documents_without_a_wanted_line_are_dropped_before_the_shuffle(spark):
+    docs = without_broadcasts(spark).range(100).selectExpr("id AS doc_id", "concat('title\\nline ', id) AS text")
+    places = docs.where("doc_id IN (3, 7)").select(document_key()).selectExpr("doc", "1 AS line_no")
+    lines = _lines_at(docs, places)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "may_be_wanted" in plan[: plan.index("Range (")].rpartition("Exchange")[2]
+    assert_same_rows(lines, [("line 3",), ("line 7",)])
+
+
 def test_the_threshold_is_exact_and_inclusive():
     lines = pa.array([b"abcdefghi", b"abcdefgh", b"abcdefg"])
     first, second = LineSimilarity().similar_pairs(lines, np.array([3, 3, 3]))
