@@ -72,7 +72,8 @@ def obsolete_paths(spark: SparkSession, archive: str) -> list[str]:
     """
     manifest = Manifest.of(spark, archive)
     folded, needed = set(manifest.folded_files), {*manifest.readings, *manifest.summaries}
-    paths = [unquote(path) for path in landed_rows(spark, archive).inputFiles() if path.rpartition("/")[2] in folded]
+    landed = storage.input_files(landed_rows(spark, archive))
+    paths = [unquote(path) for path in landed if path.rpartition("/")[2] in folded]
     for name in storage.names_in(spark, storage.child(archive, UPKEEP)):
         if int(name.partition("-")[0]) <= manifest.generation:
             folders = [f"{UPKEEP}/{name}/{part}" for part in storage.names_in(spark, f"{archive}/{UPKEEP}/{name}")]
