@@ -14,6 +14,7 @@ from fleetgauge.functions.numbers import is_finite, sample_stddev
 from fleetgauge.functions.times import utc_date
 from fleetgauge.operators.joins import attach
 from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, total
+from fleetgauge.operators.shares import SHARE, in_shares
 from fleetgauge.schemas import EVENT_COLUMNS
 from fleetgauge.workspace import materialize
 
@@ -43,7 +44,8 @@ def dated(readings: DataFrame) -> DataFrame:
 
 def daily_stats(readings: DataFrame, min_events: int = MIN_EVENTS) -> DataFrame:
     """Rows, distinct complete rows, mean and deviation of every device-day, null device and date included."""
-    stats = with_date(readings).groupBy(*DEVICE_DAY).agg(*_moments(), _distinct_events().alias("num_events"))
+    dealt = with_date(in_shares(readings, EVENT_COLUMNS, readings.count()))
+    stats = dealt.groupBy(*DEVICE_DAY).agg(*_moments(), _distinct_events().alias("num_events"))
     return stats.select(
         *DEVICE_DAY,
         "num_rows",
@@ -127,7 +129,8 @@ def _moments() -> list[Column]:
 
 
 def _distinct_events() -> Column:
-    return F.count_distinct(*EVENT_COLUMNS)
+    """Copies have the same share, so naming it changes no count, and lets each task find the copies in its own."""
+    return F.count_distinct(SHARE, *EVENT_COLUMNS)
 
 
 def _bounds(sigmas: float) -> tuple[Column, Column]:
