@@ -79,7 +79,8 @@ def fast_clock_damage(messages: DataFrame, delay_seconds: int = MINUTE) -> DataF
 def clock_skew(messages: DataFrame, tolerance_seconds: int = MINUTE) -> DataFrame:
     """Per device, the distribution of broker time minus event time, and whether its clock is off."""
     events = decode(messages).dropna(subset=["device_id", "event_time"])
-    counts = value_counts(events.withColumn("lag", micros_between("event_time", "broker_time")), ["device_id"], "lag")
+    lags = events.withColumn("lag", micros_between("event_time", "broker_time"))
+    counts = value_counts(lags, ["device_id"], "lag", messages.count())
     lag, tolerance = F.col("lag"), tolerance_seconds * MICROS_PER_SECOND
     strays = {"num_ahead": lag < -tolerance, "num_late": lag > tolerance}
     counts = counts.withColumns({name: stray.cast("int") * F.col(WEIGHT) for name, stray in strays.items()})

@@ -15,7 +15,7 @@ def daily_percentiles(readings: DataFrame, percents: tuple[int, ...] = (50, 90,
     keys = [*DEVICE_DAY, "measure"]
     pairs = [F.struct(F.lit(name).alias("measure"), F.col(name).alias("value")) for name in (DURATION, "temperature")]
     values = dated(readings).select(*DEVICE_DAY, F.inline(F.array(*pairs)))
-    counts = value_counts(values.where(is_finite("value")), keys, "value")
+    counts = value_counts(values.where(is_finite("value")), keys, "value", len(pairs) * readings.count())
     wanted = {"min_value": 0, **{f"p{percent}": percent for percent in percents}, "max_value": 100}
     return ranked_groups(counts, by_measure(keys, "value"), wanted.values()).agg(
         total().alias("num_values"), *[percentile("value", percent).alias(name) for name, percent in wanted.items()]

@@ -50,7 +50,8 @@ def rolling_p95(kept: DataFrame, num_days: int = 7) -> DataFrame:
     wanted = pooled.where(F.array_contains("shifts", 0) & reaches(F.col("up_to")) & ~reaches(F.col("below")))
     wanted = wanted.select(*band_of_day, WEIGHT, "last_day", F.size("shifts").alias("num_days"), "num_kept", "below")
     span = ["device_id", "last_day", "num_days", "num_kept"]
-    counts = value_counts(attach(values, materialize(wanted), band_of_day, WEIGHT), [*span, "below"], DURATION)
+    fetched = attach(values, materialize(wanted), band_of_day, WEIGHT)
+    counts = value_counts(fetched, [*span, "below"], DURATION, values.count())
     ranked = counts.withColumn("up_to", F.col("below") + F.sum(WEIGHT).over(spans.orderBy(DURATION)))
     found = ranked.where(reaches(F.col("up_to"))).groupBy(*span).agg(F.min(DURATION).alias("event_duration_p95"))
     return found.withColumnRenamed("last_day", "date")
@@ -61,7 +62,7 @@ def slowest_devices(kept: DataFrame, places: int = 10) -> DataFrame:
 
     Spark turns the filter on the place into a top-k per task, so a date's devices never meet in one sort.
     """
-    days = exact_p95(value_counts(kept, DEVICE_DAY, DURATION), DEVICE_DAY)
+    days = exact_p95(value_counts(stage(kept.select(*DEVICE_DAY, DURATION)), DEVICE_DAY, DURATION), DEVICE_DAY)
     slowest_first = Window.partitionBy("date").orderBy(F.desc("event_duration_p95"), "device_id")
     ranking = days.withColumn("place", F.row_number().over(slowest_first)).where(F.col("place") <= places)
     return ranking.select("date", "place", "device_id", "event_duration_p95", "num_kept")

@@ -1,8 +1,8 @@
 """Exact percentiles of groups of any size.
 
 Spark's exact percentile holds all of a group's values in one task's memory. Here values are first counted,
-which shrinks a hot group on the map side. The counts per band of values then show in which band each
-percentile lies, and only those bands are sorted, each on its own.
+in shares of bounded size over which a hot group is spread. The counts per band of values then show in which
+band each percentile lies, and only those bands are sorted, each on its own.
 
 Of a group's n values, percentile p is the one at ascending position ceil(p * n / 100), and 0 is the least.
 """
@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import magnitude_band
 from fleetgauge.operators.sequences import Ordering, with_running_sums
+from fleetgauge.operators.shares import SHARE, in_shares
 
 WEIGHT = "weight"
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with how often it occurs as ``weight``."""
-    return rows.groupBy(*keys, value).agg(F.count("*").alias(WEIGHT))
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str, num_rows: int | None = None) -> DataFrame:
+    """One row per group and distinct value, with how often it occurs as ``weight``.
+
+    ``num_rows`` is a rough total, which sets the number of tasks. Without it, the rows are counted first.
+    """
+    dealt = in_shares(rows.select(*keys, value), [*keys, value], rows.count() if num_rows is None else num_rows)
+    return dealt.groupBy(SHARE, *keys, value).agg(F.count("*").alias(WEIGHT)).drop(SHARE)
 
 
 def by_measure(keys: Sequence[str], value: str) -> Ordering:

@@ -17,7 +17,7 @@ MAD_LIMIT = 4.4478
 
 def robust_p95(readings: DataFrame, min_events: int = MIN_EVENTS, mad_limit: float = MAD_LIMIT) -> DataFrame:
     """The daily 95th percentile of finite durations after a trim by median and median absolute deviation."""
-    counts = materialize(value_counts(_finite_durations(readings, min_events), DEVICE_DAY, DURATION))
+    counts = materialize(value_counts(_finite_durations(readings, min_events), DEVICE_DAY, DURATION, readings.count()))
     distance = F.abs(F.col(DURATION).cast("double") - F.col("median_duration"))
 
     medians = ranked_groups(counts, by_measure(DEVICE_DAY, DURATION), [50]).agg(

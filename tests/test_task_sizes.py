@@ -42,3 +42,8 @@ def test_distinct_readings_are_found_within_their_shares(check_shares):
     deviation = ((225**2 - 1) / 12 * 450 / 449) ** 0.5
     plan = check_shares("daily_duration_stats", 90, [("pump", START.date(), 450, 225, 113.0, deviation, True)])
     assert plan.count("Exchange") == 2
+
+
+def test_values_for_daily_percentiles_are_counted_in_shares(check_shares):
+    durations = ("pump", START.date(), "event_duration", 450, 1.0, 113.0, 203.0, 214.0, 223.0, 225.0)
+    check_shares("daily_exact_percentiles", 180, [durations, ("pump", START.date(), "temperature", 450, *[25.0] * 6)])
