@@ -17,7 +17,8 @@ def hourly_medians(readings: DataFrame, min_values: int = 10) -> DataFrame:
     """The exact median duration of each device-hour with at least ``min_values`` finite durations."""
     keys = ["device_id", "hour"]
     durations = dated(readings).where(is_finite(DURATION)).withColumn("hour", floor_time("event_time", HOUR))
-    hours = ranked_groups(value_counts(durations, keys, DURATION), by_measure(keys, DURATION), [50]).agg(
+    counts = value_counts(durations, keys, DURATION, readings.count())
+    hours = ranked_groups(counts, by_measure(keys, DURATION), [50]).agg(
         total().alias("num_values"), percentile(DURATION, 50).cast("double").alias("median")
     )
     return hours.where(F.col("num_values") >= min_values).drop("num_values")

@@ -47,3 +47,7 @@ def test_distinct_readings_are_found_within_their_shares(check_shares):
 def test_values_for_daily_percentiles_are_counted_in_shares(check_shares):
     durations = ("pump", START.date(), "event_duration", 450, 1.0, 113.0, 203.0, 214.0, 223.0, 225.0)
     check_shares("daily_exact_percentiles", 180, [durations, ("pump", START.date(), "temperature", 450, *[25.0] * 6)])
+
+
+def test_values_for_hourly_medians_are_counted_in_shares(check_shares):
+    check_shares("duration_change_points", 90, [("pump", 1, START, START, 1, 113.0)])
