@@ -6,6 +6,9 @@ import pytest
 
 from fleetgauge.operators import shares
 from fleetgauge.plans.catalog import named_queries
+from fleetgauge.sources.topic import EARLIEST
+from fleetgauge.streaming.lifecycle import AVAILABLE_NOW, wait_for
+from fleetgauge.streaming.windowed import start_sessions
 from tests.building import START, reading, write_tables
 from tests.comparing import assert_same_rows
 
@@ -51,3 +54,21 @@ def test_values_for_daily_percentiles_are_counted_in_shares(check_shares):
 
 def test_values_for_hourly_medians_are_counted_in_shares(check_shares):
     check_shares("duration_change_points", 90, [("pump", 1, START, START, 1, 113.0)])
+
+
+def test_a_task_that_reads_the_topic_sorts_no_events_into_sessions(rig, capsys):
+    rig.spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    rig.send(("pump", 0))
+    query = start_sessions(rig.spark, rig.topic, rig.output, rig.checkpoint, AVAILABLE_NOW, EARLIEST)
+    wait_for([query])
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in reading_stage(plan)
+    assert "MergingSessions" in plan.split("Exchange")[-2]
+
+
+def test_a_session_over_several_hours_stays_whole(spark, rig):
+    rig.send(*[("pump", second) for second in range(0, 9001, 300)], ("fan", 10_000))
+    rig.run(start_sessions)
+    sessions = spark.read.parquet(rig.output).select("device_id", "first_time", "num_events")
+    assert_same_rows(sessions, [("pump", START, 31)])
