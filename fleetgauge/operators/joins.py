Shuffle ordinary days only once in robust_daily_p95

Symptom: robust_daily_p95 shuffled over eight times the size of its input.
Evidence: On 5 million readings (37 MB) it wrote 313 MB of shuffle and read 369 MB. The durations moved seven times: to be counted, to be ranked three times, and to meet their day's summary three times.
Fix: An ordinary device-day goes to one task, which counts its values and finds median, deviation and percentile there; the number of tasks follows the row count. Busy days are still ranked in bands over all tasks, and the list of them that is broadcast is bounded.
Effect: at 1 GB of input CPU 1397 -> 996 s, shuffle 4.18 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.95 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 101 -> 151 MB; at 6 GB of input CPU 7285 -> 3364 s, shuffle 23.89 -> 3.77 GB, spill 0.10 -> 0.29 GB, read 3.97 -> 5.72 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 1372 -> 956 s, shuffle 3.38 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.94 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 101 -> 147 MB.

@@ -50,6 +50,14 @@ def attach(
     return salted.join(copies.hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
+def prefilter(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows that a later ``attach`` would drop, if the summaries' keys fit a broadcast. Otherwise keep all."""
+    wanted = summaries.select(*keys)
+    num_bytes = wanted.agg(or_zero(F.sum(_size(F.struct(*keys), wanted.schema)))).first()[0]
+    fits = num_bytes <= _broadcast_limit(summaries.sparkSession)
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if fits else rows
+
+
 def _size(value: Column, kind: DataType) -> Column:
     """About the bytes that a value takes in a row, with all that is nested in it."""
     field = F.lit(_BYTES_PER_FIELD).cast("bigint")

@@ -2,7 +2,8 @@
 
 Spark's exact percentile holds all of a group's values in one task's memory. Here values are first counted,
 in shares of bounded size over which a hot group is spread. The counts per band of values then show in which
-band each percentile lies, and only those bands are sorted, each on its own.
+band each percentile lies, and only those bands are sorted, each on its own. Groups that are known to be small can
+stay whole within a share instead, where they are counted and ranked without another shuffle.
 
 Of a group's n values, percentile p is the one at ascending position ceil(p * n / 100), and 0 is the least.
 """
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import magnitude_band
@@ -20,19 +21,29 @@ from fleetgauge.operators.shares import SHARE, in_shares
 
 WEIGHT = "weight"
 
+# A task that ranks whole groups holds its rows in several sorts, so it gets this many times fewer.
+_SORTED_COPIES = 4
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str, num_rows: int | None = None) -> DataFrame:
+
+def value_counts(
+    rows: DataFrame, keys: Sequence[str], value: str, num_rows: int | None = None, whole_groups: bool = False
+) -> DataFrame:
     """One row per group and distinct value, with how often it occurs as ``weight``.
 
     ``num_rows`` is a rough total, which sets the number of tasks. Without it, the rows are counted first.
+    With ``whole_groups``, which must all be small, each group goes to one task and keeps its ``SHARE``. Name that
+    among the keys of ``by_measure`` to rank the group where it is.
     """
-    dealt = in_shares(rows.select(*keys, value), [*keys, value], rows.count() if num_rows is None else num_rows)
+    num_rows = rows.count() if num_rows is None else num_rows
+    if whole_groups:
+        return _sorted_counts(in_shares(rows.select(*keys, value), keys, _SORTED_COPIES * num_rows), keys, value)
+    dealt = in_shares(rows.select(*keys, value), [*keys, value], num_rows)
     return dealt.groupBy(SHARE, *keys, value).agg(F.count("*").alias(WEIGHT)).drop(SHARE)
 
 
 def by_measure(keys: Sequence[str], value: str) -> Ordering:
-    """Each group's distinct finite floats in ascending order."""
-    return Ordering(keys, [value], [magnitude_band(value)])
+    """Each group's distinct finite floats in ascending order. A group that lies in one ``SHARE`` needs no bands."""
+    return Ordering(keys, [value], [] if SHARE in keys else [magnitude_band(value)])
 
 
 def by_micros(keys: Sequence[str], value: str) -> Ordering:
@@ -57,7 +68,8 @@ def ranked_groups(
         for percent in percents
         for weight in weights
     ]
-    return with_running_sums(counts, ordering, *weights, *summed, where=reduce(or_, near)).groupBy(*ordering.keys)
+    ranked = with_running_sums(counts, ordering, *weights, *summed, where=reduce(or_, near))
+    return ranked.groupBy(*[key for key in ordering.keys if key != SHARE])
 
 
 def percentile(value: str, percent: int, weight: str = WEIGHT) -> Column:
@@ -69,3 +81,11 @@ def percentile(value: str, percent: int, weight: str = WEIGHT) -> Column:
 def total(name: str = WEIGHT) -> Column:
     """Aggregate of ``ranked_groups``: the sum of a column over the whole group."""
     return F.max(f"{name}_total")
+
+
+def _sorted_counts(dealt: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Count equal numbers in the sort that ranking them needs anyway, which spares the task a hash table."""
+    ascending = Window.partitionBy(*keys, SHARE).orderBy(value)
+    first, last = F.rank().over(ascending), F.count("*").over(ascending)
+    counted = dealt.withColumns({WEIGHT: last - first + 1, "_is_first": F.row_number().over(ascending) == first})
+    return counted.where("_is_first").drop("_is_first")

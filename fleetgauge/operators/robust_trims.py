@@ -1,37 +1,53 @@
 """Two sturdier trims for the daily percentile, for days on which a spike or a NaN defeats the usual one."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import is_finite
-from fleetgauge.operators.joins import attach
-from fleetgauge.operators.percentiles import by_measure, percentile, ranked_groups, total, value_counts
+from fleetgauge.functions.numbers import is_finite, or_zero
+from fleetgauge.operators.joins import MAX_HOT_GROUPS, attach, prefilter
+from fleetgauge.operators.percentiles import WEIGHT, by_measure, percentile, ranked_groups, total, value_counts
+from fleetgauge.operators.sequences import with_running_sums
+from fleetgauge.operators.shares import SHARE
 from fleetgauge.operators.trimming import DEVICE_DAY, DURATION, MIN_EVENTS, SIGMAS, dated, exact_p95, qualifying_days
 from fleetgauge.workspace import materialize, stage
 
 # Median absolute deviations that match three standard deviations of normal data.
 MAD_LIMIT = 4.4478
 
+# A device-day with more readings would fill most of a share by itself, and is spread over all tasks instead.
+BUSY_DAY_ROWS = 100_000
+
+_WHOLE_DAY = (*DEVICE_DAY, SHARE)
+
 
 def robust_p95(readings: DataFrame, min_events: int = MIN_EVENTS, mad_limit: float = MAD_LIMIT) -> DataFrame:
-    """The daily 95th percentile of finite durations after a trim by median and median absolute deviation."""
-    counts = materialize(value_counts(_finite_durations(readings, min_events), DEVICE_DAY, DURATION, readings.count()))
-    distance = F.abs(F.col(DURATION).cast("double") - F.col("median_duration"))
+    """The daily 95th percentile of finite durations after a trim by median and median absolute deviation.
 
-    medians = ranked_groups(counts, by_measure(DEVICE_DAY, DURATION), [50]).agg(
-        total().alias("num_finite"), percentile(DURATION, 50).alias("median_duration")
-    )
-    distances = attach(counts, materialize(medians), DEVICE_DAY, "num_finite").withColumn("distance", distance)
-    spreads = ranked_groups(distances, by_measure(DEVICE_DAY, "distance"), [50]).agg(
-        total().alias("num_finite"),
-        F.max("median_duration").alias("median_duration"),
-        percentile("distance", 50).alias("mad"),
-    )
-    judged = attach(counts, materialize(spreads), DEVICE_DAY, "num_finite")
-    kept = judged.where(distance <= F.col("mad") * mad_limit)
-    return exact_p95(kept, DEVICE_DAY, carried=("num_finite", "median_duration", "mad"))
+    An ordinary day is shuffled once, to a task that finds its median, deviation and percentile. A busy day is ranked
+    in bands, which takes further shuffles for each of the three but never puts the day into one task.
+    """
+
+    def trimmed_p95(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+        kept = judged.where(_distance() <= F.col("mad") * mad_limit)
+        return exact_p95(kept, keys, carried=("num_finite", "median_duration", "mad"))
+
+    # Days that do not qualify are sized too, since copies of a single reading can make one busy.
+    days = qualifying_days(readings, -1, min_events)
+    qualifying = days.where(F.col("proven_events") > min_events).select(*DEVICE_DAY, "num_rows")
+    num_rows = days.agg(or_zero(F.sum("num_rows"))).first()[0]
+    # Each busy day holds over 1/MAX_HOT_GROUPS of all rows, which bounds how many there can be.
+    is_busy = F.col("num_rows") > max(BUSY_DAY_ROWS, num_rows // MAX_HOT_GROUPS)
+    busy_days = F.broadcast(days.where(is_busy).select(*DEVICE_DAY))
+
+    durations = _finite_durations(readings)
+    ordinary = prefilter(durations, qualifying, DEVICE_DAY).join(busy_days, list(DEVICE_DAY), "left_anti")
+    busy = attach(durations, qualifying.where(is_busy), DEVICE_DAY)
+    of_ordinary = trimmed_p95(_with_spread_in_place(ordinary, num_rows), _WHOLE_DAY)
+    of_busy = trimmed_p95(_with_spread_by_bands(busy, num_rows), DEVICE_DAY)
+    return attach(of_ordinary, qualifying, DEVICE_DAY).drop("num_rows").unionByName(of_busy)
 
 
 def clipped_p95(
@@ -50,7 +66,8 @@ def clipped_p95(
     def is_within(name: str) -> Column:
         return (F.col(name) > mean - reach) & (F.col(name) < mean + reach)
 
-    finite = remaining = stage(_finite_durations(readings, min_events))
+    qualifying = qualifying_days(readings, min_events).select(*DEVICE_DAY, "num_rows")
+    finite = remaining = stage(attach(_finite_durations(readings), qualifying, DEVICE_DAY).drop("num_rows"))
     outcomes = []
     for rounds in range(max_passes + 1):
         days = remaining.groupBy(*DEVICE_DAY).agg(
@@ -78,6 +95,40 @@ def clipped_p95(
     )
 
 
-def _finite_durations(readings: DataFrame, min_events: int) -> DataFrame:
-    days = qualifying_days(readings, min_events).select(*DEVICE_DAY, "num_rows")
-    return attach(dated(readings).where(is_finite(DURATION)), days, DEVICE_DAY).select(*DEVICE_DAY, DURATION)
+def _finite_durations(readings: DataFrame) -> DataFrame:
+    return dated(readings).where(is_finite(DURATION)).select(*DEVICE_DAY, DURATION)
+
+
+def _distance() -> Column:
+    return F.abs(F.col(DURATION).cast("double") - F.col("median_duration"))
+
+
+def _with_spread_in_place(durations: DataFrame, num_rows: int) -> DataFrame:
+    """Counted durations beside their day's ``num_finite``, ``median_duration`` and ``mad``, each day in one share."""
+    # Unlike a grouping, a sort keeps the sign of -0.0. Adding zero removes it.
+    durations = durations.withColumn(DURATION, F.col(DURATION) + F.lit(0).cast("float"))
+    counts = value_counts(durations, DEVICE_DAY, DURATION, num_rows, whole_groups=True)
+    day = Window.partitionBy(*_WHOLE_DAY)
+
+    by_duration = with_running_sums(counts, by_measure(_WHOLE_DAY, DURATION), WEIGHT)
+    centred = by_duration.select(*counts.columns, percentile(DURATION, 50).over(day).alias("median_duration"))
+    distances = centred.withColumn("distance", _distance())
+    by_distance = with_running_sums(distances, by_measure(_WHOLE_DAY, "distance"), WEIGHT)
+    return by_distance.select(
+        *centred.columns, total().over(day).alias("num_finite"), percentile("distance", 50).over(day).alias("mad")
+    )
+
+
+def _with_spread_by_bands(durations: DataFrame, num_rows: int) -> DataFrame:
+    """The same for days of any size."""
+    counts = materialize(value_counts(durations, DEVICE_DAY, DURATION, num_rows))
+    medians = ranked_groups(counts, by_measure(DEVICE_DAY, DURATION), [50]).agg(
+        total().alias("num_finite"), percentile(DURATION, 50).alias("median_duration")
+    )
+    distances = attach(counts, materialize(medians), DEVICE_DAY, "num_finite").withColumn("distance", _distance())
+    spreads = ranked_groups(distances, by_measure(DEVICE_DAY, "distance"), [50]).agg(
+        total().alias("num_finite"),
+        F.max("median_duration").alias("median_duration"),
+        percentile("distance", 50).alias("mad"),
+    )
+    return attach(counts, materialize(spreads), DEVICE_DAY, "num_finite")
