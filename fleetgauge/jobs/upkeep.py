@@ -32,8 +32,8 @@ def keep_up(spark: SparkSession, archive: str, cutoff: datetime) -> None:
     """Move a live archive's readings before a whole hour ``cutoff`` into hourly summaries, and compact the others.
 
     Readings without a time never expire, and repeats stay. Only newly landed files and the compacted dates that reach
-    before the cutoff are read, so the cost does not grow with what is retained. Afterwards ``obsolete_paths`` names
-    the files whose space can be freed.
+    before the cutoff are read, so the cost does not grow with what is retained. A date that has expired as a whole is
+    read for its summaries alone. Afterwards ``obsolete_paths`` names the files whose space can be freed.
     """
     require_whole_hour(cutoff)
     before = Manifest.of(spark, archive)
@@ -41,14 +41,18 @@ def keep_up(spark: SparkSession, archive: str, cutoff: datetime) -> None:
         raise ValueError(f"No stream lands in {archive}; found a live archive from it first")
     last_date = f"{(cutoff - timedelta(seconds=1)).astimezone(UTC).date()}"
     due = [folder for folder in before.readings if folder.rpartition("=")[2] <= last_date]
+    divided = [folder for folder in due if not _has_expired(folder, cutoff)]
     landed = landed_rows(spark, archive)
-    rows = with_true_id(unfolded(landed, before).unionByName(compacted_rows(spark, archive, due)))
+    new_rows = unfolded(landed, before)
     expired = (F.col("event_time") < F.lit(cutoff)).eqNullSafe(True)
 
+    def new_rows_and(folders: list[str]) -> DataFrame:
+        return with_true_id(new_rows.unionByName(compacted_rows(spark, archive, folders)))
+
     generation = _new_generation(before.generation + 1)
     summaries = f"{generation}/summaries"
-    hourly_summary(rows.where(expired)).write.parquet(storage.child(archive, summaries))
-    retained = _compact(rows.where(~expired), archive, generation)
+    hourly_summary(new_rows_and(due).where(expired)).write.parquet(storage.child(archive, summaries))
+    retained = _compact(new_rows_and(divided).where(~expired), archive, generation)
     after = Manifest(
         generation=before.generation + 1,
         readings=[*sorted(set(before.readings) - set(due)), *retained],
@@ -92,6 +96,12 @@ def _new_generation(number: int) -> str:
     return f"{UPKEEP}/{number}-{uuid.uuid4().hex}"
 
 
+def _has_expired(folder: str, cutoff: datetime) -> bool:
+    """Whether the whole date of a compacted folder lies before ``cutoff``. Years after 9999 begin with a plus sign."""
+    date = folder.rpartition("=")[2]
+    return date < f"{cutoff.astimezone(UTC).date()}" and not date.startswith("+")
+
+
 def _compact(readings: DataFrame, archive: str, generation: str) -> list[str]:
     """Write readings in few large files per date, and return the dates' folders."""
     folder = storage.child(archive, generation)
