@@ -1,18 +1,14 @@
 """Queries on the stored minute table."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import MINUTE
 from fleetgauge.jobs.minute_table import check_minute_table, correct_minutes, repair_minutes
 from fleetgauge.jobs.topic import run_streams
 from fleetgauge.operators import stored_windows
 from fleetgauge.operators.windows import with_flat_bounds
 from fleetgauge.plans.dataset import RESTARTS, Dataset, Replay
-from fleetgauge.sources.archive import read_archive
 from fleetgauge.sources.minute_table import minute_table_by_date, read_minute_table
+from fleetgauge.streaming.lifecycle import committed_watermark
 from fleetgauge.workspace import new_folder
 
 
@@ -27,8 +23,7 @@ def live_minute_table_correction(spark: SparkSession, data_dir: str) -> DataFram
     for run_no in replay.deliveries(RESTARTS):
         run_streams(spark, settings := replay.settings())
         if run_no == len(RESTARTS):
-            newest = read_archive(spark, settings.archive).agg(F.unix_seconds(F.max("event_time"))).first()[0]
-            watermark = datetime.fromtimestamp(max((newest or 0) - MINUTE, 0), UTC)
+            watermark = committed_watermark(spark, settings.minute_checkpoint)
             correct_minutes(spark, settings.archive, settings.minute_table, until=watermark)
     return with_flat_bounds(read_minute_table(spark, settings.minute_table, also=["origin", "streamed_events"]))
 

@@ -1,9 +1,11 @@
 """Starting streams with exactly-once output, and waiting for them."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.sources import storage
@@ -77,6 +79,16 @@ def wait_for(queries: Sequence[StreamingQuery], observe: Callable[[], None] = la
         _stop(queries)
 
 
+def committed_watermark(spark: SparkSession, checkpoint: str) -> datetime:
+    """The watermark that a stream's last finished batch left in its checkpoint; the start of 1970 if it has none."""
+    commits, millis = storage.child(checkpoint, "commits"), 0
+    if batches := [name for name in storage.names_in(spark, commits) if name.isdigit()]:
+        # A commit is a line with the format's version and a line of JSON.
+        commit = storage.read_text(spark, storage.child(commits, max(batches, key=int)))
+        millis = json.loads(commit.splitlines()[1])["nextBatchWatermarkMs"]
+    return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis)
+
+
 def _stop(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
         query.stop()
